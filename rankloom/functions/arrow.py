@@ -19,5 +19,11 @@ def to_matrix(vectors: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """One list for each row of a matrix; a vector counts as a single row."""
-    n_rows, width = np.atleast_2d(matrix).shape
-    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+    matrix = np.atleast_2d(matrix)
+    return to_ragged(matrix, np.ones(len(matrix), int))
+
+
+def to_ragged(matrix: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """One list for each of the ``sizes``, which holds that many consecutive rows of a matrix end to end."""
+    offsets = np.append(0, np.cumsum(sizes)) * matrix.shape[1]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matrix.ravel())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.vectors import is_sound
 from rankloom.operators.joins import Keyed
-from rankloom.operators.ratings import count_sides
+from rankloom.operators.ratings import SIDES, count_sides
 from rankloom.sources.folders import Folder
 
 VECTORS = "side string, id bigint, features array<double>"
@@ -63,8 +63,15 @@ class FactorModel:
 
     def keyed(self, side: str) -> Keyed:
         """One side as a lookup table that adds ``<side>_features`` to rows with a ``<side>_id``."""
-        table = self.factors(side).toDF(f"{side}_id", f"{side}_features")
-        return Keyed(table, f"{side}_id", self.sizes[side], value_bytes=8 * self.rank + 24)
+        return self._keyed[side]
+
+    @cached_property
+    def _keyed(self) -> dict[str, Keyed]:
+        def keyed(side: str) -> Keyed:
+            table = self.vectors.where(f"side = '{side}'").selectExpr(f"id {side}_id", f"features {side}_features")
+            return Keyed(table, f"{side}_id", 8 * self.rank + 24, lambda: self.sizes[side])
+
+        return {side: keyed(side) for side in SIDES}
 
 
 def stack_sides(users: DataFrame, items: DataFrame) -> DataFrame:

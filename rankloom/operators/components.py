@@ -30,7 +30,7 @@ def islands(ratings: DataFrame) -> DataFrame:
         F.expr("count_if(side = 'user') AS n_users"),
         F.expr("count_if(side = 'item') AS n_items"),
     )
-    return lookup(nodes, Keyed.counted(sizes, "node", value_bytes=24)).drop("node")
+    return lookup(nodes, Keyed(sizes, "node", value_bytes=24)).drop("node")
 
 
 def _roots(edges: DataFrame, depth: int = 0) -> Keyed | None:
@@ -57,7 +57,7 @@ def _roots(edges: DataFrame, depth: int = 0) -> Keyed | None:
     parents = _keyed(stars.groupBy("node").agg(F.expr(f"min_by(root, xxhash64({depth}, root)) AS root")), "node")
     contracted = _renamed(stars.toDF("a", "b"), parents, "a", "b").where("a != b").distinct()
     if roots := _roots(freeze(contracted), depth + 1):
-        return Keyed(freeze(_renamed(parents.table, roots, "root")), "node", parents.n_rows, parents.value_bytes)
+        return _keyed(_renamed(parents.table, roots, "root"), "node")
     return parents
 
 
@@ -78,10 +78,10 @@ def _local_roots(edges: pa.Table) -> pa.Table:
 
 def _renamed(rows: DataFrame, roots: Keyed, *columns: str) -> DataFrame:
     """Replace the nodes in some columns by their roots, where they have one."""
-    tables = (Keyed(roots.table.toDF(name, f"new_{name}"), name, roots.n_rows, roots.value_bytes) for name in columns)
+    tables = (roots.renamed(name, f"new_{name}") for name in columns)
     new_names = {name: F.coalesce(f"new_{name}", name) for name in columns}
     return lookup(rows, *tables, how="left").withColumns(new_names).select(rows.columns)
 
 
 def _keyed(rows: DataFrame, key: str) -> Keyed:
-    return Keyed.counted(freeze(rows), key, value_bytes=8)
+    return Keyed(freeze(rows), key)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,7 +115,7 @@ def user_update_effects(ratings: DataFrame, model: FactorModel, updates: DataFra
     sound = updates.where(is_sound("features", model.rank))
     newest = latest_per_key(sound, ["user_id"], ["written_at", "update_id"]).select("user_id", "features")
     stored = model.keyed("user")
-    changed = Keyed.counted(freeze(newest.join(stored.table, "user_id")), "user_id", 2 * stored.value_bytes)
+    changed = Keyed(freeze(newest.join(stored.table, "user_id")), "user_id", 2 * stored.value_bytes)
     errors = (
         F.avg(F.pow(F.col("rating") - dot(vector, "item_features", model.rank), 2)).alias(name)
         for name, vector in (("mse_before", "user_features"), ("mse_after", "features"))
@@ -134,10 +132,8 @@ def top_item_hits(
     """Recall and NDCG of ``recommend.top_items``, for the users who later liked an item it could have listed."""
     likes = covered(events.where(f"rating >= {scalar(liked_from)}").select(_PAIR), model).distinct()
     liked = freeze(likes.join(history.select(_PAIR).distinct(), _PAIR, "anti"))
-    fans = Keyed.counted(liked.select("user_id").distinct(), "user_id", value_bytes=0)
-    users = model.keyed("user")
-    users = replace(users, table=lookup(users.table, fans, how="semi"), n_rows=fans.n_rows)
-    lists = best_matches(users, model.keyed("item"), history, model.rank, k)
+    fans = model.keyed("user").only(Keyed(liked.select("user_id").distinct(), "user_id"))
+    lists = best_matches(fans, model.keyed("item"), history, model.rank, k)
     best_gain = f"aggregate(sequence(1, least({k}, count(*))), 0D, (gain, place) -> gain + 1 / log2(place + 1))"
     return (
         liked.join(lists, _PAIR, "left")

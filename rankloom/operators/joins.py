@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,26 +17,45 @@ _MAX_SALTS = 1024
 _KEY_BYTES = 40
 
 
-@dataclass(frozen=True)
 class Keyed:
-    """A table that is unique in its integer ``key``, with a counted upper bound on its size."""
+    """A table that is unique in its integer ``key`` and whose other columns take ``value_bytes`` per row.
 
-    table: DataFrame
-    key: str
-    n_rows: int
-    value_bytes: int = 0
+    ``count`` gives an upper bound on its rows. It is called at most once, and by default counts them.
+    """
+
+    def __init__(self, table: DataFrame, key: str, value_bytes: int = 8, count: Callable[[], int] | None = None):
+        self.table, self.key, self.value_bytes = table, key, value_bytes
+        self._count = count or table.count
 
-    @classmethod
-    def counted(cls, table: DataFrame, key: str, value_bytes: int = 16) -> Keyed:
-        return cls(table, key, table.count(), value_bytes)
+    @cached_property
+    def n_rows(self) -> int:
+        return self._count()
 
     def keys(self) -> Keyed:
         """The keys alone, for a semi or anti join."""
-        return Keyed(self.table.select(self.key), self.key, self.n_rows)
+        return Keyed(self.table.select(self.key), self.key, 0, lambda: self.n_rows)
+
+    def only(self, wanted: Keyed) -> Keyed:
+        """The rows whose key is in another table."""
+        return Keyed(lookup(self.table, wanted.keys(), how="semi"), self.key, self.value_bytes, lambda: wanted.n_rows)
+
+    def without(self, unwanted: Keyed) -> Keyed:
+        """The rows whose key is not in another table."""
+        return Keyed(lookup(self.table, unwanted.keys(), how="anti"), self.key, self.value_bytes, lambda: self.n_rows)
+
+    def renamed(self, key: str, *values: str) -> Keyed:
+        return Keyed(self.table.toDF(key, *values), key, self.value_bytes, lambda: self.n_rows)
 
-    @property
-    def n_bytes(self) -> int:
-        return self.n_rows * (_KEY_BYTES + self.value_bytes)
+    @cached_property
+    def for_broadcast(self) -> DataFrame | None:
+        """The table, ready to be broadcast in a join; None if it is too large for that."""
+        spark = self.table.sparkSession
+        limit = Limits.of(spark).broadcast_bytes
+        estimate = int(self.table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        if estimate <= min(limit, spark._jconf.autoBroadcastJoinThreshold()):
+            # Spark broadcasts a table this small by itself, so counting it would be a wasted job.
+            return self.table
+        return F.broadcast(self.table) if self.n_rows * (_KEY_BYTES + self.value_bytes) <= limit else None
 
 
 def lookup(rows: DataFrame, *tables: Keyed, how: str = "inner") -> DataFrame:
@@ -44,21 +64,21 @@ def lookup(rows: DataFrame, *tables: Keyed, how: str = "inner") -> DataFrame:
     A table within the broadcast limit is broadcast, and the rows stay where they are. A larger one is
     joined by a shuffle in which the rows of a hot key are spread over many tasks.
     """
-    limits = Limits.of(rows.sparkSession)
-    large = [keyed for keyed in tables if keyed.n_bytes > limits.broadcast_bytes]
-    small = [keyed for keyed in tables if keyed.n_bytes <= limits.broadcast_bytes]
+    large = [keyed for keyed in tables if keyed.for_broadcast is None]
     joined = rows
     # Shuffles go first, so that they don't carry the columns that a broadcast can add afterwards.
     if large:
         hot_keys = rows.freqItems([keyed.key for keyed in large], _HOT_SHARE).first()
         for keyed, hot in zip(large, hot_keys, strict=True):
-            joined = _salted_join(joined, keyed, hot, min(limits.shuffle_partitions, _MAX_SALTS), how)
-    for keyed in small:
-        joined = joined.join(F.broadcast(keyed.table), keyed.key, how)
+            joined = _salted_join(joined, keyed, hot, how)
+    for keyed in tables:
+        if keyed not in large:
+            joined = joined.join(keyed.for_broadcast, keyed.key, how)
     return joined.select(list(dict.fromkeys(rows.columns + joined.columns)))
 
 
-def _salted_join(rows: DataFrame, keyed: Keyed, hot: list, salts: int, how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, keyed: Keyed, hot: list, how: str) -> DataFrame:
+    salts = min(Limits.of(rows.sparkSession).shuffle_partitions, _MAX_SALTS)
     is_hot = F.expr(f"{keyed.key} IS NULL OR {is_in(keyed.key, set(hot) - {None})}")
     # Salting by input partition also separates rows that are copies of each other.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))

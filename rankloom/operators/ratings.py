@@ -76,7 +76,7 @@ def from_purchases(order_lines: DataFrame, orders: DataFrame, units_per_star: fl
     )
     # ceil returns a bigint; doubles too large for one are whole numbers already.
     rating = F.expr("avg(if(abs(stars) < 1e18, ceil(stars), stars)) AS rating")
-    return lookup(bought, Keyed.counted(buyers, "order_id", 8)).groupBy("user_id", "item_id").agg(rating)
+    return lookup(bought, Keyed(buyers, "order_id")).groupBy("user_id", "item_id").agg(rating)
 
 
 def profile(ratings: DataFrame) -> DataFrame:
@@ -147,16 +147,8 @@ def renumber(ratings: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def per_side(table: DataFrame, column: str) -> list[Keyed]:
     """Lookup tables for a number per ``(side, id)``, which add ``user_<column>`` and ``item_<column>``."""
-    sizes = count_sides(table)
-    return [
-        Keyed(
-            table.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", f"{column} AS {side}_{column}"),
-            f"{side}_id",
-            sizes[side],
-            value_bytes=8,
-        )
-        for side in SIDES
-    ]
+    sides = {side: Keyed(table.where(f"side = '{side}'").select("id", column), "id") for side in SIDES}
+    return [keyed.renamed(f"{side}_id", f"{side}_{column}") for side, keyed in sides.items()]
 
 
 def count_sides(table: DataFrame) -> dict[str, int]:

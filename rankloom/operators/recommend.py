@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,24 +40,19 @@ def top_items_from_shortlist(
     shortlist = _shortlist(ratings, model, k, coverage, pilot_users)
     seen = freeze(lookup(ratings.select("user_id", "item_id"), shortlist.keys(), how="semi").distinct())
     most_seen = min(shortlist.n_rows // 2, shortlist.n_rows - k)
-    sated = Keyed.counted(seen.groupBy("user_id").count().where(f"count > {most_seen}"), "user_id").keys()
-
-    others = replace(users, table=lookup(users.table, sated, how="anti"))
-    lists = best_matches(others, shortlist, seen, model.rank, k)
+    sated = Keyed(freeze(seen.groupBy("user_id").count().where(f"count > {most_seen}")), "user_id")
     if sated.n_rows == 0:
-        return lists
-    sated_users = replace(users, table=lookup(users.table, sated, how="semi"), n_rows=sated.n_rows)
-    return lists.unionByName(best_matches(sated_users, items, ratings, model.rank, k))
+        return best_matches(users, shortlist, seen, model.rank, k)
+    quick = best_matches(users.without(sated), shortlist, seen, model.rank, k)
+    return quick.unionByName(best_matches(users.only(sated), items, ratings, model.rank, k))
 
 
 def similar_items(model: FactorModel, k: int = 10) -> DataFrame:
     """``(item_id, place, neighbor_id, cosine)``, exactly. Cosines that agree to 9 decimals tie."""
-    units = freeze(unit_vectors(model.factors("item"), model.rank))
-    queries, candidates = (
-        Keyed(units.toDF(key, "features"), key, model.sizes["item"]) for key in ("item_id", "neighbor_id")
-    )
-    themselves = units.selectExpr("id AS item_id", "id AS neighbor_id")
-    return best_matches(queries, candidates, themselves, model.rank, k, decimals=9).withColumnRenamed("score", "cosine")
+    units = Keyed(freeze(unit_vectors(model.factors("item"), model.rank)), "id", 8 * model.rank)
+    items, neighbors = (units.renamed(key, "features") for key in ("item_id", "neighbor_id"))
+    themselves = units.table.selectExpr("id AS item_id", "id AS neighbor_id")
+    return best_matches(items, neighbors, themselves, model.rank, k, decimals=9).withColumnRenamed("score", "cosine")
 
 
 def similar_users(model: FactorModel, k: int = 5, passes: int = 8) -> DataFrame:
@@ -87,11 +81,11 @@ def _shortlist(ratings: DataFrame, model: FactorModel, k: int, coverage: float,
     users, items = model.keyed("user"), model.keyed("item")
     while True:
         share = min(1.0, pilot_users / max(users.n_rows, 1))
-        pilot = Keyed.counted(users.table.where(drawn("user_id", share)), "user_id", users.value_bytes)
+        pilot = Keyed(users.table.where(drawn("user_id", share)), "user_id", users.value_bytes)
         lists = best_matches(pilot, items, ratings, model.rank, 2 * k)
         votes = freeze(lists.groupBy("item_id").agg(F.expr("count(*) AS lists"), F.expr(f"count_if(place <= {k}) AS top")))
         n_items, covered = votes.selectExpr("count(*)", "try_divide(sum(if(lists > 1, top, 0)), sum(top))").collect()[0]
         log.info("%d pilot users shortlist %d items, with an estimated coverage of %s", pilot.n_rows, n_items, covered)
         if share == 1 or (n_items >= k and covered >= coverage):
-            return replace(items, table=items.table.join(votes, "item_id", "semi"), n_rows=n_items)
+            return items.only(Keyed(votes, "item_id"))
         pilot_users *= 4

@@ -26,7 +26,7 @@ class RequestScoring(StreamJob):
         super().__init__(spark, path)
         self.model = model
         means = freeze(mean_ratings(ratings, ["item"]))
-        self._item_means = Keyed.counted(means.selectExpr("id AS item_id", "mean AS item_mean"), "item_id")
+        self._item_means = Keyed(means.selectExpr("id AS item_id", "mean AS item_mean"), "item_id")
         self._overall_mean = overall_mean(means)
         schema = "request_id bigint, prediction double, basis string"
         self._predictions = IncrementalTable(self.versions, "predictions", schema)

@@ -1,15 +1,15 @@
 """Batch gradient descent: one half-step, and the schedules built from it.
 
 In a half-step every id of one side that has ratings becomes ``decay * x + step * sum(e * partner)``, where
-``e`` is a rating's residual; with ``mean`` the sum is divided by the number of ratings. A tile updates its
-residents by itself. For the other ids it returns partial sums, which Spark adds up and applies.
+``e`` is a rating's residual; with ``mean`` the sum is divided by the number of ratings. A tile updates the
+ids whose ratings it has all of. For shared ids it returns partial sums, which Spark adds up and applies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,12 @@ from rankloom.training.loop import Schedule
 from rankloom.training.losses import dimensions, residuals
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.placement import for_sums
-from rankloom.training.tile_data import STATE, Tile
+from rankloom.training.tile_data import STATE, Batch, Tile
 from rankloom.training.tiles import Tiles
 
+# The only stratum of a grid with one block.
+_WHOLE = range(1)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -55,8 +58,8 @@ class Simultaneous:
 
     def schedule(self, matrix: RatingMatrix, rank: int) -> Schedule:
         tiles = descent_tiles(matrix, 1, rank)
-        epoch = partial(simultaneous_step, tiles, [Rule.on_means(self.lr, self.reg)])
-        return Schedule(tiles, lambda _: [epoch])
+        rules = [Rule.on_means(self.lr, self.reg)]
+        return Schedule(tiles, 1, lambda state, epoch, sub_steps: simultaneous_step(tiles, rules, state))
 
 
 @dataclass(frozen=True)
@@ -72,8 +75,13 @@ class Alternating:
 
     def schedule(self, matrix: RatingMatrix, rank: int) -> Schedule:
         tiles = descent_tiles(matrix, 1, rank, fold=block_of("user_id", self.shards))
-        sub_step = partial(alternating_step, tiles, [Rule.on_means(self.lr, self.reg)])
-        return Schedule(tiles, lambda _: [partial(sub_step, item_fold=shard) for shard in range(self.shards)])
+
+        def advance(state: DataFrame, epoch: int, shards: range) -> DataFrame:
+            for shard in shards:
+                state = alternating_steps(tiles, [Rule.on_means(self.lr, self.reg)], state, item_fold=shard)
+            return state
+
+        return Schedule(tiles, self.shards, advance)
 
 
 @dataclass(frozen=True)
@@ -87,94 +95,97 @@ class Stratified:
 
     def schedule(self, matrix: RatingMatrix, rank: int) -> Schedule:
         tiles = descent_tiles(matrix, self.blocks, rank)
-        rule = (Rule.on_means if self.mean else Rule.on_sums)(self.lr, self.reg)
-        sub_step = partial(alternating_step, tiles, [rule])
-        return Schedule(tiles, lambda _: [partial(sub_step, stratum=stratum) for stratum in range(self.blocks)])
+        rules = [(Rule.on_means if self.mean else Rule.on_sums)(self.lr, self.reg)]
+        return Schedule(tiles, self.blocks, lambda state, epoch, strata: alternating_steps(tiles, rules, state, strata))
 
 
 def descent_tiles(matrix: RatingMatrix, blocks: int, width: int, fold: Column | None = None) -> Tiles:
     return Tiles(matrix, for_sums(matrix, blocks, width), width, fold)
 
 
-def alternating_step(
-    tiles: Tiles, rules: Sequence[Rule], state: DataFrame, stratum: int = 0, item_fold: int | None = None
+def alternating_steps(
+    tiles: Tiles, rules: Sequence[Rule], state: DataFrame, strata: range = _WHOLE, item_fold: int | None = None
 ) -> DataFrame:
-    """Update the users of a stratum, then its items, which learn only from ``item_fold`` if one is given.
+    """In each stratum update the users, then the items, which learn only from ``item_fold`` if one is given.
 
     With several rules, ``state`` holds as many models side by side, and they share the pass over the ratings.
     """
-    if not tiles.placement.heavy:
-        return _descend(tiles, rules, state, stratum, [("user",), ("item",)], item_fold)
-    # Items have to wait until the partial sums of the users that span several tiles are added up.
-    state = _descend(tiles, rules, state, stratum, [("user",)], item_fold)
-    return _descend(tiles, rules, state, stratum, [("item",)], item_fold)
+    # Items have to wait for a second pass if the sums of some users must first be added up across tiles.
+    passes = [[["user"]], [["item"]]] if tiles.placement.heavy else [[["user"], ["item"]]]
+    for first in range(0, len(strata), tiles.placement.reach):
+        for phases in passes:
+            state = _descend(tiles, rules, state, strata[first : first + tiles.placement.reach], phases, item_fold)
+    return state
 
 
 def simultaneous_step(tiles: Tiles, rules: Sequence[Rule], state: DataFrame) -> DataFrame:
     """Update both sides from the same old vectors."""
-    return _descend(tiles, rules, state, 0, [SIDES], None)
+    return _descend(tiles, rules, state, _WHOLE, [SIDES], None)
 
 
 def _descend(
     tiles: Tiles,
     rules: Sequence[Rule],
     state: DataFrame,
-    step: int,
+    steps: range,
     phases: Sequence[Sequence[str]],
     item_fold: int | None,
 ) -> DataFrame:
     """One pass over the tiles. The sides of a phase move together and see the phases before it."""
-    split = tiles.placement.split
+    any_shared = tiles.placement.shared is not None
+    lengths = {side: (tiles.width + len(rules)) * any(side in sides for sides in phases) for side in SIDES}
 
     def task(tile: Tile) -> pa.Table:
-        partials = {}
+        partials = {side: np.zeros((len(vectors.ids), lengths[side])) for side, vectors in tile.sides.items()}
         with np.errstate(over="ignore", invalid="ignore"):
-            for sides in phases:
-                sums = {side: _gradient_sums(tile, side, rules, item_fold) for side in sides}
-                for side in sides:
-                    complete, partials[side] = np.split(sums[side], [tile.n_resident[side]])
-                    _apply(tile.vectors[side][: len(complete)], complete, rules)
-        return tile.to_state(partials if split else None)
-
-    if not split:
-        return tiles.run_step(state, step, task, STATE)
-    parts = tiles.run_step(state, step, task, f"{STATE}, partial array<double>")
-    totals = tiles.add_partials(parts, tiles.width + len(rules))
+            for batch, sides in product(tile.batches, phases):
+                for side, sums in _gradient_sums(tile, batch, sides, rules, item_fold).items():
+                    vectors, rows = tile.sides[side], batch.held[side]
+                    own = ~vectors.shared[rows]
+                    vectors.values[rows[own]] = _applied(vectors.values[rows[own]], sums[own], rules)
+                    partials[side][rows[~own]] = sums[~own]
+        return tile.to_state(partials if any_shared else None)
+
+    if not any_shared:
+        return tiles.run(state, steps, task, STATE)
+    totals = tiles.add_partials(tiles.run(state, steps, task, f"{STATE}, partial array<double>"))
     return totals.selectExpr("side", "id", "members", _applied_sql(rules, tiles.width // len(rules)))
 
 
-def _gradient_sums(tile: Tile, side: str, rules: Sequence[Rule], item_fold: int | None) -> np.ndarray:
-    """A row for each id of one side. For each model it holds ``sum(e * partner)`` and then the count."""
-    n_ids, partner = len(tile.ids[side]), other_side(side)
-    sums = np.zeros((len(rules), tile.width // len(rules) + 1, n_ids))
-    for model, rule in enumerate(rules):
-        dims = dimensions(tile, model, len(rules))
-        for batch in tile.batches:
-            used = batch.folds != rule.holdout if rule.holdout is not None else np.full(len(batch.folds), True)
+def _gradient_sums(
+    tile: Tile, batch: Batch, sides: Sequence[str], rules: Sequence[Rule], item_fold: int | None
+) -> dict[str, np.ndarray]:
+    """Per side, a row for each id of the batch: for each model ``sum(e * partner)``, and then the count."""
+    columns = {side: [] for side in sides}
+    for rule, dims in zip(rules, dimensions(tile, batch, len(rules)), strict=True):
+        errors = residuals(batch, dims)
+        for side in sides:
+            used = np.full(len(errors), True) if rule.holdout is None else batch.folds != rule.holdout
             if side == "item" and item_fold is not None:
                 used &= batch.folds == item_fold
-            errors = np.where(used, residuals(batch, dims), 0.0)
-            for dim, values in enumerate(dims[partner]):
-                sums[model, dim] += np.bincount(batch.rows[side], errors * values[batch.rows[partner]], n_ids)
-            sums[model, -1] += np.bincount(batch.rows[side], used, n_ids)
-    return np.concatenate(sums).T
+            rows, partner_rows, weights = batch.rows[side], batch.rows[other_side(side)], np.where(used, errors, 0)
+            columns[side] += [np.bincount(rows, weights * dim[partner_rows]) for dim in dims[other_side(side)]]
+            columns[side].append(np.bincount(rows, used))
+    return {side: np.array(columns[side]).T for side in sides}
 
 
-def _apply(vectors: np.ndarray, sums: np.ndarray, rules: Sequence[Rule]) -> None:
-    """Move vectors in place by their complete gradient sums."""
+def _applied(vectors: np.ndarray, sums: np.ndarray, rules: Sequence[Rule]) -> np.ndarray:
+    """The vectors moved by their complete gradient sums."""
+    moved = []
     for rule, values, totals in zip(rules, np.hsplit(vectors, len(rules)), np.hsplit(sums, len(rules)), strict=True):
         gradient, count = totals[:, :-1], totals[:, -1:]
         step = rule.step / np.maximum(count, 1) if rule.mean else rule.step
-        np.copyto(values, rule.decay * values + step * gradient, where=count > 0)
+        moved.append(np.where(count > 0, rule.decay * values + step * gradient, values))
+    return np.hstack(moved)
 
 
 def _applied_sql(rules: Sequence[Rule], rank: int) -> str:
-    """``_apply`` as an expression over ``features`` and the added-up ``partial``."""
-    models = []
-    for model, rule in enumerate(rules):
-        values, first = f"slice(features, {model * rank + 1}, {rank})", model * (rank + 1)
-        gradient, count = f"slice(partial, {first + 1}, {rank})", f"partial[{first + rank}]"
-        step = f"{scalar(rule.step)} / {count}" if rule.mean else scalar(rule.step)
-        moved = f"zip_with({values}, {gradient}, (x, g) -> {scalar(rule.decay)} * x + {step} * g)"
-        models.append(f"if({count} > 0, {moved}, {values})")
-    return f"if(partial IS NULL, features, concat({', '.join(models)})) AS features"
+    """``_applied`` as an expression over a bundle's ``features`` and its added-up ``partial``."""
+    vector = f"int(i div {rank})"
+    gradient, count = f"partial[i + {vector}]", f"partial[{vector} * {rank + 1} + {rank}]"
+    cases = " ".join(
+        f"WHEN {model} THEN {scalar(rule.decay)} * x + {scalar(rule.step)} / {count if rule.mean else 1} * {gradient}"
+        for model, rule in enumerate(rules)
+    )
+    moved = f"transform(features, (x, i) -> if({count} > 0, CASE {vector} % {len(rules)} {cases} END, x))"
+    return f"if(size(partial) = 0, features, {moved}) AS features"

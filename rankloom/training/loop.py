@@ -23,8 +23,6 @@ from rankloom.training.tiles import Tiles
 
 log = logging.getLogger(__name__)
 
-SubStep = Callable[[DataFrame], DataFrame]
-
 HISTORY = "epoch int, loss double, residual_norm double, seconds double, total_seconds double"
 
 
@@ -38,10 +36,11 @@ class Stopped(Exception):
 
 @dataclass(frozen=True)
 class Schedule:
-    """A method made ready for one matrix: its tiles, and the sub-steps of each epoch, from state to state."""
+    """A method made ready for one matrix. ``advance(state, epoch, sub_steps)`` gives the state after those."""
 
     tiles: Tiles
-    sub_steps: Callable[[int], list[SubStep]]
+    sub_steps_per_epoch: int
+    advance: Callable[[DataFrame, int, range], DataFrame]
 
 
 class Method(Protocol):
@@ -88,12 +87,14 @@ def train(
 
     for epoch in range(len(run.history), epochs):
         began = time.perf_counter()
-        sub_steps = schedule.sub_steps(epoch)
-        for sub_step in sub_steps[run.position - epoch * len(sub_steps) :]:
+        epoch_start, epoch_end = (n * schedule.sub_steps_per_epoch for n in (epoch, epoch + 1))
+        while run.position < epoch_end:
             if run.position >= last_position:
                 raise Stopped(f"stopped after sub-step {run.position}")
-            run.advance(sub_step)
-            if run.position % checkpoint_interval == 0:
+            next_checkpoint = (run.position // checkpoint_interval + 1) * checkpoint_interval
+            target = min(next_checkpoint, epoch_end, last_position)
+            run.move(schedule.advance(run.state, epoch, range(run.position - epoch_start, target - epoch_start)), target)
+            if target == next_checkpoint:
                 run.checkpoint()
         loss = norm = None
         if evaluate and residual_norm:
@@ -140,9 +141,8 @@ class _Run:
             self.position, self.history = saved.notes["position"], list(saved.notes["history"])
             log.info("resuming after sub-step %d from %s", self.position, saved.folder.path)
 
-    def advance(self, sub_step: SubStep) -> None:
-        self.state, self._computed = sub_step(self.state), False
-        self.position += 1
+    def move(self, state: DataFrame, position: int) -> None:
+        self.state, self.position, self._computed = state, position, False
 
     def hold(self) -> DataFrame:
         """The state, cached if reading it would otherwise repeat the sub-steps since the last checkpoint."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.operators.ratings import SIDES
-from rankloom.training.tile_data import Batch, Tile
+from rankloom.training.tile_data import SPARE, Batch, Tile
 from rankloom.training.tiles import Tiles
 
 
@@ -33,15 +33,16 @@ def fold_errors(tiles: Tiles, state: DataFrame, n_models: int = 1) -> list[Error
 
     def task(tile: Tile) -> pa.Table:
         rows = []
-        for model in range(n_models):
-            dims = dimensions(tile, model, n_models)
-            for batch in tile.batches:
-                counts, sums = np.bincount(batch.folds), np.bincount(batch.folds, squared_errors(batch, dims))
+        for batch in tile.batches:
+            counted = batch.folds != SPARE
+            counts = np.bincount(batch.folds[counted])
+            for model, dims in enumerate(dimensions(tile, batch, n_models)):
+                sums = np.bincount(batch.folds[counted], _squared_errors(batch, dims)[counted])
                 rows += [(model, fold, counts[fold], sums[fold]) for fold in np.flatnonzero(counts)]
         columns = np.array(rows, dtype=[("model", "i4"), ("fold", "i4"), ("n", "i8"), ("error", "f8")])
         return pa.table({name: columns[name].copy() for name in columns.dtype.names})
 
-    parts = tiles.run_all(state, task, "model int, fold int, n bigint, error double")
+    parts = tiles.run(state, None, task, "model int, fold int, n bigint, error double")
     errors = [Errors({}, {}) for _ in range(n_models)]
     for model, fold, count, total in parts.groupBy("model", "fold").sum("n", "error").collect():
         errors[model].counts[fold], errors[model].sums[fold] = count, total
@@ -50,27 +51,32 @@ def fold_errors(tiles: Tiles, state: DataFrame, n_models: int = 1) -> list[Error
 
 def mse_and_residual_norm(tiles: Tiles, state: DataFrame) -> tuple[float | None, float | None]:
     """The mean squared error and ``operators.evaluation.residual_norm`` for the tiles' grid, in one pass."""
-    blocks = len(tiles.placement.strata)
+    blocks = tiles.placement.blocks
 
     def task(tile: Tile) -> pa.Table:
-        dims, tables = dimensions(tile), []
+        tables = [pa.schema({"block": pa.int64(), "id": pa.int64(), "error": pa.float64()}).empty_table()]
         for batch in tile.batches:
+            (dims,) = dimensions(tile, batch)
+            error = np.bincount(batch.rows["item"], np.where(batch.folds == SPARE, 0, _squared_errors(batch, dims)))
             # Within a batch, all users of an item lie in one block.
-            items, first, rows = np.unique(batch.rows["item"], return_index=True, return_inverse=True)
-            block = tile.ids["user"][batch.rows["user"][first]] % blocks
-            error = np.bincount(rows, squared_errors(batch, dims))
-            tables.append(pa.table({"block": block, "id": tile.ids["item"][items], "error": error}))
-        return pa.concat_tables(tables)
+            block = np.empty_like(batch.ids["item"])
+            block[batch.rows["item"]] = batch.ids["user"][batch.rows["user"]] % blocks
+            tables.append(pa.table({"block": block, "id": batch.ids["item"], "error": error}))
+        return pa.concat_tables(tables).combine_chunks()
 
-    parts = tiles.run_all(state, task, "block bigint, id bigint, error double")
+    parts = tiles.run(state, None, task, "block bigint, id bigint, error double")
     groups = parts.groupBy("block", "id").agg(F.sum("error").alias("error"))
     n_ratings = tiles.matrix.profile.n_ratings
     return tuple(groups.selectExpr(f"sum(error) / {n_ratings}", f"sum(sqrt(error)) / {blocks}").collect()[0])
 
 
-def dimensions(tile: Tile, model: int = 0, n_models: int = 1) -> dict[str, np.ndarray]:
-    """One model's vectors with a row per dimension: work then needs memory per rating, not per element."""
-    return {side: np.ascontiguousarray(np.hsplit(tile.vectors[side], n_models)[model].T) for side in SIDES}
+def dimensions(tile: Tile, batch: Batch, n_models: int = 1) -> list[dict[str, np.ndarray]]:
+    """For each model and side, the batch's vectors with one row per dimension.
+
+    Working through them dimension by dimension needs memory for each rating, but not for each element.
+    """
+    users, items = (np.vsplit(np.ascontiguousarray(tile.vectors_of(batch, side).T), n_models) for side in SIDES)
+    return [dict(zip(SIDES, pair, strict=True)) for pair in zip(users, items, strict=True)]
 
 
 def residuals(batch: Batch, dims: dict[str, np.ndarray]) -> np.ndarray:
@@ -81,7 +87,7 @@ def residuals(batch: Batch, dims: dict[str, np.ndarray]) -> np.ndarray:
     return batch.ratings - prediction
 
 
-def squared_errors(batch: Batch, dims: dict[str, np.ndarray]) -> np.ndarray:
+def _squared_errors(batch: Batch, dims: dict[str, np.ndarray]) -> np.ndarray:
     # Overflow is how a diverged model shows; the caller deals with a loss that isn't finite.
     with np.errstate(over="ignore", invalid="ignore"):
         return residuals(batch, dims) ** 2

@@ -16,6 +16,8 @@ from rankloom.sources.folders import NewFolder, scratch_folder
 
 log = logging.getLogger(__name__)
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Profile:
@@ -27,6 +29,12 @@ class Profile:
     max_user_degree: int
     max_item_degree: int
 
+    def n_ids(self, side: str) -> int:
+        return self.n_users if side == "user" else self.n_items
+
+    def max_degree(self, side: str) -> int:
+        return self.max_user_degree if side == "user" else self.max_item_degree
+
     def safe_rate(self, ceiling: float = 0.01) -> float:
         """A learning rate for summed gradients, whose steps grow with the most ratings any one id has."""
         return min(ceiling, 0.5 / max(self.max_user_degree, self.max_item_degree, 1))
@@ -70,6 +78,16 @@ class RatingMatrix:
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
+    def fix_plans(self) -> None:
+        """Turn adaptive execution off until the end of the run.
+
+        Tiles are sized from exact counts, which leaves it nothing to improve. It would only plan again after
+        every shuffle, and hide the partitioning of a cache that hasn't been filled yet.
+        """
+        if self.spark.conf.get(_ADAPTIVE).lower() == "true":
+            self.spark.conf.set(_ADAPTIVE, "false")
+            self._cleanup.callback(self.spark.conf.set, _ADAPTIVE, "true")
+
     def __enter__(self) -> Self:
         return self
 

@@ -1,146 +1,202 @@
 """Cutting the rating matrix into tiles, each small enough for one task.
 
-Every rating gets a ``step``, which says when it is used in an epoch, and a ``tile``, which says where.
-A vector is *resident* if its tile follows from its id; other vectors are *routed* by a join to each tile
-that needs them. Only counts per block, and the few ids too heavy for one tile, are ever collected.
+Every rating gets a ``step``, which says when in an epoch it is used, and a ``tile``, which says where. A
+placement also says, in SQL over ``(side, id)``, which tiles a vector has to visit. Only counts per block,
+and the few ids too heavy for one tile, are ever collected.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.functions.grid import block_of, stratum_of
+from rankloom.functions.grid import block_of, checked_blocks, stratum_of
 from rankloom.functions.literals import int_array, is_in
-from rankloom.operators.ratings import other_side
+from rankloom.operators.ratings import SIDES, other_side
 from rankloom.operators.windows import number_rows
 from rankloom.training.matrix import RatingMatrix
 
 # Tiles shrink in proportion once vectors are longer than this, which bounds a task's memory at any rank.
 _FULL_TILE_WIDTH = 32
 
+# Splitting blocks adds a shuffle to every step. A cell of this share of a full tile is done sooner.
+_SMALL_CELL_SHARE = 0.25
 
-@dataclass(frozen=True)
-class Placement:
-    """Where the ratings lie and how vectors reach them.
 
-    ``strata`` lists the steps of each stratum. ``resident`` and ``home(step)`` are SQL over ``(side, id)``:
-    whether a vector is resident, and then in which tile. Residents of side ``owner`` never change tile.
-    If blocks are ``split``, the other side's ids and the ``heavy`` owners can be in many tiles in one step.
+class Placement:
+    """What all placements state.
+
+    Attributes:
+        ratings: the ratings with their ``step`` and ``tile``, and whether they are a ``spare`` copy.
+        strata: the steps of each stratum.
+        owner: the side whose ids decide the tile of a rating.
+        routed: the sides whose vectors find their tiles by a join with the ratings, not by ``visits``.
+        heavy: the owners whose ratings are spread over several tiles.
+        shared: SQL for whether a vector's ratings of one step may lie in several tiles; None if none do.
+        reach: how many consecutive steps the tiles can take before they must exchange vectors.
     """
 
     ratings: DataFrame
     n_tiles: int
     strata: list[range]
-    owner: str
-    resident: str
-    home: Callable[[int], str]
-    routed: bool = True
-    split: bool = False
+    owner: str = "user"
+    routed: Sequence[str] = ()
     heavy: Sequence[int] = ()
+    shared: str | None = None
+    reach: int = 1
 
+    def __init__(self, blocks: int):
+        self.blocks = checked_blocks(blocks)
+        self.strata = _ranges([1] * blocks)
 
-def for_sums(matrix: RatingMatrix, blocks: int, width: int, owner: str = "user") -> Placement:
-    """Tiles for rules that add up over ratings, so that a block or a heavy id can be split freely.
+    def party(self) -> str:
+        """A number that is equal for vectors of one side and block that always visit the same tiles."""
+        return "0"
+
+    def visits(self, steps: range | None) -> str:
+        """The array of tiles that need a vector during some steps, or during any step."""
+        return "array()"
+
+    def keeper(self, steps: range) -> str:
+        """The tile whose copy of a vector counts after some steps."""
+        return "tile"
+
+    def _meets(self, step: int, shift: int = 0) -> str:
+        """The block of owners that a vector is paired with in a step, less ``shift``."""
+        turn = step if self.owner == "user" else -step
+        return f"pmod(pmod(id, {self.blocks}) - if(side = '{self.owner}', 0, {turn}) - {shift}, {self.blocks})"
 
-    Each block of the ``owner`` side gets tiles in proportion to its ratings, and each of its ids lives in
-    one of them. The ratings of an id that would fill a tile by itself are spread over all of them.
+
+class WholeBlocks(Placement):
+    """Each tile holds a run of whole user blocks, and the item blocks move on from tile to tile.
+
+    A step needs from other tiles only the item block that the next tile has just trained. Where tiles hold
+    many blocks, each keeps spare copies of the next tile's first blocks and repeats that little work itself,
+    which saves the exchanges between several steps.
     """
-    n_ratings, capacity = matrix.profile.n_ratings, tile_capacity(matrix, width)
-    loads, most_partners = _block_sizes(matrix, blocks, owner)
-    busy_cores = matrix.limits.cores // blocks * blocks
-    counts = [max(1, math.ceil(load / capacity), round(busy_cores * load / max(n_ratings, 1))) for load in loads]
-    if max(counts) == 1 and most_partners <= capacity:
-        return _whole_blocks(matrix, blocks, owner, capacity // max(*loads, most_partners, 1))
-
-    def tile(key: str, spread: str) -> str:
-        block = f"int(pmod({key}, {blocks}))"
-        return f"int({int_array(accumulate(counts, initial=0))}[{block}] + pmod({spread}, {int_array(counts)}[{block}]))"
-
-    heavy = _heavy_ids(matrix, owner, min(capacity, matrix.limits.group_rows(n_ratings)))
-    spread = f"if({is_in(f'{owner}_id', heavy)}, xxhash64(rating_id), xxhash64({owner}_id))"
-    return Placement(
-        matrix.ratings.withColumns({"step": stratum_of(blocks), "tile": F.expr(tile(f"{owner}_id", spread))}),
-        n_tiles=sum(counts),
-        strata=_ranges([1] * blocks),
-        owner=owner,
-        resident=f"side = '{owner}' AND NOT {is_in('id', heavy)}",
-        home=lambda step: tile("id", "xxhash64(id)"),
-        split=True,
-        heavy=heavy,
-    )
 
+    def __init__(self, matrix: RatingMatrix, blocks: int, most_per_tile: int):
+        super().__init__(blocks)
+        self.n_tiles = min(blocks, max(matrix.limits.cores, math.ceil(blocks / most_per_tile)))
+        self.reach = 1 + min(2, blocks // self.n_tiles // 6)
+        own, before = (self._tile(f"pmod(pmod(user_id, {blocks}) - {n}, {blocks})") for n in (0, self.reach - 1))
+        copies = matrix.ratings.selectExpr("*", f"posexplode(array_distinct(array({own}, {before}))) AS (copy, tile)")
+        self.ratings = copies.withColumns({"step": stratum_of(blocks), "spare": F.expr("copy > 0")})
 
-def for_sequence(matrix: RatingMatrix, blocks: int, width: int, order: Column) -> Placement:
-    """Tiles for rules that take the ratings of a cell one after the other, in ``order``.
+    def visits(self, steps: range | None) -> str:
+        if steps is None:
+            return f"if(side = 'user', {self.visits(range(1))}, sequence(0, {self.n_tiles - 1}))"
+        ends = self._meets(steps[0]), self._meets(steps[-1], shift=self.reach - 1)
+        return f"array_distinct(array({', '.join(map(self._tile, ends))}))"
+
+    def keeper(self, steps: range) -> str:
+        return self._tile(self._meets(steps[-1]))
+
+    def _tile(self, block: str) -> str:
+        return f"int({block} * {self.n_tiles} div {self.blocks})"
 
-    A cell that is too large for a task is cut into consecutive slices, which run as separate steps.
+
+class SplitBlocks(Placement):
+    """Each block of owners has ``counts[block]`` tiles, and an owner lives in one of them, chosen by hash.
+
+    The ratings of a heavy owner are spread over all tiles of its block. The other side's vectors are copied to
+    all tiles of the block they meet if a tile can hold them all, and else only to the tiles that use them.
     """
-    capacity = tile_capacity(matrix, width)
-    loads, most_items = _block_sizes(matrix, blocks, "user")
-    if max(*loads, most_items) <= capacity:
-        return _whole_blocks(matrix, blocks, "user", capacity // max(*loads, most_items, 1))
-
-    ratings = matrix.ratings.withColumns({"stratum": stratum_of(blocks), "block": block_of("user_id", blocks)})
-    fullest = dict(ratings.groupBy("stratum", "block").count().groupBy("stratum").max("count").collect())
-    strata = _ranges([math.ceil(fullest.get(stratum, 0) / capacity) for stratum in range(blocks)])
-    step = f"{int_array(steps.start for steps in strata)}[stratum]"
-    if max(fullest.values()) > capacity:
-        ratings = number_rows(ratings, ["stratum", "block"], [order])
-        step = f"int({step} + (place - 1) div {capacity})"
-    return Placement(
-        ratings.withColumns({"step": F.expr(step), "tile": F.expr(f"{step} * {blocks} + block")}),
-        n_tiles=strata[-1].stop * blocks,
-        strata=strata,
-        owner="user",
-        resident="false",
-        home=lambda step: "0",
-    )
 
+    def __init__(self, matrix: RatingMatrix, counts: list[int], owner: str, capacity: int):
+        super().__init__(len(counts))
+        self.owner, self.n_tiles = owner, sum(counts)
+        self._firsts = int_array(accumulate(counts, initial=0))
+        self.heavy = _heavy_ids(matrix, owner, min(capacity, matrix.limits.group_rows(matrix.profile.n_ratings)))
+        self.shared = f"(side != '{owner}' OR {is_in('id', self.heavy)})"
+        if matrix.profile.n_ids(other_side(owner)) > capacity:
+            self.routed = [other_side(owner)]
+        key = f"{owner}_id"
+        tile = self._tile(key, f"if({is_in(key, self.heavy)}, xxhash64(rating_id), xxhash64({key}))")
+        self.ratings = matrix.ratings.withColumns(
+            {"step": stratum_of(self.blocks), "tile": F.expr(tile), "spare": F.lit(False)}
+        )
+
+    def party(self) -> str:
+        return f"if({self.shared}, -1, {self._tile('id', 'xxhash64(id)')})"
+
+    def visits(self, steps: range | None) -> str:
+        if steps is None:
+            return f"if(side = '{self.owner}', {self.visits(range(1))}, sequence(0, {self.n_tiles - 1}))"
+        first, end = self._tile_range(self._meets(steps[0]))
+        return f"if({self.shared}, sequence({first}, {end} - 1), array({self._tile('id', 'xxhash64(id)')}))"
+
+    def _tile(self, key: str, spread: str) -> str:
+        first, end = self._tile_range(f"pmod({key}, {self.blocks})")
+        return f"int({first} + pmod({spread}, {end} - {first}))"
+
+    def _tile_range(self, block: str) -> tuple[str, str]:
+        if self.blocks == 1:
+            return "0", str(self.n_tiles)
+        return f"{self._firsts}[int({block})]", f"{self._firsts}[int({block}) + 1]"
+
+
+class SlicedCells(Placement):
+    """Each cell is cut, in ``order``, into slices that fit a task. A slice is a tile, and they run one by one."""
+
+    routed = SIDES
+
+    def __init__(self, matrix: RatingMatrix, blocks: int, order: Column, capacity: int):
+        super().__init__(blocks)
+        ratings = matrix.ratings.withColumns({"stratum": stratum_of(blocks), "block": block_of("user_id", blocks)})
+        fullest = dict(ratings.groupBy("stratum", "block").count().groupBy("stratum").max("count").collect())
+        self.strata = _ranges([math.ceil(fullest.get(stratum, 0) / capacity) for stratum in range(blocks)])
+        self.n_tiles = self.strata[-1].stop * blocks
+        step = f"{int_array(steps.start for steps in self.strata)}[stratum]"
+        if max(fullest.values()) > capacity:
+            ratings = number_rows(ratings, ["stratum", "block"], [order])
+            step = f"int({step} + (place - 1) div {capacity})"
+        self.ratings = ratings.selectExpr("*", f"{step} AS step", f"{step} * {blocks} + block AS tile", "false AS spare")
 
-def tile_capacity(matrix: RatingMatrix, width: int) -> int:
-    """The most ratings that a tile is planned to hold, with vectors of ``width`` numbers."""
-    return max(1, matrix.limits.task_rows * _FULL_TILE_WIDTH // max(width, _FULL_TILE_WIDTH))
+
+def for_sums(matrix: RatingMatrix, blocks: int, width: int, owner: str = "user") -> Placement:
+    """Tiles for rules that add up over ratings, so that a block or a heavy id can be split freely."""
+    n_ratings, capacity = matrix.profile.n_ratings, tile_capacity(matrix, width)
+    loads = _block_loads(matrix, checked_blocks(blocks), owner, capacity)
+    counts = [max(1, math.ceil(load / capacity)) for load in loads]
+    if blocks == 1 or max(loads) / blocks > _SMALL_CELL_SHARE * capacity:
+        cores = matrix.limits.cores // blocks * blocks
+        counts = [max(n, round(cores * load / max(n_ratings, 1))) for n, load in zip(counts, loads, strict=True)]
+    if owner == "user" and max(counts) == 1 and matrix.profile.n_items <= capacity:
+        return WholeBlocks(matrix, blocks, capacity // max(*loads, 1))
+    return SplitBlocks(matrix, counts, owner, capacity)
 
 
-def _whole_blocks(matrix: RatingMatrix, blocks: int, owner: str, most_per_tile: int) -> Placement:
-    """Tiles made of whole blocks of the owner side. The other side's blocks move on in each step."""
-    n_tiles = min(blocks, max(matrix.limits.cores, math.ceil(blocks / most_per_tile)))
-    turn = "-" if owner == "user" else "+"
+def for_sequence(matrix: RatingMatrix, blocks: int, width: int, order: Column) -> Placement:
+    """Tiles for rules that take the ratings of a cell one after the other, in ``order``."""
+    capacity = tile_capacity(matrix, width)
+    loads = _block_loads(matrix, checked_blocks(blocks), "user", capacity)
+    if max(*loads, matrix.profile.n_items) <= capacity:
+        return WholeBlocks(matrix, blocks, capacity // max(*loads, 1))
+    return SlicedCells(matrix, blocks, order, capacity)
 
-    def tile(key: str, shift: str = "0") -> str:
-        return f"int(pmod(pmod({key}, {blocks}) {turn} {shift}, {blocks}) % {n_tiles})"
 
-    return Placement(
-        matrix.ratings.withColumns({"step": stratum_of(blocks), "tile": F.expr(tile(f"{owner}_id"))}),
-        n_tiles=n_tiles,
-        strata=_ranges([1] * blocks),
-        owner=owner,
-        resident="true",
-        home=lambda step: tile("id", f"if(side = '{owner}', 0, {step})"),
-        routed=False,
-    )
+def tile_capacity(matrix: RatingMatrix, width: int) -> int:
+    """The ratings that a tile is planned to hold at most, with vectors of ``width`` numbers."""
+    return max(1, matrix.limits.task_rows * _FULL_TILE_WIDTH // max(width, _FULL_TILE_WIDTH))
 
 
-def _block_sizes(matrix: RatingMatrix, blocks: int, owner: str) -> tuple[list[int], int]:
-    """The ratings in each block of the owner side, and the most ids in any block of the other side."""
-    if blocks == 1:
-        return [matrix.profile.n_ratings], getattr(matrix.profile, f"n_{other_side(owner)}s")
-    size = F.expr(f"sum(if(side = '{owner}', n_ratings, 1))")
-    rows = matrix.degrees.groupBy("side", block_of("id", blocks)).agg(size).collect()
-    loads = {block: load for side, block, load in rows if side == owner}
-    most_partners = max((n_ids for side, _, n_ids in rows if side != owner), default=0)
-    return [loads.get(block, 0) for block in range(blocks)], most_partners
+def _block_loads(matrix: RatingMatrix, blocks: int, owner: str, capacity: int) -> list[int]:
+    """The ratings in each block of owners; taken to be even where no skew could overfill a tile."""
+    if blocks == 1 or matrix.profile.n_ratings <= capacity:
+        return [matrix.profile.n_ratings // blocks] * blocks
+    owners = matrix.degrees.where(f"side = '{owner}'")
+    loads = dict(owners.groupBy(block_of("id", blocks)).sum("n_ratings").collect())
+    return [loads.get(block, 0) for block in range(blocks)]
 
 
 def _heavy_ids(matrix: RatingMatrix, side: str, threshold: int) -> list[int]:
     """Ids with more than a task's share of the ratings; there can't be more of them than tasks."""
-    if getattr(matrix.profile, f"max_{side}_degree") <= threshold:
+    if matrix.profile.max_degree(side) <= threshold:
         return []
     heavy = matrix.degrees.where(f"side = '{side}' AND n_ratings > {threshold}")
     return sorted(row.id for row in heavy.collect())

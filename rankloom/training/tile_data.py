@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rankloom.functions.arrow import flatten, to_lists, to_matrix
+from rankloom.functions.arrow import flatten, to_lists, to_matrix, to_ragged
 from rankloom.operators.ratings import SIDES
 
 # The ratings of one tile and step in one row. ``<side>_rows`` point into the distinct ``<side>_ids``.
@@ -15,14 +15,12 @@ BATCH = (
     "user_ids array<bigint>, user_rows array<int>, item_ids array<bigint>, item_rows array<int>"
 )
 
-# Vectors during training. A routed vector has a row of its own and null ``members``. Residents of one tile
-# and block travel in bundles: ``members`` has their ids, ``id`` the first, ``features`` all end to end.
-STATE = "side string, id bigint, members array<bigint>, features array<double>"
-_STATE = pa.schema(
-    {"side": pa.string(), "id": pa.int64(), "members": pa.list_(pa.int64()), "features": pa.list_(pa.float64())}
-)
+# The fold of a rating's spare copy, which trains like any other but doesn't count towards a loss.
+SPARE = -1
 
-_BUNDLE_VALUES = 16_384
+# Vectors during training. Those that visit the same tiles travel in bundles, which spares Spark a row for
+# each: ``members`` has their ids, ``id`` is one of those, and ``features`` holds the vectors end to end.
+STATE = "side string, id bigint, members array<bigint>, features array<double>"
 
 
 def pack_batch(ratings: pa.Table) -> pa.Table:
@@ -38,71 +36,59 @@ def pack_batch(ratings: pa.Table) -> pa.Table:
     return pa.table({"step": ratings["step"][:1], "tile": ratings["tile"][:1], **lists})
 
 
+class Vectors:
+    """One side's ``ids`` and writable ``values``; ``shared`` marks ids that have ratings in other tiles too."""
+
+    def __init__(self, bundles: pa.Table, width: int):
+        self._bundles = bundles
+        self._sizes = pc.list_value_length(bundles["members"]).to_numpy()
+        self.ids = flatten(bundles["members"])
+        self.values = to_matrix(bundles["features"], width).copy()
+        self.shared = np.repeat(bundles["shared"].to_numpy(), self._sizes)
+        self._by_id = np.argsort(self.ids)
+
+    def rows_of(self, ids: np.ndarray) -> np.ndarray:
+        rows = self._by_id.take(np.searchsorted(self.ids, ids, sorter=self._by_id), mode="clip")
+        if not np.array_equal(self.ids[rows], ids):
+            raise KeyError("a rated id has no starting vector")
+        return rows
+
+    def to_state(self, partial: np.ndarray | None = None) -> pa.Table:
+        """The ``STATE`` rows that this tile keeps, and optionally the shared ids' rows of ``partial``."""
+        features = to_ragged(self.values, self._sizes)
+        bundles = self._bundles.select(["side", "id", "members"]).append_column("features", features)
+        if partial is not None:
+            sizes = self._sizes * self._bundles["shared"].to_numpy()
+            bundles = bundles.append_column("partial", to_ragged(partial[self.shared], sizes))
+        return bundles.filter(self._bundles["keep"])
+
+
 class Batch:
     """The ratings of one tile and step.
 
-    Per side, ``local_rows`` gives each rating's place in the batch's own ``ids``. For the sides whose vectors
-    the tile holds, ``rows`` gives its place in those.
+    Per side, ``rows`` gives each rating's place among the batch's distinct ``ids``. For the sides whose vectors
+    the tile has, ``held`` gives each of those ids' place among them.
     """
 
-    def __init__(self, packed: pa.Table, tile: Tile):
+    def __init__(self, packed: pa.Table, sides: dict[str, Vectors]):
         self.step, self.tile = packed["step"][0].as_py(), packed["tile"][0].as_py()
         self.ratings, self.folds = flatten(packed["ratings"]), flatten(packed["folds"])
         self.ids = {side: flatten(packed[f"{side}_ids"]) for side in SIDES}
-        self.local_rows = {side: flatten(packed[f"{side}_rows"]) for side in SIDES}
-        held = [side for side in SIDES if len(tile.ids[side])]
-        self.rows = {side: tile.places(side, self.ids[side])[self.local_rows[side]] for side in held}
+        self.rows = {side: flatten(packed[f"{side}_rows"]).astype(np.intp) for side in SIDES}
+        self.held = {side: vectors.rows_of(self.ids[side]) for side, vectors in sides.items() if len(vectors.ids)}
 
 
 class Tile:
-    """The ``batches`` of ratings, and per side the ``ids`` and writable ``vectors``, residents first."""
-
-    def __init__(self, batches: pa.Table, state: pa.Table, width: int, blocks: int):
-        self.width, self.blocks = width, blocks
-        self.ids, self.vectors, self.n_resident = {}, {}, {}
-        bundled = state["members"].is_valid()
-        for side in SIDES:
-            on_side = pc.equal(state["side"], side)
-            bundles = state.filter(pc.and_(on_side, bundled))
-            singles = state.filter(pc.and_not(on_side, bundled))
-            self.ids[side] = np.concatenate([flatten(bundles["members"]), singles["id"].to_numpy()])
-            self.vectors[side] = np.vstack([to_matrix(part["features"], width) for part in (bundles, singles)])
-            self.n_resident[side] = len(self.ids[side]) - len(singles)
-        self._by_id = {side: np.argsort(ids) for side, ids in self.ids.items()}
-        self.batches = [Batch(batches.slice(row, 1), self) for row in range(len(batches))]
-
-    def places(self, side: str, ids: np.ndarray) -> np.ndarray:
-        """The rows of ``vectors[side]`` that belong to the given ids."""
-        by_id = self._by_id[side]
-        places = by_id.take(np.searchsorted(self.ids[side], ids, sorter=by_id), mode="clip")
-        if not np.array_equal(self.ids[side][places], ids):
-            raise KeyError(f"a rated {side} has no starting vector")
-        return places
+    """The vectors of both ``sides``, and the ``batches`` of ratings in the order of their steps."""
+
+    def __init__(self, batches: pa.Table, bundles: pa.Table, width: int):
+        self.sides = {side: Vectors(bundles.filter(pc.equal(bundles["side"], side)), width) for side in SIDES}
+        self.batches = [Batch(batches.slice(row, 1), self.sides) for row in np.argsort(batches["step"])]
+
+    def vectors_of(self, batch: Batch, side: str) -> np.ndarray:
+        """A copy of the vectors of ``batch.ids[side]``."""
+        return self.sides[side].values[batch.held[side]]
 
     def to_state(self, partials: dict[str, np.ndarray] | None = None) -> pa.Table:
-        """The vectors as ``STATE`` rows. ``partials`` adds a column, from a row for each routed vector."""
-        schema = _STATE if partials is None else _STATE.append(pa.field("partial", pa.list_(pa.float64())))
-        tables = []
-        for side in SIDES:
-            routed = slice(self.n_resident[side], None)
-            singles = {"id": self.ids[side][routed], "features": to_lists(self.vectors[side][routed])}
-            if partials and side in partials:
-                singles["partial"] = to_lists(partials[side])
-            for columns in (self._bundles(side), singles):
-                n_rows = len(columns["id"])
-                nulls = {field.name: pa.nulls(n_rows, field.type) for field in schema}
-                tables.append(pa.table(nulls | columns | {"side": pa.repeat(side, n_rows)}))
+        tables = [vectors.to_state(partials and partials[side]) for side, vectors in self.sides.items()]
         return pa.concat_tables(tables).combine_chunks()
-
-    def _bundles(self, side: str) -> dict:
-        members = self.ids[side][: self.n_resident[side]]
-        by_block = np.argsort(members % self.blocks, kind="stable")
-        members = members[by_block]
-        opens = np.diff(members % self.blocks, prepend=-1) != 0
-        opens[:: max(1, _BUNDLE_VALUES // self.width)] = True
-        offsets = np.append(np.flatnonzero(opens), len(members)).astype(np.int32)
-        return {
-            "id": members[opens],
-            "members": pa.ListArray.from_arrays(offsets, members),
-            "features": pa.ListArray.from_arrays(offsets * self.width, self.vectors[side][by_block].ravel()),
-        }

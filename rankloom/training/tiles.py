@@ -1,11 +1,12 @@
-"""Ratings cached tile by tile, and the joins that bring vectors to them.
+"""Ratings cached tile by tile, and the shuffles that bring vectors to them.
 
-The ratings are shuffled once, when the tiles are built. After that only vectors move, and a tile receives a
-vector once however many of its ratings use it. A hot id therefore costs one row per tile, not per rating.
+The ratings are shuffled only while the tiles are built. After that just vectors move, and a tile receives a
+vector once however many of its ratings use it. A hot id therefore costs one copy per tile, not per rating.
 """
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable
 from functools import cached_property
@@ -14,15 +15,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.operators.ratings import SIDES, other_side
+from rankloom.operators.ratings import SIDES
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.placement import Placement, tile_capacity
-from rankloom.training.tile_data import BATCH, Tile, pack_batch
+from rankloom.training.tile_data import BATCH, SPARE, Tile, pack_batch
 
 Task = Callable[[Tile], pa.Table]
 
-# The most numbers that are gathered for one id at a time while the tiles' partial sums are added up.
-_GATHERED_VALUES = 1 << 18
+_BUNDLE_VALUES = 4096
+
+# The most numbers that are gathered for one bundle at a time while the tiles' partial sums are added up.
+_GATHERED_VALUES = 1 << 22
+
+_SUMMED_PARTIALS = """aggregate(
+    slice(collect_list(partial), 2, count(partial)),
+    get(collect_list(partial), 0),
+    (total, part) -> zip_with(total, part, (x, y) -> x + y)) AS partial"""
 
 
 class Tiles:
@@ -42,87 +50,86 @@ class Tiles:
     ):
         self.matrix, self.placement, self.width = matrix, placement, width
         full_tiles = math.ceil(matrix.profile.n_ratings / tile_capacity(matrix, width))
-        self.partitions = min(placement.n_tiles, max(matrix.limits.cores, full_tiles))
+        self.partitions = min(placement.n_tiles, 2 * max(matrix.limits.cores, full_tiles))
+        self._is_routed = f"side IN ({', '.join(map(repr, placement.routed))})" if placement.routed else "false"
 
+        matrix.fix_plans()
         columns = ["step", "tile", "user_id", "item_id", "rating", *(["rating_id"] if ordered else [])]
-        ratings = placement.ratings.select(*columns, (F.lit(0) if fold is None else fold).alias("fold"))
-        packed = self._by_tile(ratings).groupBy("tile", "step").applyInArrow(pack_batch, BATCH)
-        # Sorting by step lets a scan of the cache skip the other steps.
-        self._batches = self._filled_cache(self._by_tile(matrix.table(packed)).sortWithinPartitions("step"))
+        folds = F.when(F.col("spare"), SPARE).otherwise(0 if fold is None else fold).alias("fold")
+        by_tile = self._by_tile(placement.ratings.select(*columns, folds))
+        packed = by_tile.groupBy("tile", "step").applyInArrow(pack_batch, BATCH)
+        self._batches = matrix.cache(self._by_tile(packed).sortWithinPartitions("tile", "step"))
 
     def to_state(self, vectors: DataFrame) -> DataFrame:
-        """``(side, id, features)`` in the form in which vectors pass from step to step."""
-        members = f"if({self.placement.resident}, array(id), NULL) AS members"
-        return vectors.selectExpr("side", "id", members, "features")
+        """Bundle ``(side, id, features)`` rows. A routed vector makes a bundle by itself."""
+        placement = self.placement
+        users, items = (self._bundles_per_party(side) for side in SIDES)
+        lot = f"if({self._is_routed}, id, pmod(hash(id), if(side = 'user', {users}, {items})))"
+        bundle = F.expr(f"struct(pmod(id, {placement.blocks}), {placement.party()}, {lot})")
+        bundles = vectors.groupBy("side", bundle).agg(F.expr("collect_list(struct(id, features)) AS all"))
+        return bundles.selectExpr("side", "all[0].id AS id", "all.id AS members", "flatten(all.features) AS features")
 
     def to_vectors(self, state: DataFrame) -> DataFrame:
         """The reverse of ``to_state``."""
         vector = f"named_struct('id', member, 'features', slice(features, i * {self.width} + 1, {self.width}))"
-        return state.selectExpr("side", f"inline(transform(nvl(members, array(id)), (member, i) -> {vector}))")
-
-    def run_step(self, state: DataFrame, step: int, task: Task, schema: str) -> DataFrame:
-        """Run ``task`` on each tile with its ratings of one step. Every vector reaches at least one tile."""
-        tile = self.placement.home(step)
-        if self.placement.routed:
-            state = state.join(self._routes.where(f"step = {step}"), ["side", "id"], "left")
-            idle = f"int(pmod(xxhash64(id), {self.partitions}))"
-            tile = f"if(members IS NULL, nvl(tile, {idle}), {tile})"
-        return self._run(self._batches.where(f"step = {step}"), _addressed(state, tile), task, schema)
-
-    def run_all(self, state: DataFrame, task: Task, schema: str) -> DataFrame:
-        """Run ``task`` on each tile with all its ratings, and with those given vectors that they use."""
-        at_home = F.expr(f"side = '{self.placement.owner}' AND members IS NOT NULL")
-        routes = self._routes.drop("step")
-        routes = routes if len(self.placement.strata) == 1 else routes.distinct().hint("shuffle_hash")
-        visitors = self.to_vectors(state.where(~at_home)).join(routes, ["side", "id"])
-        addressed = _addressed(state.where(at_home), self.placement.home(0))
-        return self._run(self._batches, addressed.unionByName(visitors, allowMissingColumns=True), task, schema)
-
-    def add_partials(self, parts: DataFrame, length: int) -> DataFrame:
+        return state.selectExpr("side", f"inline(transform(members, (member, i) -> {vector}))")
+
+    def run(self, state: DataFrame, steps: range | None, task: Task, schema: str) -> DataFrame:
+        """Run ``task`` on each tile, with the given vectors and the ratings of some steps or else of all."""
+        placement, width = self.placement, self.width
+        during = "true" if steps is None else f"step BETWEEN {steps[0]} AND {steps[-1]}"
+        visits = placement.visits(steps)
+        if placement.routed:
+            routes = self._routes.where(during).select("side", "id", "route")
+            routes = routes.distinct() if steps is None else routes
+            state = state.join(routes.hint("shuffle_hash"), ["side", "id"], "left")
+            # A vector that no tile needs just now passes through any of them.
+            visits = f"if({self._is_routed}, array(nvl(route, pmod(hash(id), {self.partitions}))), {visits})"
+        copies = state.selectExpr("side", "id", "members", "features", f"explode({visits}) AS tile").selectExpr(
+            "*", f"{placement.shared or 'false'} AS shared", f"tile = {placement.keeper(steps or range(1))} AS keep"
+        )
+
+        def on_tile(batches: pa.Table, bundles: pa.Table) -> pa.Table:
+            _spare_worker_from_full_collections()
+            return task(Tile(batches, bundles, width))
+
+        tiles = self._batches.where(during).groupBy("tile").cogroup(self._by_tile(copies).groupBy("tile"))
+        return tiles.applyInArrow(on_tile, schema)
+
+    def add_partials(self, parts: DataFrame, longest: int = _BUNDLE_VALUES) -> DataFrame:
         """One row per ``(side, id)``, with the sum of the ``partial`` arrays that the tiles returned for it.
 
         An id has at most one row per tile. With very many tiles they are added up as a tree.
         """
-        gathered = [F.first(name).alias(name) for name in parts.columns if name not in ("side", "id", "partial")]
-        total = "aggregate(slice(parts, 2, size(parts)), get(parts, 0), (a, b) -> zip_with(a, b, (x, y) -> x + y))"
-        total = F.expr(total.replace("parts", "collect_list(partial)") + " AS partial")
-        fan_in = max(2, _GATHERED_VALUES // length)
+        alike = (F.expr(f"first({name}) AS {name}") for name in parts.columns if name not in ("side", "id", "partial"))
+        merged = [*alike, F.expr(_SUMMED_PARTIALS)]
+        fan_in = max(2, _GATHERED_VALUES // longest)
         branches, branch = math.ceil(self.placement.n_tiles / fan_in), "spark_partition_id()"
         while branches > 1:
-            parts = parts.withColumn("branch", F.expr(f"{branch} % {branches}"))
             keys = ("side", "id", "branch")
-            parts = parts.repartition(self.partitions, *keys).groupBy(*keys).agg(*gathered, total)
+            parts = parts.withColumn("branch", F.expr(f"{branch} % {branches}"))
+            parts = parts.repartition(self.partitions, *keys).groupBy(*keys).agg(*merged)
             branches, branch = math.ceil(branches / fan_in), "branch"
-        return parts.repartition(self.partitions, "side", "id").groupBy("side", "id").agg(*gathered, total)
+        return parts.repartition(self.partitions, "side", "id").groupBy("side", "id").agg(*merged)
 
     @cached_property
     def _routes(self) -> DataFrame:
-        """``(step, tile, side, id)``: which tile needs which vector when, for those that don't live there."""
-        owner = self.placement.owner
-        sides = ", ".join(f"'{side}', {side}_ids" for side in SIDES)
-        routes = (
-            self._batches.selectExpr("step", "tile", f"stack(2, {sides}) AS (side, ids)")
-            .selectExpr("step", "tile", "side", "explode(ids) AS id")
-            .where(f"side = '{other_side(owner)}' OR NOT ({self.placement.resident})")
-        )
-        routes = routes.repartition(self.partitions, "side", "id").sortWithinPartitions("step")
-        return self._filled_cache(routes).hint("shuffle_hash")
+        """Which tile needs which routed vector in which step, partitioned like the result of ``add_partials``."""
+        sides = ", ".join(f"'{side}', {side}_ids" for side in self.placement.routed)
+        lists = self._batches.selectExpr("step", "tile", f"stack({len(self.placement.routed)}, {sides}) AS (side, ids)")
+        routes = lists.selectExpr("step", "side", "explode(ids) AS id", "tile AS route")
+        return self.matrix.cache(routes.repartition(self.partitions, "side", "id").sortWithinPartitions("step"))
 
-    def _run(self, batches: DataFrame, addressed: DataFrame, task: Task, schema: str) -> DataFrame:
-        width, blocks = self.width, len(self.placement.strata)
-        groups = batches.groupBy("tile").cogroup(self._by_tile(addressed).groupBy("tile"))
-        return groups.applyInArrow(lambda ratings, vectors: task(Tile(ratings, vectors, width, blocks)), schema)
+    def _bundles_per_party(self, side: str) -> int:
+        parties = max(self.placement.blocks, self.placement.n_tiles if side == self.placement.owner else 1)
+        return max(1, math.ceil(self.matrix.profile.n_ids(side) * self.width / _BUNDLE_VALUES / parties))
 
     def _by_tile(self, rows: DataFrame) -> DataFrame:
         # Hashing so few keys would put several tiles into one task and leave other tasks empty.
         return rows.repartitionById(self.partitions, "tile")
 
-    def _filled_cache(self, rows: DataFrame) -> DataFrame:
-        # Spark relies on the partitioning of a cached table only once the cache has been filled.
-        cached = self.matrix.cache(rows)
-        cached.write.format("noop").mode("append").save()
-        return cached
-
 
-def _addressed(state: DataFrame, tile: str) -> DataFrame:
-    return state.selectExpr("side", "id", "members", "features", f"{tile} AS tile")
+def _spare_worker_from_full_collections() -> None:
+    """PySpark collects garbage after every task, and going through all loaded modules outlasts a small step."""
+    if gc.get_freeze_count() == 0:
+        gc.freeze()
