@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -11,6 +13,13 @@ MATCHES = "id bigint, matches array<struct<behind: double, id: bigint, score: do
 _CHUNK_SCORES = 1 << 17
 _ROUNDING_NOISE = 4e-15
 
+# Pruning tries this many candidates first, and pays off only if there are many times more.
+_PILOT = 256
+_PRUNE_FROM = 16 * _PILOT
+_QUERIES_PER_BOUND = 128
+
+Scorer = Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
+
 
 def top_matches(
     queries: tuple[np.ndarray, np.ndarray],
@@ -21,49 +30,104 @@ def top_matches(
 ) -> pa.Table:
     """``MATCHES`` with each query's ``k`` best candidates, ties going to the smaller id.
 
-    ``queries`` and ``candidates`` are ``(ids, vectors)`` in order of id. ``banned`` holds the ids of pairs that
-    must not match. With ``decimals``, scores that are equal to so many places tie.
+    ``queries`` and ``candidates`` are ``(ids, vectors)`` in order of id. ``banned`` holds the ids of pairs
+    that must not match. With ``decimals``, scores that are equal to so many places tie.
     """
     (query_ids, left), (candidate_ids, right) = queries, candidates
     known = np.isin(banned[0], query_ids) & np.isin(banned[1], candidate_ids)
-    banned_cells = np.sort(
-        np.searchsorted(query_ids, banned[0][known]) * len(right) + np.searchsorted(candidate_ids, banned[1][known])
-    )
-    cells = [np.empty(0, np.int64)]
-    by_dimension, chunk = np.ascontiguousarray(right.T), max(16, _CHUNK_SCORES // max(len(right), 1))
-    for first_row in range(0, len(left) if len(right) else 0, chunk):
-        scores, first_cell = left[first_row : first_row + chunk] @ by_dimension, first_row * len(right)
-        start, stop = np.searchsorted(banned_cells, [first_cell, first_cell + scores.size])
-        scores.flat[banned_cells[start:stop] - first_cell] = -np.inf
-        cells.append(first_cell + _contenders(scores, k, decimals))
-
-    rows, columns = np.divmod(np.concatenate(cells), max(len(right), 1))
+    banned_rows, banned_columns = query_ids.searchsorted(banned[0]), candidate_ids.searchsorted(banned[1])
+    score = _scorer(left, right, banned_rows[known], banned_columns[known])
+    found = [np.empty((2, 0), int)]
+    for rows, columns in _searches(left, right, score, k, decimals):
+        for chunk, scores in score(rows, columns):
+            row, column = np.divmod(_contenders(scores, k, decimals), len(columns))
+            found.append([chunk[row], columns[column]])
+
+    rows, columns = np.hstack(found)
     # A matrix product may round equal vectors differently. Summing in a fixed order makes them tie exactly.
-    scores = sum(left[rows, dim] * values[columns] for dim, values in enumerate(by_dimension))
+    scores = sum(left[rows, dim] * right[columns, dim] for dim in range(left.shape[1]))
     behind = 0.0 - (scores if decimals is None else scores.round(decimals))
-    order = np.lexsort((behind, rows))
-    counts = np.bincount(rows, minlength=len(left))
-    best = order[np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows] < k]
-    matches = pa.StructArray.from_arrays(
-        [behind[best], candidate_ids[columns[best]], scores[best]], ["behind", "id", "score"]
-    )
+    order, counts = np.lexsort((behind, rows)), np.bincount(rows, minlength=len(left))
+    best = order[_places(counts) < k]
+    fields = {"behind": behind[best], "id": candidate_ids[columns[best]], "score": scores[best]}
     offsets = np.append(0, np.cumsum(np.minimum(counts, k))).astype(np.int32)
-    return pa.table({"id": query_ids, "matches": pa.ListArray.from_arrays(offsets, matches)})
+    matches = pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+    return pa.table({"id": query_ids, "matches": matches})
+
+
+def _scorer(left: np.ndarray, right: np.ndarray, banned_rows: np.ndarray, banned: np.ndarray) -> Scorer:
+    """A function that scores some rows against some columns, chunk by chunk, with -inf for banned pairs."""
+    counts = np.bincount(banned_rows, minlength=len(left))
+    starts, banned = np.cumsum(counts) - counts, banned[np.argsort(banned_rows)]
+
+    def score(rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        by_dimension, size = np.ascontiguousarray(right[columns].T), max(16, _CHUNK_SCORES // len(columns))
+        position = np.full(len(right), -1)
+        position[columns] = np.arange(len(columns))
+        for chunk in np.split(rows, range(size, len(rows), size)):
+            scores = left[chunk] @ by_dimension
+            row = np.repeat(np.arange(len(chunk)), counts[chunk])
+            column = position[banned[starts[chunk][row] + _places(counts[chunk])]]
+            scores[row[column >= 0], column[column >= 0]] = -np.inf
+            yield chunk, scores
+
+    return score
+
+
+def _searches(
+    left: np.ndarray, right: np.ndarray, score: Scorer, k: int, decimals: int | None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of queries, each with the candidates that can't be ruled out for it.
+
+    The vectors of a rating model share a main direction. The candidates furthest along it give each query a
+    score to reach, and the Cauchy-Schwarz inequality bounds what the others can gain across it.
+    """
+    rows = np.arange(len(left))
+    if not (len(left) and len(right)):
+        return
+    axis = left.sum(axis=0)
+    if len(right) < _PRUNE_FROM or k > _PILOT or not np.linalg.norm(axis) > 0:
+        yield rows, np.arange(len(right))
+        return
+
+    def split(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        along = vectors @ axis
+        return along, np.linalg.norm(vectors - along[:, None] * axis, axis=1)
+
+    axis, center = axis / np.linalg.norm(axis), right.mean(axis=0)
+    lengths = np.maximum(np.linalg.norm(left, axis=1), 1e-9)
+    (cosine, sine), (along, across) = split(left / lengths[:, None]), split(right - center)
+    pilot = np.argsort(along)[-max(_PILOT, len(right) // 64) :]
+    bars = np.concatenate([_bar(scores, k)[:, 0] for _, scores in score(rows, pilot)])
+    slack = 1e-9 * (1 + np.abs(bars)) + (0 if decimals is None else 10.0**-decimals)
+    needed = (bars - slack - left @ center) / lengths
+    for group in np.split(np.argsort(cosine), range(_QUERIES_PER_BOUND, len(rows), _QUERIES_PER_BOUND)):
+        ahead = np.maximum(cosine[group].min() * along, cosine[group].max() * along)
+        yield group, np.flatnonzero(~(ahead + sine[group].max() * across < needed[group].min()))
 
 
 def _contenders(scores: np.ndarray, k: int, decimals: int | None) -> np.ndarray:
-    """Flat positions of a few scores per row that include its ``k`` best, found without sorting the row."""
-    n_rows, n_columns = scores.shape
-    n_groups = min(n_columns, max(128, 4 * k))
-    # The k-th highest of the maxima of some disjoint groups is reached by at least k scores.
-    maxima = scores[:, : n_columns // n_groups * n_groups].reshape(n_rows, -1, n_groups).max(axis=1)
-    bar = np.maximum(np.sort(maxima, axis=1)[:, [max(0, n_groups - k)]], -1e290)
+    """Flat positions of a few scores per row that include its ``k`` best."""
+    bar = _bar(scores, k)
     margin = _ROUNDING_NOISE * np.abs(bar)
     if decimals is not None:
         bar, margin = bar.round(decimals), 0.5 * 10.0**-decimals
     keep = scores >= bar - margin
-    if np.count_nonzero(keep) > 4 * k * n_rows:
+    if np.count_nonzero(keep) > 4 * k * len(scores):
         # Of the many scores that tie at the bar, only the first k can matter.
         tied = keep & (scores <= bar + margin)
         keep &= ~tied | (np.cumsum(tied, axis=1) <= k)
     return np.flatnonzero(keep)
+
+
+def _bar(scores: np.ndarray, k: int) -> np.ndarray:
+    """A score that each row's ``k`` best reach: the k-th highest of the maxima of some disjoint groups."""
+    n_rows, n_columns = scores.shape
+    n_groups = min(n_columns, max(128, 4 * k))
+    maxima = scores[:, : n_columns // n_groups * n_groups].reshape(n_rows, -1, n_groups).max(axis=1)
+    return np.maximum(np.sort(maxima, axis=1)[:, [max(0, n_groups - k)]], -1e290)
+
+
+def _places(counts: np.ndarray) -> np.ndarray:
+    """The numbers from 0 to each count, end to end."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)

@@ -6,6 +6,8 @@ than building a tree of ``rank`` terms through the JVM gateway.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,19 +45,28 @@ def norm(vector: str, rank: int) -> Column:
     return F.sqrt(dot(vector, vector, rank))
 
 
-def combine(left_scale: float | str, left: str, right_scale: float | str, right: str) -> Column:
-    """``left_scale * left + right_scale * right``, element by element."""
-    return F.expr(f"zip_with({left}, {right}, (x, y) -> {scalar(left_scale)} * x + {scalar(right_scale)} * y)")
+def combine(a: float | str, left: str, b: float | str, right: str, rank: int) -> Column:
+    """``a * left + b * right`` for two vectors of length ``rank``."""
+    a, b = scalar(a), scalar(b)
+    if rank <= _UNROLLED_RANK:
+        return _array(f"{a} * {left}[{dim}] + {b} * {right}[{dim}]" for dim in range(rank))
+    return F.expr(f"zip_with({left}, {right}, (x, y) -> {a} * x + {b} * y)")
+
+
+def divided(vector: str, divisor: str, rank: int) -> Column:
+    if rank <= _UNROLLED_RANK:
+        return _array(f"{vector}[{dim}] / {divisor}" for dim in range(rank))
+    return F.expr(f"zip_with({vector}, array_repeat({divisor}, {rank}), (x, y) -> x / y)")
 
 
 def vector_sum(vector: str, rank: int, weight: str = "1D") -> Column:
     """Aggregate: the weighted sum of a group's vectors, as plain sums that combine before the shuffle."""
-    return F.expr("array(" + ", ".join(f"sum({weight} * {vector}[{dim}])" for dim in range(rank)) + ")")
+    return _array(f"sum({weight} * {vector}[{dim}])" for dim in range(rank))
 
 
 def vector_mean(vector: str, rank: int) -> Column:
     """Aggregate: the mean of a group's vectors, all zeros if there are none."""
-    return F.expr("array(" + ", ".join(f"coalesce(avg({vector}[{dim}]), 0D)" for dim in range(rank)) + ")")
+    return _array(f"coalesce(avg({vector}[{dim}]), 0D)" for dim in range(rank))
 
 
 def gaussian_vector(side: str, key: str, rank: int, seed: int = 0, std: float = 1.0) -> Column:
@@ -70,3 +81,7 @@ def gaussian_vector(side: str, key: str, rank: int, seed: int = 0, std: float =
     radius = "sqrt(-2D * ln((shiftrightunsigned(bits, 32) + 0.5D) / 4294967296D))"
     angle = "2D * pi() * ((bits & 4294967295L) + 0.5D) / 4294967296D"
     return F.expr(f"transform({hashes}, bits -> {scalar(std)} * {radius} * cos({angle}))")
+
+
+def _array(elements: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(elements)})")

@@ -69,10 +69,12 @@ def _local_roots(edges: pa.Table) -> pa.Table:
     by_hash = np.argsort(hashes[first], kind="stable")
     nodes, (a, b) = nodes[by_hash], np.argsort(by_hash)[index].reshape(2, -1)
     root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root != root[root]).any():
             root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
     return pa.table({"node": nodes, "root": nodes[root]})
 
 

@@ -48,7 +48,7 @@ def objective(ratings: DataFrame, model: FactorModel, reg: float = 0.1) -> DataF
     per_id = (
         factor_gradients(ratings, model)
         .join(model.vectors, ["side", "id"])
-        .withColumn("slope", combine(2 * reg, "features", -2, "gradient"))
+        .withColumn("slope", combine(2 * reg, "features", -2, "gradient", model.rank))
         .withColumns({"size": dot("features", "features", model.rank), "steepness": dot("slope", "slope", model.rank)})
     )
     error, penalty = "sum(squared_error) FILTER (WHERE side = 'user')", f"{scalar(reg)} * sum(size)"
@@ -121,7 +121,7 @@ def user_update_effects(ratings: DataFrame, model: FactorModel, updates: DataFra
         for name, vector in (("mse_before", "user_features"), ("mse_after", "features"))
     )
     per_user = lookup(ratings, changed, model.keyed("item")).groupBy("user_id").agg(F.count("*").alias("n_ratings"), *errors)
-    moves = changed.table.withColumn("move", combine(1, "features", -1, "user_features"))
+    moves = changed.table.withColumn("move", combine(1, "features", -1, "user_features", model.rank))
     distances = moves.select("user_id", norm("move", model.rank).alias("distance"))
     return distances.join(per_user, "user_id", "left").fillna(0, ["n_ratings"])
 

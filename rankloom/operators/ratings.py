@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rankloom.functions.vectors import is_finite
 from rankloom.operators.joins import Keyed, lookup
 from rankloom.operators.windows import number_rows
+from rankloom.sources.folders import freeze
 
 SIDES = ("user", "item")
 
@@ -133,7 +134,7 @@ def degree_distribution(ratings: DataFrame) -> DataFrame:
 
 def dense_ids(ratings: DataFrame) -> DataFrame:
     """``(side, id, dense_id, n_ratings)``: each side's ids renumbered from 0 without gaps, in order."""
-    numbered = number_rows(degrees(ratings), ["side"], ["id"])
+    numbered = number_rows(freeze(degrees(ratings)), ["side"], ["id"])
     return numbered.selectExpr("side", "id", "place - 1 AS dense_id", "n_ratings")
 
 

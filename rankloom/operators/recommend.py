@@ -55,7 +55,7 @@ def similar_items(model: FactorModel, k: int = 10) -> DataFrame:
     return best_matches(items, neighbors, themselves, model.rank, k, decimals=9).withColumnRenamed("score", "cosine")
 
 
-def similar_users(model: FactorModel, k: int = 5, passes: int = 8) -> DataFrame:
+def similar_users(model: FactorModel, k: int = 5, passes: int | None = None) -> DataFrame:
     """``(user_id, place, neighbor_id, cosine)``, approximately: users are too many to compare them all."""
     return near_neighbors(model.factors("user"), model.rank, k, passes).withColumnRenamed("id", "user_id")
 

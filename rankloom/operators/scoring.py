@@ -55,6 +55,7 @@ def rating_gradients(ratings: DataFrame, model: FactorModel, reg: float = 0.1, s
             f"{side}_features",
             f"{scalar(-scale)} * residual",
             f"{other_side(side)}_features",
+            model.rank,
         )
         for side in SIDES
     }
@@ -88,17 +89,20 @@ def bounded_step(ratings: DataFrame, model: FactorModel, lr: float, reg: float)
     rule safe to run unattended.
     """
     step = f"least({scalar(lr)} / n_ratings, try_divide(0.5D, curvature))"
-    moved = combine(1 - lr * reg, "features", step, "gradient").alias("features")
+    moved = combine(1 - lr * reg, "features", step, "gradient", model.rank).alias("features")
     gradients = factor_gradients(ratings, model).join(model.vectors, ["side", "id"])
     return gradients.select("side", "id", "n_ratings", moved)
 
 
-def apply_update(factors: DataFrame, gradients: DataFrame, step: float, decay: float, mean: bool = False) -> DataFrame:
+def apply_update(
+    model: FactorModel, side: str, gradients: DataFrame, step: float, decay: float, mean: bool = False
+) -> DataFrame:
     """``(id, features, updated)`` of one side after ``decay * x + step * gradient``.
 
     With ``mean`` the gradient is divided by ``n_ratings``. An id without a gradient is not even decayed.
     """
-    moved = combine(decay, "features", f"{scalar(step)} / n_ratings" if mean else step, "gradient")
-    return factors.join(gradients.select("id", "n_ratings", "gradient"), "id", "left").select(
-        "id", F.coalesce(moved, "features").alias("features"), F.isnotnull("gradient").alias("updated")
-    )
+    scale = f"{scalar(step)} / n_ratings" if mean else step
+    updated = F.isnotnull("gradient")
+    moved = F.when(updated, combine(decay, "features", scale, "gradient", model.rank))
+    joined = model.factors(side).join(gradients.select("id", "n_ratings", "gradient"), "id", "left")
+    return joined.select("id", F.coalesce(moved, "features").alias("features"), updated.alias("updated"))

@@ -81,7 +81,7 @@ def apply_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the stored users by one step on their summed gradients; users without ratings stay as they are."""
     data = Inputs(spark, data_dir)
     gradients = scoring.factor_gradients(data.ratings, data.model, ["user"])
-    return elements(scoring.apply_update(data.model.factors("user"), gradients, step=0.02, decay=0.998))
+    return elements(scoring.apply_update(data.model, "user", gradients, step=0.02, decay=0.998))
 
 
 def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from rankloom.concurrency import map_concurrently
 from rankloom.sources.folders import Folder, NewFolder
 
 Tables = dict[str, DataFrame]
@@ -61,8 +62,7 @@ class Versions:
         """Write the tables as the next version. ``notes`` must be JSON values."""
         number = self.next_number()
         folder = NewFolder(self.root, f"v{number:010d}")
-        for name, rows in tables.items():
-            rows.write.parquet((folder / name).path)
+        map_concurrently(folder.spark, lambda name: tables[name].write.parquet((folder / name).path), tables)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         folder.write_json(_MANIFEST, {"schemas": schemas, "notes": notes})
         self._known[folder.path] = Version(number, folder, schemas, notes)

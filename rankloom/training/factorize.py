@@ -124,13 +124,13 @@ def factorize(
     """Train on usable ratings and write ``start``, ``model``, ``history`` and ``degrees`` under ``out_dir``.
 
     Ids start from ``warm_start`` where it has them, else from random draws. A run that failed goes on from
-    its last checkpoint if it is started again with the same ``checkpoint_dir``. Fails on empty input and on
-    a loss that isn't finite.
+    its last checkpoint if it is started again with the same ``checkpoint_dir``. Fails on a loss that isn't
+    finite, and if there are neither ratings nor a warm start.
     """
     spark = ratings.sparkSession
     out = Folder(spark, out_dir)
     with RatingMatrix(ratings) as matrix:
-        if matrix.profile.n_ratings == 0:
+        if matrix.profile.n_ratings == 0 and warm_start is None:
             raise ValueError("there are no ratings to train on")
         method = settings.method_for(matrix)
         start = _starting_model(matrix, settings, warm_start).save((out / "start").path)

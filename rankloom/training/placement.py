@@ -26,6 +26,9 @@ _FULL_TILE_WIDTH = 32
 # Splitting blocks adds a shuffle to every step. A cell of this share of a full tile is done sooner.
 _SMALL_CELL_SHARE = 0.25
 
+# Packed ratings are small, so a tile may store this many steps' worth of what it can work on at once.
+_STORED_STEPS = 4
+
 
 class Placement:
     """What all placements state.
@@ -50,7 +53,7 @@ class Placement:
     reach: int = 1
 
     def __init__(self, blocks: int):
-        self.blocks = checked_blocks(blocks)
+        self.blocks = blocks
         self.strata = _ranges([1] * blocks)
 
     def party(self) -> str:
@@ -79,8 +82,9 @@ class WholeBlocks(Placement):
     which saves the exchanges between several steps.
     """
 
-    def __init__(self, matrix: RatingMatrix, blocks: int, most_per_tile: int):
-        super().__init__(blocks)
+    def __init__(self, matrix: RatingMatrix, fills: list[float]):
+        super().__init__(len(fills))
+        blocks, most_per_tile = self.blocks, int(1 / max(fills))
         self.n_tiles = min(blocks, max(matrix.limits.cores, math.ceil(blocks / most_per_tile)))
         self.reach = 1 + min(2, blocks // self.n_tiles // 6)
         own, before = (self._tile(f"pmod(pmod(user_id, {blocks}) - {n}, {blocks})") for n in (0, self.reach - 1))
@@ -160,38 +164,39 @@ class SlicedCells(Placement):
 
 def for_sums(matrix: RatingMatrix, blocks: int, width: int, owner: str = "user") -> Placement:
     """Tiles for rules that add up over ratings, so that a block or a heavy id can be split freely."""
-    n_ratings, capacity = matrix.profile.n_ratings, tile_capacity(matrix, width)
-    loads = _block_loads(matrix, checked_blocks(blocks), owner, capacity)
-    counts = [max(1, math.ceil(load / capacity)) for load in loads]
-    if blocks == 1 or max(loads) / blocks > _SMALL_CELL_SHARE * capacity:
+    capacity = tile_capacity(matrix, width)
+    fills = _block_fills(matrix, checked_blocks(blocks), owner, capacity)
+    counts = [math.ceil(fill) for fill in fills]
+    if blocks == 1 or matrix.profile.n_ratings / blocks**2 > _SMALL_CELL_SHARE * capacity:
         cores = matrix.limits.cores // blocks * blocks
-        counts = [max(n, round(cores * load / max(n_ratings, 1))) for n, load in zip(counts, loads, strict=True)]
+        counts = [max(math.ceil(fill), round(cores * fill / sum(fills))) for fill in fills]
     if owner == "user" and max(counts) == 1 and matrix.profile.n_items <= capacity:
-        return WholeBlocks(matrix, blocks, capacity // max(*loads, 1))
+        return WholeBlocks(matrix, fills)
     return SplitBlocks(matrix, counts, owner, capacity)
 
 
 def for_sequence(matrix: RatingMatrix, blocks: int, width: int, order: Column) -> Placement:
     """Tiles for rules that take the ratings of a cell one after the other, in ``order``."""
     capacity = tile_capacity(matrix, width)
-    loads = _block_loads(matrix, checked_blocks(blocks), "user", capacity)
-    if max(*loads, matrix.profile.n_items) <= capacity:
-        return WholeBlocks(matrix, blocks, capacity // max(*loads, 1))
+    fills = _block_fills(matrix, checked_blocks(blocks), "user", capacity)
+    if max(fills) <= 1 and matrix.profile.n_items <= capacity:
+        return WholeBlocks(matrix, fills)
     return SlicedCells(matrix, blocks, order, capacity)
 
 
 def tile_capacity(matrix: RatingMatrix, width: int) -> int:
-    """The ratings that a tile is planned to hold at most, with vectors of ``width`` numbers."""
+    """How many ratings a tile is planned to work on at once, and vectors of ``width`` numbers to hold."""
     return max(1, matrix.limits.task_rows * _FULL_TILE_WIDTH // max(width, _FULL_TILE_WIDTH))
 
 
-def _block_loads(matrix: RatingMatrix, blocks: int, owner: str, capacity: int) -> list[int]:
-    """The ratings in each block of owners; taken to be even where no skew could overfill a tile."""
+def _block_fills(matrix: RatingMatrix, blocks: int, owner: str, capacity: int) -> list[float]:
+    """How many tiles each block of owners fills, by its ratings or by its vectors."""
     if blocks == 1 or matrix.profile.n_ratings <= capacity:
-        return [matrix.profile.n_ratings // blocks] * blocks
-    owners = matrix.degrees.where(f"side = '{owner}'")
-    loads = dict(owners.groupBy(block_of("id", blocks)).sum("n_ratings").collect())
-    return [loads.get(block, 0) for block in range(blocks)]
+        # No skew could overfill a tile, so there is no need to count.
+        return [max(matrix.profile.n_ratings, 1) / blocks / capacity] * blocks
+    load = F.expr(f"greatest(count(*), sum(n_ratings) div {min(blocks, _STORED_STEPS)})")
+    loads = dict(matrix.degrees.where(f"side = '{owner}'").groupBy(block_of("id", blocks)).agg(load).collect())
+    return [loads.get(block, 1) / capacity for block in range(blocks)]
 
 
 def _heavy_ids(matrix: RatingMatrix, side: str, threshold: int) -> list[int]:

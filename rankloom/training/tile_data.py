@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,17 +26,22 @@ SPARE = -1
 STATE = "side string, id bigint, members array<bigint>, features array<double>"
 
 
-def pack_batch(ratings: pa.Table) -> pa.Table:
-    """The ``BATCH`` row for the ratings of one tile and step, in the order of ``rating_id`` if given."""
-    ratings = ratings.flatten()
-    if order := [(name, "ascending") for name in ratings.column_names if name.startswith("rating_id")]:
-        ratings = ratings.sort_by(order)
-    arrays = {"ratings": ratings["rating"].to_numpy(), "folds": ratings["fold"].to_numpy()}
-    for side in SIDES:
-        ids, rows = np.unique(ratings[f"{side}_id"].to_numpy(), return_inverse=True)
-        arrays |= {f"{side}_ids": ids, f"{side}_rows": rows.astype(np.int32)}
-    lists = {name: to_lists(values) for name, values in arrays.items()}
-    return pa.table({"step": ratings["step"][:1], "tile": ratings["tile"][:1], **lists})
+def pack_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A ``BATCH`` row for each tile and step among a task's ratings, sorted by ``rating_id`` if given."""
+    if not (rows := list(rows)):
+        return
+    ratings = pa.Table.from_batches(rows).flatten()
+    order = ["tile", "step", *(name for name in ratings.column_names if name.startswith("rating_id"))]
+    ratings = ratings.combine_chunks().sort_by([(name, "ascending") for name in order])
+    starts = np.flatnonzero(np.diff(ratings["tile"], prepend=-1) | np.diff(ratings["step"], prepend=-1))
+    for start, stop in pairwise([*starts, len(ratings)]):
+        batch = ratings[start:stop]
+        arrays = {"ratings": batch["rating"].to_numpy(), "folds": batch["fold"].to_numpy()}
+        for side in SIDES:
+            ids, places = np.unique(batch[f"{side}_id"].to_numpy(), return_inverse=True)
+            arrays |= {f"{side}_ids": ids, f"{side}_rows": places.astype(np.int32)}
+        key = {name: batch[name][:1].to_numpy() for name in ("step", "tile")}
+        yield pa.record_batch(key | {name: to_lists(values) for name, values in arrays.items()})
 
 
 class Vectors:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rankloom.operators.ratings import SIDES
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.placement import Placement, tile_capacity
-from rankloom.training.tile_data import BATCH, SPARE, Tile, pack_batch
+from rankloom.training.tile_data import BATCH, SPARE, Tile, pack_batches
 
 Task = Callable[[Tile], pa.Table]
 
@@ -56,8 +56,7 @@ class Tiles:
         matrix.fix_plans()
         columns = ["step", "tile", "user_id", "item_id", "rating", *(["rating_id"] if ordered else [])]
         folds = F.when(F.col("spare"), SPARE).otherwise(0 if fold is None else fold).alias("fold")
-        by_tile = self._by_tile(placement.ratings.select(*columns, folds))
-        packed = by_tile.groupBy("tile", "step").applyInArrow(pack_batch, BATCH)
+        packed = self._by_tile(placement.ratings.select(*columns, folds)).mapInArrow(pack_batches, BATCH)
         self._batches = matrix.cache(self._by_tile(packed).sortWithinPartitions("tile", "step"))
 
     def to_state(self, vectors: DataFrame) -> DataFrame:

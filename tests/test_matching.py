@@ -19,8 +19,8 @@ def side_of(model: brute.Model, side: str) -> tuple[np.ndarray, np.ndarray]:
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
 @given(
-    n_queries=st.integers(0, 30),
-    n_candidates=st.integers(0, 400),
+    n_queries=st.integers(0, 30) | st.just(300),
+    n_candidates=st.integers(0, 400) | st.just(5000),
     k=st.integers(1, 40),
     levels=st.sampled_from([1, 2, 1000]),
     banned_share=st.sampled_from([0, 0.1, 0.97]),
@@ -28,11 +28,12 @@ def side_of(model: brute.Model, side: str) -> tuple[np.ndarray, np.ndarray]:
 )
 def test_a_task_finds_what_sorting_all_pairs_finds(n_queries, n_candidates, k, levels, banned_share, decimals):
     random = np.random.default_rng(k)
-    left, right = (random.integers(-levels, levels, (n, 3)) / 4 for n in (n_queries, n_candidates))
+    left, right = (random.integers(-levels // 4, levels, (n, 3)) / 4 for n in (n_queries, n_candidates))
     banned = random.random((n_queries, n_candidates)) < banned_share
     found = top_matches((np.arange(n_queries), left), (np.arange(n_candidates), right), banned.nonzero(), k, decimals)
     for row, scores in zip(found.to_pylist(), left @ right.T, strict=True):
-        allowed = sorted(np.flatnonzero(~banned[row["id"]]), key=(-scores).__getitem__)[:k]
+        ranking = np.argsort(-scores, kind="stable")
+        allowed = ranking[~banned[row["id"], ranking]][:k]
         assert [(match["id"], match["score"]) for match in row["matches"]] == [(n, scores[n]) for n in allowed]
 
 
