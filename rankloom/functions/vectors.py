@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.literals import scalar
 
-# Up to this rank a written-out sum stays inside whole-stage code generation. Beyond it the generated
-# method grows too large for the JIT compiler, and a higher-order function is faster.
-_UNROLLED_RANK = 16
+# A written-out sum of this many products stays inside whole-stage code generation. With many more, the
+# generated method grows too large for the JIT compiler, so longer sums go through a higher-order function.
+_UNROLLED_TERMS = 12
 
 
 def is_finite(value: str) -> Column:
@@ -35,9 +35,14 @@ def is_sound(vector: str, rank: int) -> Column:
 
 def dot(left: str, right: str, rank: int) -> Column:
     """The dot product of two vectors of length ``rank``, null if either is null."""
-    if rank <= _UNROLLED_RANK:
-        return F.expr(" + ".join(f"{left}[{dim}] * {right}[{dim}]" for dim in range(rank)))
-    return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0D, (total, x) -> total + x)")
+    return F.expr(dot_sql(left, right, rank))
+
+
+def dot_sql(left: str, right: str, rank: int) -> str:
+    """``dot`` as text, for use inside a larger SQL expression."""
+    terms = [f"{left}[{dim}] * {right}[{dim}]" for dim in range(rank)]
+    sums = [" + ".join(terms[first : first + _UNROLLED_TERMS]) for first in range(0, rank, _UNROLLED_TERMS)]
+    return f"({sums[0]})" if len(sums) == 1 else f"aggregate(array({', '.join(sums)}), 0D, (x, y) -> x + y)"
 
 
 def norm(vector: str, rank: int) -> Column:
@@ -45,18 +50,15 @@ def norm(vector: str, rank: int) -> Column:
     return F.sqrt(dot(vector, vector, rank))
 
 
-def combine(a: float | str, left: str, b: float | str, right: str, rank: int) -> Column:
-    """``a * left + b * right`` for two vectors of length ``rank``."""
-    a, b = scalar(a), scalar(b)
-    if rank <= _UNROLLED_RANK:
-        return _array(f"{a} * {left}[{dim}] + {b} * {right}[{dim}]" for dim in range(rank))
-    return F.expr(f"zip_with({left}, {right}, (x, y) -> {a} * x + {b} * y)")
+def combine(a: float | str, left: str, b: float | str, right: str) -> Column:
+    """``a * left + b * right``, element by element."""
+    return F.expr(f"zip_with({left}, {right}, (x, y) -> {scalar(a)} * x + {scalar(b)} * y)")
 
 
-def divided(vector: str, divisor: str, rank: int) -> Column:
-    if rank <= _UNROLLED_RANK:
-        return _array(f"{vector}[{dim}] / {divisor}" for dim in range(rank))
-    return F.expr(f"zip_with({vector}, array_repeat({divisor}, {rank}), (x, y) -> x / y)")
+def direction(vector: str) -> Column:
+    """A vector that isn't all zeros, scaled to length 1. ``hypot`` neither overflows nor underflows."""
+    length = f"aggregate({vector}, 0D, (length, x) -> hypot(length, x))"
+    return F.expr(f"zip_with({vector}, array_repeat({length}, size({vector})), (x, length) -> x / length)")
 
 
 def vector_sum(vector: str, rank: int, weight: str = "1D") -> Column:

@@ -58,11 +58,10 @@ def rating_list_pieces(ratings: DataFrame, side: str, piece_size: int = 1000) ->
 
 def block_rating_lists(ratings: DataFrame, blocks: int) -> DataFrame:
     """Each user's sorted ratings per item block, and each item's per user block."""
-    return (
-        both_sides(ratings, "rating")
-        .groupBy("side", "id", block_of("other_id", blocks).alias("other_block"))
-        .agg(F.count("*").alias("n_ratings"), _entries("other_id"))
-    )
+    keys = ("side", "id", "other_block")
+    rows = both_sides(ratings, "rating").withColumn("other_block", block_of("other_id", blocks))
+    # Most of these lists have one entry, so building them before the shuffle would only make it larger.
+    return rows.repartition(*keys).groupBy(*keys).agg(F.count("*").alias("n_ratings"), _entries("other_id"))
 
 
 def stratum_loads(ratings: DataFrame, grids: Sequence[int]) -> DataFrame:

@@ -12,13 +12,12 @@ from rankloom.model import FactorModel
 from rankloom.operators.blocks import CELL, assign_blocks
 from rankloom.operators.joins import Keyed, lookup
 from rankloom.operators.matching import best_matches
-from rankloom.operators.ratings import SIDES, degrees, mean_ratings, overall_mean, per_side
+from rankloom.operators.ratings import PAIR, SIDES, degrees, mean_ratings, overall_mean, per_side
 from rankloom.operators.scoring import covered, factor_gradients, score
 from rankloom.operators.windows import latest_per_key
 from rankloom.sources.folders import freeze
 
 _MSE = "avg(residual * residual) AS mse"
-_PAIR = ["user_id", "item_id"]
 
 
 def mse(ratings: DataFrame, model: FactorModel) -> DataFrame:
@@ -48,7 +47,7 @@ def objective(ratings: DataFrame, model: FactorModel, reg: float = 0.1) -> DataF
     per_id = (
         factor_gradients(ratings, model)
         .join(model.vectors, ["side", "id"])
-        .withColumn("slope", combine(2 * reg, "features", -2, "gradient", model.rank))
+        .withColumn("slope", combine(2 * reg, "features", -2, "gradient"))
         .withColumns({"size": dot("features", "features", model.rank), "steepness": dot("slope", "slope", model.rank)})
     )
     error, penalty = "sum(squared_error) FILTER (WHERE side = 'user')", f"{scalar(reg)} * sum(size)"
@@ -120,8 +119,9 @@ def user_update_effects(ratings: DataFrame, model: FactorModel, updates: DataFra
         F.avg(F.pow(F.col("rating") - dot(vector, "item_features", model.rank), 2)).alias(name)
         for name, vector in (("mse_before", "user_features"), ("mse_after", "features"))
     )
-    per_user = lookup(ratings, changed, model.keyed("item")).groupBy("user_id").agg(F.count("*").alias("n_ratings"), *errors)
-    moves = changed.table.withColumn("move", combine(1, "features", -1, "user_features", model.rank))
+    with_both = lookup(ratings, changed, model.keyed("item"))
+    per_user = with_both.groupBy("user_id").agg(F.count("*").alias("n_ratings"), *errors)
+    moves = changed.table.withColumn("move", combine(1, "features", -1, "user_features"))
     distances = moves.select("user_id", norm("move", model.rank).alias("distance"))
     return distances.join(per_user, "user_id", "left").fillna(0, ["n_ratings"])
 
@@ -130,13 +130,13 @@ def top_item_hits(
     events: DataFrame, history: DataFrame, model: FactorModel, k: int = 10, liked_from: float = 4.0
 ) -> DataFrame:
     """Recall and NDCG of ``recommend.top_items``, for the users who later liked an item it could have listed."""
-    likes = covered(events.where(f"rating >= {scalar(liked_from)}").select(_PAIR), model).distinct()
-    liked = freeze(likes.join(history.select(_PAIR).distinct(), _PAIR, "anti"))
+    likes = covered(events.where(f"rating >= {scalar(liked_from)}").select(PAIR), model).distinct()
+    liked = freeze(likes.join(history.select(PAIR).distinct(), PAIR, "anti"))
     fans = model.keyed("user").only(Keyed(liked.select("user_id").distinct(), "user_id"))
     lists = best_matches(fans, model.keyed("item"), history, model.rank, k)
     best_gain = f"aggregate(sequence(1, least({k}, count(*))), 0D, (gain, place) -> gain + 1 / log2(place + 1))"
     return (
-        liked.join(lists, _PAIR, "left")
+        liked.join(lists, PAIR, "left")
         .groupBy("user_id")
         .agg(
             F.expr("count(*) AS n_liked"),

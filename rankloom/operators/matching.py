@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.arrow import to_lists, to_matrix
 from rankloom.functions.topk import MATCHES, top_matches
-from rankloom.functions.vectors import divided, norm, vector_mean
+from rankloom.functions.vectors import direction, vector_mean
 from rankloom.operators.joins import Keyed, lookup
 from rankloom.settings import Limits
 from rankloom.sources.folders import freeze
@@ -44,7 +44,9 @@ def best_matches(
         return top_matches(_by_id(vectors, rank), _by_id(right, rank), pairs, k, decimals)
 
     pairs = lookup(banned.select(queries.key, candidates.key), queries.keys(), candidates.keys(), how="semi")
-    pairs = pairs.distinct().selectExpr(f"{first} + {column}", "*").toDF("tile", "id", "other")
+    # Spark converts a run of null arrays to Arrow in quadratic time, and of empty ones in linear time.
+    pairs = pairs.distinct().selectExpr(f"{first} + {column}", "*", "cast(array() AS array<double>)")
+    pairs = pairs.toDF("tile", "id", "other", "features")
     left = spread(queries, f"sequence({first}, {first} + {across - 1})")
     right = spread(candidates, f"sequence({column}, {down * across - 1}, {across})")
     left, right = (
@@ -67,7 +69,7 @@ def near_neighbors(
     the vectors, which finds over 90% of the true neighbors at rank 10.
     """
     limits, window = Limits.of(factors.sparkSession), max(window, 4 * k)
-    units = freeze(unit_vectors(factors, rank))
+    units = freeze(unit_vectors(factors))
     n_vectors, center = units.agg(F.count("*"), vector_mean("features", rank)).collect()[0]
     n_windows = n_vectors // window
     passes = 1 if n_windows < 2 else passes or 3 + round(math.log2(n_windows) / 2)
@@ -93,13 +95,10 @@ def near_neighbors(
     return _merged(lists.withColumn("part", F.lit(0)), passes, k).toDF("id", "place", "neighbor_id", "cosine")
 
 
-def unit_vectors(factors: DataFrame, rank: int) -> DataFrame:
+def unit_vectors(factors: DataFrame) -> DataFrame:
     """``(id, features)`` scaled to length 1. Vectors of zeros have no direction and are left out."""
-    # Dividing by the largest element first keeps the squares from overflowing or vanishing.
-    peaks = factors.withColumn("peak", F.expr("greatest(array_max(features), -array_min(features))"))
-    scaled = peaks.where("peak > 0").withColumn("features", divided("features", "peak", rank))
-    measured = scaled.withColumn("length", norm("features", rank))
-    return measured.select("id", divided("features", "length", rank).alias("features"))
+    nonzero = factors.where("array_max(features) > 0 OR array_min(features) < 0")
+    return nonzero.withColumn("features", direction("features"))
 
 
 def _grid(limits: Limits, n_queries: int, n_candidates: int, n_banned: int) -> tuple[int, int]:

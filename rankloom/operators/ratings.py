@@ -16,6 +16,8 @@ from rankloom.operators.windows import number_rows
 from rankloom.sources.folders import freeze
 
 SIDES = ("user", "item")
+PAIR = ["user_id", "item_id"]
+TRIPLE = [*PAIR, "rating"]
 
 # The largest id for which a table with a row for every smaller id can still be indexed by a 32-bit int.
 MAX_DENSE_ID = 2**31 - 2
@@ -64,7 +66,8 @@ def distinct_ratings(events: DataFrame) -> DataFrame:
 
 def dense_range_fault() -> Column:
     """The reject reason of a rating whose ids have no place in a dense factor table, else null."""
-    return F.expr(f"if(least(user_id, item_id) < 0 OR greatest(user_id, item_id) > {MAX_DENSE_ID}, 'id_out_of_range', NULL)")
+    outside = F.expr(f"least(user_id, item_id) < 0 OR greatest(user_id, item_id) > {MAX_DENSE_ID}")
+    return F.when(outside, "id_out_of_range")
 
 
 def from_purchases(order_lines: DataFrame, orders: DataFrame, units_per_star: float = 10) -> DataFrame:

@@ -49,7 +49,7 @@ def top_items_from_shortlist(
 
 def similar_items(model: FactorModel, k: int = 10) -> DataFrame:
     """``(item_id, place, neighbor_id, cosine)``, exactly. Cosines that agree to 9 decimals tie."""
-    units = Keyed(freeze(unit_vectors(model.factors("item"), model.rank)), "id", 8 * model.rank)
+    units = Keyed(freeze(unit_vectors(model.factors("item"))), "id", 8 * model.rank)
     items, neighbors = (units.renamed(key, "features") for key in ("item_id", "neighbor_id"))
     themselves = units.table.selectExpr("id AS item_id", "id AS neighbor_id")
     return best_matches(items, neighbors, themselves, model.rank, k, decimals=9).withColumnRenamed("score", "cosine")
@@ -83,9 +83,11 @@ def _shortlist(ratings: DataFrame, model: FactorModel, k: int, coverage: float,
         share = min(1.0, pilot_users / max(users.n_rows, 1))
         pilot = Keyed(users.table.where(drawn("user_id", share)), "user_id", users.value_bytes)
         lists = best_matches(pilot, items, ratings, model.rank, 2 * k)
-        votes = freeze(lists.groupBy("item_id").agg(F.expr("count(*) AS lists"), F.expr(f"count_if(place <= {k}) AS top")))
-        n_items, covered = votes.selectExpr("count(*)", "try_divide(sum(if(lists > 1, top, 0)), sum(top))").collect()[0]
-        log.info("%d pilot users shortlist %d items, with an estimated coverage of %s", pilot.n_rows, n_items, covered)
-        if share == 1 or (n_items >= k and covered >= coverage):
+        counts = F.expr("count(*) AS lists"), F.expr(f"count_if(place <= {k}) AS places")
+        votes = freeze(lists.groupBy("item_id").agg(*counts))
+        shared_places = "try_divide(sum(if(lists > 1, places, 0)), sum(places))"
+        n_items, estimate = votes.selectExpr("count(*)", shared_places).collect()[0]
+        log.info("%d pilot users shortlist %d items, with a coverage of about %s", pilot.n_rows, n_items, estimate)
+        if share == 1 or (n_items >= k and estimate >= coverage):
             return items.only(Keyed(votes, "item_id"))
         pilot_users *= 4

@@ -43,23 +43,21 @@ def score(pairs: DataFrame, model: FactorModel, on_missing: str = "error") -> Da
     return with_vectors(pairs, model, on_missing).drop(*FEATURES)
 
 
-def rating_gradients(ratings: DataFrame, model: FactorModel, reg: float = 0.1, scale: float = 2.0) -> DataFrame:
-    """Add to each covered rating the ``user_gradient`` and ``item_gradient`` that per-rating descent follows.
+def rating_gradients(ratings: DataFrame, model: FactorModel, reg: float, scale: float) -> DataFrame:
+    """Per covered rating and ``dim``, the ``user_gradient`` and ``item_gradient`` of per-rating descent.
 
     The penalty on a side is divided by its number of distinct ids in the covered ratings.
     """
-    counts = profile(covered(ratings, model)).first()
-    gradients = {
-        f"{side}_gradient": combine(
-            scale * reg / max(counts[f"n_{side}s"], 1),
-            f"{side}_features",
-            f"{scalar(-scale)} * residual",
-            f"{other_side(side)}_features",
-            model.rank,
-        )
-        for side in SIDES
-    }
-    return with_vectors(ratings, model).withColumns(gradients).drop(*FEATURES)
+    counts = profile(covered(ratings, model)).collect()[0]
+
+    def gradient(side: str) -> str:
+        penalty = f"{scalar(reg / max(counts[f'n_{side}s'], 1))} * {side}_features[dim]"
+        pull = f"residual * {other_side(side)}_features[dim]"
+        return f"{scalar(scale)} * ({penalty} - {pull}) AS {side}_gradient"
+
+    dims = F.expr(f"explode(sequence(0, {model.rank - 1}))")
+    by_dim = with_vectors(ratings, model).withColumn("dim", dims)
+    return by_dim.selectExpr(*ratings.columns, "dim", *map(gradient, SIDES))
 
 
 def factor_gradients(ratings: DataFrame, model: FactorModel, sides: Sequence[str] = SIDES) -> DataFrame:
@@ -89,20 +87,19 @@ def bounded_step(ratings: DataFrame, model: FactorModel, lr: float, reg: float)
     rule safe to run unattended.
     """
     step = f"least({scalar(lr)} / n_ratings, try_divide(0.5D, curvature))"
-    moved = combine(1 - lr * reg, "features", step, "gradient", model.rank).alias("features")
+    moved = combine(1 - lr * reg, "features", step, "gradient").alias("features")
     gradients = factor_gradients(ratings, model).join(model.vectors, ["side", "id"])
     return gradients.select("side", "id", "n_ratings", moved)
 
 
 def apply_update(
-    model: FactorModel, side: str, gradients: DataFrame, step: float, decay: float, mean: bool = False
+    factors: DataFrame, gradients: DataFrame, step: float, decay: float, mean: bool = False
 ) -> DataFrame:
     """``(id, features, updated)`` of one side after ``decay * x + step * gradient``.
 
     With ``mean`` the gradient is divided by ``n_ratings``. An id without a gradient is not even decayed.
     """
-    scale = f"{scalar(step)} / n_ratings" if mean else step
-    updated = F.isnotnull("gradient")
-    moved = F.when(updated, combine(decay, "features", scale, "gradient", model.rank))
-    joined = model.factors(side).join(gradients.select("id", "n_ratings", "gradient"), "id", "left")
-    return joined.select("id", F.coalesce(moved, "features").alias("features"), updated.alias("updated"))
+    moved = combine(decay, "features", f"{scalar(step)} / n_ratings" if mean else step, "gradient")
+    return factors.join(gradients.select("id", "n_ratings", "gradient"), "id", "left").select(
+        "id", F.coalesce(moved, "features").alias("features"), F.isnotnull("gradient").alias("updated")
+    )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankloom.functions.literals import scalar
+from rankloom.functions.vectors import dot_sql
 from rankloom.model import FactorModel
 from rankloom.operators.joins import lookup
 from rankloom.operators.scoring import covered
@@ -29,28 +31,24 @@ def adapt_users(events: DataFrame, model: FactorModel, lr: float, penalty: float
         .agg(F.expr("sort_array(collect_list(struct(place, rating, item_features AS h))) AS events"))
     )
 
-    def replay(start: Column, rating_weight: float) -> Column:
-        def step(w: Column, event: Column) -> Column:
-            error = rating_weight * event["rating"] - _total(F.zip_with(w, event["h"], lambda x, y: x * y))
-            pull = F.zip_with(F.array_repeat(error, model.rank), event["h"], lambda e, y: e * y)
-            return F.zip_with(w, pull, lambda x, g: x + lr * (g - penalty * x))
-
-        return F.aggregate("events", start, step)
-
-    def through(w: Column, piece: Column) -> Column:
-        def element(shift: Column, dim: Column) -> Column:
-            return shift + _total(F.zip_with(w, piece["images"], lambda x, image: x * image[dim]))
-
-        return F.when(piece["piece"] == 0, piece["shift"]).otherwise(F.transform(piece["shift"], element))
+    def replay(start: str, rating: str) -> str:
+        error = f"{rating} - {dot_sql('w', 'event.h', model.rank)}"
+        step = f"zip_with(w, event.h, (x, y) -> x + {scalar(lr)} * (e * y - {scalar(penalty)} * x))"
+        return f"aggregate(events, {start}, (w, event) -> transform(array({error}), e -> {step})[0])"
 
     # The first piece starts from the user's vector. The others say what becomes of zero and of each axis.
-    origin = F.expr(f"if(piece = 0, user_features, array_repeat(0D, {model.rank}))")
-    axes = F.expr("transform(user_features, (x, i) -> transform(user_features, (y, j) -> if(i = j, 1D, 0 * y)))")
-    images = F.when(F.expr("piece > 0"), F.transform(axes, lambda axis: replay(axis, 0.0)))
-    affine = F.struct("piece", replay(origin, 1.0).alias("shift"), images.alias("images"))
-    maps = lookup(pieces, model.keyed("user")).select("user_id", F.size("events").alias("n"), affine.alias("map"))
-    features = F.aggregate(F.sort_array(F.collect_list("map")), F.expr("array(double(NULL))"), through)
-    return maps.groupBy(F.col("user_id").alias("id")).agg(F.sum("n").alias("n_events"), features.alias("features"))
+    origin = "transform(user_features, x -> if(piece = 0, x, 0D))"
+    axis = "cast(transform(user_features, (x, dim) -> int(dim = axis)) AS array<double>)"
+    images = f"if(piece > 0, transform(sequence(0, {model.rank - 1}), axis -> {replay(axis, '0')}), NULL)"
+    affine = f"struct(piece, {replay(origin, 'event.rating')} AS shift, {images} AS images) AS affine"
+    maps = lookup(pieces, model.keyed("user")).selectExpr("user_id AS id", "size(events) AS n_events", affine)
+
+    linear = "aggregate(zip_with(w, f.images, (x, image) -> x * image[dim]), 0D, (x, y) -> x + y)"
+    mapped = f"if(f.piece = 0, f.shift, transform(f.shift, (shift, dim) -> shift + {linear}))"
+    return maps.groupBy("id").agg(
+        F.sum("n_events").alias("n_events"),
+        F.expr(f"aggregate(sort_array(collect_list(affine)), array(double(NULL)), (w, f) -> {mapped}) AS features"),
+    )
 
 
 def latest_request(timeline: DataFrame, within: timedelta) -> DataFrame:
@@ -66,7 +64,3 @@ def latest_request(timeline: DataFrame, within: timedelta) -> DataFrame:
     return traced.where(f"is_event AND {waited}").selectExpr(
         *timeline.columns, "request.id AS request_id", "request.at AS requested_at"
     )
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

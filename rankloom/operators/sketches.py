@@ -49,7 +49,8 @@ def hot_keys(ratings: DataFrame, share: float = 0.005) -> DataFrame:
     is_suspect = F.expr(f"if(side = 'user', {is_in('id', users)}, {is_in('id', items)})")
     # All other ids share one null key, which makes the total fall out of the same pass.
     counts = both_sides(ratings).groupBy("side", F.when(is_suspect, F.col("id")).alias("id")).count()
-    shares = counts.selectExpr("side", "id", "count AS approx_ratings", "sum(count) OVER (PARTITION BY side) AS n_total")
+    total = "sum(count) OVER (PARTITION BY side) AS n_total"
+    shares = counts.selectExpr("side", "id", "count AS approx_ratings", total)
     return shares.where(f"id IS NOT NULL AND approx_ratings >= {share} * n_total")
 
 

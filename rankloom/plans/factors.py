@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rankloom.functions.vectors import gaussian_vector
 from rankloom.model import FactorModel, elements
 from rankloom.operators import factors, scoring
-from rankloom.operators.ratings import degrees, dense_range_fault
+from rankloom.operators.ratings import TRIPLE, degrees, dense_range_fault
 from rankloom.plans.inputs import RANK, Inputs
 from rankloom.sources.folders import freeze, output_folder
 from rankloom.sources.quarantine import accept
@@ -65,9 +65,7 @@ def score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each rating's regularized gradients for its user and its item, element by element."""
     data = Inputs(spark, data_dir)
-    gradients = scoring.rating_gradients(data.ratings, data.model, reg=0.1, scale=2.0)
-    by_dim = elements(gradients.select("rating_id", "user_gradient", "item_gradient"), "user_gradient")
-    return by_dim.selectExpr("rating_id", "dim", "value AS user_gradient", "item_gradient[dim] AS item_gradient")
+    return scoring.rating_gradients(data.ratings, data.model, reg=0.1, scale=2).drop(*TRIPLE)
 
 
 def factor_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +79,7 @@ def apply_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the stored users by one step on their summed gradients; users without ratings stay as they are."""
     data = Inputs(spark, data_dir)
     gradients = scoring.factor_gradients(data.ratings, data.model, ["user"])
-    return elements(scoring.apply_update(data.model, "user", gradients, step=0.02, decay=0.998))
+    return elements(scoring.apply_update(data.model.factors("user"), gradients, step=0.02, decay=0.998))
 
 
 def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.operators import blocks, components, ratings, sketches
+from rankloom.operators.ratings import TRIPLE
 from rankloom.plans.inputs import BLOCKS, Inputs
 from rankloom.sources import text
 from rankloom.sources.folders import output_folder
@@ -15,8 +16,6 @@ from rankloom.sources.quarantine import accept
 from rankloom.sources.versions import Versions
 from rankloom.stores import RatingStore
 
-_TRIPLE = ("user_id", "item_id", "rating")
-
 
 def rating_files_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the faults in each rating file before a long run, and load only the files that have none."""
@@ -27,7 +26,7 @@ def rating_files_validate(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
     lines, file = reduce(DataFrame.unionByName, formats), ["file_format", "file_name"]
     report = (out / "report").write(text.file_report(lines, file))
-    (out / "ratings").write(lines.join(report.where("accepted"), file, "semi").select(*file, *_TRIPLE))
+    (out / "ratings").write(lines.join(report.where("accepted"), file, "semi").select(*file, *TRIPLE))
     return report
 
 
@@ -35,8 +34,8 @@ def ratings_normalize(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the ratings that training can use, quarantine the others, and give the verdict on every row."""
     out = output_folder(spark, out_dir, "normalized")
     checked = ratings.normalize(Inputs(spark, data_dir).table("ratings")).drop("rated_at")
-    accepted = accept(checked, ("rating_id", *_TRIPLE), quarantine=(out / "quarantine").path)
-    (out / "ratings").write(accepted.select(*_TRIPLE))
+    accepted = accept(checked, ("rating_id", *TRIPLE), quarantine=(out / "quarantine").path)
+    (out / "ratings").write(accepted.select(*TRIPLE))
     return checked
 
 
@@ -48,8 +47,8 @@ def ratings_from_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the ratings as 1-based files for the main job, in place of an earlier export, and read them back."""
-    files = (output_folder(spark, out_dir, "export") / "rating_files").path
-    text.write_ratings(Inputs(spark, data_dir).ratings, files, mode="overwrite")
+    files = output_folder(spark, out_dir, "export").path
+    text.export_ratings(Inputs(spark, data_dir).ratings, files)
     return text.read_ratings(spark, files, id_base=0).toDF("file_user_id", "file_item_id", "rating")
 
 
@@ -67,7 +66,7 @@ def ratings_merge_events(spark: SparkSession, data_dir: str, out_dir: str | None
     if store.versions.latest() is None:
         store.versions.publish(store.replaced_by(data.table("ratings")))
     store.versions.publish(store.changed_by(data.table("rating_events")))
-    return store.read().selectExpr(*_TRIPLE, "rated_at", "if(is_event, 'event', 'log') AS origin")
+    return store.read().selectExpr(*TRIPLE, "rated_at", "if(is_event, 'event', 'log') AS origin")
 
 
 def ratings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +125,11 @@ def ratings_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.rating_lists(Inputs(spark, data_dir).ratings, "user")
 
 
+def ratings_by_user_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather each user's ratings into a sorted list, in pieces so that even a shared guest account fits."""
+    return blocks.rating_list_pieces(Inputs(spark, data_dir).ratings, "user", piece_size=1000)
+
+
 def ratings_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather each item's ratings into a sorted list, in pieces so that even the most popular item fits."""
     return blocks.rating_list_pieces(Inputs(spark, data_dir).ratings, "item", piece_size=1000)

@@ -112,15 +112,17 @@ SELECT user_id, count(*) AS n_ratings, list(struct_pack(item_id, rating) ORDER B
 FROM usable GROUP BY user_id
 """
 
-ITEM_LIST_PIECES = f"""{INPUTS},
+_LIST_PIECES = """,
 numbered AS (
-    SELECT *, ((row_number() OVER (PARTITION BY item_id ORDER BY user_id, rating) - 1) // 1000)::INT AS piece,
-           count(*) OVER (PARTITION BY item_id) AS n_ratings
+    SELECT *, ((row_number() OVER (PARTITION BY {key} ORDER BY {other}, rating) - 1) // 1000)::INT AS piece,
+           count(*) OVER (PARTITION BY {key}) AS n_ratings
     FROM usable
 )
-SELECT item_id, piece, n_ratings, list(struct_pack(user_id, rating) ORDER BY user_id, rating) AS entries
+SELECT {key}, piece, n_ratings, list(struct_pack({other}, rating) ORDER BY {other}, rating) AS entries
 FROM numbered GROUP BY ALL
 """
+USER_LIST_PIECES = INPUTS + _LIST_PIECES.format(key="user_id", other="item_id")
+ITEM_LIST_PIECES = INPUTS + _LIST_PIECES.format(key="item_id", other="user_id")
 
 LISTS_PER_BLOCK = f"""{INPUTS}
 SELECT side, id, {mod("other_id", 100)} AS other_block, count(*) AS n_ratings,

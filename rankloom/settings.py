@@ -13,6 +13,8 @@ TASK_ROWS = "spark.rankloom.taskRows"
 # Below this many rows a task costs more to launch than to run, so splitting it further gains nothing.
 _SMALL_TASK_ROWS = 20_000
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -48,6 +50,9 @@ def build_session(app_name: str = "rankloom", master: str | None = None, **conf:
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Streams remember every event id, which belongs on disk rather than on the heap.
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             # Recording a Python call site for every column expression slows down iterative jobs.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **conf,

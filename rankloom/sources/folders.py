@@ -34,11 +34,12 @@ class Folder:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries, none if the folder doesn't exist."""
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a glob pattern; none if the folder doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path, matching))
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table here, failing if the folder exists, and return the written rows."""

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from rankloom.functions.vectors import is_finite
 from rankloom.sources.folders import Folder
 from rankloom.sources.quarantine import accept
+from rankloom.sources.versions import Versions
 
 # The field separator of each file format.
 SEPARATORS = {"csv": ",", "dat": "::"}
 FILE_ID_BASE = 1
 FAULTS = ("short", "bad_id", "bad_rating")
 
+_EXPORTED = "rating_files"
 _ID = "[+-]?[0-9]{1,18}"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
@@ -28,7 +30,12 @@ _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line, position)`` of the files under ``path``; ``position`` sorts in file order."""
+    """``(file_name, line, position)`` of the files, or of the newest export, under ``path``.
+
+    ``position`` sorts the lines by file name and then as they stand in the file.
+    """
+    if export := Versions(Folder(spark, path)).latest():
+        path = (export.folder / _EXPORTED).path
     position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row)"
     return spark.read.text(path).selectExpr(_FILE_NAME, "value AS line", f"{position} AS position")
 
@@ -91,10 +98,16 @@ def load_ratings(
     return (out / "ratings").write(ratings)
 
 
-def write_ratings(ratings: DataFrame, path: str, file_format: str = "csv", mode: str = "error") -> None:
-    """Write usable ratings as files that ``read_ratings`` reads back exactly, in Spark's save ``mode``."""
+def export_ratings(ratings: DataFrame, path: str, file_format: str = "csv") -> str:
+    """Write usable ratings as files that read back exactly, and return the folder that holds them.
+
+    The files are a new version under ``path``. Once complete, it replaces any earlier export for everybody
+    who reads ``path`` through this module; an export that fails leaves the earlier one in force.
+    """
     ids = f"user_id + {FILE_ID_BASE}, item_id + {FILE_ID_BASE}"
-    ratings.selectExpr(f"concat_ws('{SEPARATORS[file_format]}', {ids}, rating)").write.mode(mode).text(path)
+    lines = ratings.selectExpr(f"concat_ws('{SEPARATORS[file_format]}', {ids}, rating) AS line")
+    version = Versions(Folder(ratings.sparkSession, path)).publish({_EXPORTED: lines}, file_format="text")
+    return (version.folder / _EXPORTED).path
 
 
 def file_report(parsed: DataFrame, file: Sequence[str] = ("file_name",)) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Numbered sets of Parquet tables that readers see completely or not at all.
+"""Numbered sets of tables that readers see completely or not at all.
 
 Every attempt writes to a folder of its own and ends with a manifest. A crash leaves a folder without one,
 which readers skip, so nothing ever has to be overwritten. One writer at a time is assumed.
@@ -6,7 +6,6 @@ which readers skip, so nothing ever has to be overwritten. One writer at a time
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -20,7 +19,7 @@ from rankloom.sources.folders import Folder, NewFolder
 Tables = dict[str, DataFrame]
 
 _MANIFEST = "_manifest.json"
-_VERSION_NAME = re.compile(r"v(\d{10})-\w+")
+_DIGITS = 10
 
 
 @dataclass(frozen=True)
@@ -44,10 +43,10 @@ class Versions:
         self._known: dict[str, Version] = {}
 
     def __iter__(self) -> Iterator[Version]:
-        for name in reversed(self.root.names()):
-            folder, match = self.root / name, _VERSION_NAME.fullmatch(name)
-            if match and folder.path not in self._known and (manifest := folder.read_json(_MANIFEST)):
-                self._known[folder.path] = Version(int(match[1]), folder, **manifest)
+        for name in reversed(self.root.names(f"v{'[0-9]' * _DIGITS}-*")):
+            folder = self.root / name
+            if folder.path not in self._known and (manifest := folder.read_json(_MANIFEST)):
+                self._known[folder.path] = Version(int(name[1 : 1 + _DIGITS]), folder, **manifest)
             if folder.path in self._known:
                 yield self._known[folder.path]
 
@@ -58,11 +57,11 @@ class Versions:
         latest = self.latest()
         return latest.number + 1 if latest else 0
 
-    def publish(self, tables: Tables, **notes: Any) -> Version:
+    def publish(self, tables: Tables, file_format: str = "parquet", **notes: Any) -> Version:
         """Write the tables as the next version. ``notes`` must be JSON values."""
         number = self.next_number()
-        folder = NewFolder(self.root, f"v{number:010d}")
-        map_concurrently(folder.spark, lambda name: tables[name].write.parquet((folder / name).path), tables)
+        folder = NewFolder(self.root, f"v{number:0{_DIGITS}d}")
+        map_concurrently(folder.spark, lambda name: tables[name].write.save((folder / name).path, file_format), tables)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         folder.write_json(_MANIFEST, {"schemas": schemas, "notes": notes})
         self._known[folder.path] = Version(number, folder, schemas, notes)

@@ -83,7 +83,8 @@ class RequestFeedback(StreamJob):
             "id AS event_id", "requested_at", "request_id", "rating", "residual"
         )
         # Sorted files let later batches skip most periods by their statistics.
-        return self._seen.changed_by(batch.distinct().sortWithinPartitions("period")) | self._matches.changed_by(matches)
+        arrived = batch.distinct().sortWithinPartitions("period")
+        return self._seen.changed_by(arrived) | self._matches.changed_by(matches)
 
     def read(self) -> DataFrame:
         return self._matches.read().drop("requested_at")

@@ -10,11 +10,13 @@ from pyspark.ml.param import Param
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.model import FactorModel
-from rankloom.operators.ratings import normalize
+from rankloom.operators.ratings import PAIR, normalize
 from rankloom.operators.scoring import score
 from rankloom.sources.folders import scratch_folder
 from rankloom.sources.quarantine import accept
-from rankloom.training.factorize import Settings, factorize
+from rankloom.training.factorize import Settings, starting_model
+from rankloom.training.loop import train
+from rankloom.training.matrix import RatingMatrix
 
 
 class FactorizerModel(Model):
@@ -59,7 +61,14 @@ class Factorizer(Estimator[FactorizerModel]):
 
     def _fit(self, dataset: DataFrame) -> FactorizerModel:
         settings = Settings(**{field.name: self.getOrDefault(field.name) for field in fields(Settings)})
-        ratings = accept(normalize(dataset), ("user_id", "item_id"))
-        out = scratch_folder(dataset.sparkSession, "fit")
-        fitted = factorize(ratings, out.path, settings, self._warm_start)
-        return FactorizerModel(fitted.model, fitted.history, self._on_missing)
+        with RatingMatrix(accept(normalize(dataset), PAIR)) as matrix:
+            fit = train(
+                matrix,
+                starting_model(matrix, settings, self._warm_start),
+                settings.method_for(matrix),
+                settings.epochs,
+                scratch_folder(matrix.spark, "fit").path,
+                evaluate=settings.evaluate,
+                checkpoint_interval=settings.checkpoint_interval,
+            )
+        return FactorizerModel(fit.model, fit.history, self._on_missing)

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankloom.concurrency import map_concurrently
 from rankloom.functions.vectors import gaussian_vector
 from rankloom.model import FactorModel
 from rankloom.operators.factors import draw_model, extend, id_range
@@ -103,8 +104,7 @@ class Factorization:
 
     def report(self) -> DataFrame:
         """The history, with the counts and the method's numeric settings on every row."""
-        constants = vars(self.profile).items()
-        counts = {name: F.lit(value).cast("bigint") for name, value in constants}
+        counts = {name: F.lit(value).cast("bigint") for name, value in vars(self.profile).items()}
         settings = {name: F.lit(value) for name, value in vars(self.method).items() if value is not None}
         return self.history.withColumns(counts | settings)
 
@@ -130,10 +130,8 @@ def factorize(
     spark = ratings.sparkSession
     out = Folder(spark, out_dir)
     with RatingMatrix(ratings) as matrix:
-        if matrix.profile.n_ratings == 0 and warm_start is None:
-            raise ValueError("there are no ratings to train on")
         method = settings.method_for(matrix)
-        start = _starting_model(matrix, settings, warm_start).save((out / "start").path)
+        start = starting_model(matrix, settings, warm_start).save((out / "start").path)
         fit = train(
             matrix,
             start,
@@ -144,7 +142,8 @@ def factorize(
             checkpoint_interval=settings.checkpoint_interval,
             checkpoints=Versions(Folder(spark, checkpoint_dir)) if checkpoint_dir else None,
         )
-        history, degrees = (out / "history").write(fit.history), (out / "degrees").write(matrix.degrees)
+        logs = {"history": fit.history, "degrees": matrix.degrees}
+        history, degrees = map_concurrently(spark, lambda name: (out / name).write(logs[name]), logs)
     return Factorization(fit.model, start, history, degrees, matrix.profile, method)
 
 
@@ -169,7 +168,10 @@ def factorize_files(
     return factorize(ratings, out_dir, settings, checkpoint_dir=checkpoint_dir)
 
 
-def _starting_model(matrix: RatingMatrix, settings: Settings, warm_start: FactorModel | None) -> FactorModel:
+def starting_model(matrix: RatingMatrix, settings: Settings, warm_start: FactorModel | None) -> FactorModel:
+    """A vector for every id that the run needs: the warm start's where it has one, else a random draw."""
+    if matrix.profile.n_ratings == 0 and warm_start is None:
+        raise ValueError("there are no ratings to train on")
     ids = id_range(matrix.degrees) if settings.dense else matrix.degrees
     if warm_start is None:
         return draw_model(ids, settings.rank, settings.seed, settings.std)

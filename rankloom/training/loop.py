@@ -7,7 +7,7 @@ import math
 import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,32 +79,25 @@ def train(
     """
     if epochs < 0 or checkpoint_interval < 1:
         raise ValueError("epochs must not be negative, and checkpoint_interval must be at least 1")
-    params = {"method": type(method).__name__, **asdict(method), "epochs": epochs}
+    params = {"method": type(method).__name__, **asdict(method), "epochs": epochs, "start": start.params}
     schedule = method.schedule(matrix, start.rank)
-    tiles = schedule.tiles
-    run = _Run(tiles, start, params, checkpoints or Versions(NewFolder(matrix.scratch, "checkpoints")))
+    checkpoints = checkpoints or Versions(NewFolder(matrix.scratch, "checkpoints"))
+    run = _Run(schedule, start, params, checkpoints, checkpoint_interval)
     last_position = math.inf if stop_after is None else run.position + stop_after
 
     for epoch in range(len(run.history), epochs):
         began = time.perf_counter()
-        epoch_start, epoch_end = (n * schedule.sub_steps_per_epoch for n in (epoch, epoch + 1))
-        while run.position < epoch_end:
-            if run.position >= last_position:
-                raise Stopped(f"stopped after sub-step {run.position}")
-            next_checkpoint = (run.position // checkpoint_interval + 1) * checkpoint_interval
-            target = min(next_checkpoint, epoch_end, last_position)
-            run.move(schedule.advance(run.state, epoch, range(run.position - epoch_start, target - epoch_start)), target)
-            if target == next_checkpoint:
-                run.checkpoint()
+        run.finish_epoch(epoch, last_position)
         loss = norm = None
         if evaluate and residual_norm:
-            loss, norm = mse_and_residual_norm(tiles, run.hold())
+            loss, norm = mse_and_residual_norm(schedule.tiles, run.hold())
         elif evaluate:
-            loss = fold_errors(tiles, run.hold())[0].mse()
+            loss = fold_errors(schedule.tiles, run.hold())[0].mse()
         run.record(loss, norm, time.perf_counter() - began)
 
-    model = finished_model(tiles, run.state, start, params).save(path)
-    run.finish()
+    params["losses"] = [epoch.loss for epoch in run.history]
+    model = finished_model(schedule.tiles, run.state, start, params).save(path)
+    run.release(keep=0)
     return Fit(model, small_table(matrix.spark, run.history, HISTORY))
 
 
@@ -122,14 +115,23 @@ def finished_model(tiles: Tiles, state: DataFrame, start: FactorModel, params: d
     return FactorModel(trained.unionByName(unrated), start.rank, params)
 
 
+class _Epoch(NamedTuple):
+    epoch: int
+    loss: float | None
+    residual_norm: float | None
+    seconds: float
+    total_seconds: float
+
+
 class _Run:
-    """How far a run has come: the vectors, the number of sub-steps behind them, and the finished epochs."""
+    """How far a run has come: the ``state``, its ``position`` in sub-steps, and the finished epochs."""
 
-    def __init__(self, tiles: Tiles, start: FactorModel, params: dict, checkpoints: Versions):
-        self._tiles, self._checkpoints = tiles, checkpoints
-        self._identity = {**params, "rank": start.rank, **asdict(tiles.matrix.profile)}
+    def __init__(self, schedule: Schedule, start: FactorModel, params: dict, checkpoints: Versions, interval: int):
+        self._schedule, self._checkpoints, self._interval = schedule, checkpoints, interval
+        tiles = schedule.tiles
+        shape = {"rank": start.rank, "slice_rows": tiles.placement.slice_rows, **asdict(tiles.matrix.profile)}
+        self._identity = params | shape
         self._cached: list[DataFrame] = []
-        self._computed = False
         self.position, self.history = 0, []
         if (saved := checkpoints.latest()) is None:
             self.state = starting_state(tiles, start.vectors)
@@ -138,35 +140,40 @@ class _Run:
         else:
             # The cluster, and with it the tiles, may have changed since the vectors were bundled.
             self.state = tiles.to_state(tiles.to_vectors(saved.table("vectors")))
-            self.position, self.history = saved.notes["position"], list(saved.notes["history"])
+            self.position, self.history = saved.notes["position"], [_Epoch(*row) for row in saved.notes["history"]]
             log.info("resuming after sub-step %d from %s", self.position, saved.folder.path)
 
-    def move(self, state: DataFrame, position: int) -> None:
-        self.state, self.position, self._computed = state, position, False
+    def finish_epoch(self, epoch: int, last_position: float) -> None:
+        """Take the epoch's remaining sub-steps, from one checkpoint to the next."""
+        first = epoch * self._schedule.sub_steps_per_epoch
+        end = first + self._schedule.sub_steps_per_epoch
+        while self.position < end:
+            if self.position >= last_position:
+                raise Stopped(f"stopped after sub-step {self.position}")
+            target = min((self.position // self._interval + 1) * self._interval, end, last_position)
+            self.state = self._schedule.advance(self.state, epoch, range(self.position - first, target - first))
+            self.position = target
+            if target % self._interval == 0:
+                notes = {"run": self._identity, "position": target, "history": list(self.history)}
+                self.state = self._checkpoints.publish({"vectors": self.state}, **notes).table("vectors")
+                self.release(keep=1)
 
     def hold(self) -> DataFrame:
         """The state, cached if reading it would otherwise repeat the sub-steps since the last checkpoint."""
-        if not self._computed:
-            self._cached.append(self._tiles.matrix.cache(self.state))
+        if self.position % self._interval:
+            self._cached.append(self._schedule.tiles.matrix.cache(self.state))
         return self.state
 
-    def checkpoint(self) -> None:
-        notes = {"run": self._identity, "position": self.position, "history": list(self.history)}
-        self.state = self._checkpoints.publish({"vectors": self.state}, **notes).table("vectors")
-        self._computed = True
-        self._release(keep=1)
-
     def record(self, loss: float | None, norm: float | None, seconds: float) -> None:
-        epoch, total = len(self.history), seconds + (self.history[-1][-1] if self.history else 0)
-        self.history.append((epoch, loss, norm, seconds, total))
-        log.info("epoch %d: loss %s in %.2f s, %.2f s in total", epoch, loss, seconds, total)
+        total = seconds + sum(epoch.seconds for epoch in self.history)
+        epoch = _Epoch(len(self.history), loss, norm, seconds, total)
+        self.history.append(epoch)
+        log.info("epoch %d: loss %s in %.2f s, %.2f s in total", epoch.epoch, loss, seconds, total)
         if loss is not None and not math.isfinite(loss):
-            raise Diverged(f"the loss is {loss} after epoch {epoch}: lower the learning rate")
-
-    def finish(self) -> None:
-        self._release(keep=0)
+            raise Diverged(f"the loss is {loss} after epoch {epoch.epoch}: lower the learning rate")
 
-    def _release(self, keep: int) -> None:
+    def release(self, keep: int) -> None:
+        """Let go of the cached states, and of this run's checkpoints except for the newest ``keep``."""
         while self._cached:
             self._cached.pop().unpersist()
         self._checkpoints.discard_own(keep)

@@ -68,8 +68,8 @@ class RatingMatrix:
         self._tables[written] = folder
         return written
 
-    def drop(self, table: DataFrame) -> None:
-        """Free the space of a result of ``table`` before the run ends. Other DataFrames are left alone."""
+    def drop(self, table: DataFrame | None) -> None:
+        """Free the space of a result of ``table`` before the run ends. Anything else is left alone."""
         if table in self._tables:
             self._tables.pop(table).remove()
 

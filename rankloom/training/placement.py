@@ -26,7 +26,7 @@ _FULL_TILE_WIDTH = 32
 # Splitting blocks adds a shuffle to every step. A cell of this share of a full tile is done sooner.
 _SMALL_CELL_SHARE = 0.25
 
-# Packed ratings are small, so a tile may store this many steps' worth of what it can work on at once.
+# A step uses only part of a block, so a block stays whole with up to this many times a tile's ratings.
 _STORED_STEPS = 4
 
 
@@ -41,6 +41,7 @@ class Placement:
         heavy: the owners whose ratings are spread over several tiles.
         shared: SQL for whether a vector's ratings of one step may lie in several tiles; None if none do.
         reach: how many consecutive steps the tiles can take before they must exchange vectors.
+        slice_rows: how many ratings of a cell make one step; None if all do.
     """
 
     ratings: DataFrame
@@ -51,6 +52,7 @@ class Placement:
     heavy: Sequence[int] = ()
     shared: str | None = None
     reach: int = 1
+    slice_rows: int | None = None
 
     def __init__(self, blocks: int):
         self.blocks = blocks
@@ -82,9 +84,8 @@ class WholeBlocks(Placement):
     which saves the exchanges between several steps.
     """
 
-    def __init__(self, matrix: RatingMatrix, fills: list[float]):
-        super().__init__(len(fills))
-        blocks, most_per_tile = self.blocks, int(1 / max(fills))
+    def __init__(self, matrix: RatingMatrix, blocks: int, most_per_tile: int):
+        super().__init__(blocks)
         self.n_tiles = min(blocks, max(matrix.limits.cores, math.ceil(blocks / most_per_tile)))
         self.reach = 1 + min(2, blocks // self.n_tiles // 6)
         own, before = (self._tile(f"pmod(pmod(user_id, {blocks}) - {n}, {blocks})") for n in (0, self.reach - 1))
@@ -151,6 +152,7 @@ class SlicedCells(Placement):
 
     def __init__(self, matrix: RatingMatrix, blocks: int, order: Column, capacity: int):
         super().__init__(blocks)
+        self.slice_rows = capacity
         ratings = matrix.ratings.withColumns({"stratum": stratum_of(blocks), "block": block_of("user_id", blocks)})
         fullest = dict(ratings.groupBy("stratum", "block").count().groupBy("stratum").max("count").collect())
         self.strata = _ranges([math.ceil(fullest.get(stratum, 0) / capacity) for stratum in range(blocks)])
@@ -159,28 +161,29 @@ class SlicedCells(Placement):
         if max(fullest.values()) > capacity:
             ratings = number_rows(ratings, ["stratum", "block"], [order])
             step = f"int({step} + (place - 1) div {capacity})"
-        self.ratings = ratings.selectExpr("*", f"{step} AS step", f"{step} * {blocks} + block AS tile", "false AS spare")
+        tile = f"{step} * {blocks} + block"
+        self.ratings = ratings.selectExpr("*", f"{step} AS step", f"{tile} AS tile", "false AS spare")
 
 
 def for_sums(matrix: RatingMatrix, blocks: int, width: int, owner: str = "user") -> Placement:
     """Tiles for rules that add up over ratings, so that a block or a heavy id can be split freely."""
-    capacity = tile_capacity(matrix, width)
-    fills = _block_fills(matrix, checked_blocks(blocks), owner, capacity)
-    counts = [math.ceil(fill) for fill in fills]
-    if blocks == 1 or matrix.profile.n_ratings / blocks**2 > _SMALL_CELL_SHARE * capacity:
-        cores = matrix.limits.cores // blocks * blocks
-        counts = [max(math.ceil(fill), round(cores * fill / sum(fills))) for fill in fills]
-    if owner == "user" and max(counts) == 1 and matrix.profile.n_items <= capacity:
-        return WholeBlocks(matrix, fills)
+    n_ratings, capacity = max(matrix.profile.n_ratings, 1), tile_capacity(matrix, width)
+    loads, most_owners = _block_sizes(matrix, checked_blocks(blocks), owner, capacity)
+    worth_splitting = blocks == 1 or n_ratings / blocks**2 > _SMALL_CELL_SHARE * capacity
+    cores = matrix.limits.cores // blocks * blocks if worth_splitting else 0
+    per_tile = _blocks_per_tile(matrix, loads, most_owners, capacity)
+    if owner == "user" and per_tile and cores <= blocks:
+        return WholeBlocks(matrix, blocks, per_tile)
+    counts = [max(1, math.ceil(load / capacity), round(cores * load / n_ratings)) for load in loads]
     return SplitBlocks(matrix, counts, owner, capacity)
 
 
 def for_sequence(matrix: RatingMatrix, blocks: int, width: int, order: Column) -> Placement:
     """Tiles for rules that take the ratings of a cell one after the other, in ``order``."""
     capacity = tile_capacity(matrix, width)
-    fills = _block_fills(matrix, checked_blocks(blocks), "user", capacity)
-    if max(fills) <= 1 and matrix.profile.n_items <= capacity:
-        return WholeBlocks(matrix, fills)
+    loads, most_users = _block_sizes(matrix, checked_blocks(blocks), "user", capacity)
+    if per_tile := _blocks_per_tile(matrix, loads, most_users, capacity):
+        return WholeBlocks(matrix, blocks, per_tile)
     return SlicedCells(matrix, blocks, order, capacity)
 
 
@@ -189,14 +192,22 @@ def tile_capacity(matrix: RatingMatrix, width: int) -> int:
     return max(1, matrix.limits.task_rows * _FULL_TILE_WIDTH // max(width, _FULL_TILE_WIDTH))
 
 
-def _block_fills(matrix: RatingMatrix, blocks: int, owner: str, capacity: int) -> list[float]:
-    """How many tiles each block of owners fills, by its ratings or by its vectors."""
+def _block_sizes(matrix: RatingMatrix, blocks: int, owner: str, capacity: int) -> tuple[list[int], int]:
+    """The ratings in each block of owners, and the most owners in any block."""
     if blocks == 1 or matrix.profile.n_ratings <= capacity:
         # No skew could overfill a tile, so there is no need to count.
-        return [max(matrix.profile.n_ratings, 1) / blocks / capacity] * blocks
-    load = F.expr(f"greatest(count(*), sum(n_ratings) div {min(blocks, _STORED_STEPS)})")
-    loads = dict(matrix.degrees.where(f"side = '{owner}'").groupBy(block_of("id", blocks)).agg(load).collect())
-    return [loads.get(block, 1) / capacity for block in range(blocks)]
+        return [matrix.profile.n_ratings // blocks] * blocks, matrix.profile.n_ids(owner) // blocks
+    owners = matrix.degrees.where(f"side = '{owner}'")
+    sizes = owners.groupBy(block_of("id", blocks)).agg(F.sum("n_ratings"), F.count("*")).collect()
+    loads = {block: n_ratings for block, n_ratings, _ in sizes}
+    return [loads.get(block, 0) for block in range(blocks)], max(n_owners for *_, n_owners in sizes)
+
+
+def _blocks_per_tile(matrix: RatingMatrix, loads: list[int], most_users: int, capacity: int) -> int:
+    """How many whole user blocks a tile can hold next to all items; 0 if not even one."""
+    if matrix.profile.n_items > capacity:
+        return 0
+    return capacity // max(max(loads) // min(len(loads), _STORED_STEPS), most_users, 1)
 
 
 def _heavy_ids(matrix: RatingMatrix, side: str, threshold: int) -> list[int]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from rankloom.functions.arrow import flatten, to_lists, to_matrix, to_ragged
-from rankloom.operators.ratings import SIDES
+from rankloom.operators.ratings import SIDES, TRIPLE
 
 # The ratings of one tile and step in one row. ``<side>_rows`` point into the distinct ``<side>_ids``.
 BATCH = (
@@ -27,12 +27,12 @@ STATE = "side string, id bigint, members array<bigint>, features array<double>"
 
 
 def pack_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A ``BATCH`` row for each tile and step among a task's ratings, sorted by ``rating_id`` if given."""
+    """A ``BATCH`` row for each tile and step among a task's ratings, in a fixed order: ``rating_id`` if given."""
     if not (rows := list(rows)):
         return
     ratings = pa.Table.from_batches(rows).flatten()
-    order = ["tile", "step", *(name for name in ratings.column_names if name.startswith("rating_id"))]
-    ratings = ratings.combine_chunks().sort_by([(name, "ascending") for name in order])
+    order = [name for name in ratings.column_names if name.startswith("rating_id")] or TRIPLE
+    ratings = ratings.combine_chunks().sort_by([(name, "ascending") for name in ("tile", "step", *order)])
     starts = np.flatnonzero(np.diff(ratings["tile"], prepend=-1) | np.diff(ratings["step"], prepend=-1))
     for start, stop in pairwise([*starts, len(ratings)]):
         batch = ratings[start:stop]

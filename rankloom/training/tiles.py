@@ -27,9 +27,10 @@ _BUNDLE_VALUES = 4096
 # The most numbers that are gathered for one bundle at a time while the tiles' partial sums are added up.
 _GATHERED_VALUES = 1 << 22
 
+# Adding in sorted order makes the rounding independent of the order in which the tiles finish.
 _SUMMED_PARTIALS = """aggregate(
-    slice(collect_list(partial), 2, count(partial)),
-    get(collect_list(partial), 0),
+    slice(sort_array(collect_list(partial)), 2, count(*)),
+    array_min(collect_list(partial)),
     (total, part) -> zip_with(total, part, (x, y) -> x + y)) AS partial"""
 
 
@@ -65,7 +66,9 @@ class Tiles:
         users, items = (self._bundles_per_party(side) for side in SIDES)
         lot = f"if({self._is_routed}, id, pmod(hash(id), if(side = 'user', {users}, {items})))"
         bundle = F.expr(f"struct(pmod(id, {placement.blocks}), {placement.party()}, {lot})")
-        bundles = vectors.groupBy("side", bundle).agg(F.expr("collect_list(struct(id, features)) AS all"))
+        # Sorting makes a recomputed bundle equal to the copies of it that tiles have already received.
+        members = F.expr("sort_array(collect_list(struct(id, features))) AS all")
+        bundles = vectors.groupBy("side", bundle).agg(members)
         return bundles.selectExpr("side", "all[0].id AS id", "all.id AS members", "flatten(all.features) AS features")
 
     def to_vectors(self, state: DataFrame) -> DataFrame:

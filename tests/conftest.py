@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 from rankloom.settings import BROADCAST_BYTES, TASK_ROWS, build_session
 from tests import samples
 
-# Tiny tables are all overhead, which small memory pages and the quick JIT compiler keep down.
+# Tiny tables are all overhead, which these settings keep down.
 _SMALL_DATA = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "4g",
     "spark.buffer.pageSize": "1m",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -37,6 +37,7 @@ SIMPLE = {
 SIZE_DEPENDENT = {
     preparation.ratings_from_purchases: preparation_sql.PURCHASE_RATINGS,
     preparation.ids_compact: preparation_sql.DENSE_IDS,
+    preparation.ratings_by_user_pieces: preparation_sql.USER_LIST_PIECES,
     preparation.ratings_by_item: preparation_sql.ITEM_LIST_PIECES,
     factors.score_ratings: factors_sql.SCORED_RATINGS,
     factors.rating_gradients: factors_sql.GRADIENTS_PER_RATING,

@@ -41,7 +41,8 @@ def test_large_groups_are_numbered_in_ranges(spark, set_limits):
     numbered = number_rows(rows, ["key"], [F.desc("value"), "id"])
     place = "row_number() OVER (PARTITION BY key ORDER BY value DESC, id)"
     assert "_range" in plan_of(numbered)
-    assert sorted(numbered.collect()) == sorted(rows.selectExpr("*", place, "count(*) OVER (PARTITION BY key)").collect())
+    expected = rows.selectExpr("*", place, "count(*) OVER (PARTITION BY key)")
+    assert sorted(numbered.collect()) == sorted(expected.collect())
     rare = "if(id % 150 = 30, id, NULL)"
     expected = rows.selectExpr("*", f"max({rare}) OVER (PARTITION BY key ORDER BY id)")
     assert sorted(running_max(rows, ["key"], ["id"], F.expr(rare), "seen").collect()) == sorted(expected.collect())
@@ -105,7 +106,8 @@ def test_dense_and_extended_tables_use_the_same_draws(spark, small_dir):
     rated = brute.degrees(brute.rows_of(f"{INPUTS} FROM usable WHERE least(user_id, item_id) >= 0", small_dir))
     dense = factors.factors_init_dense(spark, small_dir)
     brute.assert_same_model(brute.collect_model(dense.where("rated")), {key: drawn[key] for key in rated}, tolerance=0)
-    assert brute.collect_model(dense).keys() == {(side, n) for side, last in dict(sorted(rated)).items() for n in range(last + 1)}
+    largest = dict(sorted(rated))
+    assert brute.collect_model(dense).keys() == {(side, n) for side in largest for n in range(largest[side] + 1)}
 
 
 def test_components_follow_paths_of_any_length(spark, set_limits):

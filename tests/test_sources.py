@@ -50,7 +50,7 @@ def test_a_malformed_line_fails_the_job_unless_it_is_quarantined(spark, tmp_path
 @pytest.mark.parametrize("file_format", text.SEPARATORS)
 def test_written_ratings_read_back_exactly(spark, tmp_path, file_format):
     rows = [(n, n - 1, 2**40, rating) for n, rating in enumerate([0.1 + 0.2, -1.0, 5e-324, 1.7e308, 1 / 3])]
-    text.write_ratings(ratings_frame(spark, rows), str(tmp_path / "files"), file_format)
+    text.export_ratings(ratings_frame(spark, rows), str(tmp_path / "files"), file_format)
     assert sorted(text.read_ratings(spark, str(tmp_path / "files"), file_format).collect()) == [row[1:] for row in rows]
 
 
@@ -64,7 +64,11 @@ def test_only_faultless_files_are_loaded(spark, skewed_dir, tmp_path):
 def test_any_columns_and_id_base_can_be_normalized(spark):
     source = small_table(spark, [("1", 2, 3.0), ("x", 2, 3.0), ("1", 2, inf)], "who string, what int, stars float")
     checked = normalize(source, "who", "what", "stars", id_base=1)
-    assert [row[3:] for row in checked.collect()] == [(0, 1, 3.0, None), (None, 1, 3.0, "null_user"), (0, 1, None, "not_finite")]
+    assert [row[3:] for row in checked.collect()] == [
+        (0, 1, 3.0, None),
+        (None, 1, 3.0, "null_user"),
+        (0, 1, None, "not_finite"),
+    ]
     with pytest.raises(PySparkException, match="null_user"):
         accept(checked, ["who"]).collect()
 
@@ -89,10 +93,11 @@ def test_a_version_that_fails_half_way_stays_invisible(spark, tmp_path):
 
 
 def test_folding_an_incremental_table_keeps_its_content(spark, tmp_path):
+    def totals(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
     versions = Versions(Folder(spark, tmp_path))
-    table = IncrementalTable(
-        versions, "sums", "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), fold_every=2
-    )
+    table = IncrementalTable(versions, "sums", "id bigint, n bigint", totals, fold_every=2)
     assert table.read().collect() == []
     for size in range(1, 5):
         versions.publish(table.changed_by(spark.range(size).selectExpr("id", "1L AS n")))
@@ -102,7 +107,12 @@ def test_folding_an_incremental_table_keeps_its_content(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [preparation.ratings_export_csv, preparation.ratings_merge_events, factors.user_factors_upsert, training.model_refresh],
+    [
+        preparation.ratings_export_csv,
+        preparation.ratings_merge_events,
+        factors.user_factors_upsert,
+        training.model_refresh,
+    ],
 )
 def test_running_again_into_the_same_folder_changes_nothing(spark, skewed_dir, tmp_path, job):
     first = job(spark, skewed_dir, str(tmp_path)).toArrow()

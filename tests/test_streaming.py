@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Row
 
 from rankloom.operators.sequences import adapt_users
 from rankloom.sources.tables import SCHEMAS, small_table, stream_table
@@ -90,7 +91,8 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(spark, tmp_path, model, monke
     with pytest.raises(StreamingQueryException, match="made up"):
         job.start(feed.deliver(event(1, 1, 1, 4.0, 23.9), event(2, 9, 1, 4.0, -0.1))).awaitTermination()
     job = DailyError(spark, str(tmp_path / "job"), model)
-    job.start(feed.deliver(event(1, 1, 1, 4.0, 23.9), event(3, 2, 2, 3.0), event(4, 2, 2, 3.0, None))).awaitTermination()
+    later = [event(1, 1, 1, 4.0, 23.9), event(3, 2, 2, 3.0), event(4, 2, 2, 3.0, None)]
+    job.start(feed.deliver(*later)).awaitTermination()
     assert sorted(job.read().collect()) == [(at(-1).date(), 1, 0, None), (START.date(), 2, 2, 2.0)]
 
 
@@ -153,14 +155,23 @@ def test_online_training_learns_and_adds_newcomers(spark, tmp_path, model):
 
 def test_drift_leads_to_one_retraining_and_a_better_model(spark, tmp_path, model):
     history = small_table(spark, [(0, 1, 1, 2.5, at(-1)), (1, 2, 2, 3.5, at(-1))], SCHEMAS["ratings"])
-    feed, policy = Feed(spark, tmp_path), DriftPolicy(min_scored=1, epochs=2)
+    feed, policy = Feed(spark, tmp_path), DriftPolicy(min_events=1, epochs=2)
     for key, rating in enumerate([2.5, 5.0, 5.0]):
         job = DriftRetraining(spark, str(tmp_path / "job"), model, history, policy)
         job.start(feed.deliver(event(key, 1, 1, rating, key))).awaitTermination()
-    calm, drifted, recovered = sorted(job.read().collect())
-    assert [(row.retrained, row.model_version) for row in (calm, drifted, recovered)] == [(False, 0), (True, 0), (False, 2)]
+    verdicts = sorted(job.read().collect())
+    assert [(row.drift, row.model_version) for row in verdicts] == [(None, 0), ("error", 0), (None, 2)]
     expected = {key: np.array(x) for key, x in VECTORS.items()}
     for _ in range(2):
         expected = brute.stratified([(0, 1, 1, 5.0), (1, 2, 2, 3.5)], expected, 0.1, 0.01)
     brute.assert_same_model(brute.collect_model(job.store.model().vectors), expected)
-    assert recovered.mse < drifted.mse / 10
+    assert verdicts[2].mse < verdicts[1].mse / 10
+
+
+@pytest.mark.parametrize(
+    ("n_events", "n_scored", "mse", "drift"),
+    [(500, 480, 1.3, "error"), (500, 480, 1.2, None), (500, 400, 1.0, "coverage"), (50, 10, 9.0, None)],
+)
+def test_noise_is_not_taken_for_drift(n_events, n_scored, mse, drift):
+    errors = Row(n_events=n_events, n_scored=n_scored, mse=mse, std_error=0.1)
+    assert DriftPolicy().drift(errors, expected_mse=1.0) == drift

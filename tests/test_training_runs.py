@@ -12,10 +12,12 @@ from rankloom.model import FactorModel
 from rankloom.plans import training
 from rankloom.sources.folders import Folder
 from rankloom.sources.versions import Versions
-from rankloom.training.descent import Stratified
+from rankloom.training import loop
+from rankloom.training.descent import Simultaneous, Stratified
 from rankloom.training.estimator import Factorizer
 from rankloom.training.factorize import Settings, factorize, factorize_files
 from rankloom.training.loop import Diverged, Stopped, train
+from rankloom.training.losses import fold_errors
 from rankloom.training.matrix import RatingMatrix
 from tests import brute
 from tests.samples import model_of, ratings_frame
@@ -59,13 +61,30 @@ def test_a_new_process_resumes_from_the_newest_complete_checkpoint(spark, skewed
     assert set(folder.iterdir()) == left_behind
 
 
+def test_losing_every_cached_block_during_a_run_changes_nothing(spark, skewed_dir, tmp_path, monkeypatch):
+    ratings, start = brute.stored(skewed_dir)
+
+    def errors_then_loss_of_executors(*arguments):
+        errors = fold_errors(*arguments)
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        return errors
+
+    monkeypatch.setattr(loop, "fold_errors", errors_then_loss_of_executors)
+    with RatingMatrix(ratings_frame(spark, ratings)) as matrix:
+        fit = train(matrix, model_of(spark, start), Simultaneous(), 3, str(tmp_path / "model"), checkpoint_interval=2)
+    for _ in range(3):
+        start = brute.simultaneous(ratings, start, 0.1, 0.01)
+    brute.assert_same_model(brute.collect_model(fit.model.vectors), start)
+
+
 def test_a_run_leaves_the_session_and_the_working_space_as_it_found_them(spark, skewed_dir, tmp_path):
     ratings, start = brute.stored(skewed_dir)
     with RatingMatrix(ratings_frame(spark, ratings)) as matrix:
         method = Stratified(lr=0, blocks=2)
         fit = train(matrix, model_of(spark, start), method, 2, str(tmp_path / "model"), evaluate=False)
     brute.assert_same_model(brute.collect_model(fit.model.vectors), start, tolerance=0)
-    assert [(row.epoch, row.loss, row.residual_norm) for row in fit.history.collect()] == [(0, None, None), (1, None, None)]
+    assert [row[:3] for row in fit.history.collect()] == [(0, None, None), (1, None, None)]
     assert not matrix.scratch.exists() and not matrix.degrees.is_cached
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
@@ -106,7 +125,8 @@ def test_command_line_trains_a_dense_model_and_quarantines_what_it_cannot_use(sp
     ratings = [(0, 0, 0, 5), (1, 3, 1, 3), (2, 3, 0, 1)]
     assert sorted(start) == [("item", 0), ("item", 1), *(("user", key) for key in range(4))]
     brute.assert_same_model(model, brute.stratified(ratings, start, 0.1, 0.01))
-    assert spark.read.parquet(str(tmp_path / "out" / "history")).first().loss == pytest.approx(brute.mse(ratings, model))
+    (epoch,) = spark.read.parquet(str(tmp_path / "out" / "history")).collect()
+    assert epoch.loss == pytest.approx(brute.mse(ratings, model))
     assert sorted(spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()) == [
         ("ratings.csv", "0,1,2", "id_out_of_range"),
         ("ratings.csv", "user,item,rating", "bad_id"),

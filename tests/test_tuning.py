@@ -22,7 +22,8 @@ def split(ratings: list[tuple], folds: int, fold: int) -> tuple[list[tuple], lis
 
 
 def assert_rows(result, expected: list[tuple]) -> None:
-    assert [tuple(row) for row in sorted(result.collect())] == [pytest.approx(row, rel=1e-9) for row in expected]
+    close = [[pytest.approx(x, rel=1e-9) if isinstance(x, float) else x for x in row] for row in expected]
+    assert [list(row) for row in sorted(result.collect())] == close
 
 
 def test_early_stopping_keeps_the_best_epoch(spark, skewed_dir, tmp_path):
@@ -105,8 +106,8 @@ def test_rank_selection_saves_the_model_that_validates_best(spark, small_dir, tm
     valid = [row for row in held_out if ("user", row[1]) in model and ("item", row[2]) in model]
     baseline = fmean((row[3] - mean) ** 2 for row in valid)
     (best,) = [row for row in rows if row.is_best]
-    rank = len(next(iter(model.values())))
-    assert best[:6] == pytest.approx((rank, len(train), len(valid), baseline, brute.mse(train, model), brute.mse(valid, model)))
+    assert best[:3] == (len(next(iter(model.values()))), len(train), len(valid))
+    assert best[3:6] == pytest.approx((baseline, brute.mse(train, model), brute.mse(valid, model)))
     assert [row.model_rank for row in rows] == [10, 30, 60]
     assert all(row.train_mse < best.valid_mse <= row.valid_mse < baseline for row in rows)
 
@@ -118,7 +119,8 @@ def test_offsets_help_where_one_side_is_new(spark, small_dir):
     for row, (key, user, item) in zip(rows, events, strict=True):
         has_user, has_item = ("user", user) in known, ("item", item) in known
         assert row.event_id == key
-        assert (row.user_bias != 0, row.item_bias != 0, row.interaction != 0) == (has_user, has_item, has_user and has_item)
+        assert (row.user_bias != 0, row.item_bias != 0) == (has_user, has_item)
+        assert (row.interaction != 0) == (has_user and has_item)
         assert row.prediction == pytest.approx(row.global_mean + row.user_bias + row.item_bias + row.interaction)
     errors = [fmean((row.rating - row[guess]) ** 2 for row in rows) for guess in ("prediction", "global_mean")]
     assert errors[0] < 0.9 * errors[1]
