@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.literals import scalar
 
-# A written-out sum of this many products stays inside whole-stage code generation. With many more, the
-# generated method grows too large for the JIT compiler, so longer sums go through a higher-order function.
-_UNROLLED_TERMS = 12
+# Up to this rank a written-out sum stays inside whole-stage code generation. Well beyond it the generated
+# method grows too large for the JIT compiler, and a higher-order function is faster.
+_UNROLLED_RANK = 12
 
 
 def is_finite(value: str) -> Column:
@@ -40,9 +40,9 @@ def dot(left: str, right: str, rank: int) -> Column:
 
 def dot_sql(left: str, right: str, rank: int) -> str:
     """``dot`` as text, for use inside a larger SQL expression."""
-    terms = [f"{left}[{dim}] * {right}[{dim}]" for dim in range(rank)]
-    sums = [" + ".join(terms[first : first + _UNROLLED_TERMS]) for first in range(0, rank, _UNROLLED_TERMS)]
-    return f"({sums[0]})" if len(sums) == 1 else f"aggregate(array({', '.join(sums)}), 0D, (x, y) -> x + y)"
+    if rank <= _UNROLLED_RANK:
+        return "(" + " + ".join(f"{left}[{dim}] * {right}[{dim}]" for dim in range(rank)) + ")"
+    return f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0D, (total, x) -> total + x)"
 
 
 def norm(vector: str, rank: int) -> Column:

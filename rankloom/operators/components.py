@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankloom.model import stack_sides
 from rankloom.operators.joins import Keyed, lookup
 from rankloom.settings import Limits
-from rankloom.sources.folders import freeze
+from rankloom.sources.folders import Folder, freeze, scratch_folder
 
 
 def islands(ratings: DataFrame) -> DataFrame:
@@ -22,9 +22,9 @@ def islands(ratings: DataFrame) -> DataFrame:
     anchors = _keyed(pairs.groupBy("user_id").agg(F.min("item_id").alias("node")), "user_id")
     links = freeze(lookup(pairs, anchors).selectExpr("item_id AS a", "node AS b").distinct())
     nodes = stack_sides(anchors.table.toDF("id", "node"), links.selectExpr("a AS id", "a AS node").distinct())
-    if roots := _roots(links.where("a != b")):
-        nodes = _renamed(nodes, roots, "node")
-    nodes = freeze(nodes)
+    with scratch_folder(ratings.sparkSession, "components") as scratch:
+        roots = _roots(links.where("a != b"), scratch)
+    nodes = freeze(_renamed(nodes, roots, "node") if roots else nodes)
     sizes = nodes.groupBy("node").agg(
         F.expr("min(id) FILTER (WHERE side = 'user') AS component"),
         F.expr("count_if(side = 'user') AS n_users"),
@@ -33,7 +33,7 @@ def islands(ratings: DataFrame) -> DataFrame:
     return lookup(nodes, Keyed(sizes, "node", value_bytes=24)).drop("node")
 
 
-def _roots(edges: DataFrame, depth: int = 0) -> Keyed | None:
+def _roots(edges: DataFrame, scratch: Folder, depth: int = 0) -> Keyed | None:
     """``(node, root)`` with one root per component, for the nodes of ``(a, b)`` edges; None without edges.
 
     Tasks each merge what a bounded, random share of the edges connects. Every node then joins the best of
@@ -44,10 +44,8 @@ def _roots(edges: DataFrame, depth: int = 0) -> Keyed | None:
     if n_edges == 0:
         return None
     shares = math.ceil(n_edges / Limits.of(edges.sparkSession).group_rows(n_edges))
-    hashed = edges.selectExpr(
-        "a", "b", *(f"xxhash64({depth}, {end}) AS {end}_hash" for end in "ab"),
-        f"int(pmod(xxhash64({depth}, a, b), {shares})) AS share",
-    )
+    hashes = (f"xxhash64({depth}, {end}) AS {end}_hash" for end in "ab")
+    hashed = edges.selectExpr("a", "b", *hashes, f"int(pmod(xxhash64({depth}, a, b), {shares})) AS share")
     by_share = hashed.repartitionById(shares, "share").groupBy("share")
     stars = by_share.applyInArrow(_local_roots, "node bigint, root bigint")
     if shares == 1:
@@ -56,7 +54,8 @@ def _roots(edges: DataFrame, depth: int = 0) -> Keyed | None:
     stars = freeze(stars)
     parents = _keyed(stars.groupBy("node").agg(F.expr(f"min_by(root, xxhash64({depth}, root)) AS root")), "node")
     contracted = _renamed(stars.toDF("a", "b"), parents, "a", "b").where("a != b").distinct()
-    if roots := _roots(freeze(contracted), depth + 1):
+    # A checkpoint would keep the joins' size estimate, whose digits triple at each depth; a table resets it.
+    if roots := _roots((scratch / f"edges-{depth}").write(contracted), scratch, depth + 1):
         return _keyed(_renamed(parents.table, roots, "root"), "node")
     return parents
 

@@ -6,7 +6,6 @@ import logging
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rankloom.model import elements
 from rankloom.operators.ratings import degrees, from_purchases
@@ -23,7 +22,7 @@ from rankloom.training.least_squares import LeastSquares
 from rankloom.training.loop import Fit, Method, Stopped, train
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.refresh import refresh
-from rankloom.training.sgd import StratifiedSGD, suggested_blocks
+from rankloom.training.sgd import PerRatingSGD, suggested_blocks
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +59,7 @@ def fit_stratified_mean(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def fit_stratified_sgd(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train one epoch rating by rating, in the order of the log, on a grid of 16 blocks."""
-    return elements(_continued(spark, data_dir, out_dir, StratifiedSGD(blocks=16), epochs=1).model.vectors)
+    return elements(_continued(spark, data_dir, out_dir, PerRatingSGD(blocks=16), epochs=1).model.vectors)
 
 
 def fit_least_squares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,7 +79,7 @@ def fit_shuffled_sgd(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Train two epochs rating by rating in random order, so that the order of the log leaves no bias."""
     data, epochs = Inputs(spark, data_dir), 2
     with data.covered_matrix() as matrix:
-        method = StratifiedSGD(blocks=suggested_blocks(matrix, RANK), shuffle_seed=0)
+        method = PerRatingSGD(blocks=suggested_blocks(matrix, RANK), shuffle_seed=0)
         fit = train(matrix, data.model, method, epochs, _model_path(spark, out_dir))
     counted = fit.model.vectors.join(degrees(covered(data.ratings, data.model)), ["side", "id"], "left")
     return counted.selectExpr("side", "id", f"{epochs} * nvl(n_ratings, 0) AS n_updates", "features")
@@ -157,19 +156,21 @@ def model_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def holdout_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train from scratch without every fifth rating, then predict those, to see whether the model generalizes."""
-    ratings = holdout.mark_holdout(Inputs(spark, data_dir).ratings)
-    with RatingMatrix(ratings.where("NOT held_out")) as matrix:
-        model = holdout.train_with_offsets(matrix, RANK, _model_path(spark, out_dir))
-    predicted = holdout.predict_or_mean(ratings, model)
-    errors = dict(predicted.groupBy("held_out").agg(F.expr("avg(pow(rating - prediction, 2))")).collect())
-    log.info("training error %s, held-out error %s", errors.get(False), errors.get(True))
-    return predicted.where("held_out").select("rating_id", "rating", "cold", "prediction")
+    training, held_out = holdout.hold_out(Inputs(spark, data_dir).ratings)
+    out = output_folder(spark, out_dir, "fit")
+    with RatingMatrix(training) as matrix:
+        model = holdout.train_with_offsets(matrix, RANK, (out / "model").path)
+    predicted = holdout.predict_or_mean(held_out, model).select("rating_id", "rating", "cold", "prediction")
+    written = (out / "predictions").write(predicted)
+    (error,) = written.selectExpr("avg(pow(rating - prediction, 2))").collect()[0]
+    log.info("training error %s, held-out error %s", model.params["losses"][-1], error)
+    return written
 
 
 def rank_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train from scratch at ranks 10, 30 and 60, and keep the model with the lowest held-out error."""
-    ratings = holdout.mark_holdout(Inputs(spark, data_dir).ratings)
-    return holdout.select_rank(ratings, (10, 30, 60), _model_path(spark, out_dir))
+    training, held_out = holdout.hold_out(Inputs(spark, data_dir).ratings)
+    return holdout.select_rank(training, held_out, (10, 30, 60), _model_path(spark, out_dir))
 
 
 def fit_with_biases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

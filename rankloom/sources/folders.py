@@ -25,7 +25,7 @@ class Folder:
 
     @cached_property
     def hadoop_path(self) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._hadoop("fs.Path")(self.path)
 
     @cached_property
     def file_system(self) -> Any:
@@ -38,8 +38,8 @@ class Folder:
         """The sorted names of the entries that match a glob pattern; none if the folder doesn't exist."""
         if not self.exists():
             return []
-        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path, matching))
+        entries = self.file_system.listStatus(self.hadoop_path, self._hadoop("fs.GlobFilter")(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table here, failing if the folder exists, and return the written rows."""
@@ -72,6 +72,9 @@ class Folder:
         finally:
             stream.close()
 
+    def _hadoop(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
+
 
 class NewFolder(Folder):
     """A folder with a fresh, unique name. Only such a folder can be removed, as nobody else owns it."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from operator import attrgetter
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -40,15 +41,13 @@ class Versions:
 
     def __init__(self, root: Folder):
         self.root = root
-        self._known: dict[str, Version] = {}
+        self._known: dict[int, Version] = {}
 
     def __iter__(self) -> Iterator[Version]:
-        for name in reversed(self.root.names(f"v{'[0-9]' * _DIGITS}-*")):
-            folder = self.root / name
-            if folder.path not in self._known and (manifest := folder.read_json(_MANIFEST)):
-                self._known[folder.path] = Version(int(name[1 : 1 + _DIGITS]), folder, **manifest)
-            if folder.path in self._known:
-                yield self._known[folder.path]
+        while found := self._look_ahead():
+            for version in found:
+                self._known.setdefault(version.number, version)
+        return iter(sorted(self._known.values(), key=attrgetter("number"), reverse=True))
 
     def latest(self) -> Version | None:
         return next(iter(self), None)
@@ -64,15 +63,24 @@ class Versions:
         map_concurrently(folder.spark, lambda name: tables[name].write.save((folder / name).path, file_format), tables)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         folder.write_json(_MANIFEST, {"schemas": schemas, "notes": notes})
-        self._known[folder.path] = Version(number, folder, schemas, notes)
-        return self._known[folder.path]
+        self._known[number] = Version(number, folder, schemas, notes)
+        return self._known[number]
 
     def discard_own(self, keep: int = 0) -> None:
         """Remove the versions that this object published, except for the newest ``keep`` of them."""
-        own = [version.folder for version in self._known.values() if isinstance(version.folder, NewFolder)]
-        for folder in own[: max(0, len(own) - keep)]:
-            folder.remove()
-            del self._known[folder.path]
+        own = [version for version in self._known.values() if isinstance(version.folder, NewFolder)]
+        for version in own[: max(0, len(own) - keep)]:
+            version.folder.remove()
+            del self._known[version.number]
+
+    def _look_ahead(self) -> list[Version]:
+        """At first all complete versions. Later only the next one, so that a long history costs nothing."""
+        number = f"{max(self._known) + 1:0{_DIGITS}d}" if self._known else "[0-9]" * _DIGITS
+        return [
+            Version(int(name[1 : 1 + _DIGITS]), self.root / name, **manifest)
+            for name in self.root.names(f"v{number}-*")
+            if (manifest := (self.root / name).read_json(_MANIFEST))
+        ]
 
 
 class IncrementalTable:

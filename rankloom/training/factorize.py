@@ -20,14 +20,14 @@ from rankloom.training.descent import Alternating, Simultaneous, Stratified
 from rankloom.training.least_squares import LeastSquares
 from rankloom.training.loop import Method, train
 from rankloom.training.matrix import Profile, RatingMatrix
-from rankloom.training.sgd import StratifiedSGD, suggested_blocks
+from rankloom.training.sgd import PerRatingSGD, suggested_blocks
 
 # Each training method with its default settings.
 METHODS: dict[str, Method] = {
     "stratified_batch": Stratified(),
     "stratified_mean": Stratified(lr=0.1, reg=0.01, mean=True),
-    "stratified_sgd": StratifiedSGD(),
-    "shuffled_sgd": StratifiedSGD(),
+    "stratified_sgd": PerRatingSGD(),
+    "shuffled_sgd": PerRatingSGD(),
     "simultaneous": Simultaneous(),
     "alternating": Alternating(),
     "least_squares": LeastSquares(),

@@ -65,6 +65,7 @@ def train(
     path: str,
     *,
     evaluate: bool = True,
+    evaluate_every: int = 1,
     residual_norm: bool = False,
     checkpoint_interval: int = 3,
     checkpoints: Versions | None = None,
@@ -72,13 +73,15 @@ def train(
 ) -> Fit:
     """Train from ``start``, which needs a vector for every id in the matrix, and save the model to ``path``.
 
-    Ids without ratings keep their vectors. The loss is the mean squared error after each epoch, null unless
-    ``evaluate`` is on. Every ``checkpoint_interval`` sub-steps, the vectors and the position are written out.
-    If the caller names the ``checkpoints``, a run that failed, or that reached ``stop_after`` sub-steps, goes
-    on from the newest complete one when it is started again. A run that succeeds drops those it wrote.
+    Ids without ratings keep their vectors. With ``evaluate``, the mean squared error is measured after every
+    ``evaluate_every`` epochs, and optionally the ``residual_norm`` too; otherwise they stay null.
+
+    Every ``checkpoint_interval`` sub-steps, the vectors and the position are written out. If the caller names
+    the ``checkpoints``, a run that failed, or that reached ``stop_after`` sub-steps, goes on from the newest
+    complete one when it is started again. A run that succeeds drops those it wrote.
     """
-    if epochs < 0 or checkpoint_interval < 1:
-        raise ValueError("epochs must not be negative, and checkpoint_interval must be at least 1")
+    if epochs < 0 or min(checkpoint_interval, evaluate_every) < 1:
+        raise ValueError("epochs must not be negative, and intervals must be at least 1")
     params = {"method": type(method).__name__, **asdict(method), "epochs": epochs, "start": start.params}
     schedule = method.schedule(matrix, start.rank)
     checkpoints = checkpoints or Versions(NewFolder(matrix.scratch, "checkpoints"))
@@ -89,9 +92,10 @@ def train(
         began = time.perf_counter()
         run.finish_epoch(epoch, last_position)
         loss = norm = None
-        if evaluate and residual_norm:
+        due = evaluate and (epoch + 1) % evaluate_every == 0
+        if due and residual_norm:
             loss, norm = mse_and_residual_norm(schedule.tiles, run.hold())
-        elif evaluate:
+        elif due:
             loss = fold_errors(schedule.tiles, run.hold())[0].mse()
         run.record(loss, norm, time.perf_counter() - began)
 

@@ -56,6 +56,7 @@ class RatingMatrix:
         with ExitStack() as self._cleanup:
             self.scratch = self._cleanup.enter_context(scratch_folder(self.spark, "training"))
             self.ratings = self.table(ratings.select("rating_id", "user_id", "item_id", "rating"))
+            self._fix_plans(self.ratings.count())
             self.degrees = self.cache(degrees(self.ratings))
             self.profile = Profile(*profile_of_degrees(self.degrees).collect()[0])
             self._cleanup = self._cleanup.pop_all()
@@ -78,15 +79,18 @@ class RatingMatrix:
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
-    def fix_plans(self) -> None:
-        """Turn adaptive execution off until the end of the run.
+    def _fix_plans(self, n_ratings: int) -> None:
+        """Until the end of the run, size shuffles by the count of ratings instead of by adaptive execution.
 
-        Tiles are sized from exact counts, which leaves it nothing to improve. It would only plan again after
-        every shuffle, and hide the partitioning of a cache that hasn't been filled yet.
+        Exact counts leave it nothing to improve. It would only plan again after every shuffle, and hide the
+        partitioning of a cache that hasn't been filled yet. A session that has it off is left as it is.
         """
-        if self.spark.conf.get(_ADAPTIVE).lower() == "true":
-            self.spark.conf.set(_ADAPTIVE, "false")
-            self._cleanup.callback(self.spark.conf.set, _ADAPTIVE, "true")
+        conf = self.spark.conf
+        if conf.get(_ADAPTIVE).lower() == "true":
+            fixed = {_ADAPTIVE: "false", "spark.sql.shuffle.partitions": self.limits.tasks_for(n_ratings)}
+            for key, value in fixed.items():
+                self._cleanup.callback(conf.set, key, conf.get(key))
+                conf.set(key, value)
 
     def __enter__(self) -> Self:
         return self

@@ -54,7 +54,6 @@ class Tiles:
         self.partitions = min(placement.n_tiles, 2 * max(matrix.limits.cores, full_tiles))
         self._is_routed = f"side IN ({', '.join(map(repr, placement.routed))})" if placement.routed else "false"
 
-        matrix.fix_plans()
         columns = ["step", "tile", "user_id", "item_id", "rating", *(["rating_id"] if ordered else [])]
         folds = F.when(F.col("spare"), SPARE).otherwise(0 if fold is None else fold).alias("fold")
         packed = self._by_tile(placement.ratings.select(*columns, folds)).mapInArrow(pack_batches, BATCH)

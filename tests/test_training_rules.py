@@ -12,7 +12,7 @@ from rankloom.training.least_squares import LeastSquares
 from rankloom.training.loop import train
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.placement import SlicedCells, SplitBlocks, WholeBlocks, for_sequence, for_sums
-from rankloom.training.sgd import StratifiedSGD
+from rankloom.training.sgd import PerRatingSGD
 from tests import brute
 from tests.samples import HOT_USER, model_of, ratings_frame
 
@@ -46,8 +46,8 @@ def fitted(spark, folder, ratings, start, method, epochs=1, **options):
         (Alternating(), [1.299, 0.4], [1.122289, 2.088454], 2.838962),
         (Alternating(shards=2), [1.498530, 0.669772], [1.193292, 2.193706], 1.883690),
         (Stratified(blocks=2), [1.109604, 0.159680], [1.071533, 2.038615], 3.967336),
-        (StratifiedSGD(blocks=2), [1.112267, 0.159893], [1.076336, 2.034528], 3.962363),
-        (StratifiedSGD(blocks=1, scale=1), [1.057733, 0.079973], [1.038394, 2.017421], 4.409456),
+        (PerRatingSGD(blocks=2), [1.112267, 0.159893], [1.076336, 2.034528], 3.962363),
+        (PerRatingSGD(blocks=1, scale=1), [1.057733, 0.079973], [1.038394, 2.017421], 4.409456),
     ],
 )
 def test_one_epoch_on_a_matrix_small_enough_to_check_by_hand(spark, tmp_path, method, user, item, loss):
@@ -63,7 +63,7 @@ def test_one_epoch_on_a_matrix_small_enough_to_check_by_hand(spark, tmp_path, me
     [
         (Simultaneous(), lambda *problem: brute.simultaneous(*problem, 0.1, 0.01)),
         (Stratified(lr=0.001, blocks=2), lambda *problem: brute.stratified(*problem, 0.001, 0.1, 2, mean=False)),
-        (StratifiedSGD(blocks=2), lambda *problem: brute.sgd(*problem, 0.02, 0.1, 2)),
+        (PerRatingSGD(blocks=2), lambda *problem: brute.sgd(*problem, 0.02, 0.1, 2)),
         (LeastSquares(), lambda *problem: brute.least_squares(*problem, 0.01)),
     ],
     ids=["simultaneous", "stratified", "sgd", "least squares"],

@@ -87,6 +87,7 @@ def test_a_run_leaves_the_session_and_the_working_space_as_it_found_them(spark,
     assert [row[:3] for row in fit.history.collect()] == [(0, None, None), (1, None, None)]
     assert not matrix.scratch.exists() and not matrix.degrees.is_cached
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
 
 
 @pytest.mark.parametrize(("evaluate", "error"), [(True, Diverged), (False, PySparkException)])
