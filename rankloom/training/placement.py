@@ -8,6 +8,7 @@ and the few ids too heavy for one tile, are ever collected.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate, pairwise
 
@@ -207,7 +208,8 @@ def _blocks_per_tile(matrix: RatingMatrix, loads: list[int], most_users: int, ca
     """How many whole user blocks a tile can hold next to all items; 0 if not even one."""
     if matrix.profile.n_items > capacity:
         return 0
-    return capacity // max(max(loads) // min(len(loads), _STORED_STEPS), most_users, 1)
+    fullest = list(accumulate(sorted(loads, reverse=True)))
+    return min(bisect_right(fullest, capacity * min(len(loads), _STORED_STEPS)), capacity // max(most_users, 1))
 
 
 def _heavy_ids(matrix: RatingMatrix, side: str, threshold: int) -> list[int]:

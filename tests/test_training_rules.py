@@ -47,6 +47,7 @@ def fitted(spark, folder, ratings, start, method, epochs=1, **options):
         (Alternating(shards=2), [1.498530, 0.669772], [1.193292, 2.193706], 1.883690),
         (Stratified(blocks=2), [1.109604, 0.159680], [1.071533, 2.038615], 3.967336),
         (PerRatingSGD(blocks=2), [1.112267, 0.159893], [1.076336, 2.034528], 3.962363),
+        (PerRatingSGD(blocks=2, scale=1), [1.057733, 0.079973], [1.038584, 2.017628], 4.409059),
         (PerRatingSGD(blocks=1, scale=1), [1.057733, 0.079973], [1.038394, 2.017421], 4.409456),
     ],
 )

@@ -104,6 +104,12 @@ def test_there_must_be_ratings(spark, tmp_path):
         factorize(ratings_frame(spark, []), str(tmp_path), Settings())
 
 
+def test_without_epochs_the_model_is_its_start(spark, tmp_path):
+    run = factorize(ratings_frame(spark, [(0, 1, 2, 3.0)]), str(tmp_path), Settings(epochs=0))
+    assert sorted(run.model.vectors.collect()) == sorted(run.start.vectors.collect()) != []
+    assert run.history.isEmpty()
+
+
 def test_sgd_from_files_follows_file_order(spark, tmp_path):
     random = np.random.default_rng(0)
     ratings = [(n, *random.integers(0, 6, 2).tolist(), float(random.integers(1, 6))) for n in range(200)]
