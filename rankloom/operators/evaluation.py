@@ -130,8 +130,12 @@ def top_item_hits(
     events: DataFrame, history: DataFrame, model: FactorModel, k: int = 10, liked_from: float = 4.0
 ) -> DataFrame:
     """Recall and NDCG of ``recommend.top_items``, for the users who later liked an item it could have listed."""
-    likes = covered(events.where(f"rating >= {scalar(liked_from)}").select(PAIR), model).distinct()
-    liked = freeze(likes.join(history.select(PAIR).distinct(), PAIR, "anti"))
+    likes = freeze(covered(events.where(f"rating >= {scalar(liked_from)}").select(PAIR), model).distinct())
+    # Narrowing the history to the hashes of the liked pairs spares shuffling all of it for the exact join.
+    pair_hash = F.xxhash64(*PAIR).alias("pair_hash")
+    liked_hashes = Keyed(likes.select(pair_hash).distinct(), "pair_hash", value_bytes=0)
+    rated_before = lookup(history.select(*PAIR, pair_hash), liked_hashes, how="semi").distinct()
+    liked = freeze(likes.join(rated_before, PAIR, "anti"))
     fans = model.keyed("user").only(Keyed(liked.select("user_id").distinct(), "user_id"))
     lists = best_matches(fans, model.keyed("item"), history, model.rank, k)
     best_gain = f"aggregate(sequence(1, least({k}, count(*))), 0D, (gain, place) -> gain + 1 / log2(place + 1))"

@@ -59,7 +59,8 @@ def fit_stratified_mean(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def fit_stratified_sgd(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train one epoch rating by rating, in the order of the log, on a grid of 16 blocks."""
-    return elements(_continued(spark, data_dir, out_dir, PerRatingSGD(blocks=16), epochs=1).model.vectors)
+    fit = _continued(spark, data_dir, out_dir, PerRatingSGD(blocks=16), epochs=1, checkpoint_interval=8)
+    return elements(fit.model.vectors)
 
 
 def fit_least_squares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,7 +81,7 @@ def fit_shuffled_sgd(spark: SparkSession, data_dir: str, out_dir: str | None = N
     data, epochs = Inputs(spark, data_dir), 2
     with data.covered_matrix() as matrix:
         method = PerRatingSGD(blocks=suggested_blocks(matrix, RANK), shuffle_seed=0)
-        fit = train(matrix, data.model, method, epochs, _model_path(spark, out_dir))
+        fit = train(matrix, data.model, method, epochs, _model_path(spark, out_dir), checkpoint_interval=8)
     counted = fit.model.vectors.join(degrees(covered(data.ratings, data.model)), ["side", "id"], "left")
     return counted.selectExpr("side", "id", f"{epochs} * nvl(n_ratings, 0) AS n_updates", "features")
 
@@ -182,10 +183,10 @@ def fit_with_biases(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return holdout.explain_predictions(events, model).drop("user_id", "item_id")
 
 
-def _continued(spark: SparkSession, data_dir: str, out_dir: str | None, method: Method, epochs: int) -> Fit:
+def _continued(spark: SparkSession, data_dir: str, out_dir: str | None, method: Method, **options: int) -> Fit:
     data = Inputs(spark, data_dir)
     with data.covered_matrix() as matrix:
-        return train(matrix, data.model, method, epochs, _model_path(spark, out_dir))
+        return train(matrix, data.model, method, path=_model_path(spark, out_dir), **options)
 
 
 def _model_path(spark: SparkSession, out_dir: str | None) -> str:
