@@ -4,18 +4,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankloom.llm.decontamination import flag_leaks, split_last_sentence
 from rankloom.llm.fuzzy_lines import dedup_lines
+from rankloom.llm.multi_index import MultiIndex
 from rankloom.llm.near_duplicates import label_near_duplicates
 from rankloom.llm.packing import pack_documents
+from rankloom.llm.repeats import remove_repeats
+from rankloom.llm.style_tree import extract_main_text
+from rankloom.llm.surrogates import replace_personal_data
+from rankloom.llm.tables import attach, discard, store
+from rankloom.llm.toxicity import ToxicityModel, ToxicityTrainer
 from rankloom.llm.url_rules import judge_urls
 from rankloom.sources.tables import read_table, small_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
 SEQUENCE_LENGTH = 2048
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 3
+SURROGATE_KEY = "spark.rankloom.surrogateSecret"
 
 URL_RULES = (
     ("allow", "com", "/"),
@@ -26,6 +36,17 @@ URL_RULES = (
 )
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def personal_data_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data. Set ``SURROGATE_KEY``: the default key is no secret."""
+    key = spark.conf.get(SURROGATE_KEY, "demonstration key").encode()
+    return replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_manifest(read_table(spark, data_dir, "documents"))
@@ -45,6 +66,46 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in a recurring run of 35, and a digest of the rest."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of those whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = MultiIndex.build(vectors)
+    return index.search(vectors.where("vec_id % 100 = 0"), k=10, n_candidates=index.candidates_for(recall=0.98, k=10))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it leaks benchmark items, and which."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    flagged = flag_leaks(docs, benchmark_items(spark, data_dir))
+    return flagged.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "size(leaks) AS n_items", "leaks")
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_last_sentence(read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, from a model that never saw the labels of the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity_model(docs, read_table(spark, data_dir, "labels")).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model of ``labels.toxic``, learnt from the labelled documents that aren't held out."""
+    training = store(labels.where(~_is_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
+    model = ToxicityTrainer().fit(attach(docs.select("doc_id", "text"), training, "doc_id"))
+    discard(training)
+    return model
+
+
 def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one has, exactly or nearly."""
     return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -52,5 +113,9 @@ def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and its group of near duplicates."""
-    groups = label_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
+    groups = label_near_duplicates(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)

@@ -28,6 +28,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in rising order. Sorting is several times faster here than ``np.unique``, which hashes."""
+    values = np.sort(values)
+    return np.append(values[:1], values[1:][values[1:] != values[:-1]])
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by where the last one ends."""
     return np.append(0, np.cumsum(sizes, dtype=np.int64))
