@@ -49,12 +49,7 @@ class Keyed:
     @cached_property
     def for_broadcast(self) -> DataFrame | None:
         """The table, ready to be broadcast in a join; None if it is too large for that."""
-        spark = self.table.sparkSession
-        limit = Limits.of(spark).broadcast_bytes
-        estimate = int(self.table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-        if estimate <= min(limit, spark._jconf.autoBroadcastJoinThreshold()):
-            # Spark broadcasts a table this small by itself, so counting it would be a wasted job.
-            return self.table
+        limit = Limits.of(self.table.sparkSession).broadcast_bytes
         return F.broadcast(self.table) if self.n_rows * (_KEY_BYTES + self.value_bytes) <= limit else None
 
 

@@ -17,14 +17,23 @@ from rankloom.sources.folders import freeze
 
 Order = Sequence[Column | str]
 
+# A generous size for a row of numeric keys and aggregates in a broadcast table.
+_ROW_BYTES = 256
+
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add each row's ``place`` in its group, counted from 1, and the ``group_size``, both as ``bigint``."""
     ones = rows.withColumn("_value", F.lit(1))
-    counted = _running(ones, keys, order, F.sum, lambda earlier, within: F.zeroifnull(earlier) + within)
+    counted = _running(ones, keys, order, F.sum, _added)
     return counted.selectExpr(*rows.columns, "_so_far AS place", "_overall AS group_size")
 
 
+def running_sum(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` in the group up to and including each row."""
+    result = _running(rows.withColumn("_value", value), keys, order, F.sum, _added)
+    return result.selectExpr(*rows.columns, f"_so_far AS {name}")
+
+
 def running_max(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add the largest ``value`` in the group up to and including each row."""
     result = _running(rows.withColumn("_value", value), keys, order, F.max, F.greatest)
@@ -38,6 +47,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return winners.select([name if name in keys else f"winner.{name}" for name in rows.columns])
 
 
+def _added(earlier: Column, within: Column) -> Column:
+    return F.zeroifnull(earlier) + within
+
+
 def _running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -62,11 +75,13 @@ def _running(
     if largest <= group_rows:
         return plainly(rows)
 
-    # Each large group fills a task, so the two broadcasts have at most two short rows per task.
+    # There is a row for each large group, and at most one more for each range.
+    n_ranges = limits.tasks_for(n_rows)
+    how = "broadcast" if (n_rows // group_rows + n_ranges) * _ROW_BYTES <= limits.broadcast_bytes else "merge"
     large = freeze(sizes.where(f"count > {group_rows}").select(*keys))
     ranges = freeze(
-        rows.join(F.broadcast(large), list(keys), "semi")
-        .repartitionByRange(limits.tasks_for(n_rows), *keys, *order)
+        rows.join(large.hint(how), list(keys), "semi")
+        .repartitionByRange(n_ranges, *keys, *order)
         .withColumn("_range", F.spark_partition_id())
     )
     totals = ranges.groupBy(*keys, "_range").agg(aggregate("_value").alias("_value"))
@@ -77,6 +92,6 @@ def _running(
         over(keys, ["_range"], Window.unboundedFollowing).alias("_overall"),
     )
     so_far = carry(F.col("_earlier"), over([*keys, "_range"], order, Window.currentRow))
-    in_large = ranges.join(F.broadcast(carried), [*keys, "_range"]).withColumn("_so_far", so_far)
-    in_small = plainly(rows.join(F.broadcast(large), list(keys), "anti"))
+    in_large = ranges.join(carried.hint(how), [*keys, "_range"]).withColumn("_so_far", so_far)
+    in_small = plainly(rows.join(large.hint(how), list(keys), "anti"))
     return in_small.unionByName(in_large.drop("_range", "_earlier"))

@@ -58,8 +58,11 @@ class Folder:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if not self.file_system.rename(draft.hadoop_path, target.hadoop_path):
-            raise OSError(f"could not write {target.path}")
+        draft.rename(target)
+
+    def rename(self, target: Folder) -> None:
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
 
     def read_json(self, name: str) -> dict | None:
         """The content of a file written by ``write_json``, or None if there is no such file."""
@@ -85,6 +88,10 @@ class NewFolder(Folder):
     def remove(self) -> None:
         self.file_system.delete(self.hadoop_path, True)
 
+    def remove_at_exit(self) -> None:
+        """Keep the folder, which must exist, for as long as the application runs."""
+        self.file_system.deleteOnExit(self.hadoop_path)
+
     def __enter__(self) -> Self:
         return self
 
@@ -115,7 +122,10 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rankloom-"))
+    own = NewFolder(Folder(spark, tempfile.gettempdir()), "rankloom")
+    own.file_system.mkdirs(own.hadoop_path, own._hadoop("fs.permission.FsPermission")("700"))
+    own.remove_at_exit()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()

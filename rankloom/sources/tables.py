@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,3 +44,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema)).coalesce(1)
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, planned under the settings of another session of the application.
+
+    A union belongs to the session of its first part, and the optimizer drops that part if it is empty.
+    """
+    nothing = spark.range(0).where("false").select([F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema])
+    return nothing.union(rows)

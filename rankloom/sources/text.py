@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.vectors import is_finite
-from rankloom.sources.folders import Folder
+from rankloom.sources.folders import Folder, NewFolder
 from rankloom.sources.quarantine import accept
-from rankloom.sources.versions import Versions
 
 # The field separator of each file format.
 SEPARATORS = {"csv": ",", "dat": "::"}
 FILE_ID_BASE = 1
 FAULTS = ("short", "bad_id", "bad_rating")
 
-_EXPORTED = "rating_files"
+_EXPORT_MARK = "_export.json"
 _ID = "[+-]?[0-9]{1,18}"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
@@ -30,12 +29,10 @@ _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line, position)`` of the files, or of the newest export, under ``path``.
+    """``(file_name, line, position)`` of the files under ``path``.
 
     ``position`` sorts the lines by file name and then as they stand in the file.
     """
-    if export := Versions(Folder(spark, path)).latest():
-        path = (export.folder / _EXPORTED).path
     position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row)"
     return spark.read.text(path).selectExpr(_FILE_NAME, "value AS line", f"{position} AS position")
 
@@ -98,16 +95,22 @@ def load_ratings(
     return (out / "ratings").write(ratings)
 
 
-def export_ratings(ratings: DataFrame, path: str, file_format: str = "csv") -> str:
-    """Write usable ratings as files that read back exactly, and return the folder that holds them.
+def export_ratings(ratings: DataFrame, path: str, file_format: str = "csv") -> None:
+    """Write usable ratings to the folder ``path``, as plain text files that read back exactly.
 
-    The files are a new version under ``path``. Once complete, it replaces any earlier export for everybody
-    who reads ``path`` through this module; an export that fails leaves the earlier one in force.
+    The files take their place only when they are complete. An earlier export there is not deleted but renamed to
+    ``_superseded-...`` beside it, which Spark's readers skip. A folder with any other content is refused.
     """
-    ids = f"user_id + {FILE_ID_BASE}, item_id + {FILE_ID_BASE}"
-    lines = ratings.selectExpr(f"concat_ws('{SEPARATORS[file_format]}', {ids}, rating) AS line")
-    version = Versions(Folder(ratings.sparkSession, path)).publish({_EXPORTED: lines}, file_format="text")
-    return (version.folder / _EXPORTED).path
+    folder = Folder(ratings.sparkSession, path)
+    if folder.names("*") and not (folder / _EXPORT_MARK).exists():
+        raise FileExistsError(f"{path} holds something other than an export")
+    parent = Folder(folder.spark, folder.file_system.makeQualified(folder.hadoop_path).getParent().toString())
+    ids, draft = f"user_id + {FILE_ID_BASE}, item_id + {FILE_ID_BASE}", NewFolder(parent, "_draft")
+    ratings.selectExpr(f"concat_ws('{SEPARATORS[file_format]}', {ids}, rating)").write.text(draft.path)
+    draft.write_json(_EXPORT_MARK, {"format": file_format})
+    if folder.exists():
+        folder.rename(NewFolder(parent, "_superseded"))
+    draft.rename(folder)
 
 
 def file_report(parsed: DataFrame, file: Sequence[str] = ("file_name",)) -> DataFrame:

@@ -6,7 +6,8 @@ which readers skip, so nothing ever has to be overwritten. One writer at a time
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from operator import attrgetter
 from typing import Any
@@ -15,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rankloom.concurrency import map_concurrently
+from rankloom.settings import Limits
 from rankloom.sources.folders import Folder, NewFolder
 
 Tables = dict[str, DataFrame]
 
 _MANIFEST = "_manifest.json"
 _DIGITS = 10
+_KEY_BYTES = 80
 
 
 @dataclass(frozen=True)
@@ -89,7 +92,8 @@ class IncrementalTable:
     ``merge`` reduces any mix of older and newer rows to the current ones: for instance the latest row per
     key, or the sum per key. Each write must be reduced in that way itself. Without ``merge`` the table is
     append-only. A write costs as much as its changes, except that every ``fold_every`` writes the merged
-    table is stored, which keeps reads short.
+    table is stored, which keeps reads short. An append-only table instead joins ``fold_every`` parts of equal
+    age into one, in the order of ``sort_by``, so its parts grow only with the logarithm of the writes.
     """
 
     def __init__(
@@ -99,36 +103,53 @@ class IncrementalTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         fold_every: int = 16,
+        sort_by: Sequence[str] = (),
     ):
         self._versions = versions
         self._changes, self._snapshot = f"{name}_changes", name
         self._schema = schema
         self._merge = merge
-        self._fold_every = fold_every
+        self._fold_every, self._sort_by = fold_every, sort_by
 
     def read(self, keys: DataFrame | None = None, pending: DataFrame | None = None) -> DataFrame:
         """The current rows: only those that match some distinct ``keys``, and as if ``pending`` were applied."""
-        paths = self._paths()
-        rows = self._versions.root.spark.read.schema(self._schema).parquet(*paths)
+        spark, paths = self._versions.root.spark, [path for path, _ in self._parts()]
+        rows = spark.read.schema(self._schema).parquet(*paths)
         rows = rows if pending is None else rows.unionByName(pending)
-        rows = rows if keys is None else rows.join(keys, keys.columns, "semi")
+        if keys is not None:
+            few = keys.count() * _KEY_BYTES <= Limits.of(spark).broadcast_bytes
+            rows = rows.join(keys.hint("broadcast" if few else "merge"), keys.columns, "semi")
         return self._merge(rows) if self._merge and len(paths) + (pending is not None) > 1 else rows
 
     def changed_by(self, changes: DataFrame) -> Tables:
         """What to pass to ``Versions.publish`` in order to apply ``changes``."""
-        if self._merge and len(self._paths()) >= self._fold_every:
-            return self.replaced_by(self.read(pending=changes))
-        return {self._changes: changes}
+        parts = self._parts()
+        if self._merge:
+            due = len(parts) >= self._fold_every
+            return self.replaced_by(self.read(pending=changes)) if due else {self._changes: changes}
+        n_writes, n_joined, n_others = 1, 0, max(self._fold_every - 1, 1)
+        while [size for _, size in parts[n_joined : n_joined + n_others]] == [n_writes] * n_others:
+            n_writes, n_joined = n_writes * (n_others + 1), n_joined + n_others
+        if not n_joined:
+            return {self._changes: changes}
+        older = changes.sparkSession.read.schema(self._schema).parquet(*(path for path, _ in parts[:n_joined]))
+        joined = older.unionByName(changes)
+        return {f"{self._changes}_{n_writes}": joined.orderBy(*self._sort_by) if self._sort_by else joined}
 
     def replaced_by(self, rows: DataFrame) -> Tables:
         """What to pass to ``Versions.publish`` in order to start again from ``rows``."""
         return {self._snapshot: rows}
 
-    def _paths(self) -> list[str]:
-        paths = []
+    def _parts(self) -> list[tuple[str, int]]:
+        """The folders that make up the table, newest first, each with the writes that it holds; 0 for a full copy."""
+        parts, covered = [], 0
         for version in self._versions:
             if self._snapshot in version.schemas:
-                return [*paths, (version.folder / self._snapshot).path]
-            if self._changes in version.schemas:
-                paths.append((version.folder / self._changes).path)
-        return paths
+                return [*parts, ((version.folder / self._snapshot).path, 0)]
+            for name in version.schemas:
+                if own := re.fullmatch(rf"{self._changes}(?:_(\d+))?", name):
+                    if not covered:
+                        covered = int(own[1] or 1)
+                        parts.append(((version.folder / name).path, covered))
+                    covered -= 1
+        return parts

@@ -21,6 +21,12 @@ _SMALL_DATA = {
 }
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the data folder {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session("rankloom tests", "local[4]", **_SMALL_DATA)
@@ -31,13 +37,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest of the shared data folders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A shared data folder that is large enough to judge accuracy on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

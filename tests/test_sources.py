@@ -125,3 +125,21 @@ def test_working_space_lies_under_the_sessions_checkpoint_folder(spark):
         root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         assert folder.path.startswith(root) and folder.exists()
     assert not folder.exists()
+
+
+def test_an_append_only_table_keeps_few_parts(spark, tmp_path):
+    versions = Versions(Folder(spark, tmp_path))
+    table = IncrementalTable(versions, "log", "id bigint", fold_every=3)
+    for number in range(50):
+        versions.publish(table.changed_by(spark.range(number, number + 1, numPartitions=1)))
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 6
+    assert sorted(row.id for row in table.read().collect()) == list(range(50))
+
+
+def test_any_reader_sees_only_the_newest_export(spark, tmp_path):
+    for rating in (1.0, 2.0):
+        text.export_ratings(ratings_frame(spark, [(0, 1, 2, rating)]), str(tmp_path / "files"))
+    assert spark.read.text(str(tmp_path / "files")).collect() == [("2,3,2.0",)]
+    assert spark.read.text(str(tmp_path), recursiveFileLookup=True).collect() == [("2,3,2.0",)]
+    with pytest.raises(FileExistsError):
+        text.export_ratings(ratings_frame(spark, []), str(tmp_path))
