@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from rankloom.plans import evaluation, factors, preparation, recommendation, training
 from rankloom.settings import build_session
 from rankloom.sources.text import SEPARATORS
-from rankloom.training.factorize import METHODS, Settings, factorize_files
+from rankloom.training.factorize import LOSSES, METHODS, Settings, factorize_files
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,7 +44,8 @@ def _factorize(options: argparse.Namespace) -> None:
         options.quarantine,
         options.checkpoint_dir,
     )
-    run.history.drop("residual_norm").orderBy("epoch").show(settings.epochs)
+    history = run.history if settings.residual_norm else run.history.drop("residual_norm")
+    history.orderBy("epoch").show(settings.epochs)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -62,10 +63,6 @@ def _list_jobs(options: argparse.Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _blocks(text: str) -> int | None:
-    return None if text == "auto" else int(text)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rankloom", description="Factorize sparse rating matrices on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -80,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--method", choices=METHODS, help="default: %(default)s")
     option("--rank", type=int, help="length of the vectors; default: %(default)s")
     option("--epochs", type=int, help="default: %(default)s")
-    option("--blocks", type=_blocks, help="blocks per side, or 'auto'; default: %(default)s")
+    option("--blocks", type=int, help="blocks per side; default: %(default)s")
     option("--shards", type=int, help="user shards of the alternating method; default: %(default)s")
     option("--lr", type=float, help="learning rate; default: 0.01, or 0.1 on mean gradients")
     option("--reg", type=float, help="regularization; default: 0.1, or 0.01 on means and in least squares")
@@ -90,6 +87,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--std", type=float, help="standard deviation of the starting vectors; default: %(default)s")
     option("--dense", action="store_true", help="give a vector to every id up to the largest")
     option("--evaluate", action=argparse.BooleanOptionalAction, help="measure the loss after each epoch")
+    option("--loss", choices=LOSSES, help="running_norm is gathered stratum by stratum; default: %(default)s")
+    option("--residual-norm", action="store_true", help="also measure the summed residual norm after each epoch")
     option("--checkpoint-interval", type=int, help="sub-steps between checkpoints; default: %(default)s")
     option("--checkpoint-dir", help="keep the checkpoints here, and resume from those found")
 

@@ -12,6 +12,7 @@ from rankloom.operators.ratings import degrees, from_purchases
 from rankloom.operators.scoring import covered
 from rankloom.plans.inputs import BLOCKS, RANK, Inputs
 from rankloom.sources.folders import output_folder
+from rankloom.sources.tables import small_table
 from rankloom.sources.versions import Versions
 from rankloom.stores import ModelStore
 from rankloom.training import holdout, tuning
@@ -22,7 +23,7 @@ from rankloom.training.least_squares import LeastSquares
 from rankloom.training.loop import Fit, Method, Stopped, train
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.refresh import refresh
-from rankloom.training.sgd import PerRatingSGD, suggested_blocks
+from rankloom.training.sgd import PerRatingSGD
 
 log = logging.getLogger(__name__)
 
@@ -76,11 +77,11 @@ def fit_stratified_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     return elements(fit.model.vectors)
 
 
-def fit_shuffled_sgd(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_shuffled_sgd(spark: SparkSession, data_dir: str, out_dir: str | None = None, blocks: int = 8) -> DataFrame:
     """Train two epochs rating by rating in random order, so that the order of the log leaves no bias."""
     data, epochs = Inputs(spark, data_dir), 2
     with data.covered_matrix() as matrix:
-        method = PerRatingSGD(blocks=suggested_blocks(matrix, RANK), shuffle_seed=0)
+        method = PerRatingSGD(blocks=blocks, shuffle_seed=0)
         fit = train(matrix, data.model, method, epochs, _model_path(spark, out_dir), checkpoint_interval=8)
     counted = fit.model.vectors.join(degrees(covered(data.ratings, data.model)), ["side", "id"], "left")
     return counted.selectExpr("side", "id", f"{epochs} * nvl(n_ratings, 0) AS n_updates", "features")
@@ -95,6 +96,20 @@ def training_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return (out / "history").write(fit.history).selectExpr("epoch", "loss AS mse", "residual_norm")
 
 
+def factorize_running_loss(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train three stratified epochs, and report what each cell adds to the loss that is gathered on the way."""
+    data, cells = Inputs(spark, data_dir), []
+
+    def record(epoch: int, stratum: int, norms: list[tuple[int, float]]) -> None:
+        cells.extend((epoch, stratum, block, (block + stratum) % BLOCKS, *own) for block, own in enumerate(norms))
+
+    with data.covered_matrix() as matrix:
+        method = Stratified(matrix.profile.safe_rate(), blocks=BLOCKS)
+        fit = train(matrix, data.model, method, 3, _model_path(spark, out_dir), running_loss=True, on_stratum=record)
+    schema = "epoch int, stratum int, user_block int, item_block int, n_ratings bigint, norm_sum double"
+    return small_table(spark, cells, schema).join(fit.history.select("epoch", "loss"), "epoch")
+
+
 def factorize_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train two stratified epochs in two sittings: stop after five strata, then go on from the last checkpoint."""
     data, out = Inputs(spark, data_dir), output_folder(spark, out_dir, "fit")
@@ -141,7 +156,7 @@ def model_save_load_score(spark: SparkSession, data_dir: str, out_dir: str | Non
     estimator = Factorizer(warm_start=data.model, method="alternating", rank=RANK, epochs=1, evaluate=False)
     estimator.fit(covered(data.ratings, data.model)).save((out / "model").path)
 
-    loaded = FactorizerModel.load(spark, (out / "model").path, RANK)
+    loaded = FactorizerModel.read().session(spark).load((out / "model").path)
     requests = data.table("score_requests").select("request_id", "user_id", "item_id").distinct()
     return (out / "predictions").write(loaded.transform(requests))
 

@@ -1,4 +1,4 @@
-"""Factorization as a ``pyspark.ml`` estimator, for use with its evaluators and tuners."""
+"""Factorization as a ``pyspark.ml`` estimator, for use with its pipelines, evaluators and tuners."""
 
 from __future__ import annotations
 
@@ -7,19 +7,60 @@ from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import DataFrame
 
 from rankloom.model import FactorModel
 from rankloom.operators.ratings import PAIR, normalize
 from rankloom.operators.scoring import score
-from rankloom.sources.folders import scratch_folder
+from rankloom.sources.folders import Folder, scratch_folder
 from rankloom.sources.quarantine import accept
 from rankloom.training.factorize import Settings, starting_model
 from rankloom.training.loop import train
 from rankloom.training.matrix import RatingMatrix
 
 
-class FactorizerModel(Model):
+class _Writer(MLWriter):
+    """Saves the parameters as ``pyspark.ml`` does, and the vectors, if any, in the folder ``factors`` beside them."""
+
+    def __init__(self, stage: _Persistent):
+        super().__init__()
+        self._stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        factors = self._stage.factors
+        if factors:
+            factors.save((Folder(self.sparkSession, path) / "factors").path)
+        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession, {"rank": factors and factors.rank})
+
+
+class _Reader(MLReader):
+    def __init__(self, kind: type[_Persistent]):
+        super().__init__()
+        self._kind = kind
+
+    def load(self, path: str) -> _Persistent:
+        """Fails unless all vectors have the rank that was saved with the parameters."""
+        spark = self.sparkSession
+        metadata = DefaultParamsReader.loadMetadata(path, spark)
+        rank = metadata["rank"]
+        stage = self._kind(rank and FactorModel.load(spark, (Folder(spark, path) / "factors").path, rank))
+        DefaultParamsReader.getAndSetParams(stage._resetUid(metadata["uid"]), metadata)
+        return stage
+
+
+class _Persistent(MLReadable, MLWritable):
+    factors: FactorModel | None
+
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader(cls)
+
+
+class FactorizerModel(Model, _Persistent):
     """Adds a ``prediction`` to rows with ``user_id`` and ``item_id``, and a ``residual`` if they have a rating.
 
     ``on_missing`` says what an id without a vector leads to: ``error``, ``drop`` or ``null``.
@@ -34,41 +75,28 @@ class FactorizerModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return score(dataset, self.factors, self.getOrDefault(self.on_missing))
 
-    def save(self, path: str) -> None:
-        """Write both factor tables and the settings they were trained with."""
-        self.factors.save(path)
-
-    @classmethod
-    def load(
-        cls, spark: SparkSession, path: str, rank: int | None = None, on_missing: str = "null"
-    ) -> FactorizerModel:
-        """Read a saved model, checking that its vectors have the stated rank."""
-        return cls(FactorModel.load(spark, path, rank), on_missing=on_missing)
-
 
-class Factorizer(Estimator[FactorizerModel]):
+class Factorizer(Estimator[FactorizerModel], _Persistent):
     """Fits rows of ``(user_id, item_id, rating)``; an unusable row fails the fit.
 
-    Every field of ``Settings`` is a keyword argument and a ``Param`` of the same name.
+    Every field of ``Settings`` is a keyword argument and a ``Param`` of the same name. A fitted model lasts as
+    long as the application, unless it is saved.
     """
 
     def __init__(self, warm_start: FactorModel | None = None, on_missing: str = "null", **settings: Any):
         super().__init__()
-        self._warm_start, self._on_missing = warm_start, on_missing
+        self.factors = warm_start
+        self.on_missing = Param(self, "on_missing", "see FactorizerModel")
+        self._setDefault(on_missing=on_missing)
         for name, value in asdict(Settings(**settings)).items():
             setattr(self, name, Param(self, name, f"see Settings.{name}"))
             self._setDefault(**{name: value})
 
     def _fit(self, dataset: DataFrame) -> FactorizerModel:
         settings = Settings(**{field.name: self.getOrDefault(field.name) for field in fields(Settings)})
+        folder = scratch_folder(dataset.sparkSession, "fit")
         with RatingMatrix(accept(normalize(dataset), PAIR)) as matrix:
-            fit = train(
-                matrix,
-                starting_model(matrix, settings, self._warm_start),
-                settings.method_for(matrix),
-                settings.epochs,
-                scratch_folder(matrix.spark, "fit").path,
-                evaluate=settings.evaluate,
-                checkpoint_interval=settings.checkpoint_interval,
-            )
-        return FactorizerModel(fit.model, fit.history, self._on_missing)
+            start, method = starting_model(matrix, settings, self.factors), settings.method_for(matrix)
+            fit = train(matrix, start, method, settings.epochs, folder.path, **settings.loop_options())
+        folder.remove_at_exit()
+        return FactorizerModel(fit.model, fit.history, self.getOrDefault(self.on_missing))

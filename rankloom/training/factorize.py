@@ -20,7 +20,7 @@ from rankloom.training.descent import Alternating, Simultaneous, Stratified
 from rankloom.training.least_squares import LeastSquares
 from rankloom.training.loop import Method, train
 from rankloom.training.matrix import Profile, RatingMatrix
-from rankloom.training.sgd import PerRatingSGD, suggested_blocks
+from rankloom.training.sgd import PerRatingSGD
 
 # Each training method with its default settings.
 METHODS: dict[str, Method] = {
@@ -32,6 +32,7 @@ METHODS: dict[str, Method] = {
     "alternating": Alternating(),
     "least_squares": LeastSquares(),
 }
+LOSSES = ("mse", "running_norm")
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Settings:
         method: a key of ``METHODS``.
         rank: the length of the vectors.
         epochs: passes over the ratings.
-        blocks: blocks per side for the stratified methods; None chooses by the size of the data.
+        blocks: blocks per side for the stratified methods. Another grid gives another model.
         shards: user shards for the alternating method.
         lr: learning rate; None takes the method's default, which is 0.01 for ``stratified_batch``.
         reg: regularization; None takes the method's default, which is 0.1 for ``stratified_batch``.
@@ -52,13 +53,16 @@ class Settings:
         std: standard deviation of the starting vectors.
         dense: give a vector to every id from 0 to the largest, rated or not.
         evaluate: measure the loss after each epoch.
+        loss: ``mse``, the mean squared error after the epoch, or for stratified batch descent ``running_norm``,
+            the items' residual norms as each cell is left, summed and divided by ``blocks``.
+        residual_norm: measure that sum of norms after the epoch too.
         checkpoint_interval: sub-steps between checkpoints.
     """
 
     method: str = "stratified_batch"
     rank: int = 10
     epochs: int = 100
-    blocks: int | None = 3
+    blocks: int = 3
     shards: int = 1
     lr: float | None = None
     reg: float | None = None
@@ -68,11 +72,24 @@ class Settings:
     std: float = 1.0
     dense: bool = False
     evaluate: bool = True
+    loss: str = "mse"
+    residual_norm: bool = False
     checkpoint_interval: int = 3
 
     def __post_init__(self) -> None:
         if self.method not in METHODS:
             raise ValueError(f"method must be one of {list(METHODS)}, got {self.method!r}")
+        if self.loss not in LOSSES or (self.loss != "mse" and not isinstance(METHODS[self.method], Stratified)):
+            raise ValueError(f"{self.method} has no loss {self.loss!r}")
+
+    def loop_options(self) -> dict[str, int]:
+        """The keyword arguments that these settings give ``loop.train``."""
+        return {
+            "evaluate": self.evaluate,
+            "running_loss": self.loss == "running_norm",
+            "residual_norm": self.residual_norm,
+            "checkpoint_interval": self.checkpoint_interval,
+        }
 
     def method_for(self, matrix: RatingMatrix) -> Method:
         """The method with those of the settings that it has."""
@@ -80,7 +97,7 @@ class Settings:
         chosen = {
             "lr": self.lr,
             "reg": self.reg,
-            "blocks": suggested_blocks(matrix, self.rank) if self.blocks is None else self.blocks,
+            "blocks": self.blocks,
             "shards": self.shards,
             "scale": self.scale,
             "shuffle_seed": self.seed if self.method == "shuffled_sgd" else None,
@@ -138,9 +155,8 @@ def factorize(
             method,
             settings.epochs,
             (out / "model").path,
-            evaluate=settings.evaluate,
-            checkpoint_interval=settings.checkpoint_interval,
             checkpoints=Versions(Folder(spark, checkpoint_dir)) if checkpoint_dir else None,
+            **settings.loop_options(),
         )
         logs = {"history": fit.history, "degrees": matrix.degrees}
         history, degrees = map_concurrently(spark, lambda name: (out / name).write(logs[name]), logs)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from rankloom.functions.vectors import is_sound
 from rankloom.model import FactorModel
 from rankloom.sources.folders import NewFolder
-from rankloom.sources.tables import small_table
+from rankloom.sources.tables import in_session, small_table
 from rankloom.sources.versions import Versions
-from rankloom.training.losses import fold_errors, mse_and_residual_norm
+from rankloom.training.losses import cell_norms, fold_errors, mse_and_residual_norm
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.tiles import Tiles
 
@@ -36,11 +36,15 @@ class Stopped(Exception):
 
 @dataclass(frozen=True)
 class Schedule:
-    """A method made ready for one matrix. ``advance(state, epoch, sub_steps)`` gives the state after those."""
+    """A method made ready for one matrix. ``advance(state, epoch, sub_steps)`` gives the state after those.
+
+    A method that tiles the ratings anew for each epoch tells by ``tiles_of`` which tiles are cached at the time.
+    """
 
     tiles: Tiles
     sub_steps_per_epoch: int
     advance: Callable[[DataFrame, int, range], DataFrame]
+    tiles_of: Callable[[int], Tiles] | None = None
 
 
 class Method(Protocol):
@@ -67,6 +71,8 @@ def train(
     evaluate: bool = True,
     evaluate_every: int = 1,
     residual_norm: bool = False,
+    running_loss: bool = False,
+    on_stratum: Callable[[int, int, list[tuple[int, float]]], None] | None = None,
     checkpoint_interval: int = 3,
     checkpoints: Versions | None = None,
     stop_after: int | None = None,
@@ -76,32 +82,44 @@ def train(
     Ids without ratings keep their vectors. With ``evaluate``, the mean squared error is measured after every
     ``evaluate_every`` epochs, and optionally the ``residual_norm`` too; otherwise they stay null.
 
+    For a method whose sub-steps are its strata, ``running_loss`` gathers the loss on the way instead: the
+    ``losses.cell_norms`` right after each stratum, summed and divided by the blocks. ``on_stratum`` gets the
+    epoch, the stratum and those norms.
+
     Every ``checkpoint_interval`` sub-steps, the vectors and the position are written out. If the caller names
     the ``checkpoints``, a run that failed, or that reached ``stop_after`` sub-steps, goes on from the newest
-    complete one when it is started again. A run that succeeds drops those it wrote.
+    complete one when it is started again; other settings, ratings or starting vectors are refused. A run that
+    succeeds drops the checkpoints it wrote, and retires any that an earlier process left, so none is used twice.
     """
     if epochs < 0 or min(checkpoint_interval, evaluate_every) < 1:
         raise ValueError("epochs must not be negative, and intervals must be at least 1")
     params = {"method": type(method).__name__, **asdict(method), "epochs": epochs, "start": start.params}
     schedule = method.schedule(matrix, start.rank)
+    inputs = (matrix.ratings.select(matrix.row_key), start.vectors.select("side", "id", "features"))
+    identity = params | {"checksums": list(map(_checksum, inputs)) if checkpoints else None, "running": running_loss}
     checkpoints = checkpoints or Versions(NewFolder(matrix.scratch, "checkpoints"))
-    run = _Run(schedule, start, params, checkpoints, checkpoint_interval)
+    run = _Run(schedule, start, identity, checkpoints, checkpoint_interval)
     last_position = math.inf if stop_after is None else run.position + stop_after
 
     for epoch in range(len(run.history), epochs):
         began = time.perf_counter()
-        run.finish_epoch(epoch, last_position)
-        loss = norm = None
         due = evaluate and (epoch + 1) % evaluate_every == 0
+        for stratum, norms in run.finish_epoch(epoch, last_position, measured=due and running_loss):
+            if on_stratum:
+                on_stratum(epoch, stratum, norms)
+        tiles = schedule.tiles_of(epoch) if schedule.tiles_of else schedule.tiles
+        loss = norm = None
         if due and residual_norm:
-            loss, norm = mse_and_residual_norm(schedule.tiles, run.hold())
-        elif due:
-            loss = fold_errors(schedule.tiles, run.hold())[0].mse()
-        run.record(loss, norm, time.perf_counter() - began)
+            loss, norm = mse_and_residual_norm(tiles, run.hold())
+        elif due and not running_loss:
+            loss = fold_errors(tiles, run.hold())[0].mse()
+        run.record(run.running_loss if due and running_loss else loss, norm, time.perf_counter() - began)
 
     params["losses"] = [epoch.loss for epoch in run.history]
-    model = finished_model(schedule.tiles, run.state, start, params).save(path)
+    model = save_model(schedule.tiles, run.state, start, params, path)
     run.release(keep=0)
+    if (left := checkpoints.latest()) and left.schemas:
+        checkpoints.publish({})
     return Fit(model, small_table(matrix.spark, run.history, HISTORY))
 
 
@@ -110,13 +128,19 @@ def starting_state(tiles: Tiles, vectors: DataFrame) -> DataFrame:
     return tiles.to_state(vectors.join(tiles.matrix.degrees, ["side", "id"], "semi"))
 
 
-def finished_model(tiles: Tiles, state: DataFrame, start: FactorModel, params: dict) -> FactorModel:
-    """The trained vectors and the unrated ones. Reading it fails if training has left a vector unsound."""
+def save_model(tiles: Tiles, state: DataFrame, start: FactorModel, params: dict, path: str) -> FactorModel:
+    """Write the trained vectors and the unrated ones. Fails if training has left a vector unsound."""
     failure = F.raise_error("training diverged: lower the learning rate")
     checked = F.when(is_sound("features", start.rank), F.col("features")).otherwise(failure)
     trained = tiles.to_vectors(state).withColumn("features", checked)
     unrated = start.vectors.join(tiles.matrix.degrees, ["side", "id"], "anti")
-    return FactorModel(trained.unionByName(unrated), start.rank, params)
+    written = FactorModel(in_session(tiles.matrix.session, trained).unionByName(unrated), start.rank, params).save(path)
+    return FactorModel(in_session(tiles.matrix.spark, written.vectors), start.rank, params)
+
+
+def _checksum(rows: DataFrame) -> str:
+    """The same for the same rows in any order."""
+    return str(rows.select(F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).collect()[0][0])
 
 
 class _Epoch(NamedTuple):
@@ -136,8 +160,9 @@ class _Run:
         shape = {"rank": start.rank, "slice_rows": tiles.placement.slice_rows, **asdict(tiles.matrix.profile)}
         self._identity = params | shape
         self._cached: list[DataFrame] = []
-        self.position, self.history = 0, []
-        if (saved := checkpoints.latest()) is None:
+        self.position, self.history, self.running_loss = 0, [], 0.0
+        # A version without tables marks the end of a run.
+        if (saved := checkpoints.latest()) is None or not saved.schemas:
             self.state = starting_state(tiles, start.vectors)
         elif saved.notes["run"] != self._identity:
             raise ValueError(f"{saved.folder.path} is the checkpoint of another run: {saved.notes['run']}")
@@ -145,22 +170,29 @@ class _Run:
             # The cluster, and with it the tiles, may have changed since the vectors were bundled.
             self.state = tiles.to_state(tiles.to_vectors(saved.table("vectors")))
             self.position, self.history = saved.notes["position"], [_Epoch(*row) for row in saved.notes["history"]]
+            self.running_loss = saved.notes["running_loss"]
             log.info("resuming after sub-step %d from %s", self.position, saved.folder.path)
 
-    def finish_epoch(self, epoch: int, last_position: float) -> None:
-        """Take the epoch's remaining sub-steps, from one checkpoint to the next."""
-        first = epoch * self._schedule.sub_steps_per_epoch
-        end = first + self._schedule.sub_steps_per_epoch
+    def finish_epoch(self, epoch: int, last_position: float, measured: bool) -> list[tuple[int, list]]:
+        """Take the epoch's remaining sub-steps, from one checkpoint to the next; singly, with norms, if ``measured``."""
+        tiles, first = self._schedule.tiles, epoch * self._schedule.sub_steps_per_epoch
+        end, stride, norms = first + self._schedule.sub_steps_per_epoch, 1 if measured else self._interval, {}
         while self.position < end:
             if self.position >= last_position:
                 raise Stopped(f"stopped after sub-step {self.position}")
-            target = min((self.position // self._interval + 1) * self._interval, end, last_position)
-            self.state = self._schedule.advance(self.state, epoch, range(self.position - first, target - first))
+            step, target = self.position - first, min((self.position // stride + 1) * stride, end, last_position)
+            self.state = self._schedule.advance(self.state, epoch, range(step, target - first))
             self.position = target
+            if measured:
+                self._cached.append(tiles.matrix.cache(self.state))
+                norms[step] = cell_norms(tiles, self.state, step)
+                self.running_loss += sum(norm for _, norm in norms[step]) / tiles.placement.blocks
             if target % self._interval == 0:
                 notes = {"run": self._identity, "position": target, "history": list(self.history)}
-                self.state = self._checkpoints.publish({"vectors": self.state}, **notes).table("vectors")
+                version = self._checkpoints.publish({"vectors": self.state}, running_loss=self.running_loss, **notes)
+                self.state = version.table("vectors")
                 self.release(keep=1)
+        return list(norms.items())
 
     def hold(self) -> DataFrame:
         """The state, cached if reading it would otherwise repeat the sub-steps since the last checkpoint."""
@@ -172,6 +204,7 @@ class _Run:
         total = seconds + sum(epoch.seconds for epoch in self.history)
         epoch = _Epoch(len(self.history), loss, norm, seconds, total)
         self.history.append(epoch)
+        self.running_loss = 0.0
         log.info("epoch %d: loss %s in %.2f s, %.2f s in total", epoch.epoch, loss, seconds, total)
         if loss is not None and not math.isfinite(loss):
             raise Diverged(f"the loss is {loss} after epoch {epoch.epoch}: lower the learning rate")

@@ -51,23 +51,35 @@ def fold_errors(tiles: Tiles, state: DataFrame, n_models: int = 1) -> list[Error
 
 def mse_and_residual_norm(tiles: Tiles, state: DataFrame) -> tuple[float | None, float | None]:
     """The mean squared error and ``operators.evaluation.residual_norm`` for the tiles' grid, in one pass."""
+    totals = f"sum(error) / {tiles.matrix.profile.n_ratings}", f"sum(sqrt(error)) / {tiles.placement.blocks}"
+    return tuple(_item_errors(tiles, state, None).selectExpr(*totals).collect()[0])
+
+
+def cell_norms(tiles: Tiles, state: DataFrame, stratum: int) -> list[tuple[int, float]]:
+    """For each user block: its ratings in the stratum, and the sum over their items of the norm of the residuals."""
+    cells = _item_errors(tiles, state, range(stratum, stratum + 1)).groupBy("block")
+    found = {block: (n, norm) for block, n, norm in cells.agg(F.sum("n"), F.sum(F.sqrt("error"))).collect()}
+    return [found.get(block, (0, 0.0)) for block in range(tiles.placement.blocks)]
+
+
+def _item_errors(tiles: Tiles, state: DataFrame, steps: range | None) -> DataFrame:
+    """``(block, id, n, error)``: the ratings and summed squared error of each item in each user block."""
     blocks = tiles.placement.blocks
 
     def task(tile: Tile) -> pa.Table:
-        tables = [pa.schema({"block": pa.int64(), "id": pa.int64(), "error": pa.float64()}).empty_table()]
+        tables = [pa.schema({"block": pa.int64(), "id": pa.int64(), "n": pa.int64(), "error": pa.float64()}).empty_table()]
         for batch in tile.batches:
             (dims,) = dimensions(tile, batch)
             error = np.bincount(batch.rows["item"], np.where(batch.folds == SPARE, 0, _squared_errors(batch, dims)))
             # Within a batch, all users of an item lie in one block.
             block = np.empty_like(batch.ids["item"])
             block[batch.rows["item"]] = batch.ids["user"][batch.rows["user"]] % blocks
-            tables.append(pa.table({"block": block, "id": batch.ids["item"], "error": error}))
+            counts = np.bincount(batch.rows["item"], batch.folds != SPARE).astype(np.int64)
+            tables.append(pa.table({"block": block, "id": batch.ids["item"], "n": counts, "error": error}))
         return pa.concat_tables(tables).combine_chunks()
 
-    parts = tiles.run(state, None, task, "block bigint, id bigint, error double")
-    groups = parts.groupBy("block", "id").agg(F.sum("error").alias("error"))
-    n_ratings = tiles.matrix.profile.n_ratings
-    return tuple(groups.selectExpr(f"sum(error) / {n_ratings}", f"sum(sqrt(error)) / {blocks}").collect()[0])
+    parts = tiles.run(state, steps, task, "block bigint, id bigint, n bigint, error double")
+    return parts.groupBy("block", "id").agg(F.sum("n").alias("n"), F.sum("error").alias("error"))
 
 
 def dimensions(tile: Tile, batch: Batch, n_models: int = 1) -> list[dict[str, np.ndarray]]:

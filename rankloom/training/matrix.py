@@ -7,17 +7,16 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.operators.ratings import degrees, profile_of_degrees
+from rankloom.operators.ratings import TRIPLE, degrees, profile_of_degrees
 from rankloom.settings import Limits
-from rankloom.sources.folders import NewFolder, scratch_folder
+from rankloom.sources.folders import Folder, NewFolder, scratch_folder
+from rankloom.sources.tables import in_session
 
 log = logging.getLogger(__name__)
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-
 
 @dataclass(frozen=True)
 class Profile:
@@ -45,18 +44,22 @@ class RatingMatrix:
 
     A ``rating_id`` column of any sortable type gives the rows their order; without one they are numbered as
     they come. Leaving the block releases every table and cache that the run made through this object.
+    The run plans its steps in a ``session`` of its own, so the caller's ``spark`` keeps its settings.
     """
 
     def __init__(self, ratings: DataFrame):
         self.spark = ratings.sparkSession
         self.limits = Limits.of(self.spark)
         self._tables: dict[DataFrame, NewFolder] = {}
+        # What identifies a row on any cluster. A position in a file or a partition depends on how the input was split.
+        self.row_key = [*TRIPLE, *(["rating_id"] if ("rating_id", "bigint") in ratings.dtypes else [])]
         if "rating_id" not in ratings.columns:
             ratings = ratings.withColumn("rating_id", F.monotonically_increasing_id())
         with ExitStack() as self._cleanup:
             self.scratch = self._cleanup.enter_context(scratch_folder(self.spark, "training"))
-            self.ratings = self.table(ratings.select("rating_id", "user_id", "item_id", "rating"))
-            self._fix_plans(self.ratings.count())
+            written = (self.scratch / "ratings").write(ratings.select("rating_id", *TRIPLE))
+            self.session = _own_session(self.spark, self.limits.tasks_for(written.count()))
+            self.ratings = in_session(self.session, written)
             self.degrees = self.cache(degrees(self.ratings))
             self.profile = Profile(*profile_of_degrees(self.degrees).collect()[0])
             self._cleanup = self._cleanup.pop_all()
@@ -64,7 +67,7 @@ class RatingMatrix:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Write rows to the working space, which cuts their lineage."""
-        folder = NewFolder(self.scratch, "table")
+        folder = NewFolder(Folder(self.session, self.scratch.path), "table")
         written = folder.write(rows)
         self._tables[written] = folder
         return written
@@ -79,21 +82,24 @@ class RatingMatrix:
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
-    def _fix_plans(self, n_ratings: int) -> None:
-        """Until the end of the run, size shuffles by the count of ratings instead of by adaptive execution.
-
-        Exact counts leave it nothing to improve. It would only plan again after every shuffle, and hide the
-        partitioning of a cache that hasn't been filled yet. A session that has it off is left as it is.
-        """
-        conf = self.spark.conf
-        if conf.get(_ADAPTIVE).lower() == "true":
-            fixed = {_ADAPTIVE: "false", "spark.sql.shuffle.partitions": self.limits.tasks_for(n_ratings)}
-            for key, value in fixed.items():
-                self._cleanup.callback(conf.set, key, conf.get(key))
-                conf.set(key, value)
-
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
         self._cleanup.close()
+
+
+def _own_session(caller: SparkSession, shuffle_partitions: int) -> SparkSession:
+    """A copy of the caller's session that sizes shuffles by the count of ratings instead of by adaptive execution.
+
+    Exact counts leave that nothing to improve. It would only plan again after every shuffle, and hide the
+    partitioning of a cache that hasn't been filled yet.
+    """
+    session = caller.newSession()
+    # Without isolation the sessions share their generated code and their Python workers.
+    own = {"spark.sql.artifact.isolation.enabled": "false"}
+    if caller.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        own |= {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(shuffle_partitions)}
+    for key, value in (caller.conf.getAll | own).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

@@ -160,7 +160,7 @@ class SlicedCells(Placement):
         self.n_tiles = self.strata[-1].stop * blocks
         step = f"{int_array(steps.start for steps in self.strata)}[stratum]"
         if max(fullest.values()) > capacity:
-            ratings = number_rows(ratings, ["stratum", "block"], [order])
+            ratings = number_rows(ratings, ["stratum", "block"], [order, "rating_id"])
             step = f"int({step} + (place - 1) div {capacity})"
         tile = f"{step} * {blocks} + block"
         self.ratings = ratings.selectExpr("*", f"{step} AS step", f"{tile} AS tile", "false AS spare")

@@ -6,7 +6,6 @@ vector once however many of its ratings use it. A hot id therefore costs one cop
 
 from __future__ import annotations
 
-import gc
 import math
 from collections.abc import Callable
 from functools import cached_property
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.operators.ratings import SIDES
+from rankloom.sources.tables import in_session
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.placement import Placement, tile_capacity
 from rankloom.training.tile_data import BATCH, SPARE, Tile, pack_batches
@@ -37,8 +37,8 @@ _SUMMED_PARTIALS = """aggregate(
 class Tiles:
     """The placed ratings of a run, for vectors of ``width`` numbers.
 
-    ``fold`` labels each rating with a small number, by which a rule can leave ratings out. If ``ordered``,
-    a tile keeps its ratings in the order of ``rating_id``.
+    ``fold`` labels each rating with a small number, by which a rule can leave ratings out. Given an ``order``,
+    a tile keeps its ratings sorted by it.
     """
 
     def __init__(
@@ -47,14 +47,14 @@ class Tiles:
         placement: Placement,
         width: int,
         fold: Column | None = None,
-        ordered: bool = False,
+        order: Column | None = None,
     ):
         self.matrix, self.placement, self.width = matrix, placement, width
         full_tiles = math.ceil(matrix.profile.n_ratings / tile_capacity(matrix, width))
         self.partitions = min(placement.n_tiles, 2 * max(matrix.limits.cores, full_tiles))
         self._is_routed = f"side IN ({', '.join(map(repr, placement.routed))})" if placement.routed else "false"
 
-        columns = ["step", "tile", "user_id", "item_id", "rating", *(["rating_id"] if ordered else [])]
+        columns = ["step", "tile", "user_id", "item_id", "rating", *([] if order is None else [order.alias("rating_id")])]
         folds = F.when(F.col("spare"), SPARE).otherwise(0 if fold is None else fold).alias("fold")
         packed = self._by_tile(placement.ratings.select(*columns, folds)).mapInArrow(pack_batches, BATCH)
         self._batches = matrix.cache(self._by_tile(packed).sortWithinPartitions("tile", "step"))
@@ -67,7 +67,7 @@ class Tiles:
         bundle = F.expr(f"struct(pmod(id, {placement.blocks}), {placement.party()}, {lot})")
         # Sorting makes a recomputed bundle equal to the copies of it that tiles have already received.
         members = F.expr("sort_array(collect_list(struct(id, features))) AS all")
-        bundles = vectors.groupBy("side", bundle).agg(members)
+        bundles = in_session(self.matrix.session, vectors).groupBy("side", bundle).agg(members)
         return bundles.selectExpr("side", "all[0].id AS id", "all.id AS members", "flatten(all.features) AS features")
 
     def to_vectors(self, state: DataFrame) -> DataFrame:
@@ -91,7 +91,6 @@ class Tiles:
         )
 
         def on_tile(batches: pa.Table, bundles: pa.Table) -> pa.Table:
-            _spare_worker_from_full_collections()
             return task(Tile(batches, bundles, width))
 
         tiles = self._batches.where(during).groupBy("tile").cogroup(self._by_tile(copies).groupBy("tile"))
@@ -113,6 +112,12 @@ class Tiles:
             branches, branch = math.ceil(branches / fan_in), "branch"
         return parts.repartition(self.partitions, "side", "id").groupBy("side", "id").agg(*merged)
 
+    def release(self) -> None:
+        """Free the cached ratings before the run ends. Steps that still need them compute them again."""
+        for cached in (vars(self).get("_routes"), self._batches):
+            if cached is not None:
+                cached.unpersist()
+
     @cached_property
     def _routes(self) -> DataFrame:
         """Which tile needs which routed vector in which step, partitioned like the result of ``add_partials``."""
@@ -128,9 +133,3 @@ class Tiles:
     def _by_tile(self, rows: DataFrame) -> DataFrame:
         # Hashing so few keys would put several tiles into one task and leave other tasks empty.
         return rows.repartitionById(self.partitions, "tile")
-
-
-def _spare_worker_from_full_collections() -> None:
-    """PySpark collects garbage after every task, and going through all loaded modules outlasts a small step."""
-    if gc.get_freeze_count() == 0:
-        gc.freeze()

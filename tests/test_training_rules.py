@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from rankloom.plans import factors, training
@@ -13,6 +14,7 @@ from rankloom.training.loop import train
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.placement import SlicedCells, SplitBlocks, WholeBlocks, for_sequence, for_sums
 from rankloom.training.sgd import PerRatingSGD
+from rankloom.training.waves import descend_in_order
 from tests import brute
 from tests.samples import HOT_USER, model_of, ratings_frame
 
@@ -121,11 +123,37 @@ def test_shuffled_sgd_learns_repeatably_and_not_in_log_order(spark, small_dir):
     assert {(row.side, row.id): row.n_updates for row in result.collect()} == {key: 2 * counts[key] for key in start}
     assert all((model[key] == start[key]).all() for key in start.keys() - counts.keys())
     assert 0.25 < brute.mse(ratings, model) / brute.mse(ratings, start) < 0.6
-    in_order = brute.sgd(ratings, brute.sgd(ratings, start, 0.02, 0.1, 3), 0.02, 0.1, 3)
+    in_order = brute.sgd(ratings, brute.sgd(ratings, start, 0.02, 0.1, 8), 0.02, 0.1, 8)
     assert brute.mse(ratings, model) != pytest.approx(brute.mse(ratings, in_order))
     brute.assert_same_model(brute.collect_model(training.fit_shuffled_sgd(spark, small_dir)), model, tolerance=0)
 
 
+def test_shuffled_sgd_depends_neither_on_cores_nor_on_task_size(spark, tmp_path, set_limits, monkeypatch):
+    ratings, start = skewed_problem(400, 100, 30)
+    models = []
+    for cores, task_rows in ((4, 1_000_000), (1, 1_000_000), (3, 100)):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        set_limits(task_rows)
+        method = PerRatingSGD(blocks=2, shuffle_seed=1)
+        models.append(fitted(spark, tmp_path / str(cores), ratings, start, method, epochs=3, evaluate=False)[0])
+    for model in models[1:]:
+        brute.assert_same_model(model, models[0])
+
+
+def test_runs_of_a_hot_vector_equal_a_plain_loop():
+    _, users, items, ratings = map(np.array, zip(*skewed_problem(5000, 3000, 2000)[0], strict=True))
+    users, items = users + 5, items + 3010
+    vectors, decay = np.random.default_rng(0).normal(0.5, 0.5, (5010, 3)), np.repeat([0.999, 0.99], [3005, 2005])
+    for rows in (slice(None), users != HOT_USER + 5):
+        expected = vectors.copy()
+        for user, item, rating in zip(users[rows], items[rows], ratings[rows], strict=True):
+            w, h = expected[[user, item]]
+            pull = 0.02 * (rating - w @ h)
+            expected[[user, item]] = decay[user] * w + pull * h, decay[item] * h + pull * w
+        descend_in_order(vectors, decay, users[rows], items[rows], ratings[rows], 0.02)
+        np.testing.assert_allclose(vectors, expected, atol=1e-11)
+
+
 def test_least_squares_job(spark, small_dir):
     ratings, start = brute.stored(small_dir)
     expected = brute.least_squares(ratings, brute.least_squares(ratings, start, 0.01), 0.01)

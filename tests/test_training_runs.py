@@ -5,9 +5,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 
 from rankloom import cli
+from rankloom.concurrency import map_concurrently
 from rankloom.model import FactorModel
 from rankloom.plans import training
 from rankloom.sources.folders import Folder
@@ -30,14 +32,18 @@ def write_files(folder: Path, files: dict[str, list[str]]) -> str:
     return str(folder)
 
 
+def norm_sum(ratings: list[tuple], model: brute.Model) -> float:
+    return sum(np.linalg.norm(y - x @ model[key]) for key, (x, y) in brute.regressions(ratings, model, "item").items())
+
+
 def test_a_new_process_resumes_from_the_newest_complete_checkpoint(spark, skewed_dir, tmp_path, set_limits, caplog):
     ratings, start = brute.stored(skewed_dir)
     method, folder = Stratified(lr=0.001, blocks=2), tmp_path / "checkpoints"
 
-    def run(method, **options):
+    def run(method, ratings=ratings, start=start, out="model", **options):
         with RatingMatrix(ratings_frame(spark, ratings)) as matrix:
             options |= {"checkpoints": Versions(Folder(spark, folder)), "checkpoint_interval": 2}
-            return train(matrix, model_of(spark, start), method, 2, str(tmp_path / "model"), **options)
+            return train(matrix, model_of(spark, start), method, 2, str(tmp_path / out), **options)
 
     with pytest.raises(Stopped):
         run(method, stop_after=3)
@@ -45,8 +51,10 @@ def test_a_new_process_resumes_from_the_newest_complete_checkpoint(spark, skewed
     (folder / "v0000000007-crashed" / "vectors").mkdir(parents=True)
     (folder / "v0000000007-crashed" / "vectors" / "part-0.parquet").write_bytes(b"PAR1")
     left_behind = set(folder.iterdir())
-    with pytest.raises(ValueError, match="another run"):
-        run(Stratified(lr=0.002, blocks=2))
+    rerated, moved = [(*ratings[0][:3], 9.0), *ratings[1:]], {key: 2 * x for key, x in start.items()}
+    for other in ((Stratified(lr=0.002, blocks=2),), (method, rerated), (method, ratings, moved)):
+        with pytest.raises(ValueError, match="another run"):
+            run(*other)
 
     set_limits(task_rows=200)
     with caplog.at_level("INFO", "rankloom"):
@@ -58,7 +66,11 @@ def test_a_new_process_resumes_from_the_newest_complete_checkpoint(spark, skewed
     history = fit.history.collect()
     assert [row.loss for row in history] == pytest.approx([brute.mse(ratings, first), brute.mse(ratings, second)])
     assert history[1].total_seconds == pytest.approx(history[0].seconds + history[1].seconds)
-    assert set(folder.iterdir()) == left_behind
+    (end_mark,) = set(folder.iterdir()) ^ left_behind
+    assert not (end_mark / "vectors").exists()
+
+    expected = brute.mse(rerated, brute.stratified(rerated, start, 0.001, 0.1, 2, mean=False))
+    assert run(method, rerated, out="next model").history.first().loss == pytest.approx(expected)
 
 
 def test_losing_every_cached_block_during_a_run_changes_nothing(spark, skewed_dir, tmp_path, monkeypatch):
@@ -80,9 +92,12 @@ def test_losing_every_cached_block_during_a_run_changes_nothing(spark, skewed_di
 
 def test_a_run_leaves_the_session_and_the_working_space_as_it_found_them(spark, skewed_dir, tmp_path):
     ratings, start = brute.stored(skewed_dir)
+    settings = spark.conf.getAll
     with RatingMatrix(ratings_frame(spark, ratings)) as matrix:
         method = Stratified(lr=0, blocks=2)
         fit = train(matrix, model_of(spark, start), method, 2, str(tmp_path / "model"), evaluate=False)
+        assert spark.conf.getAll == settings
+    assert fit.model.vectors.sparkSession is spark
     brute.assert_same_model(brute.collect_model(fit.model.vectors), start, tolerance=0)
     assert [row[:3] for row in fit.history.collect()] == [(0, None, None), (1, None, None)]
     assert not matrix.scratch.exists() and not matrix.degrees.is_cached
@@ -123,7 +138,7 @@ def test_sgd_from_files_follows_file_order(spark, tmp_path):
 
 def test_command_line_trains_a_dense_model_and_quarantines_what_it_cannot_use(spark, tmp_path):
     files = write_files(tmp_path / "in", {"ratings.csv": ["user,item,rating", "1,1,5", "4,2,3", "0,1,2", "4,1,1"]})
-    options = "--method alternating --rank 2 --epochs 1 --dense --quarantine".split()
+    options = "--method alternating --rank 2 --epochs 1 --dense --quarantine --residual-norm".split()
     cli.main(["factorize", files, str(tmp_path / "out"), *options])
     start, model = (
         brute.collect_model(FactorModel.load(spark, str(tmp_path / "out" / name), rank=2).vectors)
@@ -133,7 +148,7 @@ def test_command_line_trains_a_dense_model_and_quarantines_what_it_cannot_use(sp
     assert sorted(start) == [("item", 0), ("item", 1), *(("user", key) for key in range(4))]
     brute.assert_same_model(model, brute.stratified(ratings, start, 0.1, 0.01))
     (epoch,) = spark.read.parquet(str(tmp_path / "out" / "history")).collect()
-    assert epoch.loss == pytest.approx(brute.mse(ratings, model))
+    assert (epoch.loss, epoch.residual_norm) == pytest.approx((brute.mse(ratings, model), norm_sum(ratings, model)))
     assert sorted(spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()) == [
         ("ratings.csv", "0,1,2", "id_out_of_range"),
         ("ratings.csv", "user,item,rating", "bad_id"),
@@ -164,3 +179,42 @@ def test_purchases_can_be_factorized(spark, small_dir):
     first, second = training.factorize_purchases(spark, small_dir).orderBy("epoch").collect()
     assert (first.n_ratings, first.n_users, first.n_items) == (5382, 150, 200)
     assert second.loss < first.loss
+
+
+@pytest.mark.parametrize("task_rows", [1_000_000, 200], ids=["whole blocks", "split blocks"])
+def test_running_loss_is_gathered_cell_by_cell(spark, skewed_dir, set_limits, task_rows):
+    set_limits(task_rows)
+    ratings, model = brute.stored(skewed_dir)
+    lr, expected = min(0.01, 0.5 / max(brute.degrees(ratings).values())), []
+    for epoch in range(3):
+        cells = []
+        for number in range(3):
+            own = brute.stratum(ratings, 3, number)
+            model = brute.stratified(own, model, lr, 0.1, mean=False)
+            for block in range(3):
+                cell = [row for row in own if row[1] % 3 == block]
+                cells.append((epoch, number, block, (block + number) % 3, len(cell), norm_sum(cell, model)))
+        expected += [(*cell, sum(other[-1] for other in cells) / 3) for cell in cells]
+    np.testing.assert_allclose(sorted(training.factorize_running_loss(spark, skewed_dir).collect()), expected)
+
+
+def test_concurrent_fits_equal_serial_ones(spark, skewed_dir):
+    ratings, start = brute.stored(skewed_dir)
+
+    def fit(lr):
+        estimator = Factorizer(model_of(spark, start), method="alternating", epochs=1, lr=lr, evaluate=False)
+        return brute.collect_model(estimator.fit(ratings_frame(spark, ratings)).factors.vectors)
+
+    for lr, model in zip((0.1, 0.02), map_concurrently(spark, fit, (0.1, 0.02)), strict=True):
+        brute.assert_same_model(model, brute.stratified(ratings, start, lr, 0.01))
+
+
+def test_pipelines_can_be_saved_and_loaded(spark, tmp_path):
+    ratings = ratings_frame(spark, [(0, 1, 2, 3.0), (1, 2, 2, 1.0)])
+    Pipeline(stages=[Factorizer(on_missing="drop", method="alternating", rank=2, epochs=1)]).save(str(tmp_path / "plan"))
+    fitted = Pipeline.load(str(tmp_path / "plan")).fit(ratings)
+    fitted.save(str(tmp_path / "fitted"))
+    loaded = PipelineModel.load(str(tmp_path / "fitted"))
+    with_stranger = ratings.union(ratings_frame(spark, [(2, 9, 2, 1.0)]))
+    assert loaded.stages[0].factors.rank == 2
+    assert sorted(loaded.transform(with_stranger).collect()) == sorted(fitted.transform(ratings).collect())
