@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankloom.functions.vectors import is_sound
 from rankloom.operators.joins import Keyed
 from rankloom.operators.ratings import SIDES, count_sides
-from rankloom.sources.folders import Folder
+from rankloom.sources.folders import Folder, freeze
 
 VECTORS = "side string, id bigint, features array<double>"
 _METADATA = "_model.json"
@@ -65,6 +65,14 @@ class FactorModel:
         """One side as a lookup table that adds ``<side>_features`` to rows with a ``<side>_id``."""
         return self._keyed[side]
 
+    def narrowed_to(self, pairs: DataFrame) -> FactorModel:
+        """A model that scores these few ``(user_id, item_id)`` rows alike, without a shuffle of all its vectors."""
+        if all(self.keyed(side).for_broadcast is not None for side in SIDES):
+            return self
+        wanted = {side: Keyed(pairs.select(f"{side}_id").distinct(), f"{side}_id") for side in SIDES}
+        users, items = (self.keyed(side).only(wanted[side]).table.toDF("id", "features") for side in SIDES)
+        return FactorModel(freeze(stack_sides(users, items)), self.rank, self.params)
+
     @cached_property
     def _keyed(self) -> dict[str, Keyed]:
         def keyed(side: str) -> Keyed:

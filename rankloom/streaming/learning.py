@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.model import FactorModel
+from rankloom.model import VECTORS, FactorModel
 from rankloom.operators.factors import side_mean
 from rankloom.operators.ratings import both_sides
-from rankloom.operators.scoring import bounded_step
+from rankloom.operators.scoring import bounded_step, covered
 from rankloom.operators.sequences import adapt_users
 from rankloom.sources.folders import Folder, freeze
 from rankloom.sources.versions import IncrementalTable, Tables
@@ -45,17 +45,45 @@ class LearningJob(StreamJob):
 class UserAdaptation(LearningJob):
     """Moves a known user's vector with every rating they give, while the items stay fixed.
 
-    Batches must arrive in the order of ``received_at``; where they are cut then makes no difference.
+    Batches must arrive in the order of ``received_at``; where they are cut then makes no difference. A cut may
+    fall among the events of one instant, so those of the newest instant are kept, with their users' vectors from
+    before it, and are taken again with the next batch.
     """
 
+    _EVENTS = "event_id bigint, user_id bigint, item_id bigint, rating double, received_at timestamp"
+
     def __init__(self, spark: SparkSession, path: str, start: FactorModel, lr: float = 0.01, reg: float = 0.1):
         super().__init__(spark, path, start)
         self.lr, self.penalty = lr, reg / max(start.sizes["user"], 1)
+        self._open_events = IncrementalTable(self.versions, "open_events", self._EVENTS)
+        self._open_users = IncrementalTable(self.versions, "open_users", VECTORS)
 
     def changes(self, batch: DataFrame, scratch: Folder) -> Tables:
-        current = self.store.model(both_sides(batch).select("side", "id").distinct())
-        adapted = adapt_users(batch, FactorModel(freeze(current.vectors), current.rank), self.lr, self.penalty)
-        return self._upsert(adapted.withColumn("side", F.lit("user")))
+        reopened = self._open_events.read()
+        events = reopened.union(batch.select(reopened.columns))
+        newest = events.agg(F.max(F.unix_micros("received_at"))).collect()[0][0]
+        is_open = F.unix_micros("received_at") == F.lit(newest)
+        stored = self.store.model(both_sides(events).select("side", "id").distinct()).vectors
+        start = self._overridden(stored, self._open_users.read())
+        settled = self._adapted(start, events.where(~is_open))
+        current = self._adapted(settled, events.where(is_open))
+
+        users = covered(events, start).selectExpr("'user' AS side", "user_id AS id", "event_id", "received_at")
+        fresh = users.join(reopened.selectExpr("event_id", "true AS counted"), "event_id", "left")
+        counts = fresh.groupBy("side", "id").agg(F.count_if(F.isnull("counted")).alias("n_events"))
+        return (
+            self._upsert(counts.join(current.vectors, ["side", "id"]))
+            | self._open_events.replaced_by(events.where(is_open))
+            | self._open_users.replaced_by(settled.vectors.join(users.where(is_open), ["side", "id"], "semi"))
+        )
+
+    def _adapted(self, model: FactorModel, events: DataFrame) -> FactorModel:
+        moved = adapt_users(events, model, self.lr, self.penalty)
+        return self._overridden(model.vectors, moved.selectExpr("'user' AS side", "id", "features"))
+
+    def _overridden(self, vectors: DataFrame, newer: DataFrame) -> FactorModel:
+        both = vectors.join(newer.withColumnRenamed("features", "newer"), ["side", "id"], "left")
+        return FactorModel(freeze(both.selectExpr("side", "id", "nvl(newer, features) AS features")), self.store.rank)
 
 
 class OnlineTraining(LearningJob):

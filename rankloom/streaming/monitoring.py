@@ -26,7 +26,7 @@ class DailyError(StreamJob):
         self._days = IncrementalTable(self.versions, "days", schema, self._totals)
 
     def changes(self, batch: DataFrame, scratch: Folder) -> Tables:
-        scored = score(batch.where("rated_at IS NOT NULL"), self.model, on_missing="null")
+        scored = score(batch.where("rated_at IS NOT NULL"), self.model.narrowed_to(batch), on_missing="null")
         terms = ("1L AS n_events", "nvl2(residual, 1L, 0L) AS n_scored", "residual * residual AS error")
         return self._days.changed_by(self._totals(scored.selectExpr(_RATED_DAY, *terms)))
 
@@ -48,7 +48,7 @@ class ItemGradients(StreamJob):
         self._gradients = IncrementalTable(self.versions, "gradients", schema, self._totals)
 
     def changes(self, batch: DataFrame, scratch: Folder) -> Tables:
-        gradients = factor_gradients(batch, self.model, ["item"])
+        gradients = factor_gradients(batch, self.model.narrowed_to(batch), ["item"])
         return self._gradients.changed_by(gradients.select("id", "n_ratings", "gradient"))
 
     def read(self) -> DataFrame:

@@ -35,7 +35,10 @@ class RequestScoring(StreamJob):
         return feed.select("request_id", "user_id", "item_id").dropDuplicates(["request_id"])
 
     def changes(self, batch: DataFrame, scratch: Folder) -> Tables:
-        scored = score(lookup(batch, self._item_means, how="left"), self.model, on_missing="null")
+        means = self._item_means
+        if means.for_broadcast is None:
+            means = means.only(Keyed(batch.select("item_id").distinct(), "item_id"))
+        scored = score(lookup(batch, means, how="left"), self.model.narrowed_to(batch), on_missing="null")
         prediction = F.coalesce("prediction", "item_mean", self._overall_mean).alias("prediction")
         basis = F.expr("nvl2(prediction, 'model', nvl2(item_mean, 'item_mean', 'global_mean')) AS basis")
         return self._predictions.changed_by(scored.select("request_id", prediction, basis))
@@ -58,7 +61,7 @@ class RequestFeedback(StreamJob):
     def __init__(self, spark: SparkSession, path: str, model: FactorModel, within: timedelta = timedelta(hours=24)):
         super().__init__(spark, path)
         self.model, self.within = model, within
-        self._seen = IncrementalTable(self.versions, "timeline", f"{self._TIMELINE}, period bigint")
+        self._seen = IncrementalTable(self.versions, "timeline", f"{self._TIMELINE}, period bigint", sort_by=["period"])
         self._matches = IncrementalTable(self.versions, "matches", self._MATCHES, self._best)
 
     @staticmethod
@@ -74,12 +77,11 @@ class RequestFeedback(StreamJob):
         return feed.withColumn("period", F.expr(f"unix_micros(at) div {self.within // timedelta(microseconds=1)}L"))
 
     def changes(self, batch: DataFrame, scratch: Folder) -> Tables:
-        keys = ["user_id", "item_id", "period"]
         nearby = batch.selectExpr("user_id", "item_id", "explode(sequence(period - 1, period + 1)) AS period")
         periods = [row.period for row in nearby.select("period").distinct().collect()]
-        earlier = self._seen.read().where(is_in("period", periods)).join(nearby.distinct(), keys, "semi")
+        earlier = self._seen.read(nearby.distinct()).where(is_in("period", periods))
         traced = latest_request(freeze(batch.unionByName(earlier).distinct()), self.within)
-        matches = score(traced, self.model, on_missing="null").selectExpr(
+        matches = score(traced, self.model.narrowed_to(batch), on_missing="null").selectExpr(
             "id AS event_id", "requested_at", "request_id", "rating", "residual"
         )
         # Sorted files let later batches skip most periods by their statistics.

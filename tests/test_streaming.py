@@ -7,12 +7,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Row
 
+from rankloom.operators import joins
 from rankloom.operators.sequences import adapt_users
 from rankloom.sources.tables import SCHEMAS, small_table, stream_table
 from rankloom.sources.text import stream_lines
-from rankloom.streaming.drift import DriftPolicy, DriftRetraining
+from rankloom.streaming.drift import DriftPolicy, DriftRetraining, Errors
 from rankloom.streaming.ingest import FileIngest, LiveRatings
 from rankloom.streaming.learning import OnlineTraining, UserAdaptation
 from rankloom.streaming.monitoring import DailyError, ItemGradients
@@ -173,5 +173,42 @@ def test_drift_leads_to_one_retraining_and_a_better_model(spark, tmp_path, model
     [(500, 480, 1.3, "error"), (500, 480, 1.2, None), (500, 400, 1.0, "coverage"), (50, 10, 9.0, None)],
 )
 def test_noise_is_not_taken_for_drift(n_events, n_scored, mse, drift):
-    errors = Row(n_events=n_events, n_scored=n_scored, mse=mse, std_error=0.1)
+    errors = Errors(n_events, n_scored, n_scored * mse, n_scored * (mse**2 + 0.01 * (n_scored - 1)))
+    assert (errors.mse, errors.std_error) == pytest.approx((mse, 0.1))
     assert DriftPolicy().drift(errors, expected_mse=1.0) == drift
+
+
+def test_evidence_of_drift_adds_up_over_small_batches(spark, tmp_path, model):
+    history = small_table(spark, [(0, 1, 1, 2.5, at(-1)), (1, 2, 2, 3.5, at(-1))], SCHEMAS["ratings"])
+    feed, policy = Feed(spark, tmp_path), DriftPolicy(min_events=25, held_out=0)
+    for first in (0, 10, 20):
+        job = DriftRetraining(spark, str(tmp_path / "job"), model, history, policy)
+        job.start(feed.deliver(*(event(first + n, 1, 1, 5.0) for n in range(10)))).awaitTermination()
+    assert [(row.drift, row.switched) for row in sorted(job.read().collect())] == [*[(None, False)] * 2, ("error", True)]
+
+
+def test_a_retrained_model_that_does_worse_on_held_out_ratings_is_rejected(spark, tmp_path, model):
+    history = small_table(spark, [(0, 2, 1, 2.0, at(-1))], SCHEMAS["ratings"])
+    job = DriftRetraining(spark, str(tmp_path / "job"), model, history, DriftPolicy(min_events=1, held_out=1))
+    job.start(Feed(spark, tmp_path).deliver(event(0, 1, 1, 5.0))).awaitTermination()
+    assert job.read().select("drift", "switched").collect() == [("error", False)]
+    brute.assert_same_model(brute.collect_model(job.store.model().vectors), VECTORS)
+
+
+def test_a_batch_may_end_among_the_events_of_one_instant(spark, tmp_path, model):
+    feed, events = Feed(spark, tmp_path), [event(n, 1, 1 + n % 2, float(n)) for n in range(5)]
+    for rows in ([*events[:2], events[3]], [events[2], events[4]]):
+        job = UserAdaptation(spark, str(tmp_path / "job"), model)
+        job.start(feed.deliver(*rows)).awaitTermination()
+    (user,) = job.read().where("n_events > 0").collect()
+    assert (user.n_events, user.features) == (5, pytest.approx(adapted(VECTORS["user", 1], events, 0.1 / 2), rel=1e-12))
+
+
+def test_a_batch_does_not_shuffle_a_model_too_large_to_broadcast(spark, tmp_path, set_limits, monkeypatch):
+    set_limits(task_rows=1000, broadcast_bytes=1000)
+    large = model_of(spark, VECTORS | {("user", key): [0.0, 0.0] for key in range(10, 100)})
+    assert large.keyed("user").for_broadcast is None
+    monkeypatch.delattr(joins, "_salted_join")
+    job = ItemGradients(spark, str(tmp_path / "job"), large)
+    job.start(Feed(spark, tmp_path).deliver(event(1, 1, 1, 4.0), event(3, 2, 1, 2.0))).awaitTermination()
+    assert job.read().collect() == [(1, 2, [1.0, -1.0])]
