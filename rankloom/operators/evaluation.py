@@ -51,12 +51,13 @@ def objective(ratings: DataFrame, model: FactorModel, reg: float = 0.1) -> DataF
         .withColumns({"size": dot("features", "features", model.rank), "steepness": dot("slope", "slope", model.rank)})
     )
     error, penalty = "sum(squared_error) FILTER (WHERE side = 'user')", f"{scalar(reg)} * sum(size)"
-    return per_id.selectExpr(
+    totals = per_id.selectExpr(
         f"{error} AS squared_error",
         f"{penalty} AS penalty",
         f"{error} + {penalty} AS objective",
         *(f"sqrt(sum(steepness) FILTER (WHERE side = '{side}')) AS {side}_gradient_norm" for side in SIDES),
-    ).fillna(0.0)
+    )
+    return totals.select([F.coalesce(name, F.lit(0.0)).alias(name) for name in totals.columns])
 
 
 def item_errors(ratings: DataFrame, model: FactorModel) -> DataFrame:

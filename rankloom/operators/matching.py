@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -14,9 +15,12 @@ from rankloom.functions.arrow import to_lists, to_matrix
 from rankloom.functions.topk import MATCHES, top_matches
 from rankloom.functions.vectors import direction, vector_mean
 from rankloom.operators.joins import Keyed, lookup
+from rankloom.operators.windows import number_rows
 from rankloom.settings import Limits
 from rankloom.sources.folders import freeze
 
+log = logging.getLogger(__name__)
+
 # The most partial lists that are gathered for one query at a time.
 _MERGE_FAN_IN = 256
 _SIGNATURE_BITS = 62
@@ -64,15 +68,17 @@ def near_neighbors(
     """About the ``k`` nearest other vectors by cosine, as ``(id, place, neighbor_id, cosine)``.
 
     Each pass sorts the vectors by the sides they take of random hyperplanes, which puts like ones close
-    together, and searches exactly within runs of ``window`` vectors. Runs are cut by count, so neither
-    clusters nor copies can overfill one. More passes miss less; by default they grow with the logarithm of
-    the vectors, which finds over 90% of the true neighbors at rank 10.
+    together, and searches exactly within runs of ``window`` vectors. Runs are cut by position in that order, so
+    neither clusters nor copies can overfill one, and the partitioning has no say. More passes miss less; by
+    default they grow with the logarithm of the vectors, which finds over 90% of the true neighbors at rank 10.
     """
     limits, window = Limits.of(factors.sparkSession), max(window, 4 * k)
     units = freeze(unit_vectors(factors))
     n_vectors, center = units.agg(F.count("*"), vector_mean("features", rank)).collect()[0]
-    n_windows = n_vectors // window
-    passes = 1 if n_windows < 2 else passes or 3 + round(math.log2(n_windows) / 2)
+    # Rounding hides the order of summation. Where one run holds all vectors, further passes would only repeat it.
+    center, n_windows = np.round(center, 4), max(n_vectors // window, 1)
+    passes = 1 if n_windows == 1 else passes or 3 + round(math.log2(n_windows) / 2)
+    log.info("searching %d vectors in %d passes of %d runs", n_vectors, passes, n_windows)
     planes = [_hyperplanes(np.random.default_rng((seed, number)), rank) for number in range(passes)]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,16 +88,16 @@ def near_neighbors(
             signatures = np.column_stack([(centered @ normals > 0) @ place_values for normals in planes])
             yield batch.append_column("signatures", to_lists(signatures))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in _runs(batches, window):
-            ids, vectors = _by_id(members, rank)
-            yield from top_matches((ids, vectors), (ids, vectors), (ids, ids), k).to_batches()
+    def search(members: pa.Table) -> pa.Table:
+        ids, vectors = _by_id(members, rank)
+        return top_matches((ids, vectors), (ids, vectors), (ids, ids), k)
 
-    signed = units.mapInArrow(sign, "id bigint, features array<double>, signatures array<bigint>")
+    signed = freeze(units.mapInArrow(sign, "id bigint, features array<double>, signatures array<bigint>"))
     copies = signed.selectExpr("id", "features", "posexplode(signatures) AS (pass, signature)")
-    tasks = max(1, min(limits.tasks_for(n_vectors * passes), n_windows * passes // 2))
-    order = ("pass", "signature", "id")
-    lists = copies.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(search, MATCHES)
+    run = f"int(pass * {n_windows} + least((place - 1) div {window}, {n_windows - 1})) AS run"
+    placed = number_rows(copies, ["pass"], ["signature", "id"]).selectExpr("id", "features", run)
+    runs = placed.repartitionById(limits.tasks_for(n_vectors * passes), "run").groupBy("run")
+    lists = runs.applyInArrow(search, MATCHES)
     return _merged(lists.withColumn("part", F.lit(0)), passes, k).toDF("id", "place", "neighbor_id", "cosine")
 
 
@@ -118,18 +124,6 @@ def _merged(lists: DataFrame, n_parts: int, k: int) -> DataFrame:
     return places.selectExpr("id", "index + 1 AS place", "match.id AS match_id", "match.score")
 
 
-def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Table]:
-    """The rows in runs of ``length``. The last run takes the remainder too, so that none is short."""
-    pending = None
-    for batch in batches:
-        pending = pa.table(batch) if pending is None else pa.concat_tables([pending, pa.table(batch)])
-        while len(pending) >= 2 * length:
-            yield pending[:length]
-            pending = pending[length:]
-    if pending is not None:
-        yield pending
-
-
 def _by_id(rows: pa.Table, rank: int) -> tuple[np.ndarray, np.ndarray]:
     ids, first = np.unique(rows["id"].to_numpy(), return_index=True)
     return ids, to_matrix(rows["features"], rank)[first]

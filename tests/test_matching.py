@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 
 from rankloom.functions.topk import top_matches
 from rankloom.operators import recommend
+from rankloom.operators.matching import near_neighbors
 from rankloom.plans import recommendation, recommendation_sql
 from tests import brute
 from tests.samples import model_of
@@ -80,3 +82,13 @@ def test_most_neighbors_are_true_ones_even_if_a_third_of_the_users_are_copies(sp
     unique_users = np.arange(1, n_users, 30)
     true_last = np.sort(units[unique_users] @ units.T)[:, [-k - 1]]
     assert (cosines[unique_users] >= true_last - 1e-9).mean() > 0.9
+
+
+def test_near_neighbors_depend_neither_on_cores_nor_on_task_size(spark, set_limits, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(700, 6)).tolist()
+    users, found = model_of(spark, {("user", key): x for key, x in enumerate(vectors)}).factors("user"), []
+    for cores, task_rows in ((4, 1_000_000), (2, 300)):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        set_limits(task_rows)
+        found.append(sorted(near_neighbors(users.repartition(cores), 6, k=3, passes=2, window=50).collect()))
+    assert found[0] == found[1] and len(found[0]) == 3 * 700
