@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankloom.functions.grid import block_of, checked_blocks, stratum_of
 from rankloom.functions.literals import int_array
-from rankloom.operators.ratings import both_sides, other_side
-from rankloom.operators.windows import number_rows
+from rankloom.operators.joins import lookup
+from rankloom.operators.ratings import both_sides, degrees, other_side, per_side
+from rankloom.operators.windows import number_rows, running_sum
+from rankloom.sources.folders import freeze
 
 CELL = ("user_block", "item_block")
 
@@ -26,6 +28,34 @@ def assign_blocks(ratings: DataFrame, blocks: int) -> DataFrame:
     )
 
 
+def balanced_blocks(ratings: DataFrame, blocks: int) -> DataFrame:
+    """``(side, id, n_ratings, block, block_ratings)`` for blocks that hold about equally many ratings.
+
+    An id with more than a block's share gets a block to itself. The others are lined up from busy to quiet, and
+    the line is cut into equal lengths, so no block exceeds the share by more than its quietest id.
+    """
+    checked_blocks(blocks)
+    counts, order = freeze(degrees(ratings)), [F.desc("n_ratings"), "id"]
+    total = counts.where("side = 'user'").agg(F.sum("n_ratings")).collect()[0][0] or 0
+    is_heavy = F.col("n_ratings") * blocks > total
+    # There are fewer heavy ids on a side than blocks.
+    heavy = counts.where(is_heavy).withColumn("block", F.row_number().over(Window.partitionBy("side").orderBy(order)) - 1)
+    rest = counts.groupBy("side").agg(
+        F.count_if(is_heavy).alias("first"), F.sum(F.when(~is_heavy, F.col("n_ratings"))).alias("length")
+    )
+    lined_up = running_sum(counts.where(~is_heavy), ["side"], order, F.col("n_ratings"), "reach")
+    block = f"int(first + (reach - n_ratings) * ({blocks} - first) div length) AS block"
+    placed = freeze(lined_up.join(F.broadcast(rest), "side").selectExpr(*counts.columns, block).unionByName(heavy))
+    loads = placed.groupBy("side", "block").agg(F.sum("n_ratings").alias("block_ratings"))
+    return placed.join(loads, ["side", "block"]).select(*placed.columns, "block_ratings")
+
+
+def assign_mapped_blocks(ratings: DataFrame, mapping: DataFrame, blocks: int) -> DataFrame:
+    """Like ``assign_blocks``, with the blocks of a ``(side, id, block)`` table."""
+    placed = lookup(ratings, *per_side(mapping, "block"))
+    return placed.withColumn("stratum", F.expr(f"pmod(item_block - user_block, {blocks})"))
+
+
 def select_stratum(ratings: DataFrame, blocks: int, stratum: int) -> DataFrame:
     """The ratings of one sub-step of stratified training, with their blocks."""
     return assign_blocks(ratings, blocks).where(f"stratum = {_checked_index(stratum, blocks)}").drop("stratum")
@@ -50,20 +80,23 @@ def rating_lists(ratings: DataFrame, side: str) -> DataFrame:
 def rating_list_pieces(ratings: DataFrame, side: str, piece_size: int = 1000) -> DataFrame:
     """Each id's sorted list in consecutive pieces, numbered from 0; ``n_ratings`` is its whole length."""
     key, other = f"{side}_id", f"{other_side(side)}_id"
-    rows = ratings.select(key, other, "rating", "rating_id")
-    placed = number_rows(rows, [key], [other, "rating", "rating_id"])
-    piece = F.expr(f"int((place - 1) div {piece_size}) AS piece")
-    return placed.groupBy(key, piece, F.expr("group_size AS n_ratings")).agg(_entries(other))
+    return _pieces(ratings.select(key, other, "rating", "rating_id"), [key], other, piece_size)
 
 
 def block_rating_lists(ratings: DataFrame, blocks: int) -> DataFrame:
-    """Each user's sorted ratings per item block, and each item's per user block."""
+    """Each user's sorted ratings per item block, and each item's per user block. A list must fit a row."""
     keys = ("side", "id", "other_block")
     rows = both_sides(ratings, "rating").withColumn("other_block", block_of("other_id", blocks))
     # Most of these lists have one entry, so building them before the shuffle would only make it larger.
     return rows.repartition(*keys).groupBy(*keys).agg(F.count("*").alias("n_ratings"), _entries("other_id"))
 
 
+def block_rating_list_pieces(ratings: DataFrame, blocks: int, piece_size: int = 1000) -> DataFrame:
+    """The lists of ``block_rating_lists`` in numbered pieces, which fit however hot an id is."""
+    rows = both_sides(ratings, "rating", "rating_id").withColumn("other_block", block_of("other_id", blocks))
+    return _pieces(rows, ["side", "id", "other_block"], "other_id", piece_size)
+
+
 def stratum_loads(ratings: DataFrame, grids: Sequence[int]) -> DataFrame:
     """For several block counts, how each stratum's ratings fall on its cells.
 
@@ -92,6 +125,12 @@ def stratum_loads(ratings: DataFrame, grids: Sequence[int]) -> DataFrame:
     )
 
 
+def _pieces(rows: DataFrame, keys: list[str], other: str, piece_size: int) -> DataFrame:
+    placed = number_rows(rows, keys, [other, "rating", "rating_id"])
+    piece = F.expr(f"int((place - 1) div {piece_size}) AS piece")
+    return placed.groupBy(*keys, piece, F.expr("group_size AS n_ratings")).agg(_entries(other))
+
+
 def _entries(other: str) -> Column:
     return F.expr(f"sort_array(collect_list(struct({other}, rating))) AS entries")
 

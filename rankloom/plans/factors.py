@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.functions.vectors import gaussian_vector
 from rankloom.model import FactorModel, elements
-from rankloom.operators import factors, scoring
+from rankloom.operators import factors, reduction, scoring
 from rankloom.operators.ratings import TRIPLE, degrees, dense_range_fault
 from rankloom.plans.inputs import RANK, Inputs
 from rankloom.sources.folders import freeze, output_folder
@@ -87,3 +87,11 @@ def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     users = elements(fold_in(data.events, data.model, reg=0.01))
     return users.selectExpr("id AS user_id", "dim", "n_ratings AS n_events", "value")
+
+
+def model_reduce_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report the stored model's error at each lower rank, and write it at the lowest that costs at most 1%."""
+    data = Inputs(spark, data_dir)
+    reduced, report = reduction.reduce_rank(data.ratings, data.model, tolerance=1.01)
+    reduced.save((output_folder(spark, out_dir, "reduced") / "model").path)
+    return report

@@ -95,6 +95,15 @@ def block_assign(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return (output_folder(spark, out_dir, "blocked") / "ratings").write(placed, partition_by=["stratum"])
 
 
+def blocks_balance(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_blocks: int = 100) -> DataFrame:
+    """Deal users and items into blocks of about equal load, and write that mapping and the placed ratings."""
+    logged, out = Inputs(spark, data_dir).ratings, output_folder(spark, out_dir, "balanced")
+    mapping = (out / "blocks").write(blocks.balanced_blocks(logged, n_blocks), partition_by=["side"])
+    placed = blocks.assign_mapped_blocks(logged, mapping, n_blocks)
+    (out / "ratings").write(placed.sortWithinPartitions("stratum"))
+    return mapping
+
+
 def stratum_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the ratings that the second sub-step of an epoch trains on."""
     return blocks.select_stratum(Inputs(spark, data_dir).ratings, BLOCKS, stratum=1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.operators import recommend
+from rankloom.operators.segments import segment_users
 from rankloom.plans.inputs import Inputs
 from rankloom.sources.folders import output_folder
 
@@ -41,3 +42,11 @@ def rank_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the candidates of each requested page by predicted rating."""
     data = Inputs(spark, data_dir)
     return recommend.rank_pages(data.table("score_requests"), data.model)
+
+
+def user_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write twenty segments of users with like taste, each with its centre and the item it would rate highest."""
+    users, segments = segment_users(Inputs(spark, data_dir).model, n_segments=20)
+    out = output_folder(spark, out_dir, "segments")
+    (out / "segments").write(segments)
+    return (out / "users").write(users)

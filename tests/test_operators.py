@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rankloom.operators import blocks
 from rankloom.operators.components import islands
+from rankloom.operators.evaluation import objective
 from rankloom.operators.factors import draw_model, id_range
 from rankloom.operators.joins import Keyed, lookup
 from rankloom.operators.scoring import score
@@ -149,3 +150,35 @@ def test_sketches_of_the_error_are_within_their_bounds(spark, medium_dir):
     n_sampled, mse, std_error = evaluation.eval_mse_sampled(spark, medium_dir).first()
     assert n_sampled == pytest.approx(len(errors) / 10, abs=len(errors) ** 0.5)
     assert mse == pytest.approx((errors**2).mean(), abs=4 * std_error)
+
+
+def test_an_overflowing_model_does_not_read_as_converged(spark):
+    model = model_of(spark, {("user", 1): [1e200, 1e200], ("item", 1): [1e200, -1e200]})
+    assert not np.isfinite(objective(ratings_frame(spark, [(0, 1, 1, 3.0)]), model).first()).any()
+    assert objective(ratings_frame(spark, []), model).first() == (0, 0, 0, 0, 0)
+
+
+def test_pieces_of_block_lists_join_to_the_whole_lists(spark, skewed_dir, set_limits):
+    set_limits(task_rows=50)
+    ratings, joined = Inputs(spark, skewed_dir).ratings, {}
+    for *key, _, n_ratings, entries in sorted(blocks.block_rating_list_pieces(ratings, 2, piece_size=7).collect()):
+        assert len(entries) <= 7
+        joined.setdefault((*key, n_ratings), []).extend(entries)
+    assert joined == {row[:4]: row.entries for row in blocks.block_rating_lists(ratings, 2).collect()}
+
+
+def test_balanced_blocks_keep_their_bound_on_any_cluster(spark, skewed_dir, tmp_path, set_limits):
+    rows = sorted(preparation.blocks_balance(spark, skewed_dir, str(tmp_path), n_blocks=8).collect())
+    placed = spark.read.parquet(str(tmp_path / "ratings")).collect()
+    assert len(placed) == Inputs(spark, skewed_dir).ratings.count()
+    assert all(row.stratum == (row.item_block - row.user_block) % 8 for row in placed)
+    counts = Counter((side, row[f"{side}_id"], row[f"{side}_block"]) for row in placed for side in ("user", "item"))
+    assert {(row.side, row.id, row.block): row.n_ratings for row in rows} == counts
+    assert {row.block for row in rows} == set(range(8))
+    for row in rows:
+        assert row.block_ratings == sum(n for (side, _, block), n in counts.items() if (side, block) == (row.side, row.block))
+        assert row.block_ratings - row.n_ratings <= len(placed) / 8
+    set_limits(task_rows=10, broadcast_bytes=0)
+    assert sorted(preparation.blocks_balance(spark, skewed_dir, n_blocks=8).collect()) == rows
+    with pytest.raises(ValueError):
+        preparation.blocks_balance(spark, skewed_dir, n_blocks=0)
