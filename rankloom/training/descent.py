@@ -112,10 +112,13 @@ def alternating_steps(
     """
     # Items have to wait for a second pass if the sums of some users must first be added up across tiles.
     passes = [[["user"]], [["item"]]] if tiles.placement.heavy else [[["user"], ["item"]]]
-    for first in range(0, len(strata), tiles.placement.reach):
-        for phases in passes:
-            state = _descend(tiles, rules, state, strata[first : first + tiles.placement.reach], phases, item_fold)
-    return state
+
+    def descend(active: DataFrame) -> DataFrame:
+        for first, phases in product(range(0, len(strata), tiles.placement.reach), passes):
+            active = _descend(tiles, rules, active, strata[first : first + tiles.placement.reach], phases, item_fold)
+        return active
+
+    return tiles.on_active(state, strata, descend)
 
 
 def simultaneous_step(tiles: Tiles, rules: Sequence[Rule], state: DataFrame) -> DataFrame:
@@ -149,7 +152,7 @@ def _descend(
     if not any_shared:
         return tiles.run(state, steps, task, STATE)
     totals = tiles.add_partials(tiles.run(state, steps, task, f"{STATE}, partial array<double>"))
-    return totals.selectExpr("side", "id", "members", _applied_sql(rules, tiles.width // len(rules)))
+    return totals.selectExpr("side", "id", "members", "uses", _applied_sql(rules, tiles.width // len(rules)))
 
 
 def _gradient_sums(

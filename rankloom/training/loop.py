@@ -174,7 +174,7 @@ class _Run:
             log.info("resuming after sub-step %d from %s", self.position, saved.folder.path)
 
     def finish_epoch(self, epoch: int, last_position: float, measured: bool) -> list[tuple[int, list]]:
-        """Take the epoch's remaining sub-steps, from one checkpoint to the next; singly, with norms, if ``measured``."""
+        """Take the epoch's remaining sub-steps, from checkpoint to checkpoint, or singly if ``measured``."""
         tiles, first = self._schedule.tiles, epoch * self._schedule.sub_steps_per_epoch
         end, stride, norms = first + self._schedule.sub_steps_per_epoch, 1 if measured else self._interval, {}
         while self.position < end:

@@ -67,7 +67,8 @@ def _item_errors(tiles: Tiles, state: DataFrame, steps: range | None) -> DataFra
     blocks = tiles.placement.blocks
 
     def task(tile: Tile) -> pa.Table:
-        tables = [pa.schema({"block": pa.int64(), "id": pa.int64(), "n": pa.int64(), "error": pa.float64()}).empty_table()]
+        schema = pa.schema({"block": pa.int64(), "id": pa.int64(), "n": pa.int64(), "error": pa.float64()})
+        tables = [schema.empty_table()]
         for batch in tile.batches:
             (dims,) = dimensions(tile, batch)
             error = np.bincount(batch.rows["item"], np.where(batch.folds == SPARE, 0, _squared_errors(batch, dims)))

@@ -23,7 +23,8 @@ SPARE = -1
 
 # Vectors during training. Those that visit the same tiles travel in bundles, which spares Spark a row for
 # each: ``members`` has their ids, ``id`` is one of those, and ``features`` holds the vectors end to end.
-STATE = "side string, id bigint, members array<bigint>, features array<double>"
+# ``uses`` has a bit for each 64th of an epoch, which is set if they may have ratings then.
+STATE = "side string, id bigint, members array<bigint>, uses bigint, features array<double>"
 
 
 def pack_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +65,7 @@ class Vectors:
     def to_state(self, partial: np.ndarray | None = None) -> pa.Table:
         """The ``STATE`` rows that this tile keeps, and optionally the shared ids' rows of ``partial``."""
         features = to_ragged(self.values, self._sizes)
-        bundles = self._bundles.select(["side", "id", "members"]).append_column("features", features)
+        bundles = self._bundles.select(["side", "id", "members", "uses"]).append_column("features", features)
         if partial is not None:
             sizes = self._sizes * self._bundles["shared"].to_numpy()
             bundles = bundles.append_column("partial", to_ragged(partial[self.shared], sizes))

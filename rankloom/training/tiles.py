@@ -7,14 +7,14 @@ vector once however many of its ratings use it. A hot id therefore costs one cop
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.operators.ratings import SIDES
+from rankloom.operators.ratings import SIDES, TRIPLE
 from rankloom.sources.tables import in_session
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.placement import Placement, tile_capacity
@@ -24,6 +24,9 @@ Task = Callable[[Tile], pa.Table]
 
 _BUNDLE_VALUES = 4096
 
+# Tracking when vectors are used pays if an epoch has this many steps for each rating of an average id.
+_SPARSE_STEPS = 4
+
 # The most numbers that are gathered for one bundle at a time while the tiles' partial sums are added up.
 _GATHERED_VALUES = 1 << 22
 
@@ -53,8 +56,10 @@ class Tiles:
         full_tiles = math.ceil(matrix.profile.n_ratings / tile_capacity(matrix, width))
         self.partitions = min(placement.n_tiles, 2 * max(matrix.limits.cores, full_tiles))
         self._is_routed = f"side IN ({', '.join(map(repr, placement.routed))})" if placement.routed else "false"
+        self._n_steps, n_ids = placement.strata[-1].stop, matrix.profile.n_users + matrix.profile.n_items
+        self.sparse = self._n_steps * n_ids > _SPARSE_STEPS * 2 * matrix.profile.n_ratings
 
-        columns = ["step", "tile", "user_id", "item_id", "rating", *([] if order is None else [order.alias("rating_id")])]
+        columns = ["step", "tile", *TRIPLE, *([] if order is None else [order.alias("rating_id")])]
         folds = F.when(F.col("spare"), SPARE).otherwise(0 if fold is None else fold).alias("fold")
         packed = self._by_tile(placement.ratings.select(*columns, folds)).mapInArrow(pack_batches, BATCH)
         self._batches = matrix.cache(self._by_tile(packed).sortWithinPartitions("tile", "step"))
@@ -67,14 +72,21 @@ class Tiles:
         bundle = F.expr(f"struct(pmod(id, {placement.blocks}), {placement.party()}, {lot})")
         # Sorting makes a recomputed bundle equal to the copies of it that tiles have already received.
         members = F.expr("sort_array(collect_list(struct(id, features))) AS all")
-        bundles = in_session(self.matrix.session, vectors).groupBy("side", bundle).agg(members)
-        return bundles.selectExpr("side", "all[0].id AS id", "all.id AS members", "flatten(all.features) AS features")
+        bundles = self._with_uses(in_session(self.matrix.session, vectors)).groupBy("side", "uses", bundle).agg(members)
+        return bundles.selectExpr("side", "all[0].id id", "all.id members", "uses", "flatten(all.features) features")
 
     def to_vectors(self, state: DataFrame) -> DataFrame:
         """The reverse of ``to_state``."""
         vector = f"named_struct('id', member, 'features', slice(features, i * {self.width} + 1, {self.width}))"
         return state.selectExpr("side", f"inline(transform(members, (member, i) -> {vector}))")
 
+    def on_active(self, state: DataFrame, steps: Iterable[int], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The state after ``work`` has taken some steps. Vectors without ratings in them stay out, and don't move."""
+        if not self.sparse:
+            return work(state)
+        bits = " | ".join(sorted({self._bit(str(step)) for step in steps}))
+        return work(state.where(f"uses & ({bits}) != 0")).unionByName(state.where(f"uses & ({bits}) = 0"))
+
     def run(self, state: DataFrame, steps: range | None, task: Task, schema: str) -> DataFrame:
         """Run ``task`` on each tile, with the given vectors and the ratings of some steps or else of all."""
         placement, width = self.placement, self.width
@@ -86,9 +98,9 @@ class Tiles:
             state = state.join(routes.hint("shuffle_hash"), ["side", "id"], "left")
             # A vector that no tile needs just now passes through any of them.
             visits = f"if({self._is_routed}, array(nvl(route, pmod(hash(id), {self.partitions}))), {visits})"
-        copies = state.selectExpr("side", "id", "members", "features", f"explode({visits}) AS tile").selectExpr(
-            "*", f"{placement.shared or 'false'} AS shared", f"tile = {placement.keeper(steps or range(1))} AS keep"
-        )
+        copies = state.selectExpr("side", "id", "members", "uses", "features", f"explode({visits}) AS tile")
+        keeper = placement.keeper(steps or range(1))
+        copies = copies.selectExpr("*", f"{placement.shared or 'false'} AS shared", f"tile = {keeper} AS keep")
 
         def on_tile(batches: pa.Table, bundles: pa.Table) -> pa.Table:
             return task(Tile(batches, bundles, width))
@@ -126,6 +138,16 @@ class Tiles:
         routes = lists.selectExpr("step", "side", "explode(ids) AS id", "tile AS route")
         return self.matrix.cache(routes.repartition(self.partitions, "side", "id").sortWithinPartitions("step"))
 
+    def _with_uses(self, vectors: DataFrame) -> DataFrame:
+        if not self.sparse:
+            return vectors.withColumn("uses", F.lit(-1).cast("long"))
+        lists = self._batches.selectExpr("step", "stack(2, 'user', user_ids, 'item', item_ids) AS (side, ids)")
+        used = lists.selectExpr("side", "explode(ids) AS id", f"{self._bit('step')} AS bit")
+        return vectors.join(used.groupBy("side", "id").agg(F.bit_or("bit").alias("uses")), ["side", "id"])
+
+    def _bit(self, step: str) -> str:
+        return f"shiftleft(1L, int({step} * 64L div {self._n_steps}))"
+
     def _bundles_per_party(self, side: str) -> int:
         parties = max(self.placement.blocks, self.placement.n_tiles if side == self.placement.owner else 1)
         return max(1, math.ceil(self.matrix.profile.n_ids(side) * self.width / _BUNDLE_VALUES / parties))

@@ -10,7 +10,7 @@ from rankloom.plans.inputs_sql import INPUTS
 from rankloom.training import tiles
 from rankloom.training.descent import Alternating, Simultaneous, Stratified
 from rankloom.training.least_squares import LeastSquares
-from rankloom.training.loop import train
+from rankloom.training.loop import starting_state, train
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.placement import SlicedCells, SplitBlocks, WholeBlocks, for_sequence, for_sums
 from rankloom.training.sgd import PerRatingSGD
@@ -95,6 +95,23 @@ def test_tiles_that_take_several_strata_at_once_change_nothing(spark, tmp_path):
     assert epoch.loss == pytest.approx(brute.mse(ratings, model))
 
 
+@pytest.mark.parametrize("task_rows", [1_000_000, 150], ids=["whole blocks", "split or sliced"])
+@pytest.mark.parametrize("method", [Stratified(blocks=20), PerRatingSGD(blocks=20)], ids=["batch", "sgd"])
+def test_only_the_vectors_of_a_stratum_move(spark, set_limits, monkeypatch, task_rows, method):
+    set_limits(task_rows)
+    ratings, start = skewed_problem(600, 900, 900)
+    with RatingMatrix(ratings_frame(spark, ratings)) as matrix:
+        schedule, moved = method.schedule(matrix, 3), []
+        run, as_vectors = schedule.tiles.run, schedule.tiles.to_vectors
+        monkeypatch.setattr(schedule.tiles, "run", lambda state, *rest: moved.append(state) or run(state, *rest))
+        before = starting_state(schedule.tiles, model_of(spark, start).vectors)
+        after = brute.collect_model(as_vectors(schedule.advance(before, 0, range(5, 7))))
+        rated = brute.degrees(brute.stratum(ratings, 20, 5) + brute.stratum(ratings, 20, 6))
+        assert brute.collect_model(as_vectors(moved[0])).keys() == rated.keys()
+        schedule.tiles.sparse = False
+        brute.assert_same_model(after, brute.collect_model(as_vectors(schedule.advance(before, 0, range(5, 7)))))
+
+
 def test_placement_keeps_every_tile_near_its_capacity(spark, set_limits):
     ratings = ratings_frame(spark, skewed_problem(9000, 3000, 200)[0])
     with RatingMatrix(ratings) as matrix:
