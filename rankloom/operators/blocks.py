@@ -39,7 +39,8 @@ def balanced_blocks(ratings: DataFrame, blocks: int) -> DataFrame:
     total = counts.where("side = 'user'").agg(F.sum("n_ratings")).collect()[0][0] or 0
     is_heavy = F.col("n_ratings") * blocks > total
     # There are fewer heavy ids on a side than blocks.
-    heavy = counts.where(is_heavy).withColumn("block", F.row_number().over(Window.partitionBy("side").orderBy(order)) - 1)
+    place = F.row_number().over(Window.partitionBy("side").orderBy(order))
+    heavy = counts.where(is_heavy).withColumn("block", place - 1)
     rest = counts.groupBy("side").agg(
         F.count_if(is_heavy).alias("first"), F.sum(F.when(~is_heavy, F.col("n_ratings"))).alias("length")
     )

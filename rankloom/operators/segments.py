@@ -37,8 +37,13 @@ def segment_users(
 
     def members(own: np.ndarray, earlier: np.ndarray) -> list:
         placed = points.withColumns({"cluster": _nearest_centre(own), "earlier": _nearest_centre(earlier)})
-        sums = F.min("first").alias("segment"), F.sum("n").alias("n"), vector_sum("features", model.rank, "n").alias("sum")
-        return sorted(placed.groupBy("cluster").agg(*sums, F.expr("sum(if(cluster = earlier, 0, n)) AS moved")).collect())
+        totals = placed.groupBy("cluster").agg(
+            F.min("first").alias("segment"),
+            F.sum("n").alias("n"),
+            vector_sum("features", model.rank, weight="n").alias("sum"),
+            F.expr("sum(if(cluster = earlier, 0, n)) AS moved"),
+        )
+        return sorted(totals.collect())
 
     clusters = members(centres, centres)
     for _ in range(_FULL_ROUNDS if clusters else 0):
@@ -54,7 +59,8 @@ def segment_users(
     rows = ((*row[:3], mean, item) for row, mean, item in zip(clusters, means, _top_items(model, means), strict=True))
     schema = "cluster bigint, segment bigint, n_users bigint, centre array<double>, top_item_id bigint"
     segments = small_table(users.sparkSession, rows, schema)
-    placed = lookup(users.withColumn("cluster", _nearest_centre(centres)), Keyed(segments, "cluster", 8 * model.rank + 48))
+    by_cluster = Keyed(segments, "cluster", 8 * model.rank + 48)
+    placed = lookup(users.withColumn("cluster", _nearest_centre(centres)), by_cluster)
     placed = placed.withColumn("offset", combine(1, "features", -1, "centre")).withColumnRenamed("id", "user_id")
     distance = norm("offset", model.rank).alias("distance")
     return placed.select("user_id", "segment", "n_users", distance, "top_item_id"), segments.drop("cluster")

@@ -49,7 +49,8 @@ def test_segments_are_tight_and_described_rightly(spark, small_dir, sampled):
     centres = np.array([users[own == no].mean(axis=0) for no in range(20)])
     distances = np.linalg.norm(users[:, None] - centres, axis=2)
     distance, top_items = distances[np.arange(len(own)), own], item_ids[(centres @ items.T).argmax(axis=1)]
-    np.testing.assert_allclose(rows, np.c_[user_ids, user_ids[first][own], sizes[own], distance, top_items[own]], atol=1e-9)
+    expected = np.column_stack([user_ids, user_ids[first][own], sizes[own], distance, top_items[own]])
+    np.testing.assert_allclose(rows, expected, atol=1e-9)
     assert len(names) == 20 and np.mean(distances.argmin(axis=1) == own) >= 0.95
     assert np.sum(distance**2) <= 0.52 * np.sum((users - users.mean(axis=0)) ** 2)
 

@@ -176,7 +176,7 @@ def test_balanced_blocks_keep_their_bound_on_any_cluster(spark, skewed_dir, tmp_
     assert {(row.side, row.id, row.block): row.n_ratings for row in rows} == counts
     assert {row.block for row in rows} == set(range(8))
     for row in rows:
-        assert row.block_ratings == sum(n for (side, _, block), n in counts.items() if (side, block) == (row.side, row.block))
+        assert row.block_ratings == sum(own[f"{row.side}_block"] == row.block for own in placed)
         assert row.block_ratings - row.n_ratings <= len(placed) / 8
     set_limits(task_rows=10, broadcast_bytes=0)
     assert sorted(preparation.blocks_balance(spark, skewed_dir, n_blocks=8).collect()) == rows

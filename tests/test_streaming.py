@@ -184,7 +184,8 @@ def test_evidence_of_drift_adds_up_over_small_batches(spark, tmp_path, model):
     for first in (0, 10, 20):
         job = DriftRetraining(spark, str(tmp_path / "job"), model, history, policy)
         job.start(feed.deliver(*(event(first + n, 1, 1, 5.0) for n in range(10)))).awaitTermination()
-    assert [(row.drift, row.switched) for row in sorted(job.read().collect())] == [*[(None, False)] * 2, ("error", True)]
+    verdicts = [(row.drift, row.switched) for row in sorted(job.read().collect())]
+    assert verdicts == [(None, False), (None, False), ("error", True)]
 
 
 def test_a_retrained_model_that_does_worse_on_held_out_ratings_is_rejected(spark, tmp_path, model):

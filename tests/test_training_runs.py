@@ -211,7 +211,8 @@ def test_concurrent_fits_equal_serial_ones(spark, skewed_dir):
 
 def test_pipelines_can_be_saved_and_loaded(spark, tmp_path):
     ratings = ratings_frame(spark, [(0, 1, 2, 3.0), (1, 2, 2, 1.0)])
-    Pipeline(stages=[Factorizer(on_missing="drop", method="alternating", rank=2, epochs=1)]).save(str(tmp_path / "plan"))
+    estimator = Factorizer(on_missing="drop", method="alternating", rank=2, epochs=1)
+    Pipeline(stages=[estimator]).save(str(tmp_path / "plan"))
     fitted = Pipeline.load(str(tmp_path / "plan")).fit(ratings)
     fitted.save(str(tmp_path / "fitted"))
     loaded = PipelineModel.load(str(tmp_path / "fitted"))
