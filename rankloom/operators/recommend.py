@@ -17,6 +17,8 @@ from rankloom.sources.folders import freeze
 
 log = logging.getLogger(__name__)
 
+_PILOT_GROWTH = 4
+
 
 def top_items(ratings: DataFrame, model: FactorModel, k: int = 10) -> DataFrame:
     """``(user_id, place, item_id, score)``: each user's best items among those they have no row for."""
@@ -79,10 +81,15 @@ def _shortlist(ratings: DataFrame, model: FactorModel, k: int, coverage: float,
     estimates the misses for everybody else. The pilot grows until that share is small enough.
     """
     users, items = model.keyed("user"), model.keyed("item")
+    history, history_share = None, 0.0
     while True:
         share = min(1.0, pilot_users / max(users.n_rows, 1))
+        if share > history_share:
+            # A larger pilot includes the smaller ones, so one scan of the ratings serves the next sizes too.
+            history_share = min(1.0, share * _PILOT_GROWTH**2)
+            history = freeze(ratings.where(drawn("user_id", history_share)).select("user_id", "item_id"))
         pilot = Keyed(users.table.where(drawn("user_id", share)), "user_id", users.value_bytes)
-        lists = best_matches(pilot, items, ratings, model.rank, 2 * k)
+        lists = best_matches(pilot, items, history, model.rank, 2 * k)
         counts = F.expr("count(*) AS lists"), F.expr(f"count_if(place <= {k}) AS places")
         votes = freeze(lists.groupBy("item_id").agg(*counts))
         shared_places = "try_divide(sum(if(lists > 1, places, 0)), sum(places))"
@@ -90,4 +97,4 @@ def _shortlist(ratings: DataFrame, model: FactorModel, k: int, coverage: float,
         log.info("%d pilot users shortlist %d items, with a coverage of about %s", pilot.n_rows, n_items, estimate)
         if share == 1 or (n_items >= k and estimate >= coverage):
             return items.only(Keyed(votes, "item_id"))
-        pilot_users *= 4
+        pilot_users *= _PILOT_GROWTH

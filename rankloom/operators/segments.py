@@ -15,8 +15,8 @@ from rankloom.operators.joins import Keyed, lookup
 from rankloom.sources.folders import freeze
 from rankloom.sources.tables import small_table
 
-_SAMPLE_ROUNDS = 60
-_FULL_ROUNDS = 30
+_SAMPLE_PASSES = 60
+_FULL_PASSES = 30
 # Passes over all users end once no more than this share of them would still change segment.
 _UNSETTLED_SHARE = 0.01
 
@@ -46,7 +46,7 @@ def segment_users(
         return sorted(totals.collect())
 
     clusters = members(centres, centres)
-    for _ in range(_FULL_ROUNDS if clusters else 0):
+    for _ in range(_FULL_PASSES if clusters else 0):
         # Rounding hides the order of summation, which could otherwise tip a user from one run to the next.
         means = np.array([np.divide(row.sum, row.n) for row in clusters]).astype(np.float32).astype(float)
         following = members(means, centres)
@@ -85,7 +85,7 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _k_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Centres for distinct, weighted points, by greedy k-means++ and Lloyd's rounds. None is left without a point."""
+    """Centres for distinct, weighted points, by greedy k-means++ and Lloyd's method. None is left without a point."""
     if len(points) <= k:
         return points
     random, centres = np.random.default_rng(seed), points[:1]
@@ -94,7 +94,7 @@ def _k_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.n
         tried = points[random.choice(len(points), 8, p=costs * weights / (costs @ weights))]
         centres = np.vstack([centres, tried[np.argmin(np.minimum(costs, _squared_distances(points, tried)) @ weights)]])
     moved = centres
-    for _ in range(_SAMPLE_ROUNDS):
+    for _ in range(_SAMPLE_PASSES):
         shares = (_squared_distances(points, moved).argmin(axis=0) == np.arange(k)[:, None]) * weights
         if not shares.any(axis=1).all():
             break
