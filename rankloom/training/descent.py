@@ -110,12 +110,16 @@ def alternating_steps(
 
     With several rules, ``state`` holds as many models side by side, and they share the pass over the ratings.
     """
-    # Items have to wait for a second pass if the sums of some users must first be added up across tiles.
-    passes = [[["user"]], [["item"]]] if tiles.placement.heavy else [[["user"], ["item"]]]
+    placement = tiles.placement
 
     def descend(active: DataFrame) -> DataFrame:
-        for first, phases in product(range(0, len(strata), tiles.placement.reach), passes):
-            active = _descend(tiles, rules, active, strata[first : first + tiles.placement.reach], phases, item_fold)
+        for first in range(0, len(strata), placement.reach):
+            steps = strata[first : first + placement.reach]
+            if placement.heavy:
+                # A heavy user's sum spans tiles and must be complete before items move. Other users needn't wait.
+                early = _descend(tiles.of_heavy, rules, active.where(placement.shared), steps, [["user"]], None)
+                active = early.unionByName(active.where(f"NOT {placement.shared}"))
+            active = _descend(tiles, rules, active, steps, [["user"], ["item"]], item_fold, bool(placement.heavy))
         return active
 
     return tiles.on_active(state, strata, descend)
@@ -133,10 +137,15 @@ def _descend(
     steps: range,
     phases: Sequence[Sequence[str]],
     item_fold: int | None,
+    apart: bool = False,
 ) -> DataFrame:
-    """One pass over the tiles. The sides of a phase move together and see the phases before it."""
+    """One pass over the tiles. The sides of a phase move together and see the phases before it.
+
+    Shared ids move only in the last phase. With ``apart``, the tiles' output is written, so that the other ids
+    can stay out of the shuffle that adds up partial sums.
+    """
     any_shared = tiles.placement.shared is not None
-    lengths = {side: (tiles.width + len(rules)) * any(side in sides for sides in phases) for side in SIDES}
+    lengths = {side: (tiles.width + len(rules)) * (side in phases[-1]) for side in SIDES}
 
     def task(tile: Tile) -> pa.Table:
         partials = {side: np.zeros((len(vectors.ids), lengths[side])) for side, vectors in tile.sides.items()}
@@ -146,13 +155,22 @@ def _descend(
                     vectors, rows = tile.sides[side], batch.held[side]
                     own = ~vectors.shared[rows]
                     vectors.values[rows[own]] = _applied(vectors.values[rows[own]], sums[own], rules)
-                    partials[side][rows[~own]] = sums[~own]
+                    partials[side][rows[~own]] = sums[~own, : lengths[side]]
         return tile.to_state(partials if any_shared else None)
 
     if not any_shared:
         return tiles.run(state, steps, task, STATE)
-    totals = tiles.add_partials(tiles.run(state, steps, task, f"{STATE}, partial array<double>"))
-    return totals.selectExpr("side", "id", "members", "uses", _applied_sql(rules, tiles.width // len(rules)))
+    parts = tiles.run(state, steps, task, f"{STATE}, partial array<double>")
+    if not apart:
+        return _added_and_applied(tiles, rules, parts)
+    parts, shared = tiles.write_through(parts), tiles.placement.shared
+    finished = parts.where(f"NOT {shared}").drop("partial")
+    return _added_and_applied(tiles, rules, parts.where(shared)).unionByName(finished)
+
+
+def _added_and_applied(tiles: Tiles, rules: Sequence[Rule], parts: DataFrame) -> DataFrame:
+    moved = _applied_sql(rules, tiles.width // len(rules))
+    return tiles.add_partials(parts).selectExpr("side", "id", "members", "uses", moved)
 
 
 def _gradient_sums(

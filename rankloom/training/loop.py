@@ -210,7 +210,8 @@ class _Run:
             raise Diverged(f"the loss is {loss} after epoch {epoch.epoch}: lower the learning rate")
 
     def release(self, keep: int) -> None:
-        """Let go of the cached states, and of this run's checkpoints except for the newest ``keep``."""
+        """Let go of the earlier states, and of this run's checkpoints except for the newest ``keep``."""
         while self._cached:
             self._cached.pop().unpersist()
+        self._schedule.tiles.drop_written()
         self._checkpoints.discard_own(keep)

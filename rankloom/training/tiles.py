@@ -6,6 +6,7 @@ vector once however many of its ratings use it. A hot id therefore costs one cop
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Callable, Iterable
 from functools import cached_property
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankloom.functions.literals import is_in
 from rankloom.operators.ratings import SIDES, TRIPLE
 from rankloom.sources.tables import in_session
 from rankloom.training.matrix import RatingMatrix
@@ -53,6 +55,7 @@ class Tiles:
         order: Column | None = None,
     ):
         self.matrix, self.placement, self.width = matrix, placement, width
+        self._fold, self._written = fold, []
         full_tiles = math.ceil(matrix.profile.n_ratings / tile_capacity(matrix, width))
         self.partitions = min(placement.n_tiles, 2 * max(matrix.limits.cores, full_tiles))
         self._is_routed = f"side IN ({', '.join(map(repr, placement.routed))})" if placement.routed else "false"
@@ -124,6 +127,22 @@ class Tiles:
             branches, branch = math.ceil(branches / fan_in), "branch"
         return parts.repartition(self.partitions, "side", "id").groupBy("side", "id").agg(*merged)
 
+    def write_through(self, rows: DataFrame) -> DataFrame:
+        """The rows as a table that can be read in parts. It lasts until ``drop_written`` or the end of the run."""
+        self._written.append(self.matrix.table(rows))
+        return self._written[-1]
+
+    def drop_written(self) -> None:
+        while self._written:
+            self.matrix.drop(self._written.pop())
+
+    @cached_property
+    def of_heavy(self) -> Tiles:
+        """The same tiles with only the ratings of heavy owners."""
+        narrow = copy.copy(self.placement)
+        narrow.ratings = narrow.ratings.where(is_in(f"{narrow.owner}_id", narrow.heavy))
+        return Tiles(self.matrix, narrow, self.width, self._fold)
+
     def release(self) -> None:
         """Free the cached ratings before the run ends. Steps that still need them compute them again."""
         for cached in (vars(self).get("_routes"), self._batches):

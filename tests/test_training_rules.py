@@ -1,5 +1,7 @@
 """Each training rule gives the result of a plain loop, however the matrix is cut into tiles."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
@@ -103,15 +105,40 @@ def test_only_the_vectors_of_a_stratum_move(spark, set_limits, monkeypatch, task
     with RatingMatrix(ratings_frame(spark, ratings)) as matrix:
         schedule, moved = method.schedule(matrix, 3), []
         run, as_vectors = schedule.tiles.run, schedule.tiles.to_vectors
-        monkeypatch.setattr(schedule.tiles, "run", lambda state, *rest: moved.append(state) or run(state, *rest))
+
+        def watched_run(state, *rest):
+            moved.append(brute.collect_model(as_vectors(state)))
+            return run(state, *rest)
+
+        monkeypatch.setattr(schedule.tiles, "run", watched_run)
         before = starting_state(schedule.tiles, model_of(spark, start).vectors)
         after = brute.collect_model(as_vectors(schedule.advance(before, 0, range(5, 7))))
         rated = brute.degrees(brute.stratum(ratings, 20, 5) + brute.stratum(ratings, 20, 6))
-        assert brute.collect_model(as_vectors(moved[0])).keys() == rated.keys()
+        assert moved[0].keys() == rated.keys()
         schedule.tiles.sparse = False
         brute.assert_same_model(after, brute.collect_model(as_vectors(schedule.advance(before, 0, range(5, 7)))))
 
 
+def test_ordinary_users_are_shuffled_once_per_sub_step_beside_a_heavy_one(spark, set_limits, monkeypatch):
+    set_limits(task_rows=150)
+    ratings, start = skewed_problem(600, 200, 30)
+    shuffles = Counter()
+
+    def counting(shuffle):
+        def counted(own, rows, *rest):
+            shuffles.update({user for row in rows.where("side = 'user'").collect() for user in row.members})
+            return shuffle(own, rows, *rest)
+
+        return counted
+
+    for name in ("run", "add_partials"):
+        monkeypatch.setattr(tiles.Tiles, name, counting(getattr(tiles.Tiles, name)))
+    with RatingMatrix(ratings_frame(spark, ratings)) as matrix:
+        schedule = Stratified(blocks=2).schedule(matrix, 3)
+        schedule.advance(starting_state(schedule.tiles, model_of(spark, start).vectors), 0, range(2))
+    assert shuffles.pop(HOT_USER) > 2 and set(shuffles.values()) == {2}
+
+
 def test_placement_keeps_every_tile_near_its_capacity(spark, set_limits):
     ratings = ratings_frame(spark, skewed_problem(9000, 3000, 200)[0])
     with RatingMatrix(ratings) as matrix:
