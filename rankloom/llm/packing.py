@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from rankloom.llm.columns import text_of
 from rankloom.llm.hilbert import hilbert_keys
 from rankloom.llm.tables import Stored, attach, discard, store
-from rankloom.llm.tokens import WordEncoder
-from rankloom.llm.words import chunks, cut_bytes, mix, text_chunks
+from rankloom.llm.tokens import WordEncoder, flat_ids
+from rankloom.llm.words import cut_bytes, mix, text_chunks
 from rankloom.settings import Limits
 
 # Larger batches repeat more words; this size keeps a Python worker within a few hundred megabytes.
-_ENCODE_BYTES = 18 << 20
-_OUTPUT_IDS = 1 << 18
+_ENCODE_BYTES = 32 << 20
+_OUTPUT_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -102,21 +102,19 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 20
 
 
 def _encode(texts: DataFrame, tokenizer_file: str, end_id: int, curve: Curve) -> DataFrame:
-    definition = texts.sparkSession.sparkContext.broadcast(WordEncoder.read_definition(tokenizer_file))
+    encoder = WordEncoder(tokenizer_file)
+
+    def place(doc_ids: pa.Array, encoded: pa.ListArray) -> pa.RecordBatch:
+        ids, offsets = flat_ids(encoded)
+        ended, bounds = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        as_bytes = cut_bytes(ended.view(np.uint8), 4 * bounds, pa.binary())
+        columns = [doc_ids, curve.keys(ids, offsets), np.diff(bounds), as_bytes]
+        return pa.record_batch(columns, ["doc_id", "curve_key", "doc_tokens", "ids"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
         for docs in (batch[part] for batch in batches for part in text_chunks(batch["text"], _ENCODE_BYTES)):
-            ids, offsets = encoder.encode(docs["text"])
-            keys = curve.keys(ids, offsets)
-            for part in chunks(np.diff(offsets) + 1, _OUTPUT_IDS):
-                own = offsets[part.start : part.stop + 1]
-                ended = np.insert(ids[own[0] : own[-1]], own[1:] - own[0], end_id)
-                bounds = own - own[0] + np.arange(len(own))
-                as_bytes = cut_bytes(ended.view(np.uint8), 4 * bounds, pa.binary())
-                columns = [docs["doc_id"][part], keys[part], np.diff(bounds), as_bytes]
-                yield pa.record_batch(columns, ["doc_id", "curve_key", "doc_tokens", "ids"])
-            del ids
+            encoded = encoder.encode(docs["text"])
+            yield from (place(docs["doc_id"][part], encoded[part]) for part in text_chunks(docs["text"], _OUTPUT_BYTES))
 
     return texts.mapInArrow(encode, "doc_id bigint, curve_key bigint, doc_tokens bigint, ids binary")
 

@@ -12,6 +12,8 @@ from rankloom.settings import Limits
 from rankloom.sources.folders import NewFolder, scratch_folder
 
 _HASH_ENTRY_BYTES = 48
+# These tables are read once or twice, so they are compressed lightly. Small row groups bound a writer's memory.
+_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 << 20}
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ def store(rows: DataFrame, name: str) -> Stored:
     measured = Observation()
     row_bytes = _HASH_ENTRY_BYTES + sum(_bytes(rows[field.name], field.dataType) for field in rows.schema)
     observed = rows.observe(measured, F.count("*").alias("n_rows"), F.sum(row_bytes).alias("n_bytes"))
-    observed.write.option("parquet.block.size", 32 << 20).parquet(folder.path, compression="zstd")
+    observed.write.options(**_PARQUET).parquet(folder.path)
     folder.file_system.deleteOnExit(folder.hadoop_path)
     size = measured.get
     return Stored(folder.read(rows.schema), size["n_rows"], size["n_bytes"] or 0, folder)

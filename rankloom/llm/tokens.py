@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -9,21 +11,28 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+import tiktoken
+from tokenizers import Tokenizer
 
 from rankloom.llm.words import cut_bytes, offsets_of, utf8
 
-# The tokenizer is fastest on short strings.
-_WORDS_PER_CALL = 32
+# Byte-level BPE splits text by this pattern. It spells these bytes as themselves, and the others from U+0100 on.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_SPELLED_BYTES = dict(enumerate(sorted(set(range(256)) - _PRINTABLE), start=0x100))
+
+_WORDS_PER_CALL = 128
 _SCAN_BYTES = 1 << 18
 
-# Classes of bytes. _OPAQUE bytes may start white space, in ASCII or UTF-8, or a special token.
-_SPACE, _ALNUM, _STOP, _OPAQUE = 1, 2, 4, 8
+# Classes of bytes. An _OPAQUE one may start white space or a special token; a _RARE one, a special token or a
+# character beyond U+07FF.
+_SPACE, _ALNUM, _STOP, _OPAQUE, _RARE = 1, 2, 4, 8, 16
 _CLASSES = bytes(
     _SPACE * (byte == 32)
     | _ALNUM * bytes([byte]).isalnum()
     | _STOP * (byte in b".,\n")
     | _OPAQUE * (byte <= 32 or byte in b"<\xc2\xe1\xe2\xe3")
+    | _RARE * (byte in b"<" or byte >= 0xE0)
     for byte in range(256)
 )
 
@@ -32,75 +41,102 @@ class WordEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     Byte-level BPE never merges across the space before a word, nor from a letter into a full stop, comma or
-    line break. Texts are cut there, and the tokenizer sees each distinct piece of a batch once. Any other
-    kind of tokenizer gets whole texts.
+    line break. Texts are cut there, and each distinct word of a batch is encoded once, by ``tiktoken`` over the
+    same vocabulary. Words that may hold a special token, or characters on which the two libraries' Unicode
+    versions may differ, go to the tokenizer itself. So do whole texts if it is of any other kind.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    @staticmethod
-    def read_definition(path: str) -> str:
-        return Path(path).read_text(encoding="utf-8")
+    def __init__(self, tokenizer_file: str):
+        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        self._spellings, self._n_ranked = _plain_vocabulary(self._definition)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ``uint32`` ids of all texts end to end, and the offsets of the texts in them."""
-        if not self._cuts_at_words():
-            ids = [self._ids([text]) for text in texts.to_pylist()]
-            return np.concatenate(ids), offsets_of(np.array([len(own) for own in ids]))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """For each text a list of byte strings, which together are its ids as little-endian 32-bit numbers."""
+        if not self._spellings:
+            whole = [np.array(self._tokenize(text), "<u4").tobytes() for text in texts.to_pylist()]
+            return pa.array([[own] for own in whole], pa.list_(pa.binary()))
         data, text_offsets = utf8(texts)
         cuts = _cuts(data, text_offsets)
         words = pc.dictionary_encode(cut_bytes(data, cuts, pa.string()))
-        id_bytes, word_offsets = utf8(self._encode_distinct(words.dictionary).take(words.indices))
-        return id_bytes.view("<u4"), word_offsets[np.searchsorted(cuts, text_offsets.astype(np.int32))] // 4
+        ids = pa.DictionaryArray.from_arrays(words.indices, self._encode_distinct(words.dictionary), safe=False)
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, text_offsets.astype(np.int32)).astype(np.int32), ids)
 
     def _encode_distinct(self, words: pa.Array) -> pa.Array:
         """Each word's ids as bytes. Words that start with their space are encoded in runs and parted by length."""
         data, offsets = utf8(words)
-        kinds = _classify(np.append(data, np.uint8(32)))
-        starts = offsets[:-1]
+        kinds, starts = _classify(np.append(data, np.uint8(32))), offsets[:-1]
+        rare = np.bitwise_or.reduceat(kinds, starts) & _RARE > 0
         follows = (kinds[starts] & _SPACE > 0) & (kinds[starts + 1] & _OPAQUE == 0) & (np.diff(offsets) > 1)
+        follows &= rare == np.roll(rare, 1)
         follows[::_WORDS_PER_CALL] = False
-        ids = self._ids(cut_bytes(data, np.append(starts[~follows], len(data)), pa.string()).to_pylist())
+        runs = cut_bytes(data, np.append(starts[~follows], len(data)), pa.string()).to_pylist()
+        encoders = (self._tokenize if is_rare else self._ranked.encode_ordinary for is_rare in rare[~follows].tolist())
+        ids = np.fromiter(chain.from_iterable(encode(run) for encode, run in zip(encoders, runs, strict=True)), "<u4")
         first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return cut_bytes(ids.view(np.uint8), 4 * first_ids, pa.binary())
 
-    def _ids(self, texts: list[str]) -> np.ndarray:
-        # A batch of one keeps the tokenizer on this task's core.
-        encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
-        return np.fromiter(chain.from_iterable(encoded), "<u4")
+    def _tokenize(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _ranked(self) -> tiktoken.Encoding:
+        ranks = dict(zip(self._spellings, range(self._n_ranked), strict=False))
+        return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
-        """The bytes of text behind each id; a byte-level vocabulary spells each byte as one character."""
-        vocabulary = self._tokenizer.get_vocab()
-        sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        return sizes
-
-    def _cuts_at_words(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
-        plain_specials = all(
-            token.content.startswith("<") and token.content.strip("<|/>").isidentifier() and token.content.isascii()
-            and not (token.lstrip or token.rstrip or token.single_word)
-            for token in self._tokenizer.get_added_tokens_decoder().values()
-        )
-        byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-        return byte_level and not splitter.add_prefix_space and self._tokenizer.normalizer is None and plain_specials
+        return np.fromiter(map(len, self._spellings), np.int16)
+
+
+def flat_ids(encoded: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some encoded texts end to end, and the offsets of the texts in them."""
+    id_bytes, word_offsets = utf8(encoded.flatten().cast(pa.binary()))
+    first_words = encoded.offsets.to_numpy()
+    return id_bytes.view("<u4"), word_offsets[first_words - first_words[0]] // 4
+
+
+def _plain_vocabulary(definition: str) -> tuple[list[bytes], int]:
+    """The bytes of every id and the number of ids that aren't special; nothing unless this is plain byte-level BPE.
+
+    Merging by rank equals merging by pairs if ids follow the order of the merges and every token encodes to itself.
+    """
+    parts = json.loads(definition)
+    model, splitter, specials = parts["model"], parts["pre_tokenizer"] or {}, parts["added_tokens"]
+    options = (parts["normalizer"], splitter.get("add_prefix_space"), model.get("dropout"), model.get("end_of_word_suffix"))
+    if (model.get("type"), splitter.get("type"), splitter.get("use_regex", True)) != ("BPE", "ByteLevel", True):
+        return [], 0
+    if any(options) or any(own["lstrip"] or own["rstrip"] or own["single_word"] for own in specials):
+        return [], 0
+    tokenizer = Tokenizer.from_str(definition)
+    tokens = [tokenizer.id_to_token(no) for no in range(tokenizer.get_vocab_size())]
+    n_ranked, merger = len(tokens) - len(specials), tokenizer.model
+    plain = (
+        tokens[256:n_ranked] == ["".join(pair).replace(" ", "") for pair in model["merges"]]
+        and all(len(merger.tokenize(token)) == 1 for token in tokens[:n_ranked])
+        and all(re.fullmatch(r"<[\w|/]+>", token, re.ASCII) for token in tokens[n_ranked:])
+    )
+    return ([token.translate(_SPELLED_BYTES).encode("latin-1") for token in tokens], n_ranked) if plain else ([], 0)
 
 
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """The offsets at which a token must begin or the data ends."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    for start in range(0, len(data), _SCAN_BYTES):
-        kinds = _classify(data[start : start + _SCAN_BYTES + 1])
-        this, following = kinds[:-1], kinds[1:]
-        is_cut[start : start + len(this)] |= (this & _SPACE > 0) & (following & _OPAQUE == 0)
-        is_cut[start + 1 : start + len(kinds)] |= (this & _ALNUM > 0) & (following & _STOP > 0)
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut).astype(np.int32)
+    found = []
+    for start in range(0, len(data) + 1, _SCAN_BYTES):
+        stop = min(start + _SCAN_BYTES, len(data) + 1)
+        around = _classify(data[max(start - 1, 0) : stop + 1])
+        kinds = np.pad(around, (int(start == 0), max(stop + 1 - len(data), 0)), constant_values=_OPAQUE)
+        before, this, after = kinds[:-2], kinds[1:-1], kinds[2:]
+        is_cut = ((this & _SPACE > 0) & (after & _OPAQUE == 0)) | ((before & _ALNUM > 0) & (this & _STOP > 0))
+        is_cut[text_offsets[slice(*np.searchsorted(text_offsets, [start, stop]))] - start] = True
+        found.append((np.flatnonzero(is_cut) + start).astype(np.int32))
+    return np.concatenate(found)
 
 
 def _classify(data: np.ndarray) -> np.ndarray:
