@@ -12,6 +12,7 @@ from rankloom.functions.literals import scalar
 from rankloom.functions.vectors import combine, norm, vector_sum
 from rankloom.model import FactorModel
 from rankloom.operators.joins import Keyed, lookup
+from rankloom.operators.sketches import lowest_hashes
 from rankloom.sources.folders import freeze
 from rankloom.sources.tables import small_table
 
@@ -31,8 +32,7 @@ def segment_users(
     """
     users = model.factors("user")
     points = freeze(users.groupBy("features").agg(F.count("*").alias("n"), F.min("id").alias("first")))
-    priority = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "first"), 1) / F.col("n")
-    sample = points.orderBy(priority, "first").limit(sample_rows).toArrow()
+    sample = lowest_hashes(points, F.xxhash64(F.lit(seed), "first"), sample_rows, points.count()).toArrow()
     centres = _k_means(to_matrix(sample["features"], model.rank), sample["n"].to_numpy(), n_segments, seed)
 
     def members(own: np.ndarray, earlier: np.ndarray) -> list:

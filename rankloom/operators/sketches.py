@@ -26,6 +26,15 @@ def drawn(key: str, share: float, seed: int = 0) -> Column:
     return F.expr(f"shiftrightunsigned(xxhash64('sample', {int(seed)}L, {key}), 11) < {int(share * 2**53)}L")
 
 
+def lowest_hashes(rows: DataFrame, hashed: Column, size: int, n_rows: int) -> DataFrame:
+    """A repeatable sample: the ``size`` of ``n_rows`` rows on which a 64-bit hash is lowest.
+
+    A filter goes first, since a plain top-k would send ``size`` rows from every partition to one task.
+    """
+    share = min((2 * size + 100) / max(n_rows, 1), 1)
+    return rows.where(hashed <= int(share * 2**64) - 2**63 - 1).orderBy(hashed).limit(size)
+
+
 def block_profile(ratings: DataFrame, blocks: int) -> DataFrame:
     """Per cell and overall: the ratings, and estimates of the distinct users, items and pairs."""
     counted = {"users": "user_id", "items": "item_id", "pairs": F.xxhash64("user_id", "item_id")}
