@@ -22,10 +22,10 @@ def connected_components(links: DataFrame) -> Stored:
         return Stored(edges.rows.toDF("node", "component"), 0, 0, edges.folder)
     levels: list[Stored] = []
     while edges.n_rows:
-        levels.append(_merges(edges.rows, seed=len(levels)))
+        levels.append(_merges(edges, seed=len(levels)))
         ends = attach(edges.rows, levels[-1], "a", a="node", x="component")
         ends = attach(ends, levels[-1], "b", b="node", y="component").where("x != y")
-        contracted = store(ends.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct(), "edges")
+        contracted = store(ends.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct(), "edges", edges)
         discard(edges)
         edges = contracted
     discard(edges)
@@ -33,19 +33,19 @@ def connected_components(links: DataFrame) -> Stored:
     coarse = levels.pop()
     for fine in reversed(levels):
         both = attach(fine.rows, coarse, "component", "left", component="node", root="component")
-        resolved = store(both.selectExpr("node", "nvl(root, component) AS component"), "components")
+        resolved = store(both.selectExpr("node", "nvl(root, component) AS component"), "components", fine)
         discard(fine, coarse)
         coarse = resolved
     return coarse
 
 
-def _merges(edges: DataFrame, seed: int) -> Stored:
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+def _merges(edges: Stored, seed: int) -> Stored:
+    both_ways = edges.rows.selectExpr("stack(2, a, b, b, a) AS (node, other)")
     lowest = F.min_by("other", F.xxhash64(F.lit(seed), "other")).alias("ahead")
-    pointers = store(both_ways.groupBy("node").agg(lowest), "pointers")
+    pointers = store(both_ways.groupBy("node").agg(lowest), "pointers", edges)
     walk = pointers.rows
     for _ in range(_HOPS):
         walk = attach(walk.selectExpr("node", "ahead AS here"), pointers, "here", here="node", ahead="ahead")
-    merges = store(walk.selectExpr("node", "least(here, ahead) AS component"), "components")
+    merges = store(walk.selectExpr("node", "least(here, ahead) AS component"), "components", pointers)
     discard(pointers)
     return merges

@@ -12,6 +12,7 @@ from rankloom.settings import Limits
 from rankloom.sources.folders import NewFolder, scratch_folder
 
 _HASH_ENTRY_BYTES = 48
+_TASK_BYTES = 16 << 20
 # These tables are read once or twice, so they are compressed lightly. Small row groups bound a writer's memory.
 _PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 << 20}
 
@@ -26,8 +27,13 @@ class Stored:
     folder: NewFolder
 
 
-def store(rows: DataFrame, name: str) -> Stored:
-    """Write the rows under ``spark.checkpoint.dir``, where they stay until ``discard`` or the application's end."""
+def store(rows: DataFrame, name: str, like: Stored | None = None) -> Stored:
+    """Write the rows under ``spark.checkpoint.dir``, where they stay until ``discard`` or the application's end.
+
+    ``like`` is a table of about their size or more. It spares small results a file for every shuffle partition.
+    """
+    if like:
+        rows = rows.coalesce(like.n_bytes // _TASK_BYTES + 1)
     folder = scratch_folder(rows.sparkSession, name)
     measured = Observation()
     row_bytes = _HASH_ENTRY_BYTES + sum(_bytes(rows[field.name], field.dataType) for field in rows.schema)
