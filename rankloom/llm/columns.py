@@ -31,6 +31,12 @@ def doc_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("digest"))
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """``(id, digest, row_no, text)`` from ``doc`` and ``text``. Sorting first makes a retried task give the same numbers."""
+    in_order = rows.select("doc.*", "text").sortWithinPartitions("id", "digest")
+    return in_order.withColumn("row_no", F.monotonically_increasing_id())
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row however often the optimizer inlines it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

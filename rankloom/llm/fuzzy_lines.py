@@ -7,12 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.llm.columns import doc_key, let, text_of, unwrap, wrap
+from rankloom.llm.columns import doc_key, let, numbered, unwrap, wrap
 from rankloom.llm.components import connected_components
 from rankloom.llm.simhash import close_pairs, fingerprints
 from rankloom.llm.tables import Stored, attach, discard, store
+from rankloom.settings import Limits
 
-_WORD = r"[\p{L}\p{N}\p{M}]+"
+_BETWEEN_WORDS = r"\P{IsAlnum}+"
+_LOOK_AHEAD_WORDS = 256
+_BYTES_PER_ROW_OF_WORK = 4
 
 
 @dataclass(frozen=True)
@@ -30,14 +33,14 @@ class LineMatch:
 
     def words(self, line: Column) -> Column:
         lowered = F.lower(F.regexp_replace(line, "[0-9]+", "0") if self.fold_digits else line)
-        return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+        return F.array_remove(F.split(lowered, _BETWEEN_WORDS), "")
 
     def similar(self, a: Column, b: Column) -> Column:
         """Whether two forms are within the edit distance. Two linear bounds spare most pairs the full table."""
         allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - self.min_similarity) + 1e-9).cast("int")
         return (
             F.when(F.abs(F.length(a) - F.length(b)) > allowed, False)
-            .when(_word_by_word(F.split(a, " "), F.split(b, " ")) <= allowed, True)
+            .when(F.length(a) + F.length(b) - 2 * _shared_length(a, b) <= allowed, True)
             .otherwise(F.call_function("levenshtein", a, b, allowed) >= 0)
         )
 
@@ -57,25 +60,36 @@ def dedup_lines(
     """
     rows = wrap(docs, doc=doc_key(id_col, text_col), text=F.col(text_col).cast("string"))
     occurrences = store(_occurrences(rows, match), "lines")
-    forms = occurrences.rows.groupBy("form", "fingerprint").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    forms = store(forms, "forms")
-    components = _linked_forms(forms, rows, match)
-
-    repeated = attach(forms.rows, components, "form", "left", form="node", component="component")
-    repeated = repeated.where("n > 1 OR component IS NOT NULL").withColumn("component", F.coalesce("component", "form"))
-    firsts = store(repeated.groupBy("component").agg(F.min("first").alias("keeper")), "firsts")
-    keepers = store(attach(repeated, firsts, "component").select("form", "keeper"), "keepers")
-    surplus = attach(occurrences.rows, keepers, "form").where("place != keeper").select("place.*")
-    removals = store(surplus.groupBy("doc").agg(F.sort_array(F.collect_list("line_no")).alias("removed")), "removals")
-    discard(occurrences, forms, components, firsts, keepers)
+    classes = occurrences.rows.groupBy("fingerprint").agg(F.expr("count(*) AS n"), F.expr("min(form) < max(form) AS mixed"))
+    classes = store(classes, "classes", occurrences)
+    close = close_pairs(classes, match.max_distance)
+    # Most lines share neither their fingerprint nor a close one, and take no further part.
+    alike = classes.rows.where("n > 1").select("fingerprint").union(close.rows.selectExpr("explode(array(a, b))"))
+    alike = store(alike.distinct(), "alike", classes)
+    suspects = store(attach(occurrences.rows, alike, "fingerprint", "semi"), "suspects", occurrences)
+    mixed = classes.rows.where("mixed").select("fingerprint", "fingerprint")
+    neighbours = store(close.rows.union(mixed), "neighbours", classes)
+    discard(occurrences, classes, close, alike)
+
+    forms = store(suspects.rows.groupBy("form", "fingerprint").agg(F.min("place").alias("first")), "forms", suspects)
+    components = _linked_forms(_spelled_out(forms, neighbours, rows, match), neighbours, match)
+    grouped = attach(forms.rows, components, "form", "left", form="node", component="component")
+    grouped = grouped.withColumn("component", F.coalesce("component", "form"))
+    firsts = store(grouped.groupBy("component").agg(F.min("first").alias("keeper")), "firsts", forms)
+    keepers = store(attach(grouped, firsts, "component").select("form", "keeper"), "keepers", forms)
+    surplus = attach(suspects.rows, keepers, "form").where("place != keeper").select("place.*")
+    removals = surplus.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+    removals = store(removals, "removals", suspects)
+    discard(suspects, neighbours, forms, components, firsts, keepers)
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
+    n_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     outputs = {
         text_col: F.when(F.isnull("removed"), F.col("text")).otherwise(let(F.split("text", "\n"), remaining)),
-        "n_lines": F.when(F.col("text") != "", F.size(F.split("text", "\n"))).otherwise(0),
+        "n_lines": F.when(F.col("text") != "", n_breaks + 1).otherwise(0),
         "removed_lines": F.coalesce("removed", F.array().cast("array<int>")),
     }
     return unwrap(attach(rows, removals, "doc", "left"), outputs)
@@ -83,28 +97,22 @@ def dedup_lines(
 
 def _occurrences(rows: DataFrame, match: LineMatch) -> DataFrame:
     """``(form, fingerprint, place)`` of every line that has a word."""
-    lines = rows.select("doc.*", F.posexplode(F.split(text_of("text"), "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("words", match.words(F.col("line"))).withColumn("form", F.xxhash64("words"))
-    hashed = fingerprints(lines, ["form", "id", "digest", "line_no"], F.array_distinct("words"))
-    place = "struct(struct(id, digest) AS doc, line_no) AS place"
-    return hashed.where("n_features > 0").selectExpr("form", "fingerprint", place)
+    lines = numbered(rows).select("id", "digest", "row_no", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.where(F.col("line").rlike(r"\p{IsAlnum}")).withColumn("words", match.words(F.col("line")))
+    keys = ["form", "id", "digest", "row_no", "line_no"]
+    hashed = fingerprints(lines.withColumn("form", F.xxhash64("words")), keys, F.array_distinct("words"))
+    return hashed.selectExpr("form", "fingerprint", "struct(struct(id, digest) AS doc, line_no) AS place")
 
 
-def _linked_forms(forms: Stored, rows: DataFrame, match: LineMatch) -> Stored:
+def _linked_forms(members: Stored, neighbours: Stored, match: LineMatch) -> Stored:
     """The components of the graph of linked forms, found without comparing all forms that share a fingerprint.
 
     Each fingerprint has a leading form. Forms are first compared with their leader, and leaders of close
     fingerprints with each other. After that only candidates that are still unconnected need a comparison.
     """
-    classes = store(forms.rows.groupBy("fingerprint").count(), "classes")
-    close = close_pairs(classes.rows.select("fingerprint"), match.max_distance)
-    shared = classes.rows.where("count > 1").select("fingerprint", "fingerprint")
-    neighbours = store(close.rows.union(shared), "neighbours")
-    members = _spelled_out(forms, neighbours, rows, match)
-
-    leaders = store(members.rows.groupBy("fingerprint").agg(F.min("form").alias("leader")), "leaders")
+    leaders = store(members.rows.groupBy("fingerprint").agg(F.min("form").alias("leader")), "leaders", members)
     within = attach(members.rows.select("fingerprint", "form"), leaders, "fingerprint").where("form != leader")
-    across = attach(close.rows, leaders, "a", a="fingerprint", x="leader")
+    across = attach(neighbours.rows.where("a != b"), leaders, "a", a="fingerprint", x="leader")
     across = attach(across, leaders, "b", b="fingerprint", y="leader")
     judged = _judge(across.select("x", "y").union(within.select("form", "leader")), members, match)
     links = judged.rows.where("similar").drop("similar")
@@ -114,16 +122,16 @@ def _linked_forms(forms: Stored, rows: DataFrame, match: LineMatch) -> Stored:
         if not late.isEmpty():
             discard(components)
             components = connected_components(links.union(late.drop("similar")))
-    discard(classes, close, neighbours, members, leaders, judged)
+    discard(members, leaders, judged)
     return components
 
 
 def _spelled_out(forms: Stored, neighbours: Stored, rows: DataFrame, match: LineMatch) -> Stored:
     """``(form, fingerprint, spelling)`` of the forms that have candidates. No other line's text is kept."""
-    wanted = store(neighbours.rows.selectExpr("explode(array(a, b)) AS fingerprint").distinct(), "wanted")
+    wanted = store(neighbours.rows.selectExpr("explode(array(a, b)) AS fingerprint").distinct(), "wanted", neighbours)
     places = attach(forms.rows, wanted, "fingerprint", "semi").select("form", "fingerprint", "first.*")
     per_doc = places.groupBy("doc").agg(F.collect_list(F.struct("form", "fingerprint", "line_no")).alias("places"))
-    per_doc = store(per_doc, "places")
+    per_doc = store(per_doc, "places", forms)
 
     def spell(lines: Column) -> Column:
         return F.transform(
@@ -131,7 +139,7 @@ def _spelled_out(forms: Stored, neighbours: Stored, rows: DataFrame, match: Line
         )
 
     spelled = attach(rows.select("doc", "text"), per_doc, "doc").select(F.inline(let(F.split("text", "\n"), spell)))
-    members = store(spelled.drop("line_no").distinct(), "members")
+    members = store(spelled.drop("line_no").distinct(), "members", forms)
     discard(wanted, per_doc)
     return members
 
@@ -139,22 +147,46 @@ def _spelled_out(forms: Stored, neighbours: Stored, rows: DataFrame, match: Line
 def _judge(pairs: DataFrame, members: Stored, match: LineMatch) -> Stored:
     spelled = attach(pairs, members, "x", x="form", left="spelling")
     spelled = attach(spelled, members, "y", y="form", right="spelling")
+    # A comparison costs far more than its bytes suggest, so the pairs are dealt out evenly.
+    spelled = spelled.repartition(Limits.of(pairs.sparkSession).tasks_for(members.n_bytes // _BYTES_PER_ROW_OF_WORK))
     return store(spelled.select("x", "y", match.similar(F.col("left"), F.col("right")).alias("similar")), "judged")
 
 
 def _unconnected(members: Stored, neighbours: Stored, components: Stored) -> DataFrame:
     """The pairs ``(x, y)`` of forms with equal or close fingerprints that lie in different components."""
     placed = attach(members.rows, components, "form", "left", form="node", component="component")
-    placed = store(placed.selectExpr("fingerprint", "nvl(component, form) AS component", "form"), "placed")
-    cells = store(placed.rows.select("fingerprint", "component").distinct(), "cells")
+    placed = store(placed.selectExpr("fingerprint", "nvl(component, form) AS component", "form"), "placed", members)
+    cells = store(placed.rows.select("fingerprint", "component").distinct(), "cells", placed)
     apart = attach(neighbours.rows, cells, "a", a="fingerprint", of_a="component")
     apart = attach(apart, cells, "b", b="fingerprint", of_b="component").where("if(a = b, of_a < of_b, of_a != of_b)")
     apart = attach(apart, placed, ["a", "of_a"], a="fingerprint", of_a="component", x="form")
     apart = attach(apart, placed, ["b", "of_b"], b="fingerprint", of_b="component", y="form")
-    return apart.select("x", "y").repartition("x", "y")
+    return apart.select("x", "y")
+
+
+def _shared_length(a: Column, b: Column) -> Column:
+    """The length of a common subsequence of whole words, found greedily.
+
+    After a difference, the walk through ``b`` goes on where the next three words of ``a`` turn up.
+    """
+
+    def marked(form: Column) -> Column:
+        def mark(words: Column) -> Column:
+            phrases = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
+            return F.struct(words.alias("word"), phrases.alias("phrase"))
+
+        return let(F.split(form, " "), mark)
+
+    def walk(own: Column, other: Column) -> Column:
+        def step(state: Column, no: Column) -> Column:
+            found = F.array_position(F.slice(other.phrase, state.at + 1, _LOOK_AHEAD_WORDS), own.phrase[no]).cast("int")
+            ahead = F.when(F.get(other.word, state.at) == own.word[no], 1).otherwise(found)
+            moved = progress(state.at + ahead, state.shared + F.length(own.word[no]) + 1)
+            return F.when(ahead > 0, moved).otherwise(state)
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(own.word) - 1), progress(F.lit(0), F.lit(-1)), step).shared
 
+    def progress(at: Column, shared: Column) -> Column:
+        return F.struct(at.alias("at"), shared.alias("shared"))
 
-def _word_by_word(a: Column, b: Column) -> Column:
-    """An upper bound on the edit distance: the cost of rewriting each word that differs from its counterpart."""
-    costs = F.zip_with(a, b, lambda x, y: F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + 1))
-    return F.aggregate(costs, F.lit(0), lambda total, cost: total + cost)
+    return let(marked(a), lambda own: let(marked(b), lambda other: walk(own, other)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.llm.columns import doc_key, let, text_of, unwrap, wrap
+from rankloom.llm.columns import doc_key, let, numbered, text_of, unwrap, wrap
 from rankloom.llm.components import connected_components
 from rankloom.llm.simhash import close_pairs, fingerprints
 from rankloom.llm.tables import attach, discard, store
@@ -27,11 +27,8 @@ def label_near_duplicates(
     A null id takes part but names no group, unless the group has no other id. Repeated rows get equal
     results. Other columns are ignored, and an empty table gives an empty one.
     """
-    keys = docs.select(doc_key(id_col, text_col).alias("doc"))
-    groups = store(_groups(docs, shingle_words, max_distance, id_col, text_col), "groups")
-    return attach(keys, groups, "doc").select(
-        F.col("doc.id").alias(id_col), "fingerprint", F.col("keeper.id").alias("component_id")
-    )
+    groups = _groups(docs, shingle_words, max_distance, id_col, text_col)
+    return groups.select(F.col("doc.id").alias(id_col), "fingerprint", F.col("keeper.id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -44,7 +41,7 @@ def drop_near_duplicates(
     """
     rows = wrap(docs, doc=doc_key(id_col, text_col))
     keepers = _groups(docs, shingle_words, max_distance, id_col, text_col).where("doc = keeper")
-    keepers = store(keepers.select("doc", "repeated"), "keepers")
+    keepers = store(keepers.groupBy("doc").agg(F.expr("count(*) > 1 AS repeated")), "keepers")
     kept = attach(rows, keepers, "doc")
     if keepers.rows.where("repeated").isEmpty():
         return unwrap(kept)
@@ -54,25 +51,23 @@ def drop_near_duplicates(
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
-    """``(doc, fingerprint, repeated, keeper)`` for each distinct document."""
+    """``(doc, fingerprint, keeper)`` for each row."""
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
-    shingles = let(_words(text_of(text_col)), lambda words: _shingles(words, shingle_words))
-    featured = docs.select(doc_key(id_col, text_col).alias("doc"), shingles.alias("shingles"))
-    featured = featured.select("doc.*", "shingles", F.size("shingles").alias("n_shingles"))
-    hashed = fingerprints(featured, ["id", "digest", "n_shingles"], F.col("shingles"))
-    hashed = hashed.selectExpr("struct(id, digest) AS doc", "fingerprint", "n_features > n_shingles AS repeated")
-    hashed = store(hashed, "fingerprints")
+    rows = numbered(wrap(docs, doc=doc_key(id_col, text_col), text=text_of(text_col)))
+    shingles = let(_words(F.col("text")), lambda words: _shingles(words, shingle_words))
+    hashed = fingerprints(rows, ["id", "digest", "row_no"], shingles)
+    hashed = store(hashed.selectExpr("struct(id, digest) AS doc", "fingerprint"), "fingerprints")
 
     # Copies share a fingerprint, so however many there are, they enter the search as one row.
     first = F.expr("min(struct(doc.id IS NULL AS unnamed, doc)) AS first")
-    classes = store(hashed.rows.groupBy("fingerprint").agg(first), "classes")
-    links = close_pairs(classes.rows.select("fingerprint"), max_distance)
+    classes = store(hashed.rows.groupBy("fingerprint").agg(first), "classes", hashed)
+    links = close_pairs(classes, max_distance)
     components = connected_components(links.rows)
     linked = attach(classes.rows, components, "fingerprint", "left", fingerprint="node", component="component")
     linked = linked.withColumn("component", F.coalesce("component", "fingerprint"))
-    firsts = store(linked.groupBy("component").agg(F.min("first")["doc"].alias("keeper")), "firsts")
-    keepers = store(attach(linked, firsts, "component").select("fingerprint", "keeper"), "class-keepers")
+    firsts = store(linked.groupBy("component").agg(F.min("first")["doc"].alias("keeper")), "firsts", classes)
+    keepers = store(attach(linked, firsts, "component").select("fingerprint", "keeper"), "class-keepers", classes)
     discard(classes, links, components, firsts)
     return attach(hashed.rows, keepers, "fingerprint")
 

@@ -12,31 +12,39 @@ from rankloom.llm.tables import Stored, attach, discard, store
 
 BUCKET_ROWS = 1024
 
-# One sum counts two bits of the hashes, in its lower and its upper half.
-_BOTH_HALVES = 1 | 1 << 32
+# One sum counts four bits of the hashes, in lanes of 16 bits. Counts must stay below each lane's guard bit.
+_LANE_BITS, _GUARD_BIT = 16, 14
+_EACH_LANE = sum(1 << bit for bit in range(0, 64, _LANE_BITS))
+_BIT_BY_BIT = """transform(array(transform(features, feature -> xxhash64(feature))), hashes -> aggregate(
+    sequence(0, 63),
+    0L,
+    (bits, bit) -> bits | shiftleft(bigint(size(filter(hashes, h -> getbit(h, bit) = 1)) > size(hashes) div 2), bit)))[0]"""
 
 
 def fingerprints(rows: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
-    """``(*keys, fingerprint, n_features)``: a bit is 1 if it is set in the XXH64 of over half the features.
+    """``(*keys, fingerprint)``: a bit is 1 if it is set in the XXH64 of over half the features.
 
-    ``features`` is an array of strings; without any, the fingerprint is zero. Rows with equal keys pool their
-    features. The bits are counted before the shuffle, which carries one row per key.
+    ``features`` is an array of strings; without any, the fingerprint is zero. The keys must be unique. The bits are
+    counted in generated code before the shuffle, and bit by bit for the rare rows too long for the counters.
     """
-    exploded = rows.select(*keys, F.explode_outer(features).alias("feature"))
-    hashed = exploded.selectExpr(*keys, "nvl2(feature, xxhash64(feature), 0L) AS hash", "nvl2(feature, 1, 0) AS one")
-    sums = (F.expr(f"sum(shiftrightunsigned(hash, {bit}) & {_BOTH_HALVES}L) AS ones_{bit}") for bit in range(32))
-    counted = hashed.groupBy(*keys).agg(F.sum("one").alias("n_features"), *sums)
-    # The sign of half - count tells whether the count is over half.
+    featured = rows.select(*keys, features.alias("features"))
+    is_long = f"size(features) >= {1 << _GUARD_BIT}"
+    exploded = featured.selectExpr(*keys, "features", f"if({is_long}, {_BIT_BY_BIT}, 0L) AS known").selectExpr(
+        *keys, "known", f"explode_outer(if({is_long}, NULL, features)) AS feature"
+    )
+    hashed = exploded.selectExpr("*", "nvl2(feature, xxhash64(feature), 0L) AS hash")
+    sums = (F.expr(f"sum(shiftrightunsigned(hash, {bit}) & {_EACH_LANE}L) AS ones_{bit}") for bit in range(_LANE_BITS))
+    halves = F.expr(f"(shiftright(count(feature), 1) + {1 << _GUARD_BIT}) * {_EACH_LANE}L AS halves")
+    # Taking a count from half the features borrows the lane's guard bit exactly if the count is a majority.
     majorities = (
-        f"shiftleft(shiftrightunsigned(shiftright(n_features, 1) - ({count}), 63), {bit + shift})"
-        for bit in range(32)
-        for shift, count in ((0, f"ones_{bit} & {2**32 - 1}L"), (32, f"shiftright(ones_{bit}, 32)"))
+        f"shiftleft(shiftright(~(halves - ones_{bit}), {_GUARD_BIT}) & {_EACH_LANE}L, {bit})" for bit in range(_LANE_BITS)
     )
-    return counted.selectExpr(*keys, f"{' | '.join(majorities)} AS fingerprint", "n_features")
+    counted = hashed.groupBy(*keys, "known").agg(halves, *sums)
+    return counted.selectExpr(*keys, f"known | {' | '.join(majorities)} AS fingerprint")
 
 
-def close_pairs(distinct: DataFrame, max_distance: int, bucket_rows: int = BUCKET_ROWS) -> Stored:
-    """All ``(a, b)``, ``a < b``, of a column of distinct fingerprints that differ in at most ``max_distance`` bits.
+def close_pairs(distinct: Stored, max_distance: int, bucket_rows: int = BUCKET_ROWS) -> Stored:
+    """All ``(a, b)``, ``a < b``, of a table's distinct fingerprints that differ in at most ``max_distance`` bits.
 
     The bits are cut into ``max_distance + 1`` blocks, so a close pair agrees in one of them and meets in that
     block's bucket. A bucket of over ``bucket_rows`` rows is split in the same way on its remaining bits.
@@ -45,19 +53,19 @@ def close_pairs(distinct: DataFrame, max_distance: int, bucket_rows: int = BUCKE
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
     n_blocks, n_bits = max_distance + 1, 64
-    rows = distinct.toDF("fingerprint").selectExpr("fingerprint", "0L AS bucket", "fingerprint AS rest")
+    rows = distinct.rows.selectExpr("fingerprint", "0L AS bucket", "fingerprint AS rest")
     found, working = [], []
     while width := n_bits // n_blocks:
         rows = rows.select("fingerprint", F.inline(F.array(*(_block(no, width) for no in range(n_blocks)))))
         n_bits -= width
-        crowded = store(rows.groupBy("bucket").count().where(F.col("count") > bucket_rows), "crowded")
+        crowded = store(rows.groupBy("bucket").count().where(F.col("count") > bucket_rows), "crowded", distinct)
         working.append(crowded)
         if not crowded.n_rows:
             break
         found.append(_verified(attach(rows, crowded, "bucket", "anti"), max_distance))
         working.append(store(attach(rows, crowded, "bucket", "semi"), "crowds"))
         rows = working[-1].rows
-    pairs = store(reduce(DataFrame.union, found, _verified(rows, max_distance)).distinct(), "close")
+    pairs = store(reduce(DataFrame.union, found, _verified(rows, max_distance)).distinct(), "close", distinct)
     discard(*working)
     return pairs
 
