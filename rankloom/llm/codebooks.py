@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_LLOYD_ROUNDS = 12
+_LLOYD_PASSES = 12
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 def _k_means(points: np.ndarray, n_centroids: int) -> np.ndarray:
     first_seen = {point.tobytes(): no for no, point in reversed(list(enumerate(points)))}
     centroids = points[sorted(first_seen.values())[:n_centroids]]
-    for _ in range(_LLOYD_ROUNDS):
+    for _ in range(_LLOYD_PASSES):
         nearest = _nearest(points, centroids)
         for no in np.unique(nearest):
             centroids[no] = points[nearest == no].mean(axis=0)

@@ -32,7 +32,7 @@ def doc_key(id_col: str, text_col: str) -> Column:
 
 
 def numbered(rows: DataFrame) -> DataFrame:
-    """``(id, digest, row_no, text)`` from ``doc`` and ``text``. Sorting first makes a retried task give the same numbers."""
+    """``(id, digest, row_no, text)`` from ``doc`` and ``text``. Sorting gives a retried task the same numbers."""
     in_order = rows.select("doc.*", "text").sortWithinPartitions("id", "digest")
     return in_order.withColumn("row_no", F.monotonically_increasing_id())
 

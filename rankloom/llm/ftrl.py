@@ -30,7 +30,7 @@ class Ftrl:
     def learn(
         self, z: np.ndarray, n: np.ndarray, values: np.ndarray, examples: Iterable[tuple[np.ndarray, int]]
     ) -> None:
-        """Update ``z`` and ``n`` in place. An example is its distinct coordinates, which have fixed ``values``, and a label."""
+        """Update ``z`` and ``n`` in place. An example is a label with distinct coordinates, of fixed ``values``."""
         for active, label in examples:
             own_z, own_n, x = z[active], n[active], values[active]
             weights = self.weights(own_z, own_n)

@@ -59,18 +59,24 @@ def dedup_lines(
     of the same names, and an empty table gives an empty one. Forms are told apart by a 64-bit hash.
     """
     rows = wrap(docs, doc=doc_key(id_col, text_col), text=F.col(text_col).cast("string"))
-    occurrences = store(_occurrences(rows, match), "lines")
-    classes = occurrences.rows.groupBy("fingerprint").agg(F.expr("count(*) AS n"), F.expr("min(form) < max(form) AS mixed"))
-    classes = store(classes, "classes", occurrences)
-    close = close_pairs(classes, match.max_distance)
-    # Most lines share neither their fingerprint nor a close one, and take no further part.
-    alike = classes.rows.where("n > 1").select("fingerprint").union(close.rows.selectExpr("explode(array(a, b))"))
-    alike = store(alike.distinct(), "alike", classes)
-    suspects = store(attach(occurrences.rows, alike, "fingerprint", "semi"), "suspects", occurrences)
-    mixed = classes.rows.where("mixed").select("fingerprint", "fingerprint")
-    neighbours = store(close.rows.union(mixed), "neighbours", classes)
-    discard(occurrences, classes, close, alike)
+    removals = _removals(rows, match)
+
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
+
+    n_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    outputs = {
+        text_col: F.when(F.isnull("removed"), F.col("text")).otherwise(let(F.split("text", "\n"), remaining)),
+        "n_lines": F.when(F.col("text") != "", n_breaks + 1).otherwise(0),
+        "removed_lines": F.coalesce("removed", F.array().cast("array<int>")),
+    }
+    return unwrap(attach(rows, removals, "doc", "left"), outputs)
 
+
+def _removals(rows: DataFrame, match: LineMatch) -> Stored:
+    """``(doc, removed)``: the numbers of the lines that aren't the first of their group."""
+    suspects, neighbours = _suspects(rows, match)
     forms = store(suspects.rows.groupBy("form", "fingerprint").agg(F.min("place").alias("first")), "forms", suspects)
     components = _linked_forms(_spelled_out(forms, neighbours, rows, match), neighbours, match)
     grouped = attach(forms.rows, components, "form", "left", form="node", component="component")
@@ -81,23 +87,28 @@ def dedup_lines(
     removals = surplus.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     removals = store(removals, "removals", suspects)
     discard(suspects, neighbours, forms, components, firsts, keepers)
+    return removals
 
-    def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
-        return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
-    n_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    outputs = {
-        text_col: F.when(F.isnull("removed"), F.col("text")).otherwise(let(F.split("text", "\n"), remaining)),
-        "n_lines": F.when(F.col("text") != "", n_breaks + 1).otherwise(0),
-        "removed_lines": F.coalesce("removed", F.array().cast("array<int>")),
-    }
-    return unwrap(attach(rows, removals, "doc", "left"), outputs)
+def _suspects(rows: DataFrame, match: LineMatch) -> tuple[Stored, Stored]:
+    """The occurrences that may have a duplicate, and the fingerprints ``(a, b)`` between which forms may link."""
+    occurrences = store(_occurrences(rows, match), "lines")
+    sizes = F.expr("count(*) AS n"), F.expr("min(form) < max(form) AS mixed")
+    classes = store(occurrences.rows.groupBy("fingerprint").agg(*sizes), "classes", occurrences)
+    close = close_pairs(classes, match.max_distance)
+    # Most lines share neither their fingerprint nor a close one, and take no further part.
+    alike = classes.rows.where("n > 1").select("fingerprint").union(close.rows.selectExpr("explode(array(a, b))"))
+    alike = store(alike.distinct(), "alike", classes)
+    suspects = store(attach(occurrences.rows, alike, "fingerprint", "semi"), "suspects", occurrences)
+    mixed = classes.rows.where("mixed").select("fingerprint", "fingerprint")
+    neighbours = store(close.rows.union(mixed), "neighbours", classes)
+    discard(occurrences, classes, close, alike)
+    return suspects, neighbours
 
 
 def _occurrences(rows: DataFrame, match: LineMatch) -> DataFrame:
     """``(form, fingerprint, place)`` of every line that has a word."""
-    lines = numbered(rows).select("id", "digest", "row_no", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = numbered(rows).select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(r"\p{IsAlnum}")).withColumn("words", match.words(F.col("line")))
     keys = ["form", "id", "digest", "row_no", "line_no"]
     hashed = fingerprints(lines.withColumn("form", F.xxhash64("words")), keys, F.array_distinct("words"))

@@ -46,7 +46,7 @@ def drop_near_duplicates(
     if keepers.rows.where("repeated").isEmpty():
         return unwrap(kept)
     one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-    of_repeated = kept.where("repeated").groupBy("doc").agg(one_row)
+    of_repeated = kept.where("repeated").groupBy("doc.id", "doc.digest").agg(one_row)
     return unwrap(kept.where("NOT repeated").select("row").union(of_repeated.select("row")))
 
 
@@ -80,5 +80,7 @@ def _words(text: Column) -> Column:
 
 
 def _shingles(words: Column, length: int) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(1)))
-    return F.transform(firsts, lambda word, at: F.concat_ws(" ", word, *(F.get(words, at + n) for n in range(1, length))))
+    def shingle(word: Column, at: Column) -> Column:
+        return F.concat_ws(" ", word, *(F.get(words, at + ahead) for ahead in range(1, length)))
+
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(1))), shingle)

@@ -87,11 +87,14 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
-    """One row per sequence: its padded ``ids``, ``n_tokens`` before padding, and its pieces' ``doc_ids`` and ``offsets``."""
-    padding = F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), (sequence_length - F.col("n_tokens")).cast("int"))
-    gathered = pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("all")
-    )
+    """One row per sequence: its ``ids``, ``n_tokens`` before padding, and its pieces' ``doc_ids`` and ``offsets``.
+
+    A short sequence is padded to the full length, unless its own is a power of two.
+    """
+    n_padding = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(sequence_length - F.col("n_tokens"))
+    padding = F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), n_padding.cast("int"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    gathered = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("all"))
     return gathered.select(
         "sequence_id",
         F.concat(F.aggregate("all.ids", F.lit(b""), lambda a, b: F.concat(a, b)), F.unhex(padding)).alias("ids"),

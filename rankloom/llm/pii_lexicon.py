@@ -12,8 +12,9 @@ class Kind(NamedTuple):
     lead: str = ""
 
 
-_SECRET_LABEL = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']?(?: {0,3}= {0,3}["']?|: ?["'])"""
-_BARE_LABEL = r"(?:(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key): ?|Bearer )"
+_SECRET_WORD = "(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
+_SECRET_LABEL = _SECRET_WORD + r"""["']?(?: {0,3}= {0,3}["']?|: ?["'])"""
+_BARE_LABEL = f"(?:{_SECRET_WORD}: ?|Bearer )"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abps]-|[sp]k_(?:live|test)_|sk-)"
 _SECRET_VALUE = r"[A-Za-z0-9_+/-](?:[A-Za-z0-9_+/.=@!#$%^&*~-]{4,}[A-Za-z0-9_+/=-])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"

@@ -29,7 +29,8 @@ _IDENTIFIER = _any_of(kind.pattern for kind in lexicon.KINDS.values())
 _NAME_WORD = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN = _any_of(chain(*lexicon.GIVEN_NAMES.values()))
 _TITLE = rf"{_any_of(lexicon.TITLES)}\.? "
-_PERSON = rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE}){{1,3}}|(?={_GIVEN} {_NAME_WORD}))({_NAME_WORD}(?: {_NAME_WORD}){{0,2}}){_END}"
+_NAME_CUE = rf"(?:(?:{_TITLE}){{1,3}}|(?={_GIVEN} {_NAME_WORD}))"
+_PERSON = rf"(?=\p{{Lu}}){_START}{_NAME_CUE}({_NAME_WORD}(?: {_NAME_WORD}){{0,2}}){_END}"
 
 
 def name_words(text: Column) -> Column:
@@ -40,7 +41,8 @@ def name_words(text: Column) -> Column:
 
 def mention_pattern(names: Column) -> Column:
     """Matches every identifier, and each of the ``name_words`` wherever it stands, so also a surname on its own."""
-    return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(_IDENTIFIER), F.nullif(names, F.lit(""))), F.lit(f"){_END}"))
+    alternatives = F.concat_ws("|", F.lit(_IDENTIFIER), F.nullif(names, F.lit("")))
+    return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
 
 
 def parse(mention: Column) -> Column:
@@ -72,7 +74,8 @@ def draw(kind: Column, value: Column, key: bytes, attempt: int) -> Column:
 
         def word(ending: str) -> Column:
             kept = F.regexp_extract(value, ending, 0)
-            return F.concat(scramble(F.left(value, F.length(value) - F.length(kept)), lexicon.WORD_ALPHABETS, "an"), kept)
+            stem = F.left(value, F.length(value) - F.length(kept))
+            return F.concat(scramble(stem, lexicon.WORD_ALPHABETS, "an"), kept)
 
         def digits(n_kept: int, n_dropped: int = 0) -> Column:
             middle = F.substr(value, F.lit(n_kept + 1), F.length(value) - n_kept - n_dropped)
@@ -96,13 +99,15 @@ def spell(mention: Column, surrogate: Column) -> Column:
     """The surrogate with the lead, the separators and the capitals of a parsed mention."""
     characters = F.split(surrogate, "")
     between = F.zip_with(F.split(mention.spelling, "[0-9A-Z]"), characters, lambda gap, new: F.concat_ws("", gap, new))
-    cased = F.zip_with(
-        F.split(mention.spelling, ""), characters, lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new)
-    )
+    cased = F.zip_with(F.split(mention.spelling, ""), characters, _in_case_of)
     spelled = F.when(mention.kind == "secret", characters).when(mention.kind.isin(*_NUMBERS, "iban"), between)
     return F.concat(mention.lead, F.array_join(spelled.otherwise(cased), ""))
 
 
+def _in_case_of(old: Column, new: Column) -> Column:
+    return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+
+
 def _hmac(key: bytes, message: Column) -> Column:
     """HMAC-SHA-256 (RFC 2104), in hexadecimal."""
     block = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
@@ -126,7 +131,7 @@ def _below(limit: Column, seed: Column, place: Column) -> Column:
 def _scramble(text: Column, alphabets: dict[str, str], seed: Column) -> Column:
     def replace(old: Column, place: Column) -> Column:
         alphabet = F.coalesce(*(F.when(old.rlike(pattern), letters) for pattern, letters in alphabets.items()), old)
-        return let(alphabet, lambda own: F.substr(own, _below(F.greatest(F.length(own), F.lit(1)), seed, place) + 1, F.lit(1)))
+        return let(F.split(alphabet, ""), lambda letters: letters[_below(F.size(letters), seed, place)])
 
     return F.array_join(F.transform(F.split(text, ""), replace), "")
 
@@ -135,7 +140,8 @@ def _ipv4(address: Column, seed: Column, keep_widths: bool) -> Column:
     def octet(old: Column, place: Column) -> Column:
         width = F.length(old)
         low, high = (F.element_at(F.lit(ends), width) for ends in ([1, 10, 100], [10, 100, 255]))
-        return (low + _below(high - low, seed, place) if keep_widths else _below(F.lit(256), seed, place)).cast("string")
+        new = low + _below(high - low, seed, place) if keep_widths else _below(F.lit(256), seed, place)
+        return new.cast("string")
 
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
@@ -152,5 +158,5 @@ def _with_iban_check(iban: Column) -> Column:
     """The account number with the two check digits of ISO 7064, mod 97-10."""
     country, account = F.substring(iban, 1, 2), F.substr(iban, F.lit(5))
     numbers = F.transform(F.split(F.concat(account, country, F.lit("00")), ""), lambda symbol: F.conv(symbol, 36, 10))
-    rest = F.aggregate(numbers, F.lit(0), lambda so_far, number: F.concat(so_far.cast("string"), number).cast("int") % 97)
+    rest = F.aggregate(numbers, F.lit(0), lambda left, right: F.concat(left.cast("string"), right).cast("int") % 97)
     return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)

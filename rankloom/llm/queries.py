@@ -18,7 +18,7 @@ from rankloom.llm.surrogates import replace_personal_data
 from rankloom.llm.tables import attach, discard, store
 from rankloom.llm.toxicity import ToxicityModel, ToxicityTrainer
 from rankloom.llm.url_rules import judge_urls
-from rankloom.sources.tables import read_table, small_table
+from rankloom.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
@@ -62,7 +62,8 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ``URL_RULES`` allow or block each page, and by which rule."""
-    rules = small_table(spark, URL_RULES, "verdict string, host string, path string")
+    listed = F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES)))
+    rules = spark.range(1, numPartitions=1).select(listed).toDF("verdict", "host", "path")
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 

@@ -18,7 +18,8 @@ _EACH_LANE = sum(1 << bit for bit in range(0, 64, _LANE_BITS))
 _BIT_BY_BIT = """transform(array(transform(features, feature -> xxhash64(feature))), hashes -> aggregate(
     sequence(0, 63),
     0L,
-    (bits, bit) -> bits | shiftleft(bigint(size(filter(hashes, h -> getbit(h, bit) = 1)) > size(hashes) div 2), bit)))[0]"""
+    (bits, bit) -> bits | shiftleft(bigint(size(filter(hashes, h -> getbit(h, bit) = 1)) > size(hashes) div 2), bit)
+))[0]"""
 
 
 def fingerprints(rows: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
@@ -37,7 +38,8 @@ def fingerprints(rows: DataFrame, keys: Sequence[str], features: Column) -> Data
     halves = F.expr(f"(shiftright(count(feature), 1) + {1 << _GUARD_BIT}) * {_EACH_LANE}L AS halves")
     # Taking a count from half the features borrows the lane's guard bit exactly if the count is a majority.
     majorities = (
-        f"shiftleft(shiftright(~(halves - ones_{bit}), {_GUARD_BIT}) & {_EACH_LANE}L, {bit})" for bit in range(_LANE_BITS)
+        f"shiftleft(shiftright(~(halves - ones_{bit}), {_GUARD_BIT}) & {_EACH_LANE}L, {bit})"
+        for bit in range(_LANE_BITS)
     )
     counted = hashed.groupBy(*keys, "known").agg(halves, *sums)
     return counted.selectExpr(*keys, f"known | {' | '.join(majorities)} AS fingerprint")

@@ -43,7 +43,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -
     vault = assign_surrogates(keyed, key)
     spelled = F.struct("no", "kind", shapes.spell(F.col("mention"), F.col("surrogate")).alias("new"))
     edits = attach(keyed, vault, ["kind", "value"]).groupBy("digest")
-    edits = store(edits.agg(F.max("names").alias("names"), F.sort_array(F.collect_list(spelled)).alias("edits")), "edits")
+    edits = edits.agg(F.max("names").alias("names"), F.sort_array(F.collect_list(spelled)).alias("edits"))
+    edits = store(edits, "edits", mentions)
     discard(mentions, vault)
 
     gaps = F.split("text", shapes.mention_pattern(F.col("names")))

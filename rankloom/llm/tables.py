@@ -36,7 +36,7 @@ def store(rows: DataFrame, name: str, like: Stored | None = None) -> Stored:
         rows = rows.coalesce(like.n_bytes // _TASK_BYTES + 1)
     folder = scratch_folder(rows.sparkSession, name)
     measured = Observation()
-    row_bytes = _HASH_ENTRY_BYTES + sum(_bytes(rows[field.name], field.dataType) for field in rows.schema)
+    row_bytes = _HASH_ENTRY_BYTES + _bytes(F.struct("*"), rows.schema)
     observed = rows.observe(measured, F.count("*").alias("n_rows"), F.sum(row_bytes).alias("n_bytes"))
     observed.write.options(**_PARQUET).parquet(folder.path)
     folder.file_system.deleteOnExit(folder.hadoop_path)

@@ -22,6 +22,7 @@ _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _SPELLED_BYTES = dict(enumerate(sorted(set(range(256)) - _PRINTABLE), start=0x100))
 
 _WORDS_PER_CALL = 128
+_LONG_WORD_BYTES = 256
 _SCAN_BYTES = 1 << 18
 
 # Classes of bytes. An _OPAQUE one may start white space or a special token; a _RARE one, a special token or a
@@ -42,8 +43,8 @@ class WordEncoder:
 
     Byte-level BPE never merges across the space before a word, nor from a letter into a full stop, comma or
     line break. Texts are cut there, and each distinct word of a batch is encoded once, by ``tiktoken`` over the
-    same vocabulary. Words that may hold a special token, or characters on which the two libraries' Unicode
-    versions may differ, go to the tokenizer itself. So do whole texts if it is of any other kind.
+    same vocabulary. Very long words, and those that may hold a special token or characters on which the libraries'
+    Unicode versions differ, go to the tokenizer itself. So do whole texts if it is of any other kind.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -65,7 +66,7 @@ class WordEncoder:
         """Each word's ids as bytes. Words that start with their space are encoded in runs and parted by length."""
         data, offsets = utf8(words)
         kinds, starts = _classify(np.append(data, np.uint8(32))), offsets[:-1]
-        rare = np.bitwise_or.reduceat(kinds, starts) & _RARE > 0
+        rare = (np.bitwise_or.reduceat(kinds, starts) & _RARE > 0) | (np.diff(offsets) > _LONG_WORD_BYTES)
         follows = (kinds[starts] & _SPACE > 0) & (kinds[starts + 1] & _OPAQUE == 0) & (np.diff(offsets) > 1)
         follows &= rare == np.roll(rare, 1)
         follows[::_WORDS_PER_CALL] = False
@@ -109,7 +110,8 @@ def _plain_vocabulary(definition: str) -> tuple[list[bytes], int]:
     """
     parts = json.loads(definition)
     model, splitter, specials = parts["model"], parts["pre_tokenizer"] or {}, parts["added_tokens"]
-    options = (parts["normalizer"], splitter.get("add_prefix_space"), model.get("dropout"), model.get("end_of_word_suffix"))
+    options = [parts["normalizer"], splitter.get("add_prefix_space"), model.get("dropout")]
+    options += [model.get("end_of_word_suffix"), model.get("continuing_subword_prefix")]
     if (model.get("type"), splitter.get("type"), splitter.get("use_regex", True)) != ("BPE", "ByteLevel", True):
         return [], 0
     if any(options) or any(own["lstrip"] or own["rstrip"] or own["single_word"] for own in specials):
