@@ -23,7 +23,7 @@ from rankloom.settings import Limits
 _MIN_STRIDE = 64
 # An index takes about this many times the space of its rows once a Python worker has unpacked it.
 _UNPACKED_SIZE = 4
-_MATCH = {"item_id": pa.int64(), "score": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()}
+_MATCH = {"item_id": pa.int64()} | dict.fromkeys(("score", "question_overlap", "answer_overlap"), pa.float64())
 
 
 @dataclass(frozen=True)
@@ -31,20 +31,19 @@ class LeakTest:
     """When a passage counts as a leak of an item.
 
     Retrieval: the item's BM25 score for the passage is at least ``min_score`` times its score for itself.
-    Verification: the passage has ``min_overlap`` of the word n-grams of the question, and of the answer too. A
-    question or answer of ``telling_words`` words is enough alone if the passage has ``telling_overlap`` of it.
+    Verification: the passage has ``min_overlap`` of the word n-grams of the question, and of the answer too. Where
+    it quotes only part of the item, ``telling_words`` of its words in a row are enough.
     Items under ``min_item_words`` words can't be told from chance and are not indexed.
     """
 
-    min_score: float = 0.5
+    min_score: float = 1 / 3
     min_overlap: float = 0.5
     telling_words: int = 13
-    telling_overlap: float = 0.8
     ngram: int = 3
     min_item_words: int = 5
     k1: float = 1.2
     b: float = 0.75
-    block_items: int = 8
+    block_items: int = 4
 
     def __post_init__(self) -> None:
         if not 0 < self.min_score <= 1:
@@ -53,9 +52,10 @@ class LeakTest:
     def verify(self, question: list[int], answer: list[int], passage: list[int]) -> tuple[float, float] | None:
         """The overlaps of question and answer if they amount to a leak. An empty part overlaps fully."""
         overlaps = self._overlap(question, passage), self._overlap(answer, passage)
-        parts = zip((question, answer), overlaps, strict=True)
-        telling = any(len(part) >= self.telling_words and share >= self.telling_overlap for part, share in parts)
-        return overlaps if telling or min(overlaps) >= self.min_overlap else None
+        if min(overlaps) >= self.min_overlap:
+            return overlaps
+        runs = _ngrams(question + answer, self.telling_words) if max(overlaps) else None
+        return overlaps if runs and runs & _ngrams(passage, self.telling_words) else None
 
     def _overlap(self, part: list[int], passage: list[int]) -> float:
         length = min(self.ngram, len(part))
@@ -98,11 +98,12 @@ def drop_contaminated(
 
 
 def _leaks(texts: DataFrame, items: DataFrame, test: LeakTest) -> Stored:
-    """``(doc, leaks)``. An index beyond the broadcast limit is cut into shards, and each takes a pass over the texts."""
+    """``(doc, leaks)``. An index beyond the broadcast limit is cut into shards, which each take a pass."""
     index = _bm25_index(items, test)
     n_shards = max(math.ceil(_UNPACKED_SIZE * index.n_bytes / Limits.of(texts.sparkSession).broadcast_bytes), 1)
     n_shards = min(n_shards, max(index.n_rows, 1))
-    found = [_search(texts, index.rows.where(f"pmod(item, {n_shards}) = {no}").toArrow(), test) for no in range(n_shards)]
+    shards = (index.rows.where(f"pmod(item, {n_shards}) = {no}").toArrow() for no in range(n_shards))
+    found = [_search(texts, shard, test) for shard in shards]
     matches = reduce(DataFrame.union, (table.rows for table in found))
     best = matches.groupBy("doc", "item_id").agg(F.max(F.struct(*_MATCH)).alias("leak"))
     leaks = store(best.groupBy("doc").agg(F.sort_array(F.collect_list("leak")).alias("leaks")), "leaks")
@@ -167,7 +168,7 @@ def _search(texts: DataFrame, shard: pa.Table, test: LeakTest) -> Stored:
 
 
 class _Matcher:
-    """Items of at most ``stride`` words, held against passages of twice that length that start every ``stride`` words."""
+    """Items of at most ``stride`` words, held against half-overlapping passages of twice that length."""
 
     def __init__(self, items: pa.Table, stride: int, test: LeakTest):
         self._items, self._stride, self._test = items, stride, test
