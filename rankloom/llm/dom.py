@@ -10,7 +10,8 @@ from dataclasses import dataclass, field
 from xxhash import xxh3_64_intdigest
 
 # Elements that make up running text, and those that only arrange it.
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr pre blockquote address caption figcaption summary".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = _HEADINGS | frozenset("p li dt dd tr pre blockquote address caption figcaption summary".split())
 FLOW = PROSE | frozenset("ul ol dl table thead tbody tfoot td th figure details".split())
 _CONTAINERS = frozenset("div section article main header footer nav aside form center fieldset hgroup".split())
 _BLOCKS = FLOW | _CONTAINERS
@@ -38,6 +39,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Class names that describe a state or a topic rather than the element's role.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -154,11 +157,14 @@ def _describe(tag: str, attributes: str) -> tuple[str, str | None]:
     if attributes:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values.get(name, "") for name in ("id", "class", "role"))
-        words = [word.lower() for word in _NAME_WORD.findall(names)]
+        words = [word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))]
         hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "").lower()))
     label = " ".join([tag, *words])
     if hidden or tag in _NOT_CONTENT:
         return label, "never"
+    if tag in _HEADINGS:
+        # A heading's id repeats its text, as in "related-work", and says nothing about its role.
+        return tag, None
     if tag == "form" or not _FURNITURE_WORDS.isdisjoint(words):
         return label, "furniture"
     return label, "header" if tag == "header" or not _HEADER_WORDS.isdisjoint(words) else None

@@ -14,6 +14,7 @@ _ATTENUATION = 0.9
 _TEMPLATE_SHARE = 0.2
 # Length still counts a little where no text varies at all, as on a host whose pages are all copies.
 _LEAST_IMPORTANCE = 0.01
+_LANDMARKS = ("article", "main")
 
 
 class SiteNode(NamedTuple):
@@ -35,23 +36,41 @@ def main_text(page: Page, site: Mapping[int, SiteNode], min_importance: float) -
         return " ".join(text for node, text in page.blocks if node is headline)
 
     above_headline = set(_lineage(headline))
-    top = next(
-        node for node in _lineage(body) if node in above_headline or node.tag in ("article", "main") or not node.parent
-    )
+    top = next((node for node in _lineage(body) if node in above_headline or node.tag in _LANDMARKS), None)
+    excluded = marks.keys() | _beside(top or body, is_certain=top is not None)
     importance = _peak_importance(page, known, marks, body)
     # If even the body repeats from page to page, the tree can't tell content from template within it.
     body_varies = importance[body] >= min_importance
-    kept, in_body = set(_lineage(body)) - set(_lineage(top.parent)), {body}
+    kept, in_body = set(_lineage(body)), {body}
     for node in page.nodes:
-        if node.parent in kept and node not in marks:
+        if node.parent in kept and node not in excluded:
             if node.parent in in_body:
                 in_body.add(node)
             if importance[node] >= min_importance or (node in in_body and (node.label in PROSE or not body_varies)):
                 kept.add(node)
     kept -= {node for node in _lineage(body.parent) if known[node].content < min_importance}
+    kept -= set(_lineage(top and top.parent))
     return " ".join(text for node, text in page.blocks if node in kept or node is headline)
 
 
+def _beside(branch: Node, is_certain: bool) -> set[Node]:
+    """The branches around the main one, except those built just like it, in which the article goes on.
+
+    Where no headline or landmark shows where the article begins, what stands before it is left to its importance.
+    """
+
+    def build(node: Node) -> tuple[str, set[str]]:
+        return node.label, {child.label for child in node.children if not child.is_flow and not child.mark}
+
+    others = set()
+    for node in _lineage(branch):
+        siblings = node.parent.children if node.parent else [node]
+        own, may_go_on = build(node), not is_certain or (node.label != node.tag and node.tag not in _LANDMARKS)
+        around = siblings if is_certain else siblings[siblings.index(node) :]
+        others.update(other for other in around if other is not node and not (may_go_on and build(other) == own))
+    return others
+
+
 def _lineage(node: Node | None) -> Iterator[Node]:
     while node:
         yield node
@@ -72,8 +91,10 @@ def _read_markup(page: Page) -> tuple[dict[Node, str], set[Node]]:
 
     marks: dict[Node, str] = {}
     for node in page.nodes:
-        # A form or a class like "has-sidebar" may wrap the content itself.
-        wraps = node in declared or (node.mark == "furniture" and node in titled and 2 * size[node] > size[None])
+        # A form or a class like "sidebar-layout" may wrap the content itself.
+        share = size[node] / max(size[None], 1)
+        holds_content = share > 0.5 if node in titled else share > 0.9 and not declared
+        wraps = node in declared or (node.mark == "furniture" and holds_content)
         inherited = marks.get(node.parent)
         if inherited not in (None, "header"):
             marks[node] = inherited
@@ -83,7 +104,7 @@ def _read_markup(page: Page) -> tuple[dict[Node, str], set[Node]]:
             marks[node] = inherited
 
     unmarked = [node for node in page.nodes if node in declared and node not in marks]
-    landmark = set([node for tag in ("article", "main") for node in unmarked if node.tag == tag][:1])
+    landmark = set([node for tag in _LANDMARKS for node in unmarked if node.tag == tag][:1])
     for node in page.nodes:
         if node.parent in landmark:
             landmark.add(node)

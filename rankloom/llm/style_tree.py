@@ -82,7 +82,8 @@ def _sight(page: Page) -> Iterator[tuple]:
         styles[node.path] += (child.label for child in node.children)
     for path, labels in styles.items():
         yield path, True, stable_hash("/".join(labels)), 1, 0
-    texts = Counter((node.path, text.encode().translate(None, b"0123456789") or text.encode()) for node, text in page.blocks)
+    blocks = ((node.path, text.encode()) for node, text in page.blocks)
+    texts = Counter((path, text.translate(None, b"0123456789") or text) for path, text in blocks)
     for (path, text), n in texts.items():
         yield path, False, xxh3_64_intdigest(text) >> 1, n, len(text)
 
