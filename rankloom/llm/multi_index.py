@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice, takewhile
 
 import numpy as np
@@ -16,6 +16,7 @@ from rankloom.functions.arrow import to_matrix
 from rankloom.llm.codebooks import Codebooks
 from rankloom.llm.tables import Stored, attach, discard, store
 from rankloom.llm.words import offsets_of, spread
+from rankloom.operators.sketches import lowest_hashes
 
 _MAX_CENTROIDS = 1024
 _QUERY_BLOCK_ROWS = 4096
@@ -80,20 +81,22 @@ class MultiIndex:
         """Fit ``n_centroids`` per half on at most ``sample_rows`` rows, chosen by hash, and index all rows."""
         if not 1 <= n_centroids <= _MAX_CENTROIDS:
             raise ValueError(f"n_centroids must be between 1 and {_MAX_CENTROIDS}")
-        rows = _usable(vectors, id_col, vector_col)
+        usable = store(_usable(vectors, id_col, vector_col).distinct(), "vectors")
+        rows = usable.rows
         usual = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
         if usual is None:
-            return cls(store(rows.withColumn("cell", F.lit(0)), "entries"), None)
+            return cls(replace(usable, rows=rows.withColumn("cell", F.lit(0))), None)
         dimension = usual["size"]
         rows = rows.where(F.size("vector") == dimension)
-        sample = rows.orderBy(F.xxhash64("id", "vector")).limit(sample_rows).toArrow()
+        sample = lowest_hashes(rows, F.xxhash64("id", "vector"), sample_rows, usual["count"]).toArrow()
         codebooks = Codebooks.fit(to_matrix(sample["vector"], dimension), n_centroids)
 
         @F.arrow_udf("bigint")
         def cell_of(own: pa.Array) -> pa.Array:
             return pa.array(codebooks.cells(to_matrix(own, dimension)))
 
-        entries = store(rows.distinct().withColumn("cell", cell_of("vector")), "entries")
+        entries = store(rows.withColumn("cell", cell_of("vector")), "entries")
+        discard(usable)
         counted = entries.rows.groupBy("cell").count().toArrow()
         cell_sizes = np.zeros(codebooks.n_cells, np.int64)
         cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
@@ -117,8 +120,8 @@ class MultiIndex:
         if self.entries.n_rows <= k + 1:
             return k + 1
         layout = self.layout
-        pilots = self.entries.rows.select("id", "vector").orderBy(F.xxhash64("vector", "id")).limit(n_pilots)
-        pilots = store(pilots, "pilots")
+        pilots = lowest_hashes(self.entries.rows, F.xxhash64("vector", "id"), n_pilots, self.entries.n_rows)
+        pilots = store(pilots.drop("cell"), "pilots")
         truth = self._nearest(pilots.rows, k, self.entries.n_rows)
         wanted = truth.groupBy(F.col("query_id").alias("id")).agg(F.collect_list("cell").alias("cells"))
 
@@ -172,7 +175,7 @@ class MultiIndex:
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = vectors.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")).toDF("id", "vector")
     return rows.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
 
 
@@ -195,8 +198,8 @@ def _rerank(entries: pa.Table, probes: pa.Table, k: int) -> pa.Table:
             places += own[best].tolist()
             scores += exact[best].tolist()
     nearest = entries.select(["id", "cell"]).take(pa.array(places, pa.int64()))
-    query_ids = probes["id"].take(pa.array(rows, pa.int64()))
-    return pa.table([query_ids, *nearest.columns, pa.array(scores, pa.float64())], ["query_id", "vec_id", "cell", "score"])
+    columns = [probes["id"].take(pa.array(rows, pa.int64())), *nearest.columns, pa.array(scores, pa.float64())]
+    return pa.table(columns, ["query_id", "vec_id", "cell", "score"])
 
 
 def _kth_id_value(values: np.ndarray, ids: np.ndarray, k: int) -> float:

@@ -8,13 +8,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankloom.llm.columns import text_of, unwrap, wrap
 from rankloom.llm.ftrl import Ftrl, sigmoid
 from rankloom.llm.tables import Stored, attach, discard, store
 from rankloom.llm.words import HashSlots, Words, distinct, mix, text_chunks
+from rankloom.operators.sketches import lowest_hashes
 
 # Pairs of words this far apart are features: bigrams, and skip-grams that leave one word out.
 _PAIR_DISTANCES = (1, 2)
@@ -72,7 +73,7 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class ToxicityTrainer:
-    """Fits on at most ``max_rows`` distinct labelled texts, chosen by hash, and at most ``max_features`` features.
+    """Fits ``max_features`` on distinct labelled texts chosen by hash, up to ``max_rows`` and ``max_bytes``.
 
     The sample is dealt into shards of about ``shard_bytes``. A feature is admitted once it occurs twice in a shard,
     and its value is the size of its log-count ratio (Wang and Manning, 2012), so that L1 spares rare but telling
@@ -81,6 +82,7 @@ class ToxicityTrainer:
     """
 
     max_rows: int = 50_000
+    max_bytes: int = 1 << 30
     max_features: int = 1 << 19
     epochs: int = 4
     shard_bytes: int = 16 << 20
@@ -114,10 +116,13 @@ class ToxicityTrainer:
 
     def _sample(self, labelled: DataFrame) -> Stored:
         keyed = labelled.where("label IS NOT NULL").withColumn("digest", F.xxhash64("text"))
-        votes = keyed.groupBy("digest").agg(F.expr("avg(int(label)) >= 0.5 AS label"))
-        chosen = store(votes.orderBy("digest").limit(self.max_rows), "chosen")
+        votes = keyed.groupBy("digest").agg(F.expr("avg(int(label)) >= 0.5 label"), F.expr("max(octet_length(text)) n"))
+        votes = store(votes, "votes")
+        drawn = lowest_hashes(votes.rows, F.col("digest"), self.max_rows, votes.n_rows)
+        drawn = drawn.withColumn("before", F.sum("n").over(Window.orderBy("digest")) - F.col("n"))
+        chosen = store(drawn.where(F.col("before") < self.max_bytes).select("digest", "label"), "chosen")
         sample = store(attach(keyed.drop("label"), chosen, "digest").distinct(), "sample")
-        discard(chosen)
+        discard(votes, chosen)
         return sample
 
     def _admit(self, sharded: DataFrame) -> np.ndarray:
@@ -199,6 +204,7 @@ def _encode(sharded: DataFrame, features: np.ndarray) -> DataFrame:
         text_no, slot = _present(shard["text"].combine_chunks(), HashSlots(known.value))
         bias = np.int32(len(known.value)).tobytes()
         examples = [own.tobytes() + bias for own in np.split(slot, np.searchsorted(text_no, range(1, len(shard))))]
-        return pa.table({"shard": [shard["shard"][0].as_py()], "examples": [examples], "labels": [shard["label"].to_pylist()]})
+        row = {"shard": shard["shard"][0].as_py(), "examples": examples, "labels": shard["label"].to_pylist()}
+        return pa.Table.from_pylist([row])
 
     return sharded.groupBy("shard").applyInArrow(encode, "shard bigint, examples array<binary>, labels array<boolean>")
