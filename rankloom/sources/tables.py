@@ -12,15 +12,14 @@ from pyspark.sql.types import StructType
 
 FACTORS = "id bigint, features array<double>"
 LINES = "line_id bigint, file_name string, line string"
+EVENTS = "event_id bigint, user_id bigint, item_id bigint, rating double, rated_at timestamp, received_at timestamp"
 
 SCHEMAS = {
     "ratings": "rating_id bigint, user_id bigint, item_id bigint, rating double, rated_at timestamp",
     "rating_csv_lines": LINES,
     "rating_dat_lines": LINES,
-    "rating_events": (
-        "event_id bigint, user_id bigint, item_id bigint, rating double, "
-        "rated_at timestamp, received_at timestamp"
-    ),
+    "rating_events": EVENTS,
+    "drift_events": EVENTS,
     "score_requests": "request_id bigint, user_id bigint, item_id bigint, requested_at timestamp",
     "user_factors": FACTORS,
     "item_factors": FACTORS,

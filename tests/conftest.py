@@ -14,7 +14,9 @@ _SMALL_DATA = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "4g",
     "spark.buffer.pageSize": "1m",
-    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": (
+        "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn256m -XX:TieredStopAtLevel=1"
+    ),
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",

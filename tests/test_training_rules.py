@@ -173,9 +173,9 @@ def test_shuffled_sgd_learns_repeatably_and_not_in_log_order(spark, small_dir):
 
 
 def test_shuffled_sgd_depends_neither_on_cores_nor_on_task_size(spark, tmp_path, set_limits, monkeypatch):
-    ratings, start = skewed_problem(400, 100, 30)
+    ratings, start = skewed_problem(400, 900, 900)
     models = []
-    for cores, task_rows in ((4, 1_000_000), (1, 1_000_000), (3, 100)):
+    for cores, task_rows in ((4, 1_000_000), (1, 1_000_000), (3, 40)):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         set_limits(task_rows)
         method = PerRatingSGD(blocks=2, shuffle_seed=1)
