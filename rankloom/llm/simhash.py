@@ -12,9 +12,10 @@ from rankloom.llm.tables import Stored, attach, discard, store
 
 BUCKET_ROWS = 1024
 
-# One sum counts four bits of the hashes, in lanes of 16 bits. Counts must stay below each lane's guard bit.
-_LANE_BITS, _GUARD_BIT = 16, 14
-_EACH_LANE = sum(1 << bit for bit in range(0, 64, _LANE_BITS))
+# Many bits are counted by one addition: first those of seven features in lanes of 4 bits, then all in lanes of 16,
+# where counts must stay below the guard bit.
+_GROUP_FEATURES, _NIBBLE_BITS, _LANE_BITS, _GUARD_BIT = 7, 4, 16, 14
+_EACH_NIBBLE, _EACH_LANE = 0x1111111111111111, 0x0001000100010001
 _BIT_BY_BIT = """transform(array(transform(features, feature -> xxhash64(feature))), hashes -> aggregate(
     sequence(0, 63),
     0L,
@@ -30,18 +31,16 @@ def fingerprints(rows: DataFrame, keys: Sequence[str], features: Column) -> Data
     """
     featured = rows.select(*keys, features.alias("features"))
     is_long = f"size(features) >= {1 << _GUARD_BIT}"
-    exploded = featured.selectExpr(*keys, "features", f"if({is_long}, {_BIT_BY_BIT}, 0L) AS known").selectExpr(
-        *keys, "known", f"explode_outer(if({is_long}, NULL, features)) AS feature"
-    )
-    hashed = exploded.selectExpr("*", "nvl2(feature, xxhash64(feature), 0L) AS hash")
-    sums = (F.expr(f"sum(shiftrightunsigned(hash, {bit}) & {_EACH_LANE}L) AS ones_{bit}") for bit in range(_LANE_BITS))
-    halves = F.expr(f"(shiftright(count(feature), 1) + {1 << _GUARD_BIT}) * {_EACH_LANE}L AS halves")
+    firsts = f"if({is_long}, NULL, sequence(0, size(features), {_GROUP_FEATURES}))"
+    groups = featured.selectExpr("*", f"if({is_long}, {_BIT_BY_BIT}, 0L) AS known")
+    groups, sums = _bit_counts(groups.selectExpr("*", f"explode_outer({firsts}) AS first"))
+    halves = F.expr(f"(max(nvl2(first, size(features), 0)) div 2 + {1 << _GUARD_BIT}) * {_EACH_LANE}L AS halves")
     # Taking a count from half the features borrows the lane's guard bit exactly if the count is a majority.
     majorities = (
         f"shiftleft(shiftright(~(halves - ones_{bit}), {_GUARD_BIT}) & {_EACH_LANE}L, {bit})"
         for bit in range(_LANE_BITS)
     )
-    counted = hashed.groupBy(*keys, "known").agg(halves, *sums)
+    counted = groups.groupBy(*keys, "known").agg(halves, *sums)
     return counted.selectExpr(*keys, f"known | {' | '.join(majorities)} AS fingerprint")
 
 
@@ -72,6 +71,19 @@ def close_pairs(distinct: Stored, max_distance: int, bucket_rows: int = BUCKET_R
     return pairs
 
 
+def _bit_counts(groups: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Hash a group of ``features`` from ``first`` on. Lane ``j`` of aggregate ``ones_i`` counts bit ``16j + i``."""
+    members = range(_GROUP_FEATURES)
+    hashes = (f"if(first + {no} < size(features), xxhash64(features[first + {no}]), 0L) AS h{no}" for no in members)
+    nibbles = (
+        " + ".join(f"(shiftright(h{no}, {bit}) & {_EACH_NIBBLE}L)" for no in members) + f" AS nibbles_{bit}"
+        for bit in range(_NIBBLE_BITS)
+    )
+    lanes = (f"shiftright(nibbles_{bit % _NIBBLE_BITS}, {bit - bit % _NIBBLE_BITS})" for bit in range(_LANE_BITS))
+    sums = [F.expr(f"sum({lane} & {15 * _EACH_LANE}L) AS ones_{bit}") for bit, lane in enumerate(lanes)]
+    return groups.selectExpr("*", *hashes).selectExpr("*", *nibbles), sums
+
+
 def _block(no: int, width: int) -> Column:
     """The bucket for one block of the bits in ``rest``, and those bits without the block."""
     below, above = no * width, (no + 1) * width
