@@ -36,10 +36,11 @@ class LineMatch:
         return F.array_remove(F.split(lowered, _BETWEEN_WORDS), "")
 
     def similar(self, a: Column, b: Column) -> Column:
-        """Whether two forms are within the edit distance. Two linear bounds spare most pairs the full table."""
+        """Whether two forms are within the edit distance. Linear bounds spare most pairs the full table."""
         allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - self.min_similarity) + 1e-9).cast("int")
         return (
             F.when(F.abs(F.length(a) - F.length(b)) > allowed, False)
+            .when(_word_by_word(F.split(a, " "), F.split(b, " ")) <= allowed, True)
             .when(F.length(a) + F.length(b) - 2 * _shared_length(a, b) <= allowed, True)
             .otherwise(F.call_function("levenshtein", a, b, allowed) >= 0)
         )
@@ -175,6 +176,12 @@ def _unconnected(members: Stored, neighbours: Stored, components: Stored) -> Dat
     return apart.select("x", "y")
 
 
+def _word_by_word(a: Column, b: Column) -> Column:
+    """An upper bound on the edit distance: the cost of rewriting each word that differs from its counterpart."""
+    costs = F.zip_with(a, b, lambda x, y: F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + 1))
+    return F.aggregate(costs, F.lit(0), lambda total, cost: total + cost)
+
+
 def _shared_length(a: Column, b: Column) -> Column:
     """The length of a common subsequence of whole words, found greedily.
 
