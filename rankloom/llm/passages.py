@@ -42,7 +42,7 @@ def window_hashes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def locate_repeats(texts: pa.Array, copies: np.ndarray, elsewhere: np.ndarray, window: int) -> np.ndarray:
-    """Rows ``(text_no, start, stop)``: every occurrence, in words, of a passage that recurs.
+    """Rows ``(text_no, start, stop)``: the occurrences of the passages that recur, in words, merged where they touch.
 
     Each text stands for a number of ``copies``. ``elsewhere`` has the hashes of windows that other shards hold.
     """
@@ -61,7 +61,8 @@ def locate_repeats(texts: pa.Array, copies: np.ndarray, elsewhere: np.ndarray, w
     text_no, last, passage = np.array(hits, np.int64).reshape(-1, 3).T
     # The automaton compares the words themselves, so a passage that only a hash collision proposed is met once.
     recurs = (np.bincount(passage, copies[text_no], len(firsts)) > 1) | is_shared
-    return np.column_stack([text_no, last + 1 - lengths[passage], last + 1])[recurs[passage]]
+    text_no, stop, length = np.array([text_no, last + 1, lengths[passage]])[:, recurs[passage]]
+    return np.column_stack(_runs(words, _covered(words, text_no, stop - length, stop)))
 
 
 def _confirm(words: Words, copies: np.ndarray, elsewhere: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -90,17 +91,12 @@ def cut_spans(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
     """Each text's word counts, the words outside its ``(start, stop)`` spans, and those spans merged."""
     words = Words.exact(texts)
     n_texts, n_words = len(texts), np.diff(words.bounds)
-    base = np.repeat(words.bounds[:-1], pc.list_value_length(spans).fill_null(0).to_numpy())
-    opened, closed = (np.bincount(base + end.to_numpy(), minlength=len(words) + 1) for end in spans.flatten().flatten())
-    covered = np.cumsum(opened - closed)[:-1] > 0
-    removed = np.flatnonzero(covered)
-    text_no = words.text_no[removed]
-    n_removed = np.bincount(text_no, minlength=n_texts)
-
-    heads = np.flatnonzero(np.diff(removed + text_no, prepend=-2) > 1)
-    start = removed[heads] - words.bounds[text_no[heads]]
-    merged = pa.StructArray.from_arrays([start, start + np.diff(heads, append=len(removed))], ["start", "stop"])
-    offsets = pa.array(offsets_of(np.bincount(text_no[heads], minlength=n_texts)), pa.int32())
+    text_no = np.repeat(np.arange(n_texts), pc.list_value_length(spans).fill_null(0).to_numpy())
+    covered = _covered(words, text_no, *(end.to_numpy() for end in spans.flatten().flatten()))
+    n_removed = np.bincount(words.text_no[covered], minlength=n_texts)
+    text_no, *ends = _runs(words, covered)
+    merged = pa.StructArray.from_arrays(ends, ["start", "stop"])
+    offsets = pa.array(offsets_of(np.bincount(text_no, minlength=n_texts)), pa.int32())
     columns = {
         "text": words.joined(np.flatnonzero(~covered), n_words - n_removed),
         "n_words": n_words,
@@ -108,3 +104,18 @@ def cut_spans(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
         "removed_spans": pa.ListArray.from_arrays(offsets, merged),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+
+def _covered(words: Words, text_no: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """For each word, whether it lies in one of the spans."""
+    opened, closed = (np.bincount(words.bounds[text_no] + end, minlength=len(words) + 1) for end in (start, stop))
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
+def _runs(words: Words, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The reverse of ``_covered``, with as few spans as possible."""
+    inside = np.flatnonzero(covered)
+    heads = np.flatnonzero(np.diff(inside + words.text_no[inside], prepend=-2) > 1)
+    text_no = words.text_no[inside[heads]]
+    start = inside[heads] - words.bounds[text_no]
+    return text_no, start, start + np.diff(heads, append=len(inside))

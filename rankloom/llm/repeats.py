@@ -68,10 +68,11 @@ def _stretches(texts: DataFrame, window: int) -> Stored:
 
     runs = store(texts.mapInArrow(find_anchors, "key binary, start bigint, stop bigint, anchor bigint"), "anchors")
     owners = runs.rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min(F.hash("key")).alias("owner"))
-    owners = store(owners.where("n > 1").drop("n"), "owners")
+    owners = store(owners.where("n > 1").drop("n"), "owners", runs)
     in_order = F.sort_array(F.collect_set(F.struct("start", "stop", "owner")))
-    extents = attach(runs.rows, owners, "anchor").groupBy("key").agg(let(in_order, _merge_runs).alias("extents"))
-    extents = store(extents, "extents")
+    # Recurring anchors are a fixed share of all words, so this join is a shuffle at any size.
+    owned = runs.rows.join(owners.rows.hint("merge"), "anchor")
+    extents = store(owned.groupBy("key").agg(let(in_order, _merge_runs).alias("extents")), "extents", runs)
     discard(runs, owners)
 
     def quote(words: Column) -> Column:
@@ -101,7 +102,7 @@ def _spans(stretches: Stored, window: int, shard_bytes: int) -> Stored:
     """``(key, spans)``: where the automata find a recurring passage in each distinct text."""
     n_shards = max(math.ceil(stretches.n_bytes / shard_bytes), 1)
     n_parts = F.ceil(F.sum(F.octet_length("text")) * _OWNERS_PER_SHARD / shard_bytes).alias("n_parts")
-    heavy = store(stretches.rows.groupBy("owner").agg(n_parts).where("n_parts > 1"), "heavy")
+    heavy = store(stretches.rows.groupBy("owner").agg(n_parts).where("n_parts > 1"), "heavy", stretches)
     shard = F.expr(f"pmod(xxhash64(owner, pmod(xxhash64(key, start), n_parts)), {n_shards})")
     sharded = attach(stretches.rows, heavy, "owner", "left").withColumn("shard", shard)
     shared = _shared_windows(sharded.where("n_parts > 1").select("shard", "text"), window)
@@ -114,7 +115,7 @@ def _spans(stretches: Stored, window: int, shard_bytes: int) -> Stored:
 
     by_shard = sharded.drop("owner", "n_parts").groupBy("shard").cogroup(shared.rows.groupBy("shard"))
     found = by_shard.applyInArrow(scan, "key binary, start bigint, stop bigint")
-    spans = store(found.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
+    spans = store(found.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans", stretches)
     discard(heavy, shared)
     return spans
 
@@ -130,7 +131,7 @@ def _shared_windows(split: DataFrame, window: int) -> Stored:
             yield from listed.group_by(listed.column_names, use_threads=False).aggregate([]).to_batches()
 
     seen = store(split.mapInArrow(list_windows, "hash bigint, shard bigint").distinct(), "windows")
-    several = store(seen.rows.groupBy("hash").count().where("count > 1").select("hash"), "several")
-    shared = store(attach(seen.rows, several, "hash", "semi"), "shared")
+    several = store(seen.rows.groupBy("hash").count().where("count > 1").select("hash"), "several", seen)
+    shared = store(attach(seen.rows, several, "hash", "semi"), "shared", seen)
     discard(seen, several)
     return shared
