@@ -83,8 +83,10 @@ def _stretches(texts: DataFrame, window: int) -> Stored:
         return F.transform("extents", stretch)
 
     quoted = F.inline(let(F.regexp_extract_all("text", F.lit(_WORD), 0), quote))
-    distinct = attach(texts, extents, "key").select("key", quoted).groupBy("key", "start", "owner", "text")
-    stretches = store(distinct.agg(F.count("*").alias("copies")), "stretches")
+    # Grouping by a struct unties the count from the join's partitioning, so that the join may split a hot text.
+    whole = F.struct("key", "start", "owner", "text").alias("stretch")
+    counted = attach(texts, extents, "key").select("key", quoted).groupBy(whole).count()
+    stretches = store(counted.selectExpr("stretch.*", "count AS copies"), "stretches")
     discard(extents)
     return stretches
 
@@ -115,7 +117,7 @@ def _spans(stretches: Stored, window: int, shard_bytes: int) -> Stored:
 
     by_shard = sharded.drop("owner", "n_parts").groupBy("shard").cogroup(shared.rows.groupBy("shard"))
     found = by_shard.applyInArrow(scan, "key binary, start bigint, stop bigint")
-    spans = store(found.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans", stretches)
+    spans = store(found.groupBy("key").agg(F.expr("collect_list(struct(start, stop)) AS spans")), "spans", stretches)
     discard(heavy, shared)
     return spans
 
