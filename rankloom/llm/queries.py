@@ -15,7 +15,6 @@ from rankloom.llm.packing import pack_documents
 from rankloom.llm.repeats import remove_repeats
 from rankloom.llm.style_tree import extract_main_text
 from rankloom.llm.surrogates import replace_personal_data
-from rankloom.llm.tables import attach, discard, store
 from rankloom.llm.toxicity import ToxicityModel, ToxicityTrainer
 from rankloom.llm.url_rules import judge_urls
 from rankloom.sources.tables import read_table
@@ -101,10 +100,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model of ``labels.toxic``, learnt from the labelled documents that aren't held out."""
-    training = store(labels.where(~_is_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
-    model = ToxicityTrainer().fit(attach(docs.select("doc_id", "text"), training, "doc_id"))
-    discard(training)
-    return model
+    return ToxicityTrainer().fit_by_id(docs, labels.where(~_is_held_out()))
 
 
 def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:

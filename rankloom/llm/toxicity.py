@@ -82,6 +82,7 @@ class ToxicityTrainer:
     """
 
     max_rows: int = 50_000
+    max_labels: int = 200_000
     max_bytes: int = 1 << 30
     max_features: int = 1 << 19
     epochs: int = 4
@@ -114,6 +115,28 @@ class ToxicityTrainer:
         used = np.flatnonzero(weights[:-1])
         return ToxicityModel(features[used], weights[used], float(weights[-1]))
 
+    def fit_by_id(
+        self,
+        docs: DataFrame,
+        labels: DataFrame,
+        id_col: str = "doc_id",
+        label_col: str = "toxic",
+        text_col: str = "text",
+    ) -> ToxicityModel:
+        """Like ``fit``, for labels in a table of their own.
+
+        At most ``max_labels`` ids, chosen by hash, look up their texts. So the labels can be broadcast however many
+        there are, and the corpus is scanned but not shuffled. An id with both labels is toxic. Null ids, null labels
+        and ids that only one of the tables has are ignored.
+        """
+        known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
+        known = store(known.groupBy("id").agg(F.max("label").alias("label")), "labels")
+        drawn = store(lowest_hashes(known.rows, F.xxhash64("id"), self.max_labels, known.n_rows), "drawn-labels")
+        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        model = self.fit(attach(texts, drawn, "id"), "label")
+        discard(known, drawn)
+        return model
+
     def _sample(self, labelled: DataFrame) -> Stored:
         keyed = labelled.where("label IS NOT NULL").withColumn("digest", F.xxhash64("text"))
         votes = keyed.groupBy("digest").agg(F.expr("avg(int(label)) >= 0.5 label"), F.expr("max(octet_length(text)) n"))

@@ -52,6 +52,24 @@ def test_neither_order_nor_repeats_change_the_model(spark):
     assert (a.features.tolist(), a.weights.tolist(), a.bias) == (b.features.tolist(), b.weights.tolist(), b.bias)
 
 
+def test_a_bounded_draw_of_labels_finds_its_texts_without_a_shuffle(spark, set_limits, monkeypatch):
+    # All the labels would exceed this limit; the drawn ones don't.
+    set_limits(task_rows=1000, broadcast_bytes=20_000)
+    rows = labelled(range(1000))
+    docs = corpus.table(spark, [(None, "no id"), *((no, text) for no, (text, _) in enumerate(rows))])
+    odd = [(None, 1), *((no, other) for no in range(1000) for other in (0, None))]
+    labels = [*((no, label) for no, (_, label) in enumerate(rows)), *odd]
+    monkeypatch.setattr(ToxicityTrainer, "fit", lambda _, joined, name: (corpus.plan_of(joined), joined.collect()))
+    trainer = ToxicityTrainer(max_labels=100)
+    (plan, drawn), (_, again) = (
+        trainer.fit_by_id(corpus.with_clashing_columns(docs), corpus.table(spark, own, "doc_id bigint, toxic int", n))
+        for own, n in ((labels, 1), (labels[::-1], 4))
+    )
+    assert "BroadcastHashJoin" in plan
+    assert len(drawn) == 100 and sorted(drawn) == sorted(again)
+    assert all((row.text, row.label) == rows[row.id] for row in drawn)
+
+
 def test_saved_model_loads(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     loaded = ToxicityModel.load(spark, str(tmp_path / "model"))
