@@ -40,14 +40,16 @@ def drop_near_duplicates(
     and rows equal in id and text by a hash of their other values.
     """
     rows = wrap(docs, doc=doc_key(id_col, text_col))
-    keepers = _groups(docs, shingle_words, max_distance, id_col, text_col).where("doc = keeper")
-    keepers = store(keepers.groupBy("doc").agg(F.expr("count(*) > 1 AS repeated")), "keepers")
-    kept = attach(rows, keepers, "doc")
-    if keepers.rows.where("repeated").isEmpty():
-        return unwrap(kept)
+    groups = _groups(docs, shingle_words, max_distance, id_col, text_col)
+    # Only documents that lose a row are listed, so the table grows with the duplicates and not with the corpus.
+    counted = groups.groupBy("doc", F.expr("doc = keeper AS is_keeper")).count()
+    surplus = store(counted.where("NOT is_keeper OR count > 1").drop("count"), "surplus")
+    if surplus.rows.where("is_keeper").isEmpty():
+        return unwrap(attach(rows, surplus, "doc", "anti"))
+    judged = attach(rows, surplus, "doc", "left")
     one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-    of_repeated = kept.where("repeated").groupBy("doc.id", "doc.digest").agg(one_row)
-    return unwrap(kept.where("NOT repeated").select("row").union(of_repeated.select("row")))
+    of_repeated = judged.where("is_keeper").groupBy("doc.id", "doc.digest").agg(one_row)
+    return unwrap(judged.where("is_keeper IS NULL").select("row").union(of_repeated.select("row")))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:

@@ -47,7 +47,7 @@ def test_groups_agree_with_comparing_all_pairs(spark, either_join):
     assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == expected
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, either_join):
     a, b = corpus.prose("a", 50), corpus.prose("b", 50)
     rows = [(2, a), (2, a), (7, a), (None, a), (None, b), (None, b), (5, None), (6, ""), (9, "alone")]
     kept = drop_near_duplicates(corpus.with_clashing_columns(corpus.table(spark, rows))).collect()
@@ -55,6 +55,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert corpus.kept_clashing_columns(kept)
 
 
+def test_rows_without_a_duplicate_stay(spark):
+    a, b, c = (corpus.prose(seed, 50) for seed in "abc")
+    rows = [(1, a), (2, a), (2, a), (None, a), (None, b), (1, c), (None, None)]
+    kept = drop_near_duplicates(corpus.table(spark, rows)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (None, b), (1, c), (None, None)])
+
+
 def test_empty_table(spark):
     assert label_near_duplicates(corpus.table(spark, [])).collect() == []
 
