@@ -7,6 +7,7 @@ import re
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,13 @@ _CLASSES = bytes(
 )
 
 
+class _Vocabulary(NamedTuple):
+    """The bytes of every id, and the number of ids that aren't special."""
+
+    spellings: tuple[bytes, ...] = ()
+    n_ranked: int = 0
+
+
 class WordEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
@@ -45,15 +53,16 @@ class WordEncoder:
     line break. Texts are cut there, and each distinct word of a batch is encoded once, by ``tiktoken`` over the
     same vocabulary. Very long words, and those that may hold a special token or characters on which the libraries'
     Unicode versions differ, go to the tokenizer itself. So do whole texts if it is of any other kind.
+
+    Only the definition travels to the tasks; the tables are built where they are first used.
     """
 
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._spellings, self._n_ranked = _plain_vocabulary(self._definition)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """For each text a list of byte strings, which together are its ids as little-endian 32-bit numbers."""
-        if not self._spellings:
+        if not self._vocabulary.spellings:
             whole = [np.array(self._tokenize(text), "<u4").tobytes() for text in texts.to_pylist()]
             return pa.array([[own] for own in whole], pa.list_(pa.binary()))
         data, text_offsets = utf8(texts)
@@ -79,6 +88,10 @@ class WordEncoder:
     def _tokenize(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    @cached_property
+    def _vocabulary(self) -> _Vocabulary:
+        return _plain_vocabulary(self._definition, self._tokenizer)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -88,12 +101,12 @@ class WordEncoder:
 
     @cached_property
     def _ranked(self) -> tiktoken.Encoding:
-        ranks = dict(zip(self._spellings, range(self._n_ranked), strict=False))
+        ranks = dict(zip(self._vocabulary.spellings, range(self._vocabulary.n_ranked), strict=False))
         return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
-        return np.fromiter(map(len, self._spellings), np.int16)
+        return np.fromiter(map(len, self._vocabulary.spellings), np.int16)
 
 
 def flat_ids(encoded: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,8 +116,8 @@ def flat_ids(encoded: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return id_bytes.view("<u4"), word_offsets[first_words - first_words[0]] // 4
 
 
-def _plain_vocabulary(definition: str) -> tuple[list[bytes], int]:
-    """The bytes of every id and the number of ids that aren't special; nothing unless this is plain byte-level BPE.
+def _plain_vocabulary(definition: str, tokenizer: Tokenizer) -> _Vocabulary:
+    """The tokenizer's vocabulary; an empty one unless this is plain byte-level BPE.
 
     Merging by rank equals merging by pairs if ids follow the order of the merges and every token encodes to itself.
     """
@@ -113,10 +126,9 @@ def _plain_vocabulary(definition: str) -> tuple[list[bytes], int]:
     options = [parts["normalizer"], splitter.get("add_prefix_space"), model.get("dropout")]
     options += [model.get("end_of_word_suffix"), model.get("continuing_subword_prefix")]
     if (model.get("type"), splitter.get("type"), splitter.get("use_regex", True)) != ("BPE", "ByteLevel", True):
-        return [], 0
+        return _Vocabulary()
     if any(options) or any(own["lstrip"] or own["rstrip"] or own["single_word"] for own in specials):
-        return [], 0
-    tokenizer = Tokenizer.from_str(definition)
+        return _Vocabulary()
     tokens = [tokenizer.id_to_token(no) for no in range(tokenizer.get_vocab_size())]
     n_ranked, merger = len(tokens) - len(specials), tokenizer.model
     plain = (
@@ -124,7 +136,9 @@ def _plain_vocabulary(definition: str) -> tuple[list[bytes], int]:
         and all(len(merger.tokenize(token)) == 1 for token in tokens[:n_ranked])
         and all(re.fullmatch(r"<[\w|/]+>", token, re.ASCII) for token in tokens[n_ranked:])
     )
-    return ([token.translate(_SPELLED_BYTES).encode("latin-1") for token in tokens], n_ranked) if plain else ([], 0)
+    if not plain:
+        return _Vocabulary()
+    return _Vocabulary(tuple(token.translate(_SPELLED_BYTES).encode("latin-1") for token in tokens), n_ranked)
 
 
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
