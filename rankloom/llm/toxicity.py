@@ -22,6 +22,7 @@ _PAIR_DISTANCES = (1, 2)
 # A feature's share of toxic texts is smoothed with this many average texts. The bias is a constant feature.
 _SMOOTHING_TEXTS = 2
 _BIAS_VALUE = 4.0
+_BATCH_ROWS = 1 << 14
 
 Examples = Iterator[tuple[np.ndarray, bool]]
 
@@ -169,7 +170,7 @@ class ToxicityTrainer:
             return own[:2]
 
         mean = _sum_over_shards(shards, learn) / shards.n_rows
-        start.unpersist()
+        start.destroy()
         return mean
 
 
@@ -187,7 +188,10 @@ def _feature_values(shards: Stored, n_features: int) -> np.ndarray:
 
 
 def _sum_over_shards(shards: Stored, work: Callable[[Examples], np.ndarray]) -> np.ndarray:
-    """The sum, in a fixed order, of the two rows of numbers per coordinate that ``work`` gives for each shard."""
+    """The sum, in a fixed order, of the two rows of numbers per coordinate that ``work`` gives for each shard.
+
+    The sample's bounds limit the shards, so one task streams through their results and only the sum is collected.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (row for batch in batches for row in batch.to_pylist()):
@@ -195,8 +199,14 @@ def _sum_over_shards(shards: Stored, work: Callable[[Examples], np.ndarray]) ->
             result = work(zip(actives, shard["labels"], strict=True))
             yield pa.record_batch({"shard": [shard["shard"]], "result": [result.astype(np.float32).tobytes()]})
 
-    results = sorted(shards.rows.mapInArrow(run, "shard bigint, result binary").collect())
-    return sum(np.frombuffer(row.result, np.float32).astype(float) for row in results).reshape(2, -1)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (np.frombuffer(own.as_py(), np.float32) for batch in batches for own in batch["result"])
+        yield from pa.table({"total": sum(part.astype(float) for part in parts)}).to_batches(_BATCH_ROWS)
+
+    results = store(shards.rows.mapInArrow(run, "shard bigint, result binary"), "shard-results")
+    total = results.rows.coalesce(1).sortWithinPartitions("shard").mapInArrow(add, "total double").toArrow()
+    discard(results)
+    return total["total"].to_numpy().reshape(2, -1)
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
