@@ -22,7 +22,7 @@ _PAIR_DISTANCES = (1, 2)
 # A feature's share of toxic texts is smoothed with this many average texts. The bias is a constant feature.
 _SMOOTHING_TEXTS = 2
 _BIAS_VALUE = 4.0
-_BATCH_ROWS = 1 << 14
+_SLICE_VALUES = 1 << 14
 
 Examples = Iterator[tuple[np.ndarray, bool]]
 
@@ -190,23 +190,24 @@ def _feature_values(shards: Stored, n_features: int) -> np.ndarray:
 def _sum_over_shards(shards: Stored, work: Callable[[Examples], np.ndarray]) -> np.ndarray:
     """The sum, in a fixed order, of the two rows of numbers per coordinate that ``work`` gives for each shard.
 
-    The sample's bounds limit the shards, so one task streams through their results and only the sum is collected.
+    The results are shuffled and added in short slices, so no process holds those of all shards.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (row for batch in batches for row in batch.to_pylist()):
             actives = (np.frombuffer(slots, np.int32).astype(np.intp) for slots in shard["examples"])
-            result = work(zip(actives, shard["labels"], strict=True))
-            yield pa.record_batch({"shard": [shard["shard"]], "result": [result.astype(np.float32).tobytes()]})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (np.frombuffer(own.as_py(), np.float32) for batch in batches for own in batch["result"])
-        yield from pa.table({"total": sum(part.astype(float) for part in parts)}).to_batches(_BATCH_ROWS)
-
-    results = store(shards.rows.mapInArrow(run, "shard bigint, result binary"), "shard-results")
-    total = results.rows.coalesce(1).sortWithinPartitions("shard").mapInArrow(add, "total double").toArrow()
-    discard(results)
-    return total["total"].to_numpy().reshape(2, -1)
+            result = work(zip(actives, shard["labels"], strict=True)).astype(np.float32).ravel()
+            for start in range(0, len(result), _SLICE_VALUES):
+                part = result[start : start + _SLICE_VALUES].tobytes()
+                yield pa.record_batch({"start": [start], "shard": [shard["shard"]], "part": [part]})
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(own, np.float32).astype(float) for own in parts.sort_by("shard")["part"].to_pylist())
+        return pa.table({"start": parts["start"][:1], "total": [total.tobytes()]})
+
+    slices = shards.rows.mapInArrow(run, "start bigint, shard bigint, part binary")
+    totals = sorted(slices.groupBy("start").applyInArrow(add, "start bigint, total binary").collect())
+    return np.concatenate([np.frombuffer(row.total) for row in totals]).reshape(2, -1)
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -46,9 +46,11 @@ def test_odd_rows(spark, model):
     assert model.score(docs.limit(0)).collect() == []
 
 
-def test_neither_order_nor_repeats_change_the_model(spark):
+def test_neither_order_nor_repeats_nor_slices_change_the_model(spark, monkeypatch):
     rows = labelled(range(900))
-    a, b = (TRAINER.fit(corpus.table(spark, own, LABELLED, n)) for own, n in ((rows, 1), (rows[::-1] * 2, 4)))
+    a = TRAINER.fit(corpus.table(spark, rows, LABELLED, 1))
+    monkeypatch.setattr("rankloom.llm.toxicity._SLICE_VALUES", 500)
+    b = TRAINER.fit(corpus.table(spark, rows[::-1] * 2, LABELLED, 4))
     assert (a.features.tolist(), a.weights.tolist(), a.bias) == (b.features.tolist(), b.weights.tolist(), b.bias)
 
 
