@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.llm.columns import doc_key, let, numbered, unwrap, wrap
 from rankloom.llm.components import connected_components
-from rankloom.llm.simhash import close_pairs, fingerprints
+from rankloom.llm.line_candidates import shared_buckets, unconnected
 from rankloom.llm.tables import Stored, attach, discard, store
 from rankloom.settings import Limits
 
 _BETWEEN_WORDS = r"\P{IsAlnum}+"
 _LOOK_AHEAD_WORDS = 256
 _BYTES_PER_ROW_OF_WORK = 4
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -23,11 +27,12 @@ class LineMatch:
     """When two lines are linked.
 
     A line's *form* is its runs of letters and digits in lower case, joined by spaces; ``fold_digits`` turns each
-    number into 0. Forms link if the SimHashes of their distinct words differ in at most ``max_distance`` bits, and
-    ``1 - edit distance / longer length`` is at least ``min_similarity``.
+    number into 0. Forms link if ``1 - edit distance / longer length`` is at least ``min_similarity``.
+
+    Pairs of short forms (up to 14 characters by default) are all found. Longer ones are found by their character
+    shingles: almost surely if they have two thirds of them in common, and less so if typos are strewn all over.
     """
 
-    max_distance: int = 3
     min_similarity: float = 0.8
     fold_digits: bool = False
 
@@ -60,7 +65,8 @@ def dedup_lines(
     of the same names, and an empty table gives an empty one. Forms are told apart by a 64-bit hash.
     """
     rows = wrap(docs, doc=doc_key(id_col, text_col), text=F.col(text_col).cast("string"))
-    removals = _removals(rows, match)
+    with _shuffles_freed(docs.sparkSession):
+        removals = _removals(rows, match)
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
@@ -75,11 +81,23 @@ def dedup_lines(
     return unwrap(attach(rows, removals, "doc", "left"), outputs)
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle once its table is stored, rather than at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _removals(rows: DataFrame, match: LineMatch) -> Stored:
     """``(doc, removed)``: the numbers of the lines that aren't the first of their group."""
-    suspects, neighbours = _suspects(rows, match)
-    forms = store(suspects.rows.groupBy("form", "fingerprint").agg(F.min("place").alias("first")), "forms", suspects)
-    components = _linked_forms(_spelled_out(forms, neighbours, rows, match), neighbours, match)
+    lines = store(_occurrences(rows, match), "lines")
+    components = _linked_forms(lines, match)
+    suspects = _suspects(lines, components)
+    forms = store(suspects.rows.groupBy("form").agg(F.min("place").alias("first")), "forms", suspects)
     grouped = attach(forms.rows, components, "form", "left", form="node", component="component")
     grouped = grouped.withColumn("component", F.coalesce("component", "form"))
     firsts = store(grouped.groupBy("component").agg(F.min("first").alias("keeper")), "firsts", forms)
@@ -87,93 +105,63 @@ def _removals(rows: DataFrame, match: LineMatch) -> Stored:
     surplus = attach(suspects.rows, keepers, "form").where("place != keeper").select("place.*")
     removals = surplus.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     removals = store(removals, "removals", suspects)
-    discard(suspects, neighbours, forms, components, firsts, keepers)
+    discard(lines, suspects, forms, components, firsts, keepers)
     return removals
 
 
-def _suspects(rows: DataFrame, match: LineMatch) -> tuple[Stored, Stored]:
-    """The occurrences that may have a duplicate, and the fingerprints ``(a, b)`` between which forms may link."""
-    occurrences = store(_occurrences(rows, match), "lines")
-    sizes = F.expr("count(*) AS n"), F.expr("min(form) < max(form) AS mixed")
-    classes = store(occurrences.rows.groupBy("fingerprint").agg(*sizes), "classes", occurrences)
-    close = close_pairs(classes, match.max_distance)
-    # Most lines share neither their fingerprint nor a close one, and take no further part.
-    alike = classes.rows.where("n > 1").select("fingerprint").union(close.rows.selectExpr("explode(array(a, b))"))
-    alike = store(alike.distinct(), "alike", classes)
-    suspects = store(attach(occurrences.rows, alike, "fingerprint", "semi"), "suspects", occurrences)
-    mixed = classes.rows.where("mixed").select("fingerprint", "fingerprint")
-    neighbours = store(close.rows.union(mixed), "neighbours", classes)
-    discard(occurrences, classes, close, alike)
-    return suspects, neighbours
+def _suspects(lines: Stored, components: Stored) -> Stored:
+    """``(form, place)`` of the lines that have a duplicate. Most have none, and take no further part."""
+    repeated = lines.rows.groupBy("form").count().where("count > 1").select("form")
+    alike = store(repeated.union(components.rows.select("node")).distinct(), "alike", lines)
+    suspects = store(attach(lines.rows.select("form", "place"), alike, "form", "semi"), "suspects", lines)
+    discard(alike)
+    return suspects
 
 
 def _occurrences(rows: DataFrame, match: LineMatch) -> DataFrame:
-    """``(form, fingerprint, place)`` of every line that has a word."""
+    """``(form, spelling, place)`` of every line that has a word."""
     lines = numbered(rows).select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"\p{IsAlnum}")).withColumn("words", match.words(F.col("line")))
-    keys = ["form", "id", "digest", "row_no", "line_no"]
-    hashed = fingerprints(lines.withColumn("form", F.xxhash64("words")), keys, F.array_distinct("words"))
-    return hashed.selectExpr("form", "fingerprint", "struct(struct(id, digest) AS doc, line_no) AS place")
+    lines = lines.where(F.col("line").rlike(r"\p{IsAlnum}"))
+    lines = lines.withColumn("spelling", F.array_join(match.words(F.col("line")), " "))
+    place = "struct(struct(id, digest) AS doc, line_no) AS place"
+    return lines.selectExpr("xxhash64(spelling) AS form", "spelling", place)
 
 
-def _linked_forms(members: Stored, neighbours: Stored, match: LineMatch) -> Stored:
-    """The components of the graph of linked forms, found without comparing all forms that share a fingerprint.
+def _linked_forms(lines: Stored, match: LineMatch) -> Stored:
+    """The components of the graph of linked forms, found without comparing all forms that share a bucket.
 
-    Each fingerprint has a leading form. Forms are first compared with their leader, and leaders of close
-    fingerprints with each other. After that only candidates that are still unconnected need a comparison.
+    Each form is first compared with one of its partners. After that only candidates that are still unconnected
+    need a comparison.
     """
-    leaders = store(members.rows.groupBy("fingerprint").agg(F.min("form").alias("leader")), "leaders", members)
-    within = attach(members.rows.select("fingerprint", "form"), leaders, "fingerprint").where("form != leader")
-    across = attach(neighbours.rows.where("a != b"), leaders, "a", a="fingerprint", x="leader")
-    across = attach(across, leaders, "b", b="fingerprint", y="leader")
-    judged = _judge(across.select("x", "y").union(within.select("form", "leader")), members, match)
-    links = judged.rows.where("similar").drop("similar")
-    components = connected_components(links)
-    if not judged.rows.where("NOT similar").isEmpty():
-        late = _judge(_unconnected(members, neighbours, components), members, match).rows.where("similar")
-        if not late.isEmpty():
+    passes = shared_buckets(lines, match.min_similarity)
+    buckets = reduce(DataFrame.union, (table.rows for table in passes))
+    firsts = buckets.where("size(partners) > 0").selectExpr("array_min(partners) AS x", "line.form AS y")
+    pairs = store(firsts.groupBy("y").agg(F.min("x").alias("x")), "pairs")
+    links = _links(pairs, lines, match)
+    components = connected_components(links.rows)
+    apart = unconnected(buckets, components)
+    if apart.n_rows:
+        late = _links(apart, lines, match)
+        if late.n_rows:
             discard(components)
-            components = connected_components(links.union(late.drop("similar")))
-    discard(members, leaders, judged)
+            components = connected_components(links.rows.union(late.rows))
+        discard(late)
+    discard(*passes, pairs, links, apart)
     return components
 
 
-def _spelled_out(forms: Stored, neighbours: Stored, rows: DataFrame, match: LineMatch) -> Stored:
-    """``(form, fingerprint, spelling)`` of the forms that have candidates. No other line's text is kept."""
-    wanted = store(neighbours.rows.selectExpr("explode(array(a, b)) AS fingerprint").distinct(), "wanted", neighbours)
-    places = attach(forms.rows, wanted, "fingerprint", "semi").select("form", "fingerprint", "first.*")
-    per_doc = places.groupBy("doc").agg(F.collect_list(F.struct("form", "fingerprint", "line_no")).alias("places"))
-    per_doc = store(per_doc, "places", forms)
-
-    def spell(lines: Column) -> Column:
-        return F.transform(
-            "places", lambda at: at.withField("spelling", F.array_join(match.words(lines[at["line_no"]]), " "))
-        )
-
-    spelled = attach(rows.select("doc", "text"), per_doc, "doc").select(F.inline(let(F.split("text", "\n"), spell)))
-    members = store(spelled.drop("line_no").distinct(), "members", forms)
-    discard(wanted, per_doc)
-    return members
-
-
-def _judge(pairs: DataFrame, members: Stored, match: LineMatch) -> Stored:
-    spelled = attach(pairs, members, "x", x="form", left="spelling")
+def _links(pairs: Stored, lines: Stored, match: LineMatch) -> Stored:
+    """The pairs ``(x, y)`` that pass the edit check."""
+    wanted = store(pairs.rows.selectExpr("explode(array(x, y)) AS form").distinct(), "wanted", pairs)
+    members = store(attach(lines.rows.select("form", "spelling"), wanted, "form", "semi").distinct(), "members", lines)
+    spelled = attach(pairs.rows, members, "x", x="form", left="spelling")
     spelled = attach(spelled, members, "y", y="form", right="spelling")
     # A comparison costs far more than its bytes suggest, so the pairs are dealt out evenly.
-    spelled = spelled.repartition(Limits.of(pairs.sparkSession).tasks_for(members.n_bytes // _BYTES_PER_ROW_OF_WORK))
-    return store(spelled.select("x", "y", match.similar(F.col("left"), F.col("right")).alias("similar")), "judged")
-
-
-def _unconnected(members: Stored, neighbours: Stored, components: Stored) -> DataFrame:
-    """The pairs ``(x, y)`` of forms with equal or close fingerprints that lie in different components."""
-    placed = attach(members.rows, components, "form", "left", form="node", component="component")
-    placed = store(placed.selectExpr("fingerprint", "nvl(component, form) AS component", "form"), "placed", members)
-    cells = store(placed.rows.select("fingerprint", "component").distinct(), "cells", placed)
-    apart = attach(neighbours.rows, cells, "a", a="fingerprint", of_a="component")
-    apart = attach(apart, cells, "b", b="fingerprint", of_b="component").where("if(a = b, of_a < of_b, of_a != of_b)")
-    apart = attach(apart, placed, ["a", "of_a"], a="fingerprint", of_a="component", x="form")
-    apart = attach(apart, placed, ["b", "of_b"], b="fingerprint", of_b="component", y="form")
-    return apart.select("x", "y")
+    spelled = spelled.repartition(Limits.of(spelled.sparkSession).tasks_for(members.n_bytes // _BYTES_PER_ROW_OF_WORK))
+    judged = store(spelled.select("x", "y", match.similar(F.col("left"), F.col("right")).alias("similar")), "judged")
+    links = store(judged.rows.where("similar").drop("similar"), "links", judged)
+    discard(wanted, members, judged)
+    return links
 
 
 def _word_by_word(a: Column, b: Column) -> Column:

@@ -7,7 +7,6 @@ import numpy as np
 
 from rankloom.llm.fuzzy_lines import LineMatch, dedup_lines
 from tests.llm import corpus
-from tests.llm.test_near_duplicates import simhash
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -25,12 +24,10 @@ def removed_by_comparing_all_pairs(rows: list[tuple], match: LineMatch) -> set[t
         for line_no, line in enumerate(text.split("\n")):
             if form := " ".join(re.findall(r"[^\W_]+", line.lower())):
                 places.setdefault(form, []).append((doc_id, line_no))
-    prints = {form: simhash(list(set(form.encode().split()))) for form in places}
     links = [
         (a, b)
         for a, b in combinations(places, 2)
-        if (prints[a] ^ prints[b]).bit_count() <= match.max_distance
-        and 1 - edit_distance(a, b) / max(len(a), len(b)) >= match.min_similarity
+        if 1 - edit_distance(a, b) / max(len(a), len(b)) >= match.min_similarity
     ]
     groups = set(corpus.components(places, links).values())
     return {place for group in groups for place in sorted(own for form in group for own in places[form])[1:]}
@@ -39,7 +36,7 @@ def removed_by_comparing_all_pairs(rows: list[tuple], match: LineMatch) -> set[t
 def test_agrees_with_comparing_all_pairs(spark, either_join, no_python_workers):
     base, turning = corpus.prose("base", 120), corpus.words("turning", 40)
     drifting = [corpus.edited(base, *range(n)) for n in range(14)]
-    # Rotations share a fingerprint, but each is similar only to the next, and the reversal to none.
+    # Rotations share their words, but each is similar only to the next, and the reversal to none.
     rotated = [" ".join(turning[n:] + turning[:n]) for n in range(0, 21, 3)]
     lines = [*drifting, *rotated, " ".join(reversed(turning)), f"inserted {base}"]
     lines += [corpus.prose(n, 8) for n in range(9)]
@@ -54,6 +51,28 @@ def test_agrees_with_comparing_all_pairs(spark, either_join, no_python_workers):
         assert row.n_lines == len(own)
 
 
+def test_edit_similarity_alone_decides(spark):
+    # Made-up lines, corrupted on purpose by changed words, added words and typos.
+    lines = ["hello", "hallo", "help", "sign me up", "sing me up", "privacy policy", "privacy policies", "a" * 30]
+    for n_words in (6, 9, 12, 24, 40):
+        changed, grown, mistyped = (corpus.prose((kind, n_words), n_words) for kind in range(3))
+        lines += [changed, corpus.edited(changed, *range(2, n_words, 9))]
+        lines += [grown, f"{corpus.prose('added', 20)[: len(grown) // 5]} {grown}"]
+        lines += [mistyped, "".join("q" if at % 25 == 7 else letter for at, letter in enumerate(mistyped))]
+    rows = list(enumerate(lines))
+    expected = removed_by_comparing_all_pairs(rows, LineMatch())
+    found = dedup_lines(corpus.table(spark, rows)).collect()
+    assert len(expected) >= 17
+    assert {(row.doc_id, line_no) for row in found for line_no in row.removed_lines} == expected
+
+
+def test_two_clouds_with_a_common_opening_keep_one_line_each(spark):
+    endings = corpus.prose("one", 12), corpus.prose("other", 12)
+    rows = [(no, f"{corpus.prose('opening', 16)} {endings[no % 2]} {no}") for no in range(100)]
+    found = dedup_lines(corpus.table(spark, rows)).collect()
+    assert {row.doc_id for row in found if row.text} == {0, 1}
+
+
 def test_odd_rows(spark):
     long_line = corpus.prose("long", 30_000)
     rows = [
