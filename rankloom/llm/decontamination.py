@@ -17,10 +17,11 @@ from rankloom.functions.arrow import flatten
 from rankloom.llm.columns import doc_key, text_of, unwrap, wrap
 from rankloom.llm.tables import Stored, attach, discard, store
 from rankloom.llm.wand import BlockMaxIndex
-from rankloom.llm.words import Words, offsets_of, spread, text_chunks
+from rankloom.llm.words import HashSlots, Words, distinct, mix, offsets_of, spread, text_chunks
 from rankloom.settings import Limits
 
 _MIN_STRIDE = 64
+_RUN_BASE = np.uint64(0x9E3779B97F4A7C15)
 # An index takes about this many times the space of its rows once a Python worker has unpacked it.
 _UNPACKED_SIZE = 4
 _MATCH = {"item_id": pa.int64()} | dict.fromkeys(("score", "question_overlap", "answer_overlap"), pa.float64())
@@ -30,7 +31,8 @@ _MATCH = {"item_id": pa.int64()} | dict.fromkeys(("score", "question_overlap", "
 class LeakTest:
     """When a passage counts as a leak of an item.
 
-    Retrieval: the item's BM25 score for the passage is at least ``min_score`` times its score for itself.
+    Retrieval: the item's BM25 score for the passage is at least ``min_score`` times its score for itself,
+    or the passage has ``telling_words`` of its words in a row, however little they score.
     Verification: the passage has ``min_overlap`` of the word n-grams of the question, and of the answer too. Where
     it quotes only part of the item, ``telling_words`` of its words in a row are enough.
     Items under ``min_item_words`` words can't be told from chance and are not indexed.
@@ -175,6 +177,12 @@ class _Matcher:
         item, _ = spread(0, pc.list_value_length(items["terms"]).to_numpy())
         terms, impacts = flatten(items["terms"]).view(np.uint64), flatten(items["impacts"])
         self._index = BlockMaxIndex(item, terms, impacts, test.min_score, test.block_items)
+        runs = [_run_hashes(np.concatenate(self._parts(no)), test.telling_words) for no in range(len(items))]
+        owners, _ = spread(0, np.array([len(own) for own in runs]))
+        runs = np.concatenate(runs)
+        known, self._n_owners = np.unique(runs, return_counts=True)
+        self._runs, self._owners = HashSlots(known), owners[np.argsort(runs)]
+        self._first_owner = offsets_of(self._n_owners)
 
     def leaks(self, words: Words) -> Iterator[tuple]:
         n_passages = np.maximum((np.diff(words.bounds) - 1) // self._stride, 1)
@@ -183,14 +191,45 @@ class _Matcher:
         step = (at - words.bounds[text_no]) // self._stride
         both = offsets_of(n_passages)[text_no] + np.clip([step - 1, step], 0, n_passages[text_no] - 1)
         text_of_passage, step_of_passage = spread(0, n_passages)
-        for passage, item, score in self._index.search(both.ravel(), np.tile(term, 2)):
+        scores = {(passage, item): score for passage, item, score in self._index.search(both.ravel(), np.tile(term, 2))}
+        for passage, item in scores.keys() | self._quoted(words, n_passages):
             text = text_of_passage[passage]
             own = words.hashes[words.bounds[text] : words.bounds[text + 1]].view(np.int64)
             own = own[step_of_passage[passage] * self._stride :][: 2 * self._stride]
-            question, answer = (self._items[name][item].values.to_numpy().tolist() for name in ("question", "answer"))
+            question, answer = (part.tolist() for part in self._parts(item))
             if overlaps := self._test.verify(question, answer, own.tolist()):
+                score = scores.get((passage, item)) or self._score(item, own)
                 yield text, self._items["item_id"][item].as_py(), round(score, 9), *overlaps
 
+    def _quoted(self, words: Words, n_passages: np.ndarray) -> set[tuple[int, int]]:
+        """``(passage, item)`` wherever the passage holds a whole run of ``telling_words`` words of the item."""
+        length = self._test.telling_words
+        at, run = self._runs.find(_run_hashes(words.hashes, length))
+        within = words.text_no[at] == words.text_no[at + length - 1]
+        hit, owner = spread(self._first_owner[run[within]], self._n_owners[run[within]])
+        at = at[within][hit]
+        text_no = words.text_no[at]
+        start = at - words.bounds[text_no]
+        steps = [(start + length - 1) // self._stride - 1, start // self._stride]
+        both = offsets_of(n_passages)[text_no] + np.clip(steps, 0, n_passages[text_no] - 1)
+        return {divmod(pair, 1 << 32) for pair in distinct((both << 32 | self._owners[owner]).ravel()).tolist()}
+
+    def _parts(self, item: int) -> list[np.ndarray]:
+        return [self._items[name][item].values.to_numpy() for name in ("question", "answer")]
+
+    def _score(self, item: int, passage: np.ndarray) -> float:
+        terms, impacts = (self._items[name][item].values.to_numpy() for name in ("terms", "impacts"))
+        return float(impacts[np.isin(terms, passage)].sum())
+
+
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` word hashes in a row."""
+    runs = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for skip in range(length):
+        runs *= _RUN_BASE
+        runs += words[skip : skip + len(runs)].view(np.uint64)
+    return mix(runs)
+
 
 def _ngrams(words: Sequence[int], length: int) -> set[tuple[int, ...]]:
     return set(zip(*(words[skip:] for skip in range(length)), strict=False))

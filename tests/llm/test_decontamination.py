@@ -46,6 +46,17 @@ def test_finds_leaks_at_any_place_and_spares_clean_text(spark, set_limits, broad
     assert corpus.kept_clashing_columns(found)
 
 
+def test_every_telling_run_of_a_long_item_is_a_leak(spark):
+    items = benchmark()
+    words = " ".join(items[9][1:]).split()
+    quotes = [words[at : at + length] for length in (13, 12) for at in range(len(words) - 12)]
+    rows = [(no, " ".join(["before"] * (3 * no) + quote + ["after"] * (no % 200))) for no, quote in enumerate(quotes)]
+    found = flag_leaks(corpus.table(spark, rows), corpus.table(spark, [*items, (99, *items[9][1:])], ITEMS)).collect()
+    leaked = {row.doc_id: [leak.item_id for leak in row.leaks] for row in found}
+    assert leaked == {no: [9, 99] if len(quote) == 13 else [] for no, quote in enumerate(quotes)}
+    assert all(0 < leak.score < LeakTest().min_score for row in found for leak in row.leaks)
+
+
 def test_scores_are_bm25_relative_to_the_item_itself(spark):
     items = {no: f"{question} {answer}".split() for no, question, answer in benchmark()}
     frequencies = Counter(word for words in items.values() for word in set(words))
