@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.llm.decontamination import flag_leaks, split_last_sentence
+from rankloom.llm.divergence import audit_sources
 from rankloom.llm.fuzzy_lines import dedup_lines
+from rankloom.llm.mixing import Recipe, mix_sources, repeating_weights
 from rankloom.llm.multi_index import MultiIndex
 from rankloom.llm.near_duplicates import label_near_duplicates
 from rankloom.llm.packing import pack_documents
@@ -17,6 +19,7 @@ from rankloom.llm.style_tree import extract_main_text
 from rankloom.llm.surrogates import replace_personal_data
 from rankloom.llm.toxicity import ToxicityModel, ToxicityTrainer
 from rankloom.llm.url_rules import judge_urls
+from rankloom.llm.whitening import Quantizer, Whitening
 from rankloom.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -25,6 +28,7 @@ SEQUENCE_LENGTH = 2048
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 SURROGATE_KEY = "spark.rankloom.surrogateSecret"
+SOURCE_WEIGHTS = (5, 2, 1)
 
 URL_RULES = (
     ("allow", "com", "/"),
@@ -114,5 +118,33 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, one per row, with figures by which to judge the fit."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    whitening = Whitening.fit(vectors, n_components=32, quantizer=Quantizer(scale=64, offset=1_000_000))
+    applied = whitening.apply(vectors)
+    return applied.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(whitening.explained).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(applied)).alias("identity_error"),
+    )
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words go into a mix of the corpus's size, by ``SOURCE_WEIGHTS`` in turn."""
+    docs = read_table(spark, data_dir, "documents")
+    mixture = mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS), Recipe(share=1.0, max_repeats=3))
+    return mixture.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source of every language: how far each other source lies from it, and its 200 most telling terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_docs=3, top_terms=200)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)

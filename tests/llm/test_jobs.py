@@ -15,18 +15,19 @@ import corpus_pipeline
 from rankloom.llm import queries, queries_sql
 from rankloom.llm.tables import store
 from tests.llm import corpus
+from tests.llm.corpus import read
 from tests.llm.test_multi_index import recall, true_neighbours
 from tests.llm.test_near_duplicates import fingerprint
 
 
-def read(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").select(columns).to_pylist()]
-
-
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(queries.url_verdicts, queries_sql.URL_VERDICTS), (queries.repeats_removed, queries_sql.WORDS_OUTSIDE_REPEATS)],
-    ids=["urls", "repeats"],
+    [
+        (queries.url_verdicts, queries_sql.URL_VERDICTS),
+        (queries.repeats_removed, queries_sql.WORDS_OUTSIDE_REPEATS),
+        (queries.source_divergences, queries_sql.SOURCE_DIVERGENCES),
+    ],
+    ids=["urls", "repeats", "divergences"],
 )
 def test_jobs_agree_with_sql(spark, small_dir, job, sql):
     with duckdb.connect() as database:
