@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.llm.columns import doc_key, let, numbered, unwrap, wrap
+from rankloom.llm.columns import doc_key, let, unwrap, wrap
 from rankloom.llm.components import connected_components
-from rankloom.llm.line_candidates import shared_buckets, unconnected
+from rankloom.llm.line_candidates import Candidates
 from rankloom.llm.tables import Stored, attach, discard, store
-from rankloom.settings import Limits
+from rankloom.settings import Limits, session_like
+from rankloom.sources.tables import in_session
 
-_BETWEEN_WORDS = r"\P{IsAlnum}+"
-_LOOK_AHEAD_WORDS = 256
+# Listing the ASCII letters first spares most characters the look at their Unicode class.
+_PUNCTUATION = r"[^a-z \p{IsAlnum}]+ *"
+_STRETCH_LENGTH, _ANCHOR_LENGTH = 32, 10
 _BYTES_PER_ROW_OF_WORK = 4
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Has Spark free each step's shuffle once its table is stored, rather than at some later garbage collection.
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -29,24 +29,28 @@ class LineMatch:
     A line's *form* is its runs of letters and digits in lower case, joined by spaces; ``fold_digits`` turns each
     number into 0. Forms link if ``1 - edit distance / longer length`` is at least ``min_similarity``.
 
-    Pairs of short forms (up to 14 characters by default) are all found. Longer ones are found by their character
-    shingles: almost surely if they have two thirds of them in common, and less so if typos are strewn all over.
+    Pairs of short forms (up to 14 characters by default) are all found. Longer ones are found by their SimHash: nearly
+    always if a few words differ, less often if typos are strewn all over, and seldom if the lines are one short phrase
+    repeated many times.
     """
 
     min_similarity: float = 0.8
     fold_digits: bool = False
 
-    def words(self, line: Column) -> Column:
+    def form(self, line: Column) -> Column:
         lowered = F.lower(F.regexp_replace(line, "[0-9]+", "0") if self.fold_digits else line)
-        return F.array_remove(F.split(lowered, _BETWEEN_WORDS), "")
+
+        def squeezed(spaced: Column) -> Column:
+            return F.when(spaced.contains("  "), F.regexp_replace(spaced, "  +", " ")).otherwise(spaced)
+
+        return F.trim(let(F.regexp_replace(lowered, _PUNCTUATION, " "), squeezed))
 
     def similar(self, a: Column, b: Column) -> Column:
-        """Whether two forms are within the edit distance. Linear bounds spare most pairs the full table."""
+        """Whether two forms are within the edit distance. Two bounds spare most pairs the quadratic table."""
         allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - self.min_similarity) + 1e-9).cast("int")
         return (
             F.when(F.abs(F.length(a) - F.length(b)) > allowed, False)
-            .when(_word_by_word(F.split(a, " "), F.split(b, " ")) <= allowed, True)
-            .when(F.length(a) + F.length(b) - 2 * _shared_length(a, b) <= allowed, True)
+            .when(_edits_by_stretches(a, b) <= allowed, True)
             .otherwise(F.call_function("levenshtein", a, b, allowed) >= 0)
         )
 
@@ -65,8 +69,7 @@ def dedup_lines(
     of the same names, and an empty table gives an empty one. Forms are told apart by a 64-bit hash.
     """
     rows = wrap(docs, doc=doc_key(id_col, text_col), text=F.col(text_col).cast("string"))
-    with _shuffles_freed(docs.sparkSession):
-        removals = _removals(rows, match)
+    removals = _removals(in_session(session_like(docs.sparkSession, _SHUFFLE_CLEANUP), rows.drop("row")), match)
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
@@ -81,22 +84,18 @@ def dedup_lines(
     return unwrap(attach(rows, removals, "doc", "left"), outputs)
 
 
-@contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each step's shuffle once its table is stored, rather than at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _removals(rows: DataFrame, match: LineMatch) -> Stored:
     """``(doc, removed)``: the numbers of the lines that aren't the first of their group."""
     lines = store(_occurrences(rows, match), "lines")
-    components = _linked_forms(lines, match)
-    suspects = _suspects(lines, components)
+    counted = lines.rows.groupBy("form").agg(F.count("*").alias("n"), F.min("row_no").alias("delegate"))
+    repeated = store(counted.where("n > 1").drop("n"), "repeated", lines)
+    # However many copies a line has, it enters the search once.
+    distinct = attach(lines.rows, repeated, "form", "left").where("nvl(delegate, row_no) = row_no")
+    components = _linked_forms(distinct.select("form", "spelling"), match)
+
+    # Most lines have no duplicate, and take no further part.
+    alike = store(repeated.rows.select("form").union(components.rows.select("node")).distinct(), "alike", lines)
+    suspects = store(attach(lines.rows.select("form", "place"), alike, "form", "semi"), "suspects", lines)
     forms = store(suspects.rows.groupBy("form").agg(F.min("place").alias("first")), "forms", suspects)
     grouped = attach(forms.rows, components, "form", "left", form="node", component="component")
     grouped = grouped.withColumn("component", F.coalesce("component", "form"))
@@ -105,94 +104,77 @@ def _removals(rows: DataFrame, match: LineMatch) -> Stored:
     surplus = attach(suspects.rows, keepers, "form").where("place != keeper").select("place.*")
     removals = surplus.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     removals = store(removals, "removals", suspects)
-    discard(lines, suspects, forms, components, firsts, keepers)
+    discard(lines, repeated, alike, suspects, forms, components, firsts, keepers)
     return removals
 
 
-def _suspects(lines: Stored, components: Stored) -> Stored:
-    """``(form, place)`` of the lines that have a duplicate. Most have none, and take no further part."""
-    repeated = lines.rows.groupBy("form").count().where("count > 1").select("form")
-    alike = store(repeated.union(components.rows.select("node")).distinct(), "alike", lines)
-    suspects = store(attach(lines.rows.select("form", "place"), alike, "form", "semi"), "suspects", lines)
-    discard(alike)
-    return suspects
-
-
 def _occurrences(rows: DataFrame, match: LineMatch) -> DataFrame:
-    """``(form, spelling, place)`` of every line that has a word."""
-    lines = numbered(rows).select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"\p{IsAlnum}"))
-    lines = lines.withColumn("spelling", F.array_join(match.words(F.col("line")), " "))
-    place = "struct(struct(id, digest) AS doc, line_no) AS place"
-    return lines.selectExpr("xxhash64(spelling) AS form", "spelling", place)
+    """``(form, spelling, place, row_no)`` of every line that has a word."""
+    lines = rows.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.where(F.col("line").rlike(r"\p{IsAlnum}")).withColumn("spelling", match.form(F.col("line")))
+    place, row_no = "struct(doc, line_no) AS place", "monotonically_increasing_id() AS row_no"
+    return lines.selectExpr("xxhash64(spelling) AS form", "spelling", place, row_no)
 
 
-def _linked_forms(lines: Stored, match: LineMatch) -> Stored:
-    """The components of the graph of linked forms, found without comparing all forms that share a bucket.
+def _linked_forms(forms: DataFrame, match: LineMatch) -> Stored:
+    """The components of the graph of linked forms.
 
-    Each form is first compared with one of its partners. After that only candidates that are still unconnected
-    need a comparison.
+    Candidates are checked in rounds, the most promising first, and a pair that earlier links already connect needs no
+    check. A cloud of near copies thus costs about one for each of its lines.
     """
-    passes = shared_buckets(lines, match.min_similarity)
-    buckets = reduce(DataFrame.union, (table.rows for table in passes))
-    firsts = buckets.where("size(partners) > 0").selectExpr("array_min(partners) AS x", "line.form AS y")
-    pairs = store(firsts.groupBy("y").agg(F.min("x").alias("x")), "pairs")
-    links = _links(pairs, lines, match)
-    components = connected_components(links.rows)
-    apart = unconnected(buckets, components)
-    if apart.n_rows:
-        late = _links(apart, lines, match)
-        if late.n_rows:
+    candidates = Candidates.of(forms, match.min_similarity)
+    wanted = store(candidates.forms(), "wanted", candidates.members)
+    spellings = store(attach(forms, wanted, "form", "semi"), "spellings")
+    rounds = [_judged(candidates.closest_per_line(), spellings, match)]
+    judged = rounds[0].rows
+    components = connected_components(judged.where("similar").select("x", "y"))
+    for next_pairs in (candidates.closest_per_components, candidates.unconnected):
+        rounds.append(_judged(next_pairs(components).join(judged, ["x", "y"], "anti"), spellings, match))
+        judged = judged.union(rounds[-1].rows)
+        if not rounds[-1].rows.where("similar").isEmpty():
             discard(components)
-            components = connected_components(links.rows.union(late.rows))
-        discard(late)
-    discard(*passes, pairs, links, apart)
+            components = connected_components(judged.where("similar").select("x", "y"))
+    discard(candidates.leading, candidates.members, wanted, spellings, *rounds)
     return components
 
 
-def _links(pairs: Stored, lines: Stored, match: LineMatch) -> Stored:
-    """The pairs ``(x, y)`` that pass the edit check."""
-    wanted = store(pairs.rows.selectExpr("explode(array(x, y)) AS form").distinct(), "wanted", pairs)
-    members = store(attach(lines.rows.select("form", "spelling"), wanted, "form", "semi").distinct(), "members", lines)
-    spelled = attach(pairs.rows, members, "x", x="form", left="spelling")
-    spelled = attach(spelled, members, "y", y="form", right="spelling")
+def _judged(pairs: DataFrame, spellings: Stored, match: LineMatch) -> Stored:
+    """The pairs ``(x, y)`` with the outcome of their edit check, ``similar``."""
+    spelled = attach(pairs, spellings, "x", x="form", left="spelling")
+    spelled = attach(spelled, spellings, "y", y="form", right="spelling")
     # A comparison costs far more than its bytes suggest, so the pairs are dealt out evenly.
-    spelled = spelled.repartition(Limits.of(spelled.sparkSession).tasks_for(members.n_bytes // _BYTES_PER_ROW_OF_WORK))
-    judged = store(spelled.select("x", "y", match.similar(F.col("left"), F.col("right")).alias("similar")), "judged")
-    links = store(judged.rows.where("similar").drop("similar"), "links", judged)
-    discard(wanted, members, judged)
-    return links
-
+    n_tasks = Limits.of(spelled.sparkSession).tasks_for(spellings.n_bytes // _BYTES_PER_ROW_OF_WORK)
+    similar = match.similar(F.col("left"), F.col("right")).alias("similar")
+    return store(spelled.repartition(n_tasks, "x", "y").select("x", "y", similar), "judged")
 
-def _word_by_word(a: Column, b: Column) -> Column:
-    """An upper bound on the edit distance: the cost of rewriting each word that differs from its counterpart."""
-    costs = F.zip_with(a, b, lambda x, y: F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + 1))
-    return F.aggregate(costs, F.lit(0), lambda total, cost: total + cost)
 
+def _edits_by_stretches(a: Column, b: Column) -> Column:
+    """An upper bound on the edit distance, which is tight if the edits are local.
 
-def _shared_length(a: Column, b: Column) -> Column:
-    """The length of a common subsequence of whole words, found greedily.
-
-    After a difference, the walk through ``b`` goes on where the next three words of ``a`` turn up.
+    ``a`` is cut at even intervals, and ``b`` where the characters that follow such a cut turn up in it. The distances
+    between the stretches add up. A cut without a counterpart is left out.
     """
+    stride = F.greatest(F.lit(_STRETCH_LENGTH), F.sqrt(F.octet_length(a)).cast("int"))
+
+    def progress(in_a: Column, in_b: Column, n_edits: Column) -> Column:
+        return F.struct(in_a.alias("in_a"), in_b.alias("in_b"), n_edits.alias("n_edits"))
 
-    def marked(form: Column) -> Column:
-        def mark(words: Column) -> Column:
-            phrases = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
-            return F.struct(words.alias("word"), phrases.alias("phrase"))
+    def with_edits(done: Column, length_a: Column, length_b: Column) -> Column:
+        x, y, longer = a.substr(done.in_a, length_a), b.substr(done.in_b, length_b), F.greatest(length_a, length_b)
+        return done.n_edits + F.when(x == y, 0).when(longer > 4 * stride, longer).otherwise(F.levenshtein(x, y))
 
-        return let(F.split(form, " "), mark)
+    def step(done: Column, cut: Column) -> Column:
+        anchor, length = a.substr(cut, F.lit(_ANCHOR_LENGTH)), cut - done.in_a
+        in_step = b.substr(done.in_b + length, F.lit(_ANCHOR_LENGTH)) == anchor
+        found = F.when(in_step, length).otherwise(F.position(anchor, b.substr(done.in_b, 3 * length)) - 1)
 
-    def walk(own: Column, other: Column) -> Column:
-        def step(state: Column, no: Column) -> Column:
-            found = F.array_position(F.slice(other.phrase, state.at + 1, _LOOK_AHEAD_WORDS), own.phrase[no]).cast("int")
-            ahead = F.when(F.get(other.word, state.at) == own.word[no], 1).otherwise(found)
-            moved = progress(state.at + ahead, state.shared + F.length(own.word[no]) + 1)
-            return F.when(ahead > 0, moved).otherwise(state)
+        def moved(own: Column) -> Column:
+            return F.when(own >= 0, progress(cut, done.in_b + own, with_edits(done, length, own))).otherwise(done)
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(own.word) - 1), progress(F.lit(0), F.lit(-1)), step).shared
+        return let(found, moved)
 
-    def progress(at: Column, shared: Column) -> Column:
-        return F.struct(at.alias("at"), shared.alias("shared"))
+    def finish(done: Column) -> Column:
+        return with_edits(done, F.length(a) - done.in_a + 1, F.length(b) - done.in_b + 1)
 
-    return let(marked(a), lambda own: let(marked(b), lambda other: walk(own, other)))
+    cuts = F.sequence(F.lit(1), F.greatest(F.length(a) - _ANCHOR_LENGTH, F.lit(1)), stride)
+    return F.aggregate(cuts, progress(F.lit(1), F.lit(1), F.lit(0)), step, finish)

@@ -43,6 +43,16 @@ class Limits:
         return min(self.task_rows, max(_SMALL_TASK_ROWS, math.ceil(n_rows / self.cores)))
 
 
+def session_like(caller: SparkSession, changed: dict[str, str]) -> SparkSession:
+    """A copy of a session with some settings changed, so that the caller's own stay as they are."""
+    session = caller.newSession()
+    # Without isolation the sessions share their generated code and their Python workers.
+    wanted = caller.conf.getAll | {"spark.sql.artifact.isolation.enabled": "false"} | changed
+    for key, value in wanted.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def build_session(app_name: str = "rankloom", master: str | None = None, **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for. Any other session works as well."""
     builder = SparkSession.builder.appName(app_name).config(
