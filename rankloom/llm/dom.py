@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import chain
 
 from xxhash import xxh3_64_intdigest
 
@@ -29,6 +30,12 @@ _FURNITURE_WORDS = frozenset(
     social cookie cookies consent notice newsletter subscribe signup popup modal dialog comment comments reply
     replies""".split()
 )
+# Words that only say what form such a thing has, or where it stands.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block bottom box button buttons container entry form inline inner item items left link
+    links list outer page panel post posts right section site slot top unit wrap wrapper""".split()
+)
+_ROLE_WORDS = _HEADER_WORDS | _FURNITURE_WORDS | _LAYOUT_WORDS
 
 _TOKEN = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -74,6 +81,7 @@ class Page:
         self._n_open: Counter[str] = Counter()
         self._n_siblings: Counter[tuple[Node, str]] = Counter()
         self._pending: list[str] = []
+        self._has_text = False
         done = 0
         for token in _TOKEN.finditer(markup):
             if token.start() > done:
@@ -89,6 +97,7 @@ class Page:
 
     def _text(self, raw: str) -> None:
         self._pending.append(html.unescape(raw))
+        self._has_text |= not raw.isspace()
         if self._n_open["a"]:
             self._stack[-1][1].n_link_chars += len(" ".join(self._pending[-1].split()))
 
@@ -98,6 +107,7 @@ class Page:
             node.n_chars += len(text)
             self.blocks.append((node, text))
         self._pending.clear()
+        self._has_text = False
 
     def _open(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCKS
@@ -110,7 +120,10 @@ class Page:
         while self._stack[-1][1].tag in _ENDS_SIBLING.get(tag, ()):
             self._close(self._stack[-1][1].tag)
         node = self._stack[-1][1]
-        label, mark = _describe(tag, attributes)
+        label, mark = _describe(tag, attributes, in_article=self._n_open["article"] > 0)
+        if mark != "never" and not is_block and (node.tag in FLOW or self._has_text):
+            # Whatever its class says, a piece of running text belongs to its sentence.
+            mark = None
         if is_block or mark:
             node = self._add(node, tag, label, mark)
         self._stack.append((tag, node))
@@ -148,23 +161,25 @@ def stable_hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, str | None]:
+def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, str | None]:
     """An element's label, without the numbers that vary from page to page, and its mark.
 
     The mark is "never" for what is not content whatever it holds, and "header" or "furniture" for a strong hint.
+    Inside an article names often tell the topic, as in "binary-search", so there the whole name has to be the hint.
     """
-    words, hidden = [], False
+    names, hidden = [], False
     if attributes:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        names = " ".join(values.get(name, "") for name in ("id", "class", "role"))
-        words = [word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))]
+        listed = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("id", "class", "role")))
+        names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in listed.split()]
         hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "").lower()))
-    label = " ".join([tag, *words])
+    label = " ".join([tag, *chain(*names)])
     if hidden or tag in _NOT_CONTENT:
         return label, "never"
     if tag in _HEADINGS:
         # A heading's id repeats its text, as in "related-work", and says nothing about its role.
         return tag, None
-    if tag == "form" or not _FURNITURE_WORDS.isdisjoint(words):
+    hints = {word for words in names if not in_article or _ROLE_WORDS.issuperset(words) for word in words}
+    if tag == "form" or hints & _FURNITURE_WORDS:
         return label, "furniture"
-    return label, "header" if tag == "header" or not _HEADER_WORDS.isdisjoint(words) else None
+    return label, "header" if tag == "header" or hints & _HEADER_WORDS else None

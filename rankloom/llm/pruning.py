@@ -15,6 +15,7 @@ _TEMPLATE_SHARE = 0.2
 # Length still counts a little where no text varies at all, as on a host whose pages are all copies.
 _LEAST_IMPORTANCE = 0.01
 _LANDMARKS = ("article", "main")
+_TABLE_PARTS = ("thead", "tbody", "tfoot", "tr", "th", "td")
 
 
 class SiteNode(NamedTuple):
@@ -46,7 +47,9 @@ def main_text(page: Page, site: Mapping[int, SiteNode], min_importance: float) -
         if node.parent in kept and node not in excluded:
             if node.parent in in_body:
                 in_body.add(node)
-            if importance[node] >= min_importance or (node in in_body and (node.label in PROSE or not body_varies)):
+            # A table that is worth keeping stays whole, although its headings may be the same on every page.
+            is_running = node.label in PROSE or node.tag in _TABLE_PARTS
+            if importance[node] >= min_importance or (node in in_body and (is_running or not body_varies)):
                 kept.add(node)
     kept -= {node for node in _lineage(body.parent) if known[node].content < min_importance}
     kept -= set(_lineage(top and top.parent))

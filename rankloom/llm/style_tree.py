@@ -76,14 +76,13 @@ def _sightings(rows: DataFrame) -> Stored:
 
 
 def _sight(page: Page) -> Iterator[tuple]:
-    """A node's style is the sequence of its children's labels. Texts are compared without their digits."""
+    """A node's style is the sequence of its children's labels."""
     styles = defaultdict(list)
     for node in page.nodes:
         styles[node.path] += (child.label for child in node.children)
     for path, labels in styles.items():
         yield path, True, stable_hash("/".join(labels)), 1, 0
-    blocks = ((node.path, text.encode()) for node, text in page.blocks)
-    texts = Counter((path, text.translate(None, b"0123456789") or text) for path, text in blocks)
+    texts = Counter((node.path, text.encode()) for node, text in page.blocks)
     for (path, text), n in texts.items():
         yield path, False, xxh3_64_intdigest(text) >> 1, n, len(text)
 

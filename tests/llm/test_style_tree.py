@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rankloom.llm import style_tree
 from rankloom.llm.dom import Page
 from rankloom.llm.pruning import main_text
 from rankloom.llm.style_tree import extract_main_text
@@ -52,6 +56,51 @@ def test_each_hosts_template_is_removed(spark, either_join):
     assert [(row.url, row.text, row.n_chars) for row in found] == [(url, text, len(text)) for url, _, text in cases]
 
 
+def test_nothing_inside_an_article_is_taken_for_furniture_or_template(spark):
+    inserts = {
+        "<section id=binary-search><p>{words}</p></section>": "{words}",
+        "<pre><code>x = 1 <span class=hljs-comment># {words}</span></code></pre>": "x = 1 # {words}",
+        "<p>see <a class=related href=/>{words}</a> for more</p>": "see {words} for more",
+        "<div>see <a class=related href=/>this</a> {words}</div>": "see this {words}",
+        "<table><tr><th>Item<th>Price<tr><td>Lot {no}<td>{no}.50 EUR</table>": "Item Price Lot {no} {no}.50 EUR",
+        "<div class=figures>Sales {no} m, up {no}%</div>": "Sales {no} m, up {no}%",
+    }
+    cases = []
+    for host, forms in enumerate(inserts.items()):
+        for no in range(12):
+            markup, text = (form.format(words=corpus.prose(no, 6), no=no) for form in forms)
+            title, lead = corpus.prose((host, no), 3), corpus.prose((no, host), 30)
+            article = f"<article><h1>{title}</h1><p>{lead}</p>{markup}<div class=share-buttons>{lead}</div></article>"
+            cases.append((0, f"x://{host}/", f"<nav>Home</nav>{article}", f"{title} {lead} {text}"))
+    found = extract_main_text(corpus.table(spark, cases, f"{PAGES}, expected string")).collect()
+    assert [row.text for row in found] == [row.expected for row in found]
+
+
+def test_importances_equal_those_of_a_plain_tree(spark):
+    pages = [(name, page(name, no)[0]) for name in TEMPLATES for no in range(9)]
+    styles, texts = defaultdict(lambda: defaultdict(list)), defaultdict(lambda: defaultdict(Counter))
+    for no, parsed in enumerate(Page(*own) for own in pages):
+        for node in parsed.nodes:
+            styles[node.path][no] += [child.label for child in node.children]
+        for node, text in parsed.blocks:
+            texts[node.path][text][no] += 1
+
+    def entropy(counts: Counter, base: int) -> float:
+        return -sum(n / counts.total() * math.log(n / counts.total(), base) for n in counts.values())
+
+    expected = {}
+    for path, on_pages in styles.items():
+        if (n_pages := len(on_pages)) > 1:
+            variants = Counter(map(tuple, on_pages.values()))
+            sizes = {text: len(text.encode()) * counts.total() for text, counts in texts[path].items()}
+            spread = sum(size * entropy(texts[path][text], n_pages) for text, size in sizes.items())
+            content = 1 - spread / max(sum(sizes.values()), 1)
+            expected[path] = pytest.approx((n_pages, len(variants), entropy(variants, n_pages), content), abs=1e-8)
+    rows = corpus.table(spark, [(no, *own) for no, own in enumerate(pages)], "page bigint, host string, markup string")
+    tree = style_tree._style_tree(style_tree._sightings(rows).rows)
+    assert {row[0]: row[1:] for row in tree.rows.collect()} == expected
+
+
 @pytest.mark.parametrize("name", ["classes", "anonymous", "opaque", "tables"])
 def test_markup_alone_would_not_do(name):
     markup, text = page(name, 1)
@@ -71,6 +120,7 @@ def test_markup_alone_would_not_do(name):
         ("<div class=k><h1>T</h1><p>long enough</div><div class=m>no</div><div class=k><p>b</div>", "T long enough b"),
         ("<form><div class='post tag-cookies'><div>a</div><div>long</div><div>b</div></div></form>", "a long b"),
         ("plain text", "plain text"),
+        ("<div class=k><p>first</div><div class=m><p>equal</div>", "first"),
     ],
 )
 def test_reading_markup(markup, text):
