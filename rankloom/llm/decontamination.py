@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from rankloom.llm.wand import BlockMaxIndex
 from rankloom.llm.words import HashSlots, Words, distinct, mix, offsets_of, spread, text_chunks
 from rankloom.settings import Limits
 
+log = logging.getLogger(__name__)
+
 _MIN_STRIDE = 64
 _RUN_BASE = np.uint64(0x9E3779B97F4A7C15)
 # An index takes about this many times the space of its rows once a Python worker has unpacked it.
@@ -35,17 +38,22 @@ class LeakTest:
     or the passage has ``telling_words`` of its words in a row, however little they score.
     Verification: the passage has ``min_overlap`` of the word n-grams of the question, and of the answer too. Where
     it quotes only part of the item, ``telling_words`` of its words in a row are enough.
-    Items under ``min_item_words`` words can't be told from chance and are not indexed.
+    An item under ``phrase_words`` words has to stand in the passage whole. One under ``min_item_words``, such as
+    "Yes", can't be told from chance: it is left out with a warning, and ``unindexed_items`` lists it.
+
+    A worker holds up to ``index_bytes`` of the index at a time. Only a larger one takes a second scan of the corpus.
     """
 
     min_score: float = 1 / 3
     min_overlap: float = 0.5
     telling_words: int = 13
     ngram: int = 3
-    min_item_words: int = 5
+    phrase_words: int = 5
+    min_item_words: int = 2
     k1: float = 1.2
     b: float = 0.75
     block_items: int = 4
+    index_bytes: int = 512 << 20
 
     def __post_init__(self) -> None:
         if not 0 < self.min_score <= 1:
@@ -53,10 +61,12 @@ class LeakTest:
 
     def verify(self, question: list[int], answer: list[int], passage: list[int]) -> tuple[float, float] | None:
         """The overlaps of question and answer if they amount to a leak. An empty part overlaps fully."""
+        if len(whole := question + answer) < self.phrase_words:
+            return (1.0, 1.0) if tuple(whole) in _ngrams(passage, len(whole)) else None
         overlaps = self._overlap(question, passage), self._overlap(answer, passage)
         if min(overlaps) >= self.min_overlap:
             return overlaps
-        runs = _ngrams(question + answer, self.telling_words) if max(overlaps) else None
+        runs = _ngrams(whole, self.telling_words) if max(overlaps) else None
         return overlaps if runs and runs & _ngrams(passage, self.telling_words) else None
 
     def _overlap(self, part: list[int], passage: list[int]) -> float:
@@ -78,8 +88,9 @@ def flag_leaks(
 ) -> DataFrame:
     """Add ``leaks``: by item id, every item that the document leaks, with its best passage's score and overlaps.
 
-    ``items`` has ``(item_id, question, answer)``. Words are compared in lower case and without punctuation. Texts
-    of any length are cut into half-overlapping passages so long that each copy of an item lies within one.
+    ``items`` has ``(item_id, question, answer)``. Words are compared in lower case and without punctuation, and scripts
+    without spaces character by character. Texts of any length are cut into half-overlapping passages so long that
+    each copy of an item lies within one.
 
     A null text, question or answer counts as empty; an empty document leaks nothing. Items with a null id still
     match, and repeated items count once. Between passages with equal scores the larger overlaps win. Repeated
@@ -99,13 +110,19 @@ def drop_contaminated(
     return unwrap(attach(rows, _leaks(rows.select("doc", "text"), items, test), "doc", "anti"))
 
 
+def unindexed_items(items: DataFrame, test: LeakTest = LeakTest()) -> DataFrame:
+    """``(item_id, n_words)`` of the items that have too few words to be looked for."""
+    return _worded(items).where(F.col("n_words") < max(test.min_item_words, 1)).select("item_id", "n_words")
+
+
 def _leaks(texts: DataFrame, items: DataFrame, test: LeakTest) -> Stored:
-    """``(doc, leaks)``. An index beyond the broadcast limit is cut into shards, which each take a pass."""
+    """``(doc, leaks)``. The index is cut into shards within the broadcast limit, which are searched side by side."""
     index = _bm25_index(items, test)
-    n_shards = max(math.ceil(_UNPACKED_SIZE * index.n_bytes / Limits.of(texts.sparkSession).broadcast_bytes), 1)
-    n_shards = min(n_shards, max(index.n_rows, 1))
-    shards = (index.rows.where(f"pmod(item, {n_shards}) = {no}").toArrow() for no in range(n_shards))
-    found = [_search(texts, shard, test) for shard in shards]
+    shard_bytes = max(min(Limits.of(texts.sparkSession).broadcast_bytes, test.index_bytes), 1)
+    n_shards = max(min(math.ceil(_UNPACKED_SIZE * index.n_bytes / shard_bytes), index.n_rows), 1)
+    shards = [index.rows.where(f"pmod(item, {n_shards}) = {no}") for no in range(n_shards)]
+    per_scan = test.index_bytes // shard_bytes
+    found = [_search(texts, shards[first : first + per_scan], test) for first in range(0, n_shards, per_scan)]
     matches = reduce(DataFrame.union, (table.rows for table in found))
     best = matches.groupBy("doc", "item_id").agg(F.max(F.struct(*_MATCH)).alias("leak"))
     leaks = store(best.groupBy("doc").agg(F.sort_array(F.collect_list("leak")).alias("leaks")), "leaks")
@@ -113,8 +130,8 @@ def _leaks(texts: DataFrame, items: DataFrame, test: LeakTest) -> Stored:
     return leaks
 
 
-def _bm25_index(items: DataFrame, test: LeakTest) -> Stored:
-    """One row per item: its words, and its ``terms`` with their BM25 ``impacts``, scaled to add up to 1."""
+def _worded(items: DataFrame) -> DataFrame:
+    """The distinct items, with the hashes of their words in place of their texts."""
 
     @F.arrow_udf("array<bigint>")
     def hashed(texts: pa.Array) -> pa.Array:
@@ -123,8 +140,14 @@ def _bm25_index(items: DataFrame, test: LeakTest) -> Stored:
 
     parts = (hashed(text_of(name)).alias(name) for name in ("question", "answer"))
     worded = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    worded = worded.selectExpr("*", "size(question) + size(answer) AS n_words")
-    worded = worded.withColumn("item", F.expr("xxhash64(item_id, question, size(question), answer)"))
+    return worded.selectExpr("*", "size(question) + size(answer) AS n_words")
+
+
+def _bm25_index(items: DataFrame, test: LeakTest) -> Stored:
+    """One row per item: its words, and its ``terms`` with their BM25 ``impacts``, scaled to add up to 1."""
+    if n_left_out := unindexed_items(items, test).count():
+        log.warning("%d benchmark items have under %d words and are not looked for", n_left_out, test.min_item_words)
+    worded = _worded(items).withColumn("item", F.expr("xxhash64(item_id, question, size(question), answer)"))
     worded = store(worded.where(F.col("n_words") >= max(test.min_item_words, 1)), "items")
     mean_words = worded.rows.agg(F.avg("n_words")).first()[0] or 1.0
 
@@ -149,13 +172,19 @@ def _bm25_index(items: DataFrame, test: LeakTest) -> Stored:
     return index
 
 
-def _search(texts: DataFrame, shard: pa.Table, test: LeakTest) -> Stored:
-    """``(doc, item_id, score, question_overlap, answer_overlap)`` for each passage that leaks an item of the shard."""
-    items = texts.sparkSession.sparkContext.broadcast(shard)
+def _search(texts: DataFrame, shards: Sequence[DataFrame], test: LeakTest) -> Stored:
+    """``(doc, item_id, score, question_overlap, answer_overlap)`` for each passage that leaks an item of the shards.
+
+    The texts are scanned, and split into words, once for all of them.
+    """
+    sent = [texts.sparkSession.sparkContext.broadcast(shard.toArrow()) for shard in shards]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strides = pc.unique(items.value["stride"]).to_pylist()
-        matchers = [_Matcher(items.value.filter(pc.field("stride") == stride), stride, test) for stride in strides]
+        matchers = [
+            _Matcher(items.value.filter(pc.field("stride") == stride), stride, test)
+            for items in sent
+            for stride in pc.unique(items.value["stride"]).to_pylist()
+        ]
         for docs in (batch[part] for batch in batches for part in text_chunks(batch["text"])):
             words = Words.folded(docs["text"])
             if found := [match for matcher in matchers for match in matcher.leaks(words)]:
@@ -165,7 +194,8 @@ def _search(texts: DataFrame, shard: pa.Table, test: LeakTest) -> Stored:
 
     schema = f"doc {texts.schema['doc'].dataType.simpleString()}, item_id bigint, score double, "
     matches = store(texts.mapInArrow(search, schema + "question_overlap double, answer_overlap double"), "matches")
-    items.unpersist()
+    for items in sent:
+        items.destroy()
     return matches
 
 

@@ -16,6 +16,9 @@ _NOT_PUNCTUATION = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256
 # The first two UTF-8 bytes of the blocks General Punctuation and CJK Symbols; the first byte of Latin-1 signs.
 _PUNCTUATION_BLOCKS = (0xE280, 0xE281, 0xE380)
 _LATIN_SIGNS = 0xC2
+# Scripts that are written without spaces, and the full-width punctuation that goes with them.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_WIDE_PUNCTUATION = "[！-／：-＠［-｀｛-･]"
 
 _ODD = 0x9E3779B97F4A7C15
 _SLICE_BYTES = 256 << 10
@@ -86,8 +89,15 @@ class Words:
 
     @classmethod
     def folded(cls, texts: pa.Array) -> Words:
-        """The words in lower case, with punctuation counting as white space."""
-        data, offsets = _spaced(pc.utf8_lower(texts))
+        """The words in lower case, with punctuation counting as white space.
+
+        In scripts that are written without spaces, each character is a word.
+        """
+        texts = pc.utf8_lower(texts)
+        data, offsets = _spaced(texts)
+        if np.any((data >= 0xE0) & (data != 0xE2)):
+            texts = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+            data, offsets = _spaced(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
         in_word = _classify(data, _NOT_PUNCTUATION)
         leads = np.flatnonzero(data >= _LATIN_SIGNS)
         first_two = data[leads].astype(np.int32) << 8 | data[leads + 1]

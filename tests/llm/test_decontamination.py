@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from rankloom.llm.decontamination import LeakTest, drop_contaminated, flag_leaks, split_last_sentence
+from rankloom.llm.decontamination import LeakTest, drop_contaminated, flag_leaks, split_last_sentence, unindexed_items
 from tests.llm import corpus
 
 ITEMS = "item_id bigint, question string, answer string"
@@ -57,6 +57,47 @@ def test_every_telling_run_of_a_long_item_is_a_leak(spark):
     assert all(0 < leak.score < LeakTest().min_score for row in found for leak in row.leaks)
 
 
+def test_short_items_and_scripts_without_spaces(spark, caplog):
+    # The Chinese item is made up for the test.
+    question, answer = "一列火车每小时行驶八十公里，三个半小时以后它行驶了多远？", "答案是二百八十公里。"
+    odd = [(40, "Who wrote Hamlet?", "Shakespeare"), (41, question, answer), (42, "Yes", None), (43, "?", None)]
+    items = corpus.table(spark, benchmark() + odd, ITEMS)
+    cases = {
+        f"{corpus.prose(1, 200)} who wrote HAMLET - Shakespeare, yes": [40],
+        "Shakespeare: who wrote Hamlet": [],
+        f"今天的作业如下：{question}{answer}请大家记住。": [41],
+        f"{question}{answer}".replace("，", ", ").replace("？", "\n"): [41],
+        "今天一列火车晚点三个小时，答案没有人知道。": [],
+    }
+    found = flag_leaks(corpus.table(spark, enumerate(cases)), items).collect()
+    assert {row.text: [leak.item_id for leak in row.leaks] for row in found} == cases
+    assert sorted(unindexed_items(items).collect()) == [(42, 1), (43, 0)] and "2 benchmark items" in caplog.text
+
+
+@pytest.mark.parametrize(("index_bytes", "n_scans"), [(1 << 20, 1), (60_000, 2)])
+def test_shards_that_fit_a_worker_share_one_scan_of_the_corpus(spark, set_limits, index_bytes, n_scans):
+    set_limits(1000, broadcast_bytes=20_000)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = corpus.table(spark, [(no, " ".join(parts)) for no, *parts in benchmark()]).mapInArrow(counted, corpus.DOCS)
+    flagged = flag_leaks(docs, corpus.table(spark, benchmark(), ITEMS), LeakTest(index_bytes=index_bytes))
+    assert n_read.value == 30 * n_scans
+    assert all([leak.item_id for leak in row.leaks] == [row.doc_id] for row in flagged.collect())
+
+
+def test_of_passages_with_equal_scores_the_larger_overlap_wins(spark):
+    _, question, answer = benchmark()[20]
+    first, second, *rest = question.split()
+    text = " ".join([second, first, *rest, answer, corpus.prose("gap", 400), question, answer])
+    ((leak,),) = flag_leaks(corpus.table(spark, [(1, text)]), corpus.table(spark, benchmark(), ITEMS)).first()[2:]
+    assert tuple(leak) == (20, 1.0, 1.0, 1.0)
+
+
 def test_scores_are_bm25_relative_to_the_item_itself(spark):
     items = {no: f"{question} {answer}".split() for no, question, answer in benchmark()}
     frequencies = Counter(word for words in items.values() for word in set(words))
