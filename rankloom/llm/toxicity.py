@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +19,20 @@ from rankloom.llm.tables import Stored, attach, discard, store
 from rankloom.llm.words import HashSlots, Words, distinct, mix, text_chunks
 from rankloom.operators.sketches import lowest_hashes
 
+log = logging.getLogger(__name__)
+
+# The feature space is the leading 32 bits of a hash.
+_COORDINATE = np.uint64(0xFFFFFFFF << 32)
 # Pairs of words this far apart are features: bigrams, and skip-grams that leave one word out.
 _PAIR_DISTANCES = (1, 2)
 # A feature's share of toxic texts is smoothed with this many average texts. The bias is a constant feature.
 _SMOOTHING_TEXTS = 2
 _BIAS_VALUE = 4.0
 _SLICE_VALUES = 1 << 14
+# Feature, state and value take 32 bytes, so the common state of this many weights makes a broadcast of 64 MB.
+_MOST_WEIGHTS = 1 << 21
 
-Examples = Iterator[tuple[np.ndarray, bool]]
+Examples = Iterable[tuple[np.ndarray, bool]]
 
 
 @dataclass(frozen=True)
@@ -74,18 +82,19 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class ToxicityTrainer:
-    """Fits ``max_features`` on distinct labelled texts chosen by hash, up to ``max_rows`` and ``max_bytes``.
+    """Fits on distinct labelled texts chosen by hash, up to ``max_rows`` and ``max_bytes``.
 
-    The sample is dealt into shards of about ``shard_bytes``. A feature is admitted once it occurs twice in a shard,
-    and its value is the size of its log-count ratio (Wang and Manning, 2012), so that L1 spares rare but telling
-    words. In each epoch every shard runs FTRL from the common state, and the states are then averaged. Neither
-    the cluster nor the order of the rows changes the model.
+    Features are hashed into 2**32 coordinates. A feature's value is the size of its log-count ratio (Wang and Manning,
+    2012), so that L1 spares rare but telling words. The sample is dealt into shards of about ``shard_bytes``. Each
+    first runs ``open_epochs`` of FTRL on all its features by itself, and a coordinate goes on if L1 leaves it a weight
+    in any shard. In each further epoch every shard runs FTRL from a common state, and the states are then averaged.
+    Neither the cluster nor the order of the rows changes the model.
     """
 
     max_rows: int = 50_000
     max_labels: int = 200_000
     max_bytes: int = 1 << 30
-    max_features: int = 1 << 19
+    open_epochs: int = 2
     epochs: int = 4
     shard_bytes: int = 16 << 20
     ftrl: Ftrl = Ftrl()
@@ -105,9 +114,9 @@ class ToxicityTrainer:
         n_shards = math.ceil(sample.n_bytes / self.shard_bytes)
         sharded = sample.rows.withColumn("shard", F.pmod("digest", F.lit(n_shards)).cast("int"))
         sharded = sharded.repartitionById(n_shards, "shard")
-        features = self._admit(sharded)
+        features = self._support(sharded)
         shards = store(_encode(sharded, features), "examples")
-        values = _feature_values(shards, len(features))
+        values = _log_count_ratios(_sum_over_shards(shards, partial(_class_counts, n_features=len(features))))
         state = np.zeros((2, len(values)))
         for _ in range(self.epochs):
             state = self._epoch(shards, state, values)
@@ -149,17 +158,28 @@ class ToxicityTrainer:
         discard(votes, chosen)
         return sample
 
-    def _admit(self, sharded: DataFrame) -> np.ndarray:
-        def count(shard: pa.Table) -> pa.Table:
-            texts = shard["text"].combine_chunks()
-            hashes = np.concatenate([own for part in text_chunks(texts) for _, own in _features(texts[part])])
-            hashes.sort()
-            again, repeats = np.unique(hashes[1:][hashes[1:] == hashes[:-1]], return_counts=True)
-            return pa.table({"feature": again.view(np.int64), "repeats": repeats})
-
-        counted = sharded.groupBy("shard").applyInArrow(count, "feature bigint, repeats bigint")
-        ranked = counted.groupBy("feature").agg(F.sum("repeats").alias("n")).orderBy(F.desc("n"), "feature")
-        return np.sort(ranked.limit(self.max_features).toArrow()["feature"].to_numpy().view(np.uint64))
+    def _support(self, sharded: DataFrame) -> np.ndarray:
+        """The sorted features that have a weight in some shard. Should they be too many, L1 is in effect raised."""
+
+        def learn_alone(shard: pa.Table) -> pa.Table:
+            shard = shard.sort_by("digest")
+            features, actives = _all_features(shard["text"].combine_chunks())
+            examples = list(zip(actives, shard["label"].to_pylist(), strict=True))
+            values = _log_count_ratios(_class_counts(examples, len(features)))
+            z, n = np.zeros((2, len(values)), np.float32)
+            self.ftrl.learn(z, n, values, examples * self.open_epochs)
+            used = np.flatnonzero(np.abs(z[:-1]) > self.ftrl.l1)
+            return pa.table({"feature": features[used].view(np.int64), "pull": np.abs(z[used])})
+
+        pulls = sharded.groupBy("shard").applyInArrow(learn_alone, "feature bigint, pull float")
+        weighted = store(pulls.groupBy("feature").agg(F.max("pull").alias("pull")), "support")
+        chosen = weighted.rows
+        if weighted.n_rows > _MOST_WEIGHTS:
+            log.warning("L1 leaves %d weights, too many to broadcast; the weakest go too", weighted.n_rows)
+            chosen = chosen.orderBy(F.desc("pull"), "feature").limit(_MOST_WEIGHTS)
+        features = np.sort(chosen.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
+        discard(weighted)
+        return features
 
     def _epoch(self, shards: Stored, state: np.ndarray, values: np.ndarray) -> np.ndarray:
         start = shards.rows.sparkSession.sparkContext.broadcast(np.vstack([state, values]))
@@ -174,15 +194,16 @@ class ToxicityTrainer:
         return mean
 
 
-def _feature_values(shards: Stored, n_features: int) -> np.ndarray:
-    def count(examples: Examples) -> np.ndarray:
-        counts = np.zeros((2, n_features + 1))
-        for active, label in examples:
-            counts[int(label), active] += 1
-        return counts
+def _class_counts(examples: Examples, n_features: int) -> np.ndarray:
+    """In how many clean and how many toxic texts each feature occurs, and last the bias, which is in all."""
+    counts = np.zeros((2, n_features + 1), np.float32)
+    for active, label in examples:
+        counts[int(label), active] += 1
+    return counts
+
 
-    counts = _sum_over_shards(shards, count)
-    n_texts = counts[:, -1:]
+def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
+    n_texts = np.maximum(counts[:, -1:], 1)
     clean, toxic = (counts[:, :-1] + _SMOOTHING_TEXTS * n_texts / n_texts.sum()) / n_texts
     return np.append(np.abs(np.log(toxic / clean)), _BIAS_VALUE)
 
@@ -213,10 +234,22 @@ def _sum_over_shards(shards: Stored, work: Callable[[Examples], np.ndarray]) ->
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, the text and the hash of every occurrence."""
     words = Words.folded(texts)
-    yield words.text_no, words.hashes
+    yield words.text_no, words.hashes & _COORDINATE
     for distance in _PAIR_DISTANCES:
         first = words.run_starts(distance + 1)
-        yield words.text_no[first], mix(words.hashes[first] * (2 * distance + 1) + words.hashes[first + distance])
+        pairs = mix(words.hashes[first] * (2 * distance + 1) + words.hashes[first + distance])
+        yield words.text_no[first], pairs & _COORDINATE
+
+
+def _all_features(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct features of some texts, and for each text the places of its own among them and of the bias."""
+    kinds = ((text_no + part.start, own) for part in text_chunks(texts) for text_no, own in _features(texts[part]))
+    pairs = distinct(np.concatenate([own | text_no.view(np.uint64) for text_no, own in kinds]))
+    text_no, pairs = pairs.astype(np.uint32), pairs & _COORDINATE
+    is_new = np.diff(pairs, prepend=np.uint64(1)) != 0
+    slots = (np.cumsum(is_new, dtype=np.int32) - 1)[np.argsort(text_no, kind="stable")]
+    features, ends = pairs[is_new], np.cumsum(np.bincount(text_no, minlength=len(texts)))
+    return features, [np.append(own, np.int32(len(features))) for own in np.split(slots, ends[:-1])]
 
 
 def _present(texts: pa.Array, slots: HashSlots) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,12 @@
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rankloom.llm.toxicity import ToxicityModel, ToxicityTrainer
 from tests.llm import corpus
@@ -33,6 +38,43 @@ def test_few_weights_classify_held_out_texts(spark, model):
     assert len(model.weights) < 200
 
 
+def grams(text: str) -> set[tuple]:
+    words = re.findall(r"[^\W_]+", text.lower())
+    pairs = ((a, gap, b) for gap in (1, 2) for a, b in zip(words, words[gap:], strict=False))
+    return {("bias", 0), *zip(words), *pairs}
+
+
+def plain_ftrl(examples: list[tuple[set, int]], epochs: int) -> dict[tuple, float]:
+    """The weights that aren't zero, each times its feature's value, under the default settings."""
+    sizes, counts = Counter(label for _, label in examples), Counter((g, label) for own, label in examples for g in own)
+    shares = {g: [(counts[g, y] + 2 * sizes[y] / len(examples)) / sizes[y] for y in (0, 1)] for g, _ in counts}
+    values = {g: abs(math.log(toxic / clean)) for g, (clean, toxic) in shares.items()} | {("bias", 0): 4.0}
+    z, n = Counter(), Counter()
+
+    def weight(g: tuple) -> float:
+        return 0.0 if abs(z[g]) <= 4 else (math.copysign(4, z[g]) - z[g]) / (1 + math.sqrt(n[g]) + 0.01)
+
+    for own, label in examples * epochs:
+        error = 1 / (1 + math.exp(-sum(weight(g) * values[g] for g in own))) - label
+        for g in own:
+            gradient = error * values[g]
+            z[g] += gradient - (math.sqrt(n[g] + gradient**2) - math.sqrt(n[g])) * weight(g)
+            n[g] += gradient**2
+    return {g: weight(g) * value for g, value in values.items() if weight(g)}
+
+
+def test_weights_and_scores_equal_those_of_plain_loops_without_hashing(spark):
+    rows = corpus.table(spark, labelled(range(400)), LABELLED)
+    examples = [(grams(text), label) for text, label in rows.orderBy(F.xxhash64("text")).collect()]
+    support = {("bias", 0), *plain_ftrl(examples, epochs=2)}
+    weights = plain_ftrl([(own & support, label) for own, label in examples], epochs=4)
+    fitted = ToxicityTrainer().fit(rows)
+    assert sorted([*fitted.weights, fitted.bias]) == pytest.approx(sorted(weights.values()), abs=1e-3)
+    for row in fitted.score(corpus.table(spark, labelled(range(5000, 5100)), LABELLED)).collect():
+        margin = sum(weights.get(g, 0) for g in grams(row.text))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-3)
+
+
 def test_odd_rows(spark, model):
     long_text = corpus.prose("long", 40) + " calm" * 200_000
     rows = [(1, None), (2, ""), (3, f"{long_text} GROBNAK!"), (4, long_text), (4, long_text), (None, "Mud-head")]
@@ -78,7 +120,11 @@ def test_saved_model_loads(spark, model, tmp_path):
     assert all(np.array_equal(*pair) for pair in zip(vars(loaded).values(), vars(model).values(), strict=True))
 
 
-@pytest.mark.parametrize(("rows", "toxic"), [([], False), ([("a", 0)], False), ([("a", 1)], True)])
+@pytest.mark.parametrize(
+    ("rows", "toxic"),
+    [([], False), ([("a", 0)], False), ([("a", 1)], True), ([("a", 0), ("a", 1)], True)],
+    ids=["empty", "clean", "toxic", "a tie is toxic"],
+)
 def test_nothing_to_tell_apart(spark, rows, toxic):
     fitted = TRAINER.fit(corpus.table(spark, rows, LABELLED))
     assert (fitted.score(corpus.table(spark, [(1, "a b")])).first().score >= 0.5) == toxic
