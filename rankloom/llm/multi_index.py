@@ -12,16 +12,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankloom.functions.arrow import to_matrix
+from rankloom.functions.arrow import flatten, to_matrix
 from rankloom.llm.codebooks import Codebooks
 from rankloom.llm.tables import Stored, attach, discard, store
-from rankloom.llm.words import offsets_of, spread
+from rankloom.llm.words import distinct, offsets_of, spread
 from rankloom.operators.sketches import lowest_hashes
 
-_MAX_CENTROIDS = 1024
+_MIN_CENTROIDS, _MAX_CENTROIDS, _CELL_ROWS = 64, 1024, 16
 _QUERY_BLOCK_ROWS = 4096
+# The most distances, or components of differences, that a task works out at once.
+_VALUES_AT_ONCE = 1 << 20
 # Distances from dot products are rounded; all entries this close, relatively, to the cut-off are measured exactly.
 _ROUNDING = 1e-9
+_FOUND = pa.schema(dict.fromkeys(["query_id", "vec_id", "cell"], pa.int64()) | {"score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -72,14 +75,17 @@ class MultiIndex:
     def build(
         cls,
         vectors: DataFrame,
-        n_centroids: int = 64,
+        n_centroids: int | None = None,
         sample_rows: int = 20_000,
         shard_rows: int = 8192,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ) -> MultiIndex:
-        """Fit ``n_centroids`` per half on at most ``sample_rows`` rows, chosen by hash, and index all rows."""
-        if not 1 <= n_centroids <= _MAX_CENTROIDS:
+        """Fit ``n_centroids`` per half on at most ``sample_rows`` rows, chosen by hash, and index all rows.
+
+        By default the centroids grow with the rows, from 64 to 1024, which keeps the cells small.
+        """
+        if n_centroids is not None and not 1 <= n_centroids <= _MAX_CENTROIDS:
             raise ValueError(f"n_centroids must be between 1 and {_MAX_CENTROIDS}")
         usable = store(_usable(vectors, id_col, vector_col).distinct(), "vectors")
         rows = usable.rows
@@ -89,7 +95,8 @@ class MultiIndex:
         dimension = usual["size"]
         rows = rows.where(F.size("vector") == dimension)
         sample = lowest_hashes(rows, F.xxhash64("id", "vector"), sample_rows, usual["count"]).toArrow()
-        codebooks = Codebooks.fit(to_matrix(sample["vector"], dimension), n_centroids)
+        fitting = min(max(math.isqrt(usual["count"] // _CELL_ROWS), _MIN_CENTROIDS), _MAX_CENTROIDS)
+        codebooks = Codebooks.fit(to_matrix(sample["vector"], dimension), n_centroids or fitting)
 
         @F.arrow_udf("bigint")
         def cell_of(own: pa.Array) -> pa.Array:
@@ -141,16 +148,22 @@ class MultiIndex:
             partial = queries.sparkSession.createDataFrame([], found)
         else:
             queries = queries.where(F.size("vector") == self.layout.codebooks.dimension).distinct()
-            n_blocks = max(math.ceil(queries.count() / _QUERY_BLOCK_ROWS), 1)
-            probes = self._probes(queries, max(n_candidates, k + 1))
-            probes = probes.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(n_blocks)).cast("int"))
-            shards = self._shards().withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+            shards, probes = self._tiles(queries, max(n_candidates, k + 1))
             tiles = shards.groupBy("shard", "block").cogroup(probes.groupBy("shard", "block"))
             partial = tiles.applyInArrow(lambda entries, own: _rerank(entries, own, k), found)
         best = partial.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"), F.min("cell").alias("cell"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return best.select("query_id", rank.alias("rank"), "vec_id", "score", "cell").where(F.col("rank") <= k)
 
+    def _tiles(self, queries: DataFrame, n_candidates: int) -> tuple[DataFrame, DataFrame]:
+        """Entries and probes by ``shard`` and ``block``. A shard is copied once for each block of its own probes."""
+        probes = store(self._probes(queries, n_candidates), "probes")
+        n_blocks = F.ceil(F.count("*") / _QUERY_BLOCK_ROWS).alias("n_blocks")
+        demand = store(probes.rows.groupBy("shard").agg(n_blocks), "demand", probes)
+        copies = attach(self._shards(), demand, "shard").selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
+        dealt = attach(probes.rows, demand, "shard").selectExpr("*", "pmod(xxhash64(id, vector), n_blocks) AS block")
+        return copies.drop("n_blocks"), dealt.drop("n_blocks")
+
     def _probes(self, queries: DataFrame, n_candidates: int) -> DataFrame:
         layout = self.layout
 
@@ -181,30 +194,42 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 def _rerank(entries: pa.Table, probes: pa.Table, k: int) -> pa.Table:
     """For each probe, the ``k`` nearest other ids among this shard's entries in the probed cells."""
-    rows, places, scores = [], [], []
-    if len(entries) and len(probes):
-        dimension = len(entries["vector"][0])
-        vectors, ids = to_matrix(entries["vector"], dimension), entries["id"].to_numpy()
-        cells, norms = entries["cell"].to_numpy(), np.square(vectors).sum(axis=1)
-        for row, query in enumerate(to_matrix(probes["vector"], dimension)):
-            own = np.flatnonzero(np.isin(cells, probes["cells"][row].values) & (ids != probes["id"][row].as_py()))
-            rough = norms[own] - 2 * (vectors[own] @ query)
-            slack = _ROUNDING * (norms[own] + query @ query)
-            own = own[~(rough - slack > _kth_id_value(rough + slack, ids[own], k))]
-            exact = np.sqrt(np.square(vectors[own] - query).sum(axis=1))
-            order = np.lexsort((ids[own], exact))
-            best = order[np.sort(np.unique(ids[own][order], return_index=True)[1])[:k]]
-            rows += [row] * len(best)
-            places += own[best].tolist()
-            scores += exact[best].tolist()
-    nearest = entries.select(["id", "cell"]).take(pa.array(places, pa.int64()))
-    columns = [probes["id"].take(pa.array(rows, pa.int64())), *nearest.columns, pa.array(scores, pa.float64())]
-    return pa.table(columns, ["query_id", "vec_id", "cell", "score"])
-
-
-def _kth_id_value(values: np.ndarray, ids: np.ndarray, k: int) -> float:
-    """A value that ``k`` different ids reach; infinite if the ``k`` smallest don't show one."""
-    if len(values) <= k:
-        return np.inf
-    smallest = np.argpartition(values, k - 1)[:k]
-    return values[smallest].max() if len(set(ids[smallest].tolist())) == k else np.inf
+    found = [_FOUND.empty_table()]
+    if len(entries):
+        shard = _Shard(entries)
+        found += [shard.nearest(batch, k) for batch in probes.to_batches(max(_VALUES_AT_ONCE // len(entries), 1))]
+    return pa.concat_tables(found).combine_chunks()
+
+
+class _Shard:
+    def __init__(self, entries: pa.Table):
+        self._vectors = to_matrix(entries["vector"], len(entries["vector"][0]))
+        self._norms, self._ids = np.square(self._vectors).sum(axis=1), entries["id"].to_numpy()
+        self._cells, self._cell_no = np.unique(entries["cell"], return_inverse=True)
+        # Any so many entries more than k hold k different ids.
+        self._n_repeats = len(self._ids) - len(distinct(self._ids))
+
+    def nearest(self, probes: pa.RecordBatch, k: int) -> pa.Table:
+        """One matrix product narrows the entries down, and those that are left are measured exactly."""
+        queries, query_ids = to_matrix(probes["vector"], self._vectors.shape[1]), probes["id"].to_numpy()
+        n_kept = min(k + self._n_repeats, len(self._ids))
+        eligible = self._probed(probes["cells"])[:, self._cell_no] & (self._ids != query_ids[:, None])
+        rough = self._norms - 2 * queries @ self._vectors.T
+        slack = _ROUNDING * (self._norms + np.square(queries).sum(axis=1, keepdims=True))
+        cut_off = np.partition(np.where(eligible, rough + slack, np.inf), n_kept - 1)[:, n_kept - 1, None]
+        row, entry = np.nonzero(eligible & ~(rough - slack > cut_off))
+
+        pieces = np.array_split(np.vstack([row, entry]), len(row) * queries.shape[1] // _VALUES_AT_ONCE + 1, axis=1)
+        exact = np.concatenate([np.sqrt(np.square(self._vectors[b] - queries[a]).sum(axis=1)) for a, b in pieces])
+        order = np.lexsort((self._ids[entry], exact, row))
+        best = order[np.arange(len(row)) - np.searchsorted(row, row) < n_kept]
+        columns = query_ids[row], self._ids[entry], self._cells[self._cell_no[entry]], exact
+        return pa.table([column[best] for column in columns], schema=_FOUND)
+
+    def _probed(self, cells: pa.ListArray) -> np.ndarray:
+        """For each probe and each of the shard's cells, whether it is asked for."""
+        row, wanted = np.asarray(cells.value_parent_indices()), flatten(cells)
+        place = np.searchsorted(self._cells[:-1], wanted)
+        probed, held = np.zeros((len(cells), len(self._cells)), bool), self._cells[place] == wanted
+        probed[row[held], place[held]] = True
+        return probed

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -37,6 +40,19 @@ def test_clustered_vectors_need_few_candidates(spark):
     assert recall(found, true_neighbours(rows, rows[::100], 10)) >= 0.9
 
 
+def test_a_shard_is_copied_only_for_its_own_probes(spark, monkeypatch):
+    monkeypatch.setattr(multi_index, "_QUERY_BLOCK_ROWS", 10)
+    draw = np.random.default_rng(0)
+    points = np.repeat(draw.normal(size=(30, 8)), 100, axis=0) + draw.normal(0, 0.05, (3000, 8))
+    vectors = corpus.table(spark, enumerate(points.tolist()), VECTORS)
+    index = MultiIndex.build(vectors, n_centroids=32, shard_rows=50)
+    tiles = index._tiles(vectors.where("vec_id < 100 OR vec_id = 2999").toDF("id", "vector"), n_candidates=20)
+    copies, probes = (own.select("shard", "block").collect() for own in tiles)
+    n_probes = Counter(row.shard for row in probes)
+    assert set(copies) == {(shard, block) for shard, n in n_probes.items() for block in range(math.ceil(n / 10))}
+    assert len(n_probes) < 60 / 5 and min(n_probes.values()) == 1
+
+
 def test_ties_copies_and_unusable_rows(spark, monkeypatch):
     monkeypatch.setattr(multi_index, "_QUERY_BLOCK_ROWS", 3)
     grid = np.random.default_rng(0).integers(1, 4, (60, 3)).astype(float).tolist()
