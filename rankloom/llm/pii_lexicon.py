@@ -17,6 +17,10 @@ _SECRET_LABEL = _SECRET_WORD + r"""["']?(?: {0,3}= {0,3}["']?|: ?["'])"""
 _BARE_LABEL = f"(?:{_SECRET_WORD}: ?|Bearer )"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abps]-|[sp]k_(?:live|test)_|sk-)"
 _SECRET_VALUE = r"[A-Za-z0-9_+/-](?:[A-Za-z0-9_+/.=@!#$%^&*~-]{4,}[A-Za-z0-9_+/=-])"
+# The issuer prefixes and lengths of Visa, Mastercard, American Express, Diners Club, JCB, Discover and UnionPay.
+_UNGROUPED_CARD = (
+    r"4\d{12}(?:\d{3}){0,2}|(?:5[1-5]|2[2-7])\d{14}|3[47]\d{13}|3[068]\d{12}|(?:35\d\d|6011|6[245]\d\d)\d{12,15}"
+)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTETS = r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4})"
 
@@ -30,7 +34,7 @@ KINDS = {
     "ipv4": Kind(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     "ipv6": Kind(rf"{_HEXTETS}{{7}}|(?=\p{{XDigit}}{{0,3}}\d){_HEXTETS}{{0,5}}::{_HEXTETS}{{0,5}}"),
     "iban": Kind(r"[A-Z]{2}\d\d(?: ?[A-Z]{4})?(?: ?\d{4}){2,7}(?: ?\d{1,3})?"),
-    "card": Kind(r"[2-6](?:\d{12,18}+|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5})"),
+    "card": Kind(r"[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})|" + _UNGROUPED_CARD),
     "ssn": Kind(r"\d{3}-\d\d-\d{4}"),
     "phone": Kind(
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}",
@@ -38,7 +42,12 @@ KINDS = {
     ),
 }
 
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+# Titles, with the gender that they show.
+TITLES = (
+    dict.fromkeys("Mr Herr Monsieur Señor Sr".split(), "male")
+    | dict.fromkeys("Mrs Ms Miss Frau Madame Mme Señora Sra".split(), "female")
+    | dict.fromkeys("Dr Prof".split())
+)
 
 # Common given names by script and gender. Each is replaced by another of its own list.
 GIVEN_NAMES = {
@@ -48,7 +57,7 @@ GIVEN_NAMES = {
         Sarah Sofia Sophie Susan Ursula""".split(),
     ("Latin", "male"): """Ahmed Alexander Andreas Andrew Anthony Antonio Bob Brian Carlos Charles Christopher Daniel
         David Diego Edward Francisco François George Hans Henry Jacques James Javier John José Joseph Juan Kevin
-        Klaus Luis Manuel Matthew Michael Miguel Mohammed Nicolas Pablo Paul Pedro Peter Pierre Richard Robert
+        Klaus Luis Manuel Mark Matthew Michael Miguel Mohammed Nicolas Pablo Paul Pedro Peter Pierre Richard Robert
         Stefan Steven Thomas William Wolfgang""".split(),
     ("Cyrillic", "female"): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Максим Михаил Николай Павел Сергей".split(),
@@ -56,6 +65,26 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
 
+# Common surnames that are no ordinary words. The word before one is taken for a given name.
+SURNAMES = """Anderson Bernard Chen Davis Dubois Fernández Fischer García González Hernández Johnson Jones Kim Kumar
+    López Martínez Meyer Moreau Müller Nguyen Patel Pérez Robinson Rodríguez Rossi Sánchez Sato Schmidt Schneider Silva
+    Singh Suzuki Tanaka Taylor Thompson Wang Weber Williams Wilson Zhang Иванов Иванова Смирнов Смирнова""".split()
+
+# Words that often follow a name with a capital but are no part of it: openers of sentences, places and institutions.
+NOT_NAMES = """a an and as at but for he her his i if in is it of on or she that the their they this to was we when you
+    das der die el la le les los und academy airport avenue bridge center centre church college company foundation
+    hospital inc institute library ltd memorial museum prize road school square station street university""".split()
+
+# The last letter of a made-up given name, by script and gender.
+GIVEN_ENDINGS = {
+    ("Latin", "female"): "a",
+    ("Latin", "male"): "o",
+    ("Cyrillic", "female"): "а",
+    ("Cyrillic", "male"): "н",
+    ("Greek", "female"): "α",
+    ("Greek", "male"): "ς",
+}
+
 # Endings by which a surname shows gender; they are kept.
 GENDERED_ENDINGS = "ova ová eva ov ev ski ska ов ова ев ева ин ина ский ская ος ου ης η ας".split()
 

@@ -15,34 +15,23 @@ from rankloom.llm.columns import let
 
 GIVEN_NAMES = [name.lower() for name in chain(*lexicon.GIVEN_NAMES.values())]
 
-# After this many draws a format counts as used up, and each further draw is one character longer.
-_FAITHFUL_DRAWS = 4
+# In these attempts a given name that isn't listed tries for a listed one that is still free. Later it is made up.
+_LISTED_DRAWS = range(1, 4)
 _NUMBERS = ("card", "ssn", "phone")
 
 
-def _any_of(patterns: Iterable[str]) -> str:
+def any_of(patterns: Iterable[str]) -> str:
     return f"(?:{'|'.join(patterns)})"
 
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_IDENTIFIER = _any_of(kind.pattern for kind in lexicon.KINDS.values())
-_NAME_WORD = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
-_GIVEN = _any_of(chain(*lexicon.GIVEN_NAMES.values()))
-_TITLE = rf"{_any_of(lexicon.TITLES)}\.? "
-_NAME_CUE = rf"(?:(?:{_TITLE}){{1,3}}|(?={_GIVEN} {_NAME_WORD}))"
-_PERSON = rf"(?=\p{{Lu}}){_START}{_NAME_CUE}({_NAME_WORD}(?: {_NAME_WORD}){{0,2}}){_END}"
-
-
-def name_words(text: Column) -> Column:
-    """The words of the text's person names, as alternatives of a pattern. A title or a given name signals one."""
-    words = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_PERSON), 1), lambda name: F.split(name, " ")))
-    return F.array_join(F.sort_array(F.array_distinct(words), asc=False), "|")
+START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_IDENTIFIER = any_of(kind.pattern for kind in lexicon.KINDS.values())
 
 
 def mention_pattern(names: Column) -> Column:
-    """Matches every identifier, and each of the ``name_words`` wherever it stands, so also a surname on its own."""
+    """Matches every identifier, and each of the ``names`` wherever it stands, so also a surname on its own."""
     alternatives = F.concat_ws("|", F.lit(_IDENTIFIER), F.nullif(names, F.lit("")))
-    return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
+    return F.concat(F.lit(f"{START}(?:"), alternatives, F.lit(f"){END}"))
 
 
 def parse(mention: Column) -> Column:
@@ -64,35 +53,52 @@ def parse(mention: Column) -> Column:
     return let(head, complete)
 
 
-def draw(kind: Column, value: Column, key: bytes, attempt: int) -> Column:
-    """A value of the same kind and shape that depends only on the key, the entity and the attempt."""
-    extra = max(attempt + 1 - _FAITHFUL_DRAWS, 0)
+def draw(kind: Column, value: Column, gender: Column, key: bytes, attempt: int) -> Column:
+    """A value of the same kind and shape that depends only on the key, the entity and the attempt.
+
+    ``gender`` is that of a given name that isn't listed, if known. Such a name sits out the first attempt, in which
+    the listed ones take their places, by drawing itself.
+    """
 
     def imitate(seed: Column) -> Column:
-        def scramble(text: Column, alphabets: dict[str, str], filler: str = "0") -> Column:
-            return _scramble(F.concat(text, F.lit((filler * extra)[:extra])), alphabets, seed)
+        def scramble(text: Column, alphabets: dict[str, str]) -> Column:
+            return _scramble(text, alphabets, seed)
 
         def word(ending: str) -> Column:
             kept = F.regexp_extract(value, ending, 0)
             stem = F.left(value, F.length(value) - F.length(kept))
-            return F.concat(scramble(stem, lexicon.WORD_ALPHABETS, "an"), kept)
+            return F.concat(scramble(stem, lexicon.WORD_ALPHABETS), kept)
+
+        def name(made_up: Column) -> Column:
+            choices = [F.try_element_at(_given_name_cycle(key), value)]
+            for (script, own), names in lexicon.GIVEN_NAMES.items():
+                choice = F.regexp_replace(made_up, ".$", lexicon.GIVEN_ENDINGS[script, own]) if attempt else value
+                if attempt in _LISTED_DRAWS:
+                    choice = F.split(F.lit(" ".join(names).lower()), " ")[_below(F.lit(len(names)), seed, F.lit(0))]
+                choices.append(F.when((gender == own) & value.rlike(rf"^\p{{Is{script}}}"), choice))
+            return F.coalesce(*choices, made_up)
 
         def digits(n_kept: int, n_dropped: int = 0) -> Column:
             middle = F.substr(value, F.lit(n_kept + 1), F.length(value) - n_kept - n_dropped)
             return F.concat(F.substring(value, 1, n_kept), scramble(middle, lexicon.DIGITS))
 
-        surname = word(f"(?<=...){_any_of(lexicon.GENDERED_ENDINGS)}$")
+        made_up = word(f"(?<=...){any_of(lexicon.GENDERED_ENDINGS)}$")
         return (
-            F.when(kind == "name", F.coalesce(F.try_element_at(_given_name_cycle(key), value), surname))
+            F.when(kind == "name", let(made_up, name))
             .when(kind == "email", word(r"\.[^.]+$"))
-            .when(kind == "ipv4", _ipv4(value, seed, keep_widths=not extra))
+            .when(kind == "ipv4", _ipv4(value, seed))
             .when(kind == "card", let(digits(1, 1), _with_luhn_digit))
             .when(kind == "iban", let(digits(4), _with_iban_check))
             .when(kind.isin(*_NUMBERS), digits(0))
             .otherwise(scramble(value, lexicon.CODE_ALPHABETS))
         )
 
-    return let(_hmac(key, F.concat_ws(":", kind, F.lit(str(attempt)), value)), imitate)
+    return let(keyed_hash(key, F.concat_ws(":", kind, F.lit(str(attempt)), value)), imitate)
+
+
+def shape(value: Column) -> Column:
+    """Equal for two values of a kind only if one can be spelled like the other."""
+    return F.regexp_replace(F.regexp_replace(value, r"\p{N}", "0"), r"\p{L}", "a")
 
 
 def spell(mention: Column, surrogate: Column) -> Column:
@@ -100,21 +106,22 @@ def spell(mention: Column, surrogate: Column) -> Column:
     characters = F.split(surrogate, "")
     between = F.zip_with(F.split(mention.spelling, "[0-9A-Z]"), characters, lambda gap, new: F.concat_ws("", gap, new))
     cased = F.zip_with(F.split(mention.spelling, ""), characters, _in_case_of)
+    cased = F.when(mention.spelling == F.upper(mention.spelling), F.array(F.upper(surrogate))).otherwise(cased)
     spelled = F.when(mention.kind == "secret", characters).when(mention.kind.isin(*_NUMBERS, "iban"), between)
     return F.concat(mention.lead, F.array_join(spelled.otherwise(cased), ""))
 
 
-def _in_case_of(old: Column, new: Column) -> Column:
-    return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
-
-
-def _hmac(key: bytes, message: Column) -> Column:
+def keyed_hash(key: bytes, message: Column) -> Column:
     """HMAC-SHA-256 (RFC 2104), in hexadecimal."""
     block = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
 
 
+def _in_case_of(old: Column, new: Column) -> Column:
+    return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+
+
 def _given_name_cycle(key: bytes) -> Column:
     """A map from each given name to the next of its list in a keyed order: one to one, and never to itself."""
     pairs = []
@@ -136,12 +143,11 @@ def _scramble(text: Column, alphabets: dict[str, str], seed: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), replace), "")
 
 
-def _ipv4(address: Column, seed: Column, keep_widths: bool) -> Column:
+def _ipv4(address: Column, seed: Column) -> Column:
     def octet(old: Column, place: Column) -> Column:
         width = F.length(old)
         low, high = (F.element_at(F.lit(ends), width) for ends in ([1, 10, 100], [10, 100, 255]))
-        new = low + _below(high - low, seed, place) if keep_widths else _below(F.lit(256), seed, place)
-        return new.cast("string")
+        return (low + _below(high - low, seed, place)).cast("string")
 
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ from rankloom.llm.url_rules import judge_urls
 from rankloom.llm.whitening import Quantizer, Whitening
 from rankloom.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
 SEQUENCE_LENGTH = 2048
@@ -46,8 +49,10 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates for its personal data. Set ``SURROGATE_KEY``: the default key is no secret."""
-    key = spark.conf.get(SURROGATE_KEY, "demonstration key").encode()
-    return replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    if not (key := spark.conf.get(SURROGATE_KEY, None)):
+        log.warning("%s is not set, so anyone can test guesses against the surrogates", SURROGATE_KEY)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, (key or "demonstration key").encode())
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

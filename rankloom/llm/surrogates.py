@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from rankloom.llm import pii_shapes as shapes
 from rankloom.llm.columns import text_of, unwrap, wrap
+from rankloom.llm.pii_names import find_names
 from rankloom.llm.tables import Stored, attach, discard, store
+from rankloom.operators.windows import number_rows
 
-_MAX_DRAWS = 64
+# A format counts as used up after this many draws, or after this many in a row that have settled nobody.
+_MAX_DRAWS, _MAX_FRUITLESS_DRAWS = 32, 6
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
     """Replace names, e-mail and IP addresses, phone, card, account and social security numbers, and secrets.
 
-    A surrogate has the kind, script, separators and capitals of the original. Names keep their gender, and card and
-    account numbers have valid check digits. An entity gets one surrogate in all its spellings and documents, and a
-    part of a name that stands alone follows the full name. No two entities share a surrogate, and none equals an
-    entity of the corpus, except that given names trade places among themselves. Adds ``n_replaced`` and ``kinds``.
+    A surrogate has the kind, script, separators and capitals of the original, and unless it is a given name also its
+    length. Names keep their gender, and card and account numbers have valid check digits. An entity gets one surrogate
+    in all its spellings and documents, and a part of a name that stands alone follows the full name. No two entities
+    share a surrogate. None equals an entity of the corpus, except that listed given names trade places among
+    themselves, as do the entities of a format so crowded that it has no free values. Adds ``n_replaced`` and ``kinds``.
 
     Surrogates follow from ``key`` by HMAC. Whoever has the key can test guesses, and it is part of the query plans,
     so keep event logs as private as the key.
@@ -33,19 +37,19 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -
     if not key:
         raise ValueError("key must not be empty")
     rows = wrap(docs, text=F.col(text_col).cast("string"), digest=F.unhex(F.md5(text_of(text_col))))
-    # Exploding a one-element array keeps the optimizer from repeating the search for names.
-    named = rows.select("digest", "text", F.explode(F.array(shapes.name_words(F.col("text")))).alias("names"))
+    names, genders = find_names(rows.select("digest", "text"))
+    named = attach(rows.select("digest", "text"), names, "digest", "left")
     found = F.posexplode(F.regexp_extract_all("text", shapes.mention_pattern(F.col("names")), 0)).alias("no", "raw")
     mentions = named.select("digest", "names", found).withColumn("names", F.when(F.col("no") == 0, F.col("names")))
     mentions = store(mentions.distinct().withColumn("mention", shapes.parse(F.col("raw"))).drop("raw"), "mentions")
 
     keyed = mentions.rows.select("*", "mention.kind", "mention.value")
-    vault = assign_surrogates(keyed, key)
+    vault = assign_surrogates(attach(keyed, genders, ["kind", "value"], "left"), key)
     spelled = F.struct("no", "kind", shapes.spell(F.col("mention"), F.col("surrogate")).alias("new"))
     edits = attach(keyed, vault, ["kind", "value"]).groupBy("digest")
     edits = edits.agg(F.max("names").alias("names"), F.sort_array(F.collect_list(spelled)).alias("edits"))
     edits = store(edits, "edits", mentions)
-    discard(mentions, vault)
+    discard(names, genders, mentions, vault)
 
     gaps = F.split("text", shapes.mention_pattern(F.col("names")))
     rewritten = F.array_join(F.zip_with(gaps, "edits.new", lambda gap, new: F.concat_ws("", gap, new)), "")
@@ -58,26 +62,41 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> Stored:
-    """``(kind, surrogate, value)``, one to one, for the distinct ``(kind, value)`` of ``entities``.
+    """``(kind, surrogate, value)``, one to one, for the distinct ``(kind, value, gender)`` of ``entities``.
 
     A draw fails if it equals an entity or an earlier surrogate; of equal draws, that of the smallest value stands.
-    The others draw again.
+    The others draw again, always within their format.
     """
-    pending = store(entities.select("kind", "value").distinct(), "entities")
-    # The cycle of given names is one to one by itself. They are reserved for it, and block every other draw.
-    taken = pending.rows.where(~F.col("value").isin(shapes.GIVEN_NAMES) | (F.col("kind") != "name"))
-    intrudes = F.col("surrogate").isin(shapes.GIVEN_NAMES) & ~F.col("value").isin(shapes.GIVEN_NAMES)
-    settled, working = [], [pending]
+    pending = everyone = store(entities.select("kind", "value", "gender").distinct(), "entities")
+    # The cycle of listed given names is one to one by itself. In the first attempt they are reserved for it.
+    is_listed = F.col("value").isin(shapes.GIVEN_NAMES) & (F.col("kind") == "name")
+    taken, may_stand = everyone.rows.where(~is_listed), is_listed | ~F.col("surrogate").isin(shapes.GIVEN_NAMES)
+    settled, working, n_fruitless = [], [pending], 0
     for attempt in range(_MAX_DRAWS):
-        drawn = shapes.draw(F.col("kind"), F.col("value"), key, attempt).alias("surrogate")
-        claims = pending.rows.select("kind", drawn, "value").union(taken.withColumn("nobody", F.lit("")))
+        drawn = shapes.draw(F.col("kind"), F.col("value"), F.col("gender"), key, attempt).alias("surrogate")
+        claims = pending.rows.select("kind", drawn, "value").union(taken.select("kind", "value", F.lit("")))
         winners = claims.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
-        settled.append(store(winners.where((F.col("value") != "") & ~intrudes), "surrogates"))
-        if settled[-1].n_rows == pending.n_rows:
-            vault = store(reduce(DataFrame.union, (table.rows for table in settled)), "vault")
-            discard(*settled, *working)
-            return vault
-        taken = taken.union(settled[-1].rows.select("kind", "surrogate"))
-        pending = store(attach(pending.rows, settled[-1], ["kind", "value"], "anti"), "entities")
-        working.append(pending)
-    raise RuntimeError(f"{pending.n_rows} entities found no free surrogate in {_MAX_DRAWS} draws")
+        working.append(won := store(winners.where((F.col("value") != "") & may_stand), "surrogates", pending))
+        settled.append(won.rows)
+        n_left, n_fruitless = pending.n_rows - won.n_rows, 0 if won.n_rows else n_fruitless + 1
+        if not n_left or n_fruitless == _MAX_FRUITLESS_DRAWS:
+            break
+        taken = reduce(DataFrame.union, (rows.drop("value") for rows in settled), everyone.rows.drop("gender"))
+        may_stand = F.lit(True)
+        if won.n_rows:
+            working.append(pending := store(attach(pending.rows, won, ["kind", "value"], "anti"), "entities", pending))
+    if n_left:
+        settled.append(_trades(everyone.rows, pending, key))
+    vault = store(reduce(DataFrame.unionByName, settled), "vault", everyone)
+    discard(*working)
+    return vault
+
+
+def _trades(entities: DataFrame, pending: Stored, key: bytes) -> DataFrame:
+    """For each pending entity the next one of its format, in a keyed circle. No draw can have taken that."""
+    format_of, order = ["kind", "shape"], shapes.keyed_hash(key, F.col("value"))
+    placed = number_rows(entities.withColumn("shape", shapes.shape(F.col("value"))), format_of, [order])
+    following = placed.selectExpr(*format_of, "place % group_size + 1 AS place", "value AS next")
+    paired = attach(placed.join(following, [*format_of, "place"]), pending, ["kind", "value"], "semi")
+    surrogate = "if(group_size > 1, next, raise_error('no surrogate can be drawn for some ' || kind)) AS surrogate"
+    return paired.selectExpr("kind", surrogate, "value")
