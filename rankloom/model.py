@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
@@ -11,8 +13,10 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.vectors import is_sound
 from rankloom.operators.joins import Keyed
-from rankloom.operators.ratings import SIDES, count_sides
-from rankloom.sources.folders import Folder, freeze
+from rankloom.operators.ratings import SIDES, both_sides, count_sides
+from rankloom.settings import Limits
+from rankloom.sources.buckets import FileIndex, Indexed
+from rankloom.sources.folders import Folder, freeze, scratch_folder
 
 VECTORS = "side string, id bigint, features array<double>"
 _METADATA = "_model.json"
@@ -20,11 +24,15 @@ _METADATA = "_model.json"
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``vectors`` has one row ``(side, id, features)`` per user and item, each ``rank`` finite numbers."""
+    """``vectors`` has one row ``(side, id, features)`` per user and item, each ``rank`` finite numbers.
+
+    A model that was saved with an ``index`` can look a few ids up without reading all its files.
+    """
 
     vectors: DataFrame
     rank: int
     params: dict[str, Any] = field(default_factory=dict)
+    index: FileIndex | None = None
 
     @classmethod
     def from_tables(cls, users: DataFrame, items: DataFrame, rank: int) -> FactorModel:
@@ -32,25 +40,36 @@ class FactorModel:
         return cls(stack_sides(users, items).where(is_sound("features", rank)), rank)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, rank: int | None = None) -> FactorModel:
-        """Read a saved model. Fails if it is incomplete, not of the expected ``rank``, or damaged."""
+    def open(cls, spark: SparkSession, path: str) -> FactorModel:
+        """A saved model, without a look at its vectors. Fails if it is incomplete."""
         folder = Folder(spark, path)
         metadata = folder.read_json(_METADATA)
         if metadata is None:
             raise FileNotFoundError(f"no complete model at {path}")
-        if rank is not None and rank != metadata["rank"]:
-            raise ValueError(f"the model at {path} has rank {metadata['rank']}, expected {rank}")
         vectors = folder.read(VECTORS).select("side", "id", "features")
-        if damaged := vectors.where(~is_sound("features", metadata["rank"])).count():
-            raise ValueError(f"{damaged} vectors at {path} are not of rank {metadata['rank']} or not finite")
-        return cls(vectors, **metadata)
+        return cls(vectors, **metadata, index=FileIndex.of(folder, VECTORS))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, rank: int | None = None) -> FactorModel:
+        """Read a saved model. Fails if it is incomplete, not of the expected ``rank``, or damaged."""
+        model = cls.open(spark, path)
+        if rank is not None and rank != model.rank:
+            raise ValueError(f"the model at {path} has rank {model.rank}, expected {rank}")
+        if damaged := model.vectors.where(~is_sound("features", model.rank)).count():
+            raise ValueError(f"{damaged} vectors at {path} are not of rank {model.rank} or not finite")
+        return model
 
     def save(self, path: str) -> FactorModel:
         """Write the ``(id, features)`` tables ``side=user`` and ``side=item``; returns the written model."""
         folder = Folder(self.vectors.sparkSession, path)
-        written = folder.write(self.vectors.select("side", "id", "features"), partition_by=["side"])
-        folder.write_json(_METADATA, {"rank": self.rank, "params": self.params})
-        return FactorModel(written, self.rank, self.params)
+        folder.write(self.vectors.select("side", "id", "features"), partition_by=["side"])
+        return self._completed(folder)
+
+    def save_indexed(self, path: str, sizes: dict[str, int] | None = None) -> FactorModel:
+        """Like ``save``, with a small file for each hash bucket of ids. Rough ``sizes`` spare a count of the sides."""
+        folder, vectors = Folder(self.vectors.sparkSession, path), self.vectors.select("side", "id", "features")
+        indexed_by_id(vectors, self.rank, sizes or self.sizes, partition_by=["side"]).save(folder)
+        return self._completed(folder)
 
     @cached_property
     def sizes(self) -> dict[str, int]:
@@ -65,23 +84,61 @@ class FactorModel:
         """One side as a lookup table that adds ``<side>_features`` to rows with a ``<side>_id``."""
         return self._keyed[side]
 
+    def for_lookups(self) -> FactorModel:
+        """The model made ready for many calls of ``narrowed_to``. A large one without an index is copied, once."""
+        if self.index or self._is_small():
+            return self
+        folder = scratch_folder(self.vectors.sparkSession, "model")
+        copy = self.save_indexed(folder.path)
+        folder.remove_at_exit()
+        return copy
+
     def narrowed_to(self, pairs: DataFrame) -> FactorModel:
-        """A model that scores these few ``(user_id, item_id)`` rows alike, without a shuffle of all its vectors."""
-        if all(self.keyed(side).for_broadcast is not None for side in SIDES):
+        """A model that scores these few ``(user_id, item_id)`` rows alike, without a shuffle of all its vectors.
+
+        With an index, it opens at most one file for each of their ids.
+        """
+        if not self.index and self._is_small():
             return self
+        nearby = FactorModel(self.index.around(ids_of(pairs)), self.rank) if self.index else self
         wanted = {side: Keyed(pairs.select(f"{side}_id").distinct(), f"{side}_id") for side in SIDES}
-        users, items = (self.keyed(side).only(wanted[side]).table.toDF("id", "features") for side in SIDES)
+        users, items = (nearby.keyed(side).only(wanted[side]).table.toDF("id", "features") for side in SIDES)
         return FactorModel(freeze(stack_sides(users, items)), self.rank, self.params)
 
+    def _is_small(self) -> bool:
+        return all(self.keyed(side).for_broadcast is not None for side in SIDES)
+
+    def _completed(self, folder: Folder) -> FactorModel:
+        folder.write_json(_METADATA, {"rank": self.rank, "params": self.params})
+        return self.open(folder.spark, folder.path)
+
     @cached_property
     def _keyed(self) -> dict[str, Keyed]:
         def keyed(side: str) -> Keyed:
             table = self.vectors.where(f"side = '{side}'").selectExpr(f"id {side}_id", f"features {side}_features")
-            return Keyed(table, f"{side}_id", 8 * self.rank + 24, lambda: self.sizes[side])
+            return Keyed(table, f"{side}_id", _vector_bytes(self.rank), lambda: self.sizes[side])
 
         return {side: keyed(side) for side in SIDES}
 
 
+def is_large(spark: SparkSession, rank: int, sizes: dict[str, int]) -> bool:
+    """Whether a side has more vectors than may be broadcast, so that lookups had better not read them all."""
+    return max(sizes.values()) * _vector_bytes(rank) > Limits.of(spark).broadcast_bytes
+
+
+def indexed_by_id(vectors: DataFrame, rank: int, sizes: dict[str, int], partition_by: Sequence[str] = ()) -> Indexed:
+    """Vectors in buckets of about ``Limits.bucket_bytes``. Each side has its own, as items are wanted far more often."""
+    per_bucket = Limits.of(vectors.sparkSession).bucket_bytes / _vector_bytes(rank)
+    users, items = (max(1, math.ceil(sizes[side] / per_bucket)) for side in SIDES)
+    bucket = f"if(side = 'user', pmod(xxhash64(bigint(id)), {users}), {users} + pmod(xxhash64(bigint(id)), {items}))"
+    return Indexed(vectors, bucket, users + items, partition_by)
+
+
+def ids_of(pairs: DataFrame) -> DataFrame:
+    """The distinct ``(side, id)`` in rows with a ``user_id`` and an ``item_id``, without nulls."""
+    return both_sides(pairs).select("side", "id").where("id IS NOT NULL").distinct()
+
+
 def stack_sides(users: DataFrame, items: DataFrame) -> DataFrame:
     """Two tables of the same shape as one, told apart by a leading ``side`` column."""
     return users.selectExpr("'user' AS side", "*").unionByName(items.selectExpr("'item' AS side", "*"))
@@ -91,3 +148,7 @@ def elements(rows: DataFrame, vector: str = "features", value: str = "value") ->
     """One row per element of a vector column, which gives way to ``dim`` and ``value``."""
     exploded = F.posexplode(vector).alias("dim", value)
     return rows.select([exploded if name == vector else name for name in rows.columns])
+
+
+def _vector_bytes(rank: int) -> int:
+    return 8 * rank + 24

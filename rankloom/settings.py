@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.rankloom.broadcastBytes"
 TASK_ROWS = "spark.rankloom.taskRows"
+BUCKET_BYTES = "spark.rankloom.bucketBytes"
+DATABASE = "spark.rankloom.database"
 
 # Below this many rows a task costs more to launch than to run, so splitting it further gains nothing.
 _SMALL_TASK_ROWS = 20_000
@@ -18,10 +20,11 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 @dataclass(frozen=True)
 class Limits:
-    """What may be broadcast, how many rows one task may hold, and how many tasks run at once."""
+    """What may be broadcast, how many rows a task and how many bytes a lookup's file hold, and how many tasks run."""
 
     broadcast_bytes: int
     task_rows: int
+    bucket_bytes: int
     cores: int
     shuffle_partitions: int
 
@@ -30,6 +33,7 @@ class Limits:
         return cls(
             broadcast_bytes=int(spark.conf.get(BROADCAST_BYTES, str(64 << 20))),
             task_rows=int(spark.conf.get(TASK_ROWS, "1000000")),
+            bucket_bytes=int(spark.conf.get(BUCKET_BYTES, str(4 << 20))),
             cores=spark.sparkContext.defaultParallelism,
             shuffle_partitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
         )

@@ -31,9 +31,22 @@ class Folder:
     def file_system(self) -> Any:
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> Folder:
+        """The same folder by its absolute path, with the name of its file system."""
+        return Folder(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
+
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.qualified.hadoop_path.getParent().toString())
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def n_bytes(self) -> int:
+        """The size of all files in the folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern; none if the folder doesn't exist."""
         if not self.exists():

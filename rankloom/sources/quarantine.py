@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankloom.settings import session_like
+from rankloom.sources.folders import Folder, NewFolder
+from rankloom.sources.tables import in_session
+
+# A task keeps a file open for each of this many partitions, and so needn't sort its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def accept(rows: DataFrame, evidence: Sequence[str], quarantine: str | None = None) -> DataFrame:
     """The rows whose ``reject_reason`` is null, without that column.
@@ -21,3 +28,32 @@ def accept(rows: DataFrame, evidence: Sequence[str], quarantine: str | None = No
     else:
         rows.where(~accepted).select(*evidence, "reject_reason").write.parquet(quarantine)
     return rows.where(accepted).drop("reject_reason")
+
+
+def write_accepted(
+    rows: DataFrame,
+    columns: Sequence[str],
+    evidence: Sequence[str],
+    target: Folder,
+    quarantine: Folder | None = None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Write some ``columns`` of the rows that ``accept`` would return, and return that table.
+
+    The rows are computed once. One write, partitioned by the verdict, takes both kinds, and only the rejected
+    ones are read again. That leaves the accepted files a column ``rejected`` in which all values are null.
+    """
+    if quarantine is None:
+        return target.write(accept(rows, evidence).select(*columns), partition_by)
+    if target.exists():
+        raise FileExistsError(f"{target.path} exists already")
+    is_accepted = F.isnull("reject_reason")
+    rejected = F.when(~is_accepted, F.struct(*evidence, "reject_reason")).alias("rejected")
+    both = rows.select(*columns, rejected, is_accepted.alias("accepted"))
+    with NewFolder(target.parent, "_draft") as draft:
+        written = draft.write(in_session(session_like(draft.spark, _OPEN_FILES), both), ["accepted", *partition_by])
+        written.where("NOT accepted").select("rejected.*").write.parquet(quarantine.path)
+        if not (draft / "accepted=true").exists():
+            return target.write(written.select(*columns).limit(0), partition_by)
+        (draft / "accepted=true").rename(target)
+    return target.read(both.select(*columns).schema).select(*columns)

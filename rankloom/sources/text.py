@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.vectors import is_finite
 from rankloom.sources.folders import Folder, NewFolder
-from rankloom.sources.quarantine import accept
+from rankloom.sources.quarantine import accept, write_accepted
 
 # The field separator of each file format.
 SEPARATORS = {"csv": ",", "dat": "::"}
 FILE_ID_BASE = 1
 FAULTS = ("short", "bad_id", "bad_rating")
+# What a quarantine keeps of a malformed line.
+EVIDENCE = ("file_name", "line")
 
 _EXPORT_MARK = "_export.json"
 _ID = "[+-]?[0-9]{1,18}"
@@ -71,28 +73,30 @@ def parse_lines(lines: DataFrame, file_format: str, id_base: int = FILE_ID_BASE)
     )
 
 
-def read_ratings(
-    spark: SparkSession,
-    path: str,
-    file_format: str = "csv",
-    quarantine: str | None = None,
-    id_base: int = FILE_ID_BASE,
-) -> DataFrame:
+def read_ratings(spark: SparkSession, path: str, file_format: str = "csv", id_base: int = FILE_ID_BASE) -> DataFrame:
     """``(user_id, item_id, rating)`` with 0-based ids, one row per line of the files under ``path``.
 
-    A malformed line fails the job, unless a ``quarantine`` path is given to take it.
+    A malformed line fails the job that reads the result.
     """
     parsed = parse_lines(read_lines(spark, path), file_format, id_base)
-    return accept(parsed, ("file_name", "line"), quarantine).select("user_id", "item_id", "rating")
+    return accept(parsed, EVIDENCE).select("user_id", "item_id", "rating")
 
 
 def load_ratings(
-    spark: SparkSession, path: str, out_dir: str, file_format: str = "csv", quarantine: bool = False
+    spark: SparkSession,
+    path: str,
+    out_dir: str,
+    file_format: str = "csv",
+    quarantine: bool = False,
+    id_base: int = FILE_ID_BASE,
 ) -> DataFrame:
-    """Write rating files as the table ``ratings`` under ``out_dir``, next to their ``quarantine`` if wanted."""
-    out = Folder(spark, out_dir)
-    ratings = read_ratings(spark, path, file_format, (out / "quarantine").path if quarantine else None)
-    return (out / "ratings").write(ratings)
+    """Write rating files as the table ``ratings`` under ``out_dir``. Each file is read and parsed once.
+
+    A malformed line fails the job, or with ``quarantine`` goes to the table of that name.
+    """
+    out, parsed = Folder(spark, out_dir), parse_lines(read_lines(spark, path), file_format, id_base)
+    rejected = out / "quarantine" if quarantine else None
+    return write_accepted(parsed, ("user_id", "item_id", "rating"), EVIDENCE, out / "ratings", rejected)
 
 
 def export_ratings(ratings: DataFrame, path: str, file_format: str = "csv") -> None:
@@ -104,12 +108,11 @@ def export_ratings(ratings: DataFrame, path: str, file_format: str = "csv") -> N
     folder = Folder(ratings.sparkSession, path)
     if folder.names("*") and not (folder / _EXPORT_MARK).exists():
         raise FileExistsError(f"{path} holds something other than an export")
-    parent = Folder(folder.spark, folder.file_system.makeQualified(folder.hadoop_path).getParent().toString())
-    ids, draft = f"user_id + {FILE_ID_BASE}, item_id + {FILE_ID_BASE}", NewFolder(parent, "_draft")
+    ids, draft = f"user_id + {FILE_ID_BASE}, item_id + {FILE_ID_BASE}", NewFolder(folder.parent, "_draft")
     ratings.selectExpr(f"concat_ws('{SEPARATORS[file_format]}', {ids}, rating)").write.text(draft.path)
     draft.write_json(_EXPORT_MARK, {"format": file_format})
     if folder.exists():
-        folder.rename(NewFolder(parent, "_superseded"))
+        folder.rename(NewFolder(folder.parent, "_superseded"))
     draft.rename(folder)
 
 

@@ -17,13 +17,17 @@ from pyspark.sql.types import StructType
 
 from rankloom.concurrency import map_concurrently
 from rankloom.settings import Limits
+from rankloom.sources.buckets import Clustered, FileIndex, Indexed
 from rankloom.sources.folders import Folder, NewFolder
 
-Tables = dict[str, DataFrame]
+Table = DataFrame | Clustered | Indexed
+Tables = dict[str, Table]
 
 _MANIFEST = "_manifest.json"
 _DIGITS = 10
 _KEY_BYTES = 80
+# A full copy is written again once the changes on top of it have reached this share of its size.
+_CHANGED_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -35,8 +39,11 @@ class Version:
     schemas: dict[str, dict]
     notes: dict[str, Any]
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.schemas[name])
+
     def table(self, name: str) -> DataFrame:
-        return (self.folder / name).read(StructType.fromJson(self.schemas[name]))
+        return (self.folder / name).read(self.schema(name))
 
 
 class Versions:
@@ -59,12 +66,12 @@ class Versions:
         latest = self.latest()
         return latest.number + 1 if latest else 0
 
-    def publish(self, tables: Tables, file_format: str = "parquet", **notes: Any) -> Version:
+    def publish(self, tables: Tables, **notes: Any) -> Version:
         """Write the tables as the next version. ``notes`` must be JSON values."""
         number = self.next_number()
         folder = NewFolder(self.root, f"v{number:0{_DIGITS}d}")
-        map_concurrently(folder.spark, lambda name: tables[name].write.save((folder / name).path, file_format), tables)
-        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+        written = map_concurrently(folder.spark, lambda name: write_table(tables[name], folder / name), tables)
+        schemas = {name: schema.jsonValue() for name, schema in zip(tables, written, strict=True)}
         folder.write_json(_MANIFEST, {"schemas": schemas, "notes": notes})
         self._known[number] = Version(number, folder, schemas, notes)
         return self._known[number]
@@ -86,14 +93,26 @@ class Versions:
         ]
 
 
+def write_table(table: Table, folder: Folder) -> StructType:
+    """Write a table in its layout, and return its schema."""
+    if isinstance(table, DataFrame):
+        table.write.parquet(folder.path)
+        return table.schema
+    table.save(folder)
+    return table.rows.schema
+
+
 class IncrementalTable:
     """A table that is kept current by adding only its changed rows to each version.
 
     ``merge`` reduces any mix of older and newer rows to the current ones: for instance the latest row per
     key, or the sum per key. Each write must be reduced in that way itself. Without ``merge`` the table is
-    append-only. A write costs as much as its changes, except that every ``fold_every`` writes the merged
-    table is stored, which keeps reads short. An append-only table instead joins ``fold_every`` parts of equal
-    age into one, in the order of ``sort_by``, so its parts grow only with the logarithm of the writes.
+    append-only. A write costs as much as its changes, except that every ``fold_every`` writes they are merged,
+    which keeps reads short: with each other while they are small next to the table, and else into a new full copy.
+    An append-only table instead joins ``fold_every`` parts of equal age into one, in the order of ``sort_by``, so its
+    parts grow only with the logarithm of the writes.
+
+    ``lay_out`` may give full copies and merged changes an index, by which a read of some keys skips most files.
     """
 
     def __init__(
@@ -104,17 +123,20 @@ class IncrementalTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
         fold_every: int = 16,
         sort_by: Sequence[str] = (),
+        lay_out: Callable[[DataFrame], Table] | None = None,
     ):
         self._versions = versions
         self._changes, self._snapshot = f"{name}_changes", name
         self._schema = schema
         self._merge = merge
         self._fold_every, self._sort_by = fold_every, sort_by
+        self._lay_out = lay_out
+        self._indexes: dict[str, FileIndex | None] = {}
 
     def read(self, keys: DataFrame | None = None, pending: DataFrame | None = None) -> DataFrame:
         """The current rows: only those that match some distinct ``keys``, and as if ``pending`` were applied."""
         spark, paths = self._versions.root.spark, [path for path, _ in self._parts()]
-        rows = spark.read.schema(self._schema).parquet(*paths)
+        rows = self._read(paths) if keys is None or not self._lay_out else self._around(paths, keys)
         rows = rows if pending is None else rows.unionByName(pending)
         if keys is not None:
             few = keys.count() * _KEY_BYTES <= Limits.of(spark).broadcast_bytes
@@ -125,20 +147,41 @@ class IncrementalTable:
         """What to pass to ``Versions.publish`` in order to apply ``changes``."""
         parts = self._parts()
         if self._merge:
-            due = len(parts) >= self._fold_every
-            return self.replaced_by(self.read(pending=changes)) if due else {self._changes: changes}
+            return self._folded(parts, changes) if len(parts) >= self._fold_every else {self._changes: changes}
         n_writes, n_joined, n_others = 1, 0, max(self._fold_every - 1, 1)
         while [size for _, size in parts[n_joined : n_joined + n_others]] == [n_writes] * n_others:
             n_writes, n_joined = n_writes * (n_others + 1), n_joined + n_others
         if not n_joined:
             return {self._changes: changes}
-        older = changes.sparkSession.read.schema(self._schema).parquet(*(path for path, _ in parts[:n_joined]))
-        joined = older.unionByName(changes)
+        joined = self._read([path for path, _ in parts[:n_joined]]).unionByName(changes)
         return {f"{self._changes}_{n_writes}": joined.orderBy(*self._sort_by) if self._sort_by else joined}
 
     def replaced_by(self, rows: DataFrame) -> Tables:
         """What to pass to ``Versions.publish`` in order to start again from ``rows``."""
-        return {self._snapshot: rows}
+        return {self._snapshot: self._laid_out(rows)}
+
+    def _laid_out(self, rows: DataFrame) -> Table:
+        return self._lay_out(rows) if self._lay_out else rows
+
+    def _folded(self, parts: list[tuple[str, int]], changes: DataFrame) -> Tables:
+        *newer, (_, writes_in_oldest) = parts
+        *changed, oldest = (Folder(changes.sparkSession, path).n_bytes() for path, _ in parts)
+        if writes_in_oldest or sum(changed) >= _CHANGED_SHARE * oldest:
+            return self.replaced_by(self.read(pending=changes))
+        merged = self._merge(self._read([path for path, _ in newer]).unionByName(changes))
+        return {f"{self._changes}_{1 + sum(n_writes for _, n_writes in newer)}": self._laid_out(merged)}
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        return self._versions.root.spark.read.schema(self._schema).parquet(*paths)
+
+    def _around(self, paths: Sequence[str], keys: DataFrame) -> DataFrame:
+        """The rows of the parts, less the files that an index rules out. Each part's files are listed only once."""
+        spark, known = self._versions.root.spark, self._indexes
+        self._indexes = {p: known[p] if p in known else FileIndex.of(Folder(spark, p), self._schema) for p in paths}
+        rows = self._read([path for path in paths if self._indexes[path] is None])
+        for index in filter(None, self._indexes.values()):
+            rows = rows.unionByName(index.around(keys))
+        return rows
 
     def _parts(self) -> list[tuple[str, int]]:
         """The folders that make up the table, newest first, each with the writes that it holds; 0 for a full copy."""

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.model import VECTORS, FactorModel
+from rankloom.model import VECTORS, FactorModel, ids_of
 from rankloom.operators.factors import side_mean
-from rankloom.operators.ratings import both_sides
 from rankloom.operators.scoring import bounded_step, covered
 from rankloom.operators.sequences import adapt_users
 from rankloom.sources.folders import Folder, freeze
@@ -63,7 +62,7 @@ class UserAdaptation(LearningJob):
         events = reopened.union(batch.select(reopened.columns))
         newest = events.agg(F.max(F.unix_micros("received_at"))).collect()[0][0]
         is_open = F.unix_micros("received_at") == F.lit(newest)
-        stored = self.store.model(both_sides(events).select("side", "id").distinct()).vectors
+        stored = self.store.model(ids_of(events)).vectors
         start = self._overridden(stored, self._open_users.read())
         settled = self._adapted(start, events.where(~is_open))
         current = self._adapted(settled, events.where(is_open))
@@ -95,7 +94,7 @@ class OnlineTraining(LearningJob):
         self._newcomer = side_mean(start)
 
     def changes(self, batch: DataFrame, scratch: Folder) -> Tables:
-        ids = both_sides(batch).select("side", "id").distinct()
+        ids = ids_of(batch)
         known = ids.join(self.store.model(ids).vectors, ["side", "id"], "left")
         vectors = freeze(known.withColumn("features", F.coalesce("features", self._newcomer)))
         stepped = bounded_step(batch, FactorModel(vectors, self.store.rank), self.lr, self.reg)

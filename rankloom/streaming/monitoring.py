@@ -21,7 +21,7 @@ class DailyError(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, model: FactorModel):
         super().__init__(spark, path)
-        self.model = model
+        self.model = model.for_lookups()
         schema = "rated_day date, n_events bigint, n_scored bigint, error double"
         self._days = IncrementalTable(self.versions, "days", schema, self._totals)
 
@@ -43,7 +43,7 @@ class ItemGradients(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, model: FactorModel):
         super().__init__(spark, path)
-        self.model = model
+        self.model = model.for_lookups()
         schema = "id bigint, n_ratings bigint, gradient array<double>"
         self._gradients = IncrementalTable(self.versions, "gradients", schema, self._totals)
 

@@ -24,7 +24,7 @@ class RequestScoring(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, model: FactorModel, ratings: DataFrame):
         super().__init__(spark, path)
-        self.model = model
+        self.model = model.for_lookups()
         means = freeze(mean_ratings(ratings, ["item"]))
         self._item_means = Keyed(means.selectExpr("id AS item_id", "mean AS item_mean"), "item_id")
         self._overall_mean = overall_mean(means)
@@ -60,7 +60,7 @@ class RequestFeedback(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, model: FactorModel, within: timedelta = timedelta(hours=24)):
         super().__init__(spark, path)
-        self.model, self.within = model, within
+        self.model, self.within = model.for_lookups(), within
         self._seen = IncrementalTable(self.versions, "timeline", f"{self._TIMELINE}, period bigint", sort_by=["period"])
         self._matches = IncrementalTable(self.versions, "matches", self._MATCHES, self._best)
 

@@ -11,7 +11,7 @@ from rankloom.operators.ratings import normalize
 from rankloom.plans import factors, preparation, training
 from rankloom.sources import text
 from rankloom.sources.folders import Folder, scratch_folder
-from rankloom.sources.quarantine import accept
+from rankloom.sources.quarantine import accept, write_accepted
 from rankloom.sources.tables import small_table
 from rankloom.sources.versions import IncrementalTable, Versions
 from tests.compare import assert_same_rows
@@ -47,6 +47,32 @@ def test_a_malformed_line_fails_the_job_unless_it_is_quarantined(spark, tmp_path
     assert spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect() == [(file.name, "2,oops", "short")]
 
 
+@pytest.mark.parametrize("content", [["1,1,5", "oops", "2,1,3"], ["1,1,5"], ["oops"], []])
+def test_a_load_with_quarantine_parses_each_line_once(spark, tmp_path, monkeypatch, content):
+    (tmp_path / "lines.csv").write_text("".join(f"{line}\n" for line in content))
+    n_read, read_lines = spark.sparkContext.accumulator(0), text.read_lines
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def watched(*source):
+        return read_lines(*source).drop("position").mapInArrow(counted, "file_name string, line string")
+
+    monkeypatch.setattr(text, "read_lines", watched)
+    text.load_ratings(spark, str(tmp_path / "lines.csv"), str(tmp_path / "out"), quarantine=True)
+    assert n_read.value == len(content)
+    tables = {table.name: spark.read.parquet(str(table)).count() for table in (tmp_path / "out").iterdir()}
+    assert tables == {"ratings": len(content) - content.count("oops"), "quarantine": content.count("oops")}
+
+
+def test_accepted_rows_never_land_in_an_existing_folder(spark, tmp_path):
+    rows = spark.range(2).selectExpr("id", "if(id = 0, 'zero', NULL) AS reject_reason")
+    with pytest.raises(FileExistsError):
+        write_accepted(rows, ["id"], ["id"], Folder(spark, tmp_path), Folder(spark, tmp_path / "quarantine"))
+
+
 @pytest.mark.parametrize("file_format", text.SEPARATORS)
 def test_written_ratings_read_back_exactly(spark, tmp_path, file_format):
     rows = [(n, n - 1, 2**40, rating) for n, rating in enumerate([0.1 + 0.2, -1.0, 5e-324, 1.7e308, 1 / 3])]
