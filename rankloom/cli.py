@@ -1,4 +1,4 @@
-"""The command line: ``factorize`` rating files, ``run`` a job over a data folder, or list the ``jobs``."""
+"""The command line: ``factorize`` rating files, store their ``layout``, ``run`` a job, or list the ``jobs``."""
 
 from __future__ import annotations
 
@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 from rankloom.plans import evaluation, factors, preparation, recommendation, training
 from rankloom.settings import build_session
 from rankloom.sources.text import SEPARATORS
-from rankloom.training.factorize import LOSSES, METHODS, Settings, factorize_files
+from rankloom.training.factorize import LOSSES, METHODS, Settings, factorize, factorize_files, lay_out_files
+from rankloom.training.layout import RatingLayout
+
+_LAYOUT = "layout"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -35,19 +38,22 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _factorize(options: argparse.Namespace) -> None:
     settings = Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
-    run = factorize_files(
-        build_session("rankloom factorize"),
-        options.input,
-        options.out_dir,
-        settings,
-        options.format,
-        options.quarantine,
-        options.checkpoint_dir,
-    )
+    spark, checkpoints = build_session("rankloom factorize"), options.checkpoint_dir
+    if options.format == _LAYOUT:
+        run = factorize(RatingLayout(spark, options.input), options.out_dir, settings, checkpoint_dir=checkpoints)
+    else:
+        reading = options.format, options.quarantine
+        run = factorize_files(spark, options.input, options.out_dir, settings, *reading, checkpoints)
     history = run.history if settings.residual_norm else run.history.drop("residual_norm")
     history.orderBy("epoch").show(settings.epochs)
 
 
+def _lay_out(options: argparse.Namespace) -> None:
+    reading = options.format, options.quarantine, options.dense
+    layout = lay_out_files(build_session("rankloom layout"), options.input, options.out_dir, options.blocks, *reading)
+    layout.ratings.groupBy("stratum").count().orderBy("stratum").show(options.blocks)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     extra = {"out_dir": options.out_dir} if "out_dir" in inspect.signature(job).parameters else {}
@@ -67,12 +73,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rankloom", description="Factorize sparse rating matrices on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    factorize = commands.add_parser("factorize", help="train a model from rating files")
-    factorize.set_defaults(command=_factorize, **vars(Settings()))
-    option = factorize.add_argument
+    fit = commands.add_parser("factorize", help="train a model from rating files or their layout")
+    fit.set_defaults(command=_factorize, **vars(Settings()))
+    option = fit.add_argument
     option("input", help="a file or folder of headerless user, item, rating lines with ids counted from 1")
     option("out_dir", help="a new folder for the starting and final model, the loss log and the counts")
-    option("--format", choices=SEPARATORS, default="csv", help="csv separates by ',' and dat by '::'")
+    option("--format", choices=[*SEPARATORS, _LAYOUT], default="csv", help="csv separates by ',' and dat by '::'")
     option("--quarantine", action="store_true", help="set malformed lines aside instead of failing")
     option("--method", choices=METHODS, help="default: %(default)s")
     option("--rank", type=int, help="length of the vectors; default: %(default)s")
@@ -92,6 +98,16 @@ def _parser() -> argparse.ArgumentParser:
     option("--checkpoint-interval", type=int, help="sub-steps between checkpoints; default: %(default)s")
     option("--checkpoint-dir", help="keep the checkpoints here, and resume from those found")
 
+    layout = commands.add_parser(_LAYOUT, help="store rating files once, for many runs of 'factorize --format layout'")
+    layout.set_defaults(command=_lay_out)
+    option = layout.add_argument
+    option("input", help="a file or folder of rating files")
+    option("out_dir", help="a new folder for the layout")
+    option("--format", choices=SEPARATORS, default="csv", help="default: %(default)s")
+    option("--quarantine", action="store_true", help="set malformed lines aside instead of failing")
+    option("--blocks", type=int, default=Settings().blocks, help="blocks per side; default: %(default)s")
+    option("--dense", action="store_true", help="count ids that don't fit a dense model as malformed")
+
     run = commands.add_parser("run", help="run a job over a data folder")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=jobs(), metavar="job", help="one of those that 'rankloom jobs' lists")

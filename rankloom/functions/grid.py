@@ -24,3 +24,9 @@ def checked_blocks(blocks: int) -> int:
     if blocks < 1:
         raise ValueError(f"the number of blocks or shards must be at least 1, got {blocks}")
     return blocks
+
+
+def checked_index(index: int, count: int) -> int:
+    if not 0 <= index < count:
+        raise ValueError(f"{index} is not one of the {count} strata or shards")
+    return index

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankloom.functions.grid import block_of, checked_blocks, stratum_of
+from rankloom.functions.grid import block_of, checked_blocks, checked_index, stratum_of
 from rankloom.functions.literals import int_array
 from rankloom.operators.joins import lookup
 from rankloom.operators.ratings import both_sides, degrees, other_side, per_side
@@ -59,12 +59,12 @@ def assign_mapped_blocks(ratings: DataFrame, mapping: DataFrame, blocks: int) ->
 
 def select_stratum(ratings: DataFrame, blocks: int, stratum: int) -> DataFrame:
     """The ratings of one sub-step of stratified training, with their blocks."""
-    return assign_blocks(ratings, blocks).where(f"stratum = {_checked_index(stratum, blocks)}").drop("stratum")
+    return assign_blocks(ratings, blocks).where(f"stratum = {checked_index(stratum, blocks)}").drop("stratum")
 
 
 def select_user_shard(ratings: DataFrame, shards: int, shard: int) -> DataFrame:
     """The ratings of the users in one shard."""
-    return ratings.where(block_of("user_id", shards) == _checked_index(shard, shards))
+    return ratings.where(block_of("user_id", shards) == checked_index(shard, shards))
 
 
 def members(ratings: DataFrame, blocks: int) -> DataFrame:
@@ -134,9 +134,3 @@ def _pieces(rows: DataFrame, keys: list[str], other: str, piece_size: int) -> Da
 
 def _entries(other: str) -> Column:
     return F.expr(f"sort_array(collect_list(struct({other}, rating))) AS entries")
-
-
-def _checked_index(index: int, count: int) -> int:
-    if not 0 <= index < count:
-        raise ValueError(f"{index} is not one of the {count} strata or shards")
-    return index

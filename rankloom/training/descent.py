@@ -7,13 +7,13 @@ ids whose ratings it has all of. For shared ids it returns partial sums, which S
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 
 from rankloom.functions.grid import block_of
 from rankloom.functions.literals import scalar
@@ -22,7 +22,8 @@ from rankloom.training.loop import Schedule
 from rankloom.training.losses import dimensions, residuals
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.placement import for_sums
-from rankloom.training.tile_data import STATE, Batch, Tile
+from rankloom.training.state import BUNDLE, STATE, State
+from rankloom.training.tile_data import Batch, Tile
 from rankloom.training.tiles import Tiles
 
 # The only stratum of a grid with one block.
@@ -76,7 +77,7 @@ class Alternating:
     def schedule(self, matrix: RatingMatrix, rank: int) -> Schedule:
         tiles = descent_tiles(matrix, 1, rank, fold=block_of("user_id", self.shards))
 
-        def advance(state: DataFrame, epoch: int, shards: range) -> DataFrame:
+        def advance(state: State, epoch: int, shards: range) -> State:
             for shard in shards:
                 state = alternating_steps(tiles, [Rule.on_means(self.lr, self.reg)], state, item_fold=shard)
             return state
@@ -104,28 +105,24 @@ def descent_tiles(matrix: RatingMatrix, blocks: int, width: int, fold: Column |
 
 
 def alternating_steps(
-    tiles: Tiles, rules: Sequence[Rule], state: DataFrame, strata: range = _WHOLE, item_fold: int | None = None
-) -> DataFrame:
+    tiles: Tiles, rules: Sequence[Rule], state: State, strata: range = _WHOLE, item_fold: int | None = None
+) -> State:
     """In each stratum update the users, then the items, which learn only from ``item_fold`` if one is given.
 
     With several rules, ``state`` holds as many models side by side, and they share the pass over the ratings.
     """
     placement = tiles.placement
+    for first in range(0, len(strata), placement.reach):
+        steps = strata[first : first + placement.reach]
+        if placement.heavy:
+            # A heavy user's sum spans tiles and must be complete before items move. Other users needn't wait.
+            early = _descend(tiles.of_heavy, rules, State(state.travelling), steps, [["user"]], None)
+            state = replace(state, travelling=early.travelling)
+        state = _descend(tiles, rules, state, steps, [["user"], ["item"]], item_fold)
+    return state
 
-    def descend(active: DataFrame) -> DataFrame:
-        for first in range(0, len(strata), placement.reach):
-            steps = strata[first : first + placement.reach]
-            if placement.heavy:
-                # A heavy user's sum spans tiles and must be complete before items move. Other users needn't wait.
-                early = _descend(tiles.of_heavy, rules, active.where(placement.shared), steps, [["user"]], None)
-                active = early.unionByName(active.where(f"NOT {placement.shared}"))
-            active = _descend(tiles, rules, active, steps, [["user"], ["item"]], item_fold, bool(placement.heavy))
-        return active
 
-    return tiles.on_active(state, strata, descend)
-
-
-def simultaneous_step(tiles: Tiles, rules: Sequence[Rule], state: DataFrame) -> DataFrame:
+def simultaneous_step(tiles: Tiles, rules: Sequence[Rule], state: State) -> State:
     """Update both sides from the same old vectors."""
     return _descend(tiles, rules, state, _WHOLE, [SIDES], None)
 
@@ -133,21 +130,19 @@ def simultaneous_step(tiles: Tiles, rules: Sequence[Rule], state: DataFrame) ->
 def _descend(
     tiles: Tiles,
     rules: Sequence[Rule],
-    state: DataFrame,
+    state: State,
     steps: range,
     phases: Sequence[Sequence[str]],
     item_fold: int | None,
-    apart: bool = False,
-) -> DataFrame:
+) -> State:
     """One pass over the tiles. The sides of a phase move together and see the phases before it.
 
-    Shared ids move only in the last phase. With ``apart``, the tiles' output is written, so that the other ids
-    can stay out of the shuffle that adds up partial sums.
+    Shared ids move only in the last phase, and only they enter the shuffle that adds up partial sums.
     """
     any_shared = tiles.placement.shared is not None
     lengths = {side: (tiles.width + len(rules)) * (side in phases[-1]) for side in SIDES}
 
-    def task(tile: Tile) -> pa.Table:
+    def task(tile: Tile) -> Iterator[pa.Table]:
         partials = {side: np.zeros((len(vectors.ids), lengths[side])) for side, vectors in tile.sides.items()}
         with np.errstate(over="ignore", invalid="ignore"):
             for batch, sides in product(tile.batches, phases):
@@ -159,18 +154,10 @@ def _descend(
         return tile.to_state(partials if any_shared else None)
 
     if not any_shared:
-        return tiles.run(state, steps, task, STATE)
-    parts = tiles.run(state, steps, task, f"{STATE}, partial array<double>")
-    if not apart:
-        return _added_and_applied(tiles, rules, parts)
-    parts, shared = tiles.write_through(parts), tiles.placement.shared
-    finished = parts.where(f"NOT {shared}").drop("partial")
-    return _added_and_applied(tiles, rules, parts.where(shared)).unionByName(finished)
-
-
-def _added_and_applied(tiles: Tiles, rules: Sequence[Rule], parts: DataFrame) -> DataFrame:
-    moved = _applied_sql(rules, tiles.width // len(rules))
-    return tiles.add_partials(parts).selectExpr("side", "id", "members", "uses", moved)
+        return tiles.update(state, steps, task)
+    parts = tiles.update(state, steps, task, f"{STATE}, partial array<double>")
+    moved = tiles.add_partials(parts.travelling).selectExpr(*BUNDLE, _applied_sql(rules, tiles.width // len(rules)))
+    return replace(parts.map(lambda rows: rows.drop("partial")), travelling=moved)
 
 
 def _gradient_sums(

@@ -11,12 +11,13 @@ from rankloom.concurrency import map_concurrently
 from rankloom.functions.vectors import gaussian_vector
 from rankloom.model import FactorModel
 from rankloom.operators.factors import draw_model, extend, id_range
-from rankloom.operators.ratings import dense_range_fault
-from rankloom.sources.folders import Folder
-from rankloom.sources.quarantine import accept
-from rankloom.sources.text import parse_lines, read_lines
+from rankloom.operators.ratings import TRIPLE, dense_range_fault
+from rankloom.sources.folders import Folder, scratch_folder
+from rankloom.sources.quarantine import write_accepted
+from rankloom.sources.text import EVIDENCE, parse_lines, read_lines
 from rankloom.sources.versions import Versions
 from rankloom.training.descent import Alternating, Simultaneous, Stratified
+from rankloom.training.layout import RatingLayout
 from rankloom.training.least_squares import LeastSquares
 from rankloom.training.loop import Method, train
 from rankloom.training.matrix import Profile, RatingMatrix
@@ -132,7 +133,7 @@ class Factorization:
 
 
 def factorize(
-    ratings: DataFrame,
+    ratings: DataFrame | RatingLayout,
     out_dir: str,
     settings: Settings,
     warm_start: FactorModel | None = None,
@@ -144,23 +145,8 @@ def factorize(
     its last checkpoint if it is started again with the same ``checkpoint_dir``. Fails on a loss that isn't
     finite, and if there are neither ratings nor a warm start.
     """
-    spark = ratings.sparkSession
-    out = Folder(spark, out_dir)
     with RatingMatrix(ratings) as matrix:
-        method = settings.method_for(matrix)
-        start = starting_model(matrix, settings, warm_start).save((out / "start").path)
-        fit = train(
-            matrix,
-            start,
-            method,
-            settings.epochs,
-            (out / "model").path,
-            checkpoints=Versions(Folder(spark, checkpoint_dir)) if checkpoint_dir else None,
-            **settings.loop_options(),
-        )
-        logs = {"history": fit.history, "degrees": matrix.degrees}
-        history, degrees = map_concurrently(spark, lambda name: (out / name).write(logs[name]), logs)
-    return Factorization(fit.model, start, history, degrees, matrix.profile, method)
+        return _factorize(matrix, out_dir, settings, warm_start, checkpoint_dir)
 
 
 def factorize_files(
@@ -177,11 +163,25 @@ def factorize_files(
     A line that is malformed, or whose ids don't fit a dense model, fails the job. With ``quarantine`` it is
     written to the table of that name under ``out_dir`` instead.
     """
-    lines = parse_lines(read_lines(spark, path), file_format).withColumnRenamed("position", "rating_id")
-    if settings.dense:
-        lines = lines.withColumn("reject_reason", F.coalesce("reject_reason", dense_range_fault()))
-    ratings = accept(lines, ("file_name", "line"), f"{out_dir}/quarantine" if quarantine else None)
-    return factorize(ratings, out_dir, settings, checkpoint_dir=checkpoint_dir)
+    lines, columns = _numbered_lines(spark, path, file_format, settings.dense), ("rating_id", *TRIPLE)
+    rejected = Folder(spark, out_dir) / "quarantine" if quarantine else None
+    with scratch_folder(spark, "parsed") as scratch:
+        ratings = write_accepted(lines, columns, EVIDENCE, scratch / "ratings", rejected)
+        with RatingMatrix(ratings, is_table=True) as matrix:
+            return _factorize(matrix, out_dir, settings, None, checkpoint_dir)
+
+
+def lay_out_files(
+    spark: SparkSession,
+    path: str,
+    out_dir: str,
+    blocks: int,
+    file_format: str = "csv",
+    quarantine: bool = False,
+    dense: bool = False,
+) -> RatingLayout:
+    """Parse rating files once for many runs of ``factorize``. Lines are treated as ``factorize_files`` says."""
+    return RatingLayout.write(_numbered_lines(spark, path, file_format, dense), out_dir, blocks, EVIDENCE, quarantine)
 
 
 def starting_model(matrix: RatingMatrix, settings: Settings, warm_start: FactorModel | None) -> FactorModel:
@@ -195,3 +195,21 @@ def starting_model(matrix: RatingMatrix, settings: Settings, warm_start: FactorM
         raise ValueError(f"the warm start has rank {warm_start.rank}, but rank {settings.rank} was asked for")
     drawn = gaussian_vector("side", "id", settings.rank, settings.seed, settings.std)
     return FactorModel(extend(warm_start, ids, drawn).drop("drawn"), settings.rank)
+
+
+def _numbered_lines(spark: SparkSession, path: str, file_format: str, dense: bool) -> DataFrame:
+    lines = parse_lines(read_lines(spark, path), file_format).withColumnRenamed("position", "rating_id")
+    return lines.withColumn("reject_reason", F.coalesce("reject_reason", dense_range_fault())) if dense else lines
+
+
+def _factorize(
+    matrix: RatingMatrix, out_dir: str, settings: Settings, warm_start: FactorModel | None, checkpoint_dir: str | None
+) -> Factorization:
+    out, method = Folder(matrix.spark, out_dir), settings.method_for(matrix)
+    start = starting_model(matrix, settings, warm_start).save((out / "start").path)
+    checkpoints = Versions(Folder(matrix.spark, checkpoint_dir)) if checkpoint_dir else None
+    path = (out / "model").path
+    fit = train(matrix, start, method, settings.epochs, path, checkpoints=checkpoints, **settings.loop_options())
+    logs = {"history": fit.history, "degrees": matrix.degrees}
+    history, degrees = map_concurrently(matrix.spark, lambda name: (out / name).write(logs[name]), logs)
+    return Factorization(fit.model, start, history, degrees, matrix.profile, method)

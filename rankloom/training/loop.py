@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple, Protocol
 
@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.vectors import is_sound
-from rankloom.model import FactorModel
+from rankloom.model import FactorModel, is_large
+from rankloom.operators.ratings import SIDES
 from rankloom.sources.folders import NewFolder
 from rankloom.sources.tables import in_session, small_table
 from rankloom.sources.versions import Versions
+from rankloom.training.checkpoints import CheckpointedState, saved_vectors
 from rankloom.training.losses import cell_norms, fold_errors, mse_and_residual_norm
 from rankloom.training.matrix import RatingMatrix
+from rankloom.training.state import State
 from rankloom.training.tiles import Tiles
 
 log = logging.getLogger(__name__)
@@ -39,12 +42,14 @@ class Schedule:
     """A method made ready for one matrix. ``advance(state, epoch, sub_steps)`` gives the state after those.
 
     A method that tiles the ratings anew for each epoch tells by ``tiles_of`` which tiles are cached at the time.
+    One whose sub-steps aren't simply its strata in order tells by ``strata_of`` which each belongs to in an epoch.
     """
 
     tiles: Tiles
     sub_steps_per_epoch: int
-    advance: Callable[[DataFrame, int, range], DataFrame]
+    advance: Callable[[State, int, range], State]
     tiles_of: Callable[[int], Tiles] | None = None
+    strata_of: Callable[[int], Sequence[int]] | None = None
 
 
 class Method(Protocol):
@@ -86,8 +91,8 @@ def train(
     ``losses.cell_norms`` right after each stratum, summed and divided by the blocks. ``on_stratum`` gets the
     epoch, the stratum and those norms.
 
-    Every ``checkpoint_interval`` sub-steps, the vectors and the position are written out. If the caller names
-    the ``checkpoints``, a run that failed, or that reached ``stop_after`` sub-steps, goes on from the newest
+    Every ``checkpoint_interval`` sub-steps, the changed vectors and the position are written out. If the caller
+    names the ``checkpoints``, a run that failed, or that reached ``stop_after`` sub-steps, goes on from the newest
     complete one when it is started again; other settings, ratings or starting vectors are refused. A run that
     succeeds drops the checkpoints it wrote, and retires any that an earlier process left, so none is used twice.
     """
@@ -95,11 +100,10 @@ def train(
         raise ValueError("epochs must not be negative, and intervals must be at least 1")
     params = {"method": type(method).__name__, **asdict(method), "epochs": epochs, "start": start.params}
     schedule = method.schedule(matrix, start.rank)
-    inputs = (matrix.ratings.select(matrix.row_key), start.vectors.select("side", "id", "features"))
-    identity = params | {"checksums": list(map(_checksum, inputs)) if checkpoints else None, "running": running_loss}
+    identity = params | {"checksums": _checksums(matrix, start) if checkpoints else None, "running": running_loss}
     checkpoints = checkpoints or Versions(NewFolder(matrix.scratch, "checkpoints"))
     run = _Run(schedule, start, identity, checkpoints, checkpoint_interval)
-    last_position = math.inf if stop_after is None else run.position + stop_after
+    last_position = math.inf if stop_after is None else run.vectors.position + stop_after
 
     for epoch in range(len(run.history), epochs):
         began = time.perf_counter()
@@ -116,31 +120,42 @@ def train(
         run.record(run.running_loss if due and running_loss else loss, norm, time.perf_counter() - began)
 
     params["losses"] = [epoch.loss for epoch in run.history]
-    model = save_model(schedule.tiles, run.state, start, params, path)
-    run.release(keep=0)
+    model = save_model(schedule.tiles, run.vectors.current(), start, params, path)
+    schedule.tiles.forget_states()
+    checkpoints.discard_own()
     if (left := checkpoints.latest()) and left.schemas:
         checkpoints.publish({})
     return Fit(model, small_table(matrix.spark, run.history, HISTORY))
 
 
-def starting_state(tiles: Tiles, vectors: DataFrame) -> DataFrame:
+def starting_state(tiles: Tiles, vectors: DataFrame) -> State:
     """The vectors of the ids that have ratings. The others stay out of the loop."""
     return tiles.to_state(vectors.join(tiles.matrix.degrees, ["side", "id"], "semi"))
 
 
-def save_model(tiles: Tiles, state: DataFrame, start: FactorModel, params: dict, path: str) -> FactorModel:
-    """Write the trained vectors and the unrated ones. Fails if training has left a vector unsound."""
+def save_model(tiles: Tiles, state: State, start: FactorModel, params: dict, path: str) -> FactorModel:
+    """Write the trained vectors and the unrated ones, with an index if they are many. Fails on an unsound vector."""
     failure = F.raise_error("training diverged: lower the learning rate")
     checked = F.when(is_sound("features", start.rank), F.col("features")).otherwise(failure)
-    trained = tiles.to_vectors(state).withColumn("features", checked)
+    trained = tiles.to_vectors(state.rows).withColumn("features", checked)
     unrated = start.vectors.join(tiles.matrix.degrees, ["side", "id"], "anti")
-    written = FactorModel(in_session(tiles.matrix.session, trained).unionByName(unrated), start.rank, params).save(path)
-    return FactorModel(in_session(tiles.matrix.spark, written.vectors), start.rank, params)
+    model = FactorModel(in_session(tiles.matrix.session, trained).unionByName(unrated), start.rank, params)
+    sizes = {side: tiles.matrix.profile.n_ids(side) for side in SIDES}
+    if is_large(tiles.matrix.spark, start.rank, sizes):
+        model.save_indexed(path, sizes)
+    else:
+        model.save(path)
+    return FactorModel.open(tiles.matrix.spark, path)
 
 
-def _checksum(rows: DataFrame) -> str:
-    """The same for the same rows in any order."""
-    return str(rows.select(F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).collect()[0][0])
+def _checksums(matrix: RatingMatrix, start: FactorModel) -> list[str]:
+    """The same for the same ratings and starting vectors in any order."""
+
+    def summed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return rows.select(F.sum(F.xxhash64(*columns).cast("decimal(38)")).alias("checksum"))
+
+    of_ratings = matrix.derived("checksum", None, lambda: summed(matrix.ratings, matrix.row_key))
+    return [str(total.collect()[0][0]) for total in (of_ratings, summed(start.vectors, ("side", "id", "features")))]
 
 
 class _Epoch(NamedTuple):
@@ -152,53 +167,48 @@ class _Epoch(NamedTuple):
 
 
 class _Run:
-    """How far a run has come: the ``state``, its ``position`` in sub-steps, and the finished epochs."""
+    """How far a run has come: its ``vectors`` at their position, and the finished epochs."""
 
     def __init__(self, schedule: Schedule, start: FactorModel, params: dict, checkpoints: Versions, interval: int):
-        self._schedule, self._checkpoints, self._interval = schedule, checkpoints, interval
+        self._schedule, self._interval = schedule, interval
         tiles = schedule.tiles
-        shape = {"rank": start.rank, "slice_rows": tiles.placement.slice_rows, **asdict(tiles.matrix.profile)}
+        shape = {"rank": start.rank, "step_rows": tiles.placement.step_rows, **asdict(tiles.matrix.profile)}
         self._identity = params | shape
-        self._cached: list[DataFrame] = []
-        self.position, self.history, self.running_loss = 0, [], 0.0
+        position, self.history, self.running_loss = 0, [], 0.0
         # A version without tables marks the end of a run.
         if (saved := checkpoints.latest()) is None or not saved.schemas:
-            self.state = starting_state(tiles, start.vectors)
+            state = starting_state(tiles, start.vectors)
         elif saved.notes["run"] != self._identity:
             raise ValueError(f"{saved.folder.path} is the checkpoint of another run: {saved.notes['run']}")
         else:
             # The cluster, and with it the tiles, may have changed since the vectors were bundled.
-            self.state = tiles.to_state(tiles.to_vectors(saved.table("vectors")))
-            self.position, self.history = saved.notes["position"], [_Epoch(*row) for row in saved.notes["history"]]
+            state = tiles.to_state(saved_vectors(tiles, checkpoints))
+            position, self.history = saved.notes["position"], [_Epoch(*row) for row in saved.notes["history"]]
             self.running_loss = saved.notes["running_loss"]
-            log.info("resuming after sub-step %d from %s", self.position, saved.folder.path)
+            log.info("resuming after sub-step %d from %s", position, saved.folder.path)
+        strata_of = schedule.strata_of or (lambda epoch: range(schedule.sub_steps_per_epoch))
+        self.vectors = CheckpointedState(tiles, strata_of, checkpoints, state, position)
 
     def finish_epoch(self, epoch: int, last_position: float, measured: bool) -> list[tuple[int, list]]:
         """Take the epoch's remaining sub-steps, from checkpoint to checkpoint, or singly if ``measured``."""
-        tiles, first = self._schedule.tiles, epoch * self._schedule.sub_steps_per_epoch
-        end, stride, norms = first + self._schedule.sub_steps_per_epoch, 1 if measured else self._interval, {}
-        while self.position < end:
-            if self.position >= last_position:
-                raise Stopped(f"stopped after sub-step {self.position}")
-            step, target = self.position - first, min((self.position // stride + 1) * stride, end, last_position)
-            self.state = self._schedule.advance(self.state, epoch, range(step, target - first))
-            self.position = target
+        schedule, vectors, first = self._schedule, self.vectors, epoch * self._schedule.sub_steps_per_epoch
+        end, stride, norms = first + schedule.sub_steps_per_epoch, 1 if measured else self._interval, {}
+        while vectors.position < end:
+            if vectors.position >= last_position:
+                raise Stopped(f"stopped after sub-step {vectors.position}")
+            step, target = vectors.position - first, min((vectors.position // stride + 1) * stride, end, last_position)
+            vectors.move_on(target, schedule.advance(vectors.needed_until(target), epoch, range(step, target - first)))
             if measured:
-                self._cached.append(tiles.matrix.cache(self.state))
-                norms[step] = cell_norms(tiles, self.state, step)
-                self.running_loss += sum(norm for _, norm in norms[step]) / tiles.placement.blocks
+                norms[step] = cell_norms(schedule.tiles, vectors.hold(), step)
+                self.running_loss += sum(norm for _, norm in norms[step]) / schedule.tiles.placement.blocks
             if target % self._interval == 0:
-                notes = {"run": self._identity, "position": target, "history": list(self.history)}
-                version = self._checkpoints.publish({"vectors": self.state}, running_loss=self.running_loss, **notes)
-                self.state = version.table("vectors")
-                self.release(keep=1)
+                vectors.publish(run=self._identity, history=list(self.history), running_loss=self.running_loss)
         return list(norms.items())
 
-    def hold(self) -> DataFrame:
-        """The state, cached if reading it would otherwise repeat the sub-steps since the last checkpoint."""
-        if self.position % self._interval:
-            self._cached.append(self._schedule.tiles.matrix.cache(self.state))
-        return self.state
+    def hold(self) -> State:
+        """All vectors, in a form that can be read without repeating sub-steps."""
+        self.vectors.hold()
+        return self.vectors.current()
 
     def record(self, loss: float | None, norm: float | None, seconds: float) -> None:
         total = seconds + sum(epoch.seconds for epoch in self.history)
@@ -208,10 +218,3 @@ class _Run:
         log.info("epoch %d: loss %s in %.2f s, %.2f s in total", epoch.epoch, loss, seconds, total)
         if loss is not None and not math.isfinite(loss):
             raise Diverged(f"the loss is {loss} after epoch {epoch.epoch}: lower the learning rate")
-
-    def release(self, keep: int) -> None:
-        """Let go of the earlier states, and of this run's checkpoints except for the newest ``keep``."""
-        while self._cached:
-            self._cached.pop().unpersist()
-        self._schedule.tiles.drop_written()
-        self._checkpoints.discard_own(keep)

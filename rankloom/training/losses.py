@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.operators.ratings import SIDES
+from rankloom.training.state import State
 from rankloom.training.tile_data import SPARE, Batch, Tile
 from rankloom.training.tiles import Tiles
 
@@ -28,10 +29,10 @@ class Errors:
         return sum(self.sums[f] for f in folds) / sum(self.counts[f] for f in folds) if folds else None
 
 
-def fold_errors(tiles: Tiles, state: DataFrame, n_models: int = 1) -> list[Errors]:
+def fold_errors(tiles: Tiles, state: State, n_models: int = 1) -> list[Errors]:
     """The errors of each of the models whose vectors ``state`` holds side by side."""
 
-    def task(tile: Tile) -> pa.Table:
+    def task(tile: Tile) -> Iterator[pa.Table]:
         rows = []
         for batch in tile.batches:
             counted = batch.folds != SPARE
@@ -40,7 +41,7 @@ def fold_errors(tiles: Tiles, state: DataFrame, n_models: int = 1) -> list[Error
                 sums = np.bincount(batch.folds[counted], _squared_errors(batch, dims)[counted])
                 rows += [(model, fold, counts[fold], sums[fold]) for fold in np.flatnonzero(counts)]
         columns = np.array(rows, dtype=[("model", "i4"), ("fold", "i4"), ("n", "i8"), ("error", "f8")])
-        return pa.table({name: columns[name].copy() for name in columns.dtype.names})
+        yield pa.table({name: columns[name].copy() for name in columns.dtype.names})
 
     parts = tiles.run(state, None, task, "model int, fold int, n bigint, error double")
     errors = [Errors({}, {}) for _ in range(n_models)]
@@ -49,26 +50,24 @@ def fold_errors(tiles: Tiles, state: DataFrame, n_models: int = 1) -> list[Error
     return errors
 
 
-def mse_and_residual_norm(tiles: Tiles, state: DataFrame) -> tuple[float | None, float | None]:
+def mse_and_residual_norm(tiles: Tiles, state: State) -> tuple[float | None, float | None]:
     """The mean squared error and ``operators.evaluation.residual_norm`` for the tiles' grid, in one pass."""
     totals = f"sum(error) / {tiles.matrix.profile.n_ratings}", f"sum(sqrt(error)) / {tiles.placement.blocks}"
     return tuple(_item_errors(tiles, state, None).selectExpr(*totals).collect()[0])
 
 
-def cell_norms(tiles: Tiles, state: DataFrame, stratum: int) -> list[tuple[int, float]]:
+def cell_norms(tiles: Tiles, state: State, stratum: int) -> list[tuple[int, float]]:
     """For each user block: its ratings in the stratum, and the sum over their items of the norm of the residuals."""
     cells = _item_errors(tiles, state, range(stratum, stratum + 1)).groupBy("block")
     found = {block: (n, norm) for block, n, norm in cells.agg(F.sum("n"), F.sum(F.sqrt("error"))).collect()}
     return [found.get(block, (0, 0.0)) for block in range(tiles.placement.blocks)]
 
 
-def _item_errors(tiles: Tiles, state: DataFrame, steps: range | None) -> DataFrame:
+def _item_errors(tiles: Tiles, state: State, steps: range | None) -> DataFrame:
     """``(block, id, n, error)``: the ratings and summed squared error of each item in each user block."""
     blocks = tiles.placement.blocks
 
-    def task(tile: Tile) -> pa.Table:
-        schema = pa.schema({"block": pa.int64(), "id": pa.int64(), "n": pa.int64(), "error": pa.float64()})
-        tables = [schema.empty_table()]
+    def task(tile: Tile) -> Iterator[pa.Table]:
         for batch in tile.batches:
             (dims,) = dimensions(tile, batch)
             error = np.bincount(batch.rows["item"], np.where(batch.folds == SPARE, 0, _squared_errors(batch, dims)))
@@ -76,8 +75,7 @@ def _item_errors(tiles: Tiles, state: DataFrame, steps: range | None) -> DataFra
             block = np.empty_like(batch.ids["item"])
             block[batch.rows["item"]] = batch.ids["user"][batch.rows["user"]] % blocks
             counts = np.bincount(batch.rows["item"], batch.folds != SPARE).astype(np.int64)
-            tables.append(pa.table({"block": block, "id": batch.ids["item"], "n": counts, "error": error}))
-        return pa.concat_tables(tables).combine_chunks()
+            yield pa.table({"block": block, "id": batch.ids["item"], "n": counts, "error": error})
 
     parts = tiles.run(state, steps, task, "block bigint, id bigint, n bigint, error double")
     return parts.groupBy("block", "id").agg(F.sum("n").alias("n"), F.sum("error").alias("error"))

@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rankloom.operators.ratings import TRIPLE, degrees, profile_of_degrees
-from rankloom.settings import Limits
+from rankloom.settings import Limits, session_like
 from rankloom.sources.folders import Folder, NewFolder, scratch_folder
 from rankloom.sources.tables import in_session
+from rankloom.training.layout import RatingLayout, numbered
 
 log = logging.getLogger(__name__)
 
+# Tables and unions keep their partitions, so that resident vectors are never shuffled.
+_KEEP_PARTITIONS = {
+    "spark.sql.sources.bucketing.enabled": "true",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.unionOutputPartitioning": "true",
+}
+# A run makes hundreds of plans in which there is no filter to infer. Describing each at length would slow it down too.
+_PLAN_QUICKLY = {"spark.sql.constraintPropagation.enabled": "false", "spark.sql.ui.explainMode": "simple"}
+
 
 @dataclass(frozen=True)
 class Profile:
@@ -40,31 +50,38 @@ class Profile:
 
 
 class RatingMatrix:
-    """Usable ratings, written once to shared storage and counted. Use it in a ``with`` block.
+    """Usable ratings on shared storage, counted. Use it in a ``with`` block.
 
+    They are written once, unless they are a ``RatingLayout`` or the caller says that this ``is_table`` already.
     A ``rating_id`` column of any sortable type gives the rows their order; without one they are numbered as
     they come. Leaving the block releases every table and cache that the run made through this object.
     The run plans its steps in a ``session`` of its own, so the caller's ``spark`` keeps its settings.
     """
 
-    def __init__(self, ratings: DataFrame):
+    def __init__(self, ratings: DataFrame | RatingLayout, is_table: bool = False):
+        self.layout = ratings if isinstance(ratings, RatingLayout) else None
+        ratings, self.row_key = (self.layout.ratings, self.layout.row_key) if self.layout else numbered(ratings)
+        ratings = ratings.select("rating_id", *TRIPLE)
         self.spark = ratings.sparkSession
         self.limits = Limits.of(self.spark)
         self._tables: dict[DataFrame, NewFolder] = {}
-        # What identifies a row on any cluster. A position in a file or a partition depends on how the input was split.
-        self.row_key = [*TRIPLE, *(["rating_id"] if ("rating_id", "bigint") in ratings.dtypes else [])]
-        if "rating_id" not in ratings.columns:
-            ratings = ratings.withColumn("rating_id", F.monotonically_increasing_id())
+        self._cached: list[DataFrame] = []
         with ExitStack() as self._cleanup:
             self.scratch = self._cleanup.enter_context(scratch_folder(self.spark, "training"))
-            written = (self.scratch / "ratings").write(ratings.select("rating_id", *TRIPLE))
-            self.session = _own_session(self.spark, self.limits.tasks_for(written.count()))
+            self._cleanup.callback(self._uncache_all)
+            written = ratings if self.layout or is_table else (self.scratch / "ratings").write(ratings)
+            n_ratings = self.layout.n_ratings if self.layout else written.count()
+            self.session = _own_session(self.spark, self.limits.tasks_for(n_ratings))
             self.ratings = in_session(self.session, written)
-            self.degrees = self.cache(degrees(self.ratings))
+            self.degrees = self.cache(self.derived("degrees", None, lambda: degrees(self.ratings)))
             self.profile = Profile(*profile_of_degrees(self.degrees).collect()[0])
             self._cleanup = self._cleanup.pop_all()
         log.info("%s", self.profile)
 
+    def derived(self, name: str, recipe: object, build: Callable[[], DataFrame]) -> DataFrame:
+        """Rows that follow from the ratings and a ``recipe``. A stored layout keeps them for later runs."""
+        return in_session(self.session, self.layout.keep(name, recipe, build).table(name)) if self.layout else build()
+
     def table(self, rows: DataFrame) -> DataFrame:
         """Write rows to the working space, which cuts their lineage."""
         folder = NewFolder(Folder(self.session, self.scratch.path), "table")
@@ -78,9 +95,16 @@ class RatingMatrix:
             self._tables.pop(table).remove()
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Cache rows until the end of the run. Spark recomputes what a lost executor held."""
-        self._cleanup.callback(rows.unpersist)
-        return rows.persist()
+        """Cache rows until ``uncache`` or the end of the run. Spark recomputes what a lost executor held."""
+        self._cached.append(rows.persist())
+        return rows
+
+    def uncache(self, rows: DataFrame) -> None:
+        self._cached.remove(rows.unpersist())
+
+    def _uncache_all(self) -> None:
+        while self._cached:
+            self._cached.pop().unpersist()
 
     def __enter__(self) -> Self:
         return self
@@ -95,11 +119,7 @@ def _own_session(caller: SparkSession, shuffle_partitions: int) -> SparkSession:
     Exact counts leave that nothing to improve. It would only plan again after every shuffle, and hide the
     partitioning of a cache that hasn't been filled yet.
     """
-    session = caller.newSession()
-    # Without isolation the sessions share their generated code and their Python workers.
-    own = {"spark.sql.artifact.isolation.enabled": "false"}
+    own = _KEEP_PARTITIONS | _PLAN_QUICKLY
     if caller.conf.get("spark.sql.adaptive.enabled").lower() == "true":
         own |= {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(shuffle_partitions)}
-    for key, value in (caller.conf.getAll | own).items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    return session
+    return session_like(caller, own)

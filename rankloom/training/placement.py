@@ -8,9 +8,11 @@ and the few ids too heavy for one tile, are ever collected.
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,13 @@ from rankloom.training.matrix import RatingMatrix
 # Tiles shrink in proportion once vectors are longer than this, which bounds a task's memory at any rank.
 _FULL_TILE_WIDTH = 32
 
+# The vectors that a tile returns from a step make one row, so they get a smaller allowance than that.
+_RETURNED_WIDTH = 8
+
+# Keeping vectors resident takes a cache and a longer plan for each step. Up to this many numbers for each row of a
+# task, 16 MB in all by default, it is quicker to shuffle them along with the others.
+_UNSETTLED_WIDTH = 2
+
 # Splitting blocks adds a shuffle to every step. A cell of this share of a full tile is done sooner.
 _SMALL_CELL_SHARE = 0.25
 
@@ -31,49 +40,72 @@ _SMALL_CELL_SHARE = 0.25
 _STORED_STEPS = 4
 
 
-class Placement:
+class Placement(ABC):
     """What all placements state.
 
     Attributes:
-        ratings: the ratings with their ``step`` and ``tile``, and whether they are a ``spare`` copy.
         strata: the steps of each stratum.
         owner: the side whose ids decide the tile of a rating.
-        routed: the sides whose vectors find their tiles by a join with the ratings, not by ``visits``.
+        roaming: the sides whose vectors meet other tiles in each step.
+        routed: whether they find those tiles by a join with the ratings, and not by ``visits``.
+        resident: SQL for whether a vector stays in one tile all the time; None if none does.
         heavy: the owners whose ratings are spread over several tiles.
         shared: SQL for whether a vector's ratings of one step may lie in several tiles; None if none do.
         reach: how many consecutive steps the tiles can take before they must exchange vectors.
-        slice_rows: how many ratings of a cell make one step; None if all do.
+        step_rows: how many ratings of a cell make one step; None if all do.
     """
 
-    ratings: DataFrame
     n_tiles: int
     strata: list[range]
     owner: str = "user"
-    routed: Sequence[str] = ()
+    roaming: Sequence[str] = ("item",)
+    routed: bool = False
+    resident: str | None = None
     heavy: Sequence[int] = ()
     shared: str | None = None
     reach: int = 1
-    slice_rows: int | None = None
+    step_rows: int | None = None
 
     def __init__(self, blocks: int):
         self.blocks = blocks
         self.strata = _ranges([1] * blocks)
 
+    @property
+    def n_slices(self) -> int:
+        """How many tasks can share the work of packing the ratings."""
+        return self.n_tiles
+
+    @property
+    def is_roaming(self) -> str:
+        return f"side IN ({', '.join(map(repr, self.roaming))})"
+
+    @property
+    def is_routed(self) -> str:
+        return self.is_roaming if self.routed else "false"
+
+    def describe(self) -> str:
+        """Equal for two placements only if they cut the same ratings alike."""
+        return f"{type(self).__name__} {vars(self)}"
+
+    @abstractmethod
+    def place(self, ratings: DataFrame) -> DataFrame:
+        """Add each rating's ``step``, ``tile`` and ``slice`` in there, and whether it is a ``spare`` copy."""
+
+    @abstractmethod
+    def visits(self, steps: range) -> str:
+        """The array of tiles that need a vector during some steps."""
+
     def party(self) -> str:
         """A number that is equal for vectors of one side and block that always visit the same tiles."""
         return "0"
 
-    def visits(self, steps: range | None) -> str:
-        """The array of tiles that need a vector during some steps, or during any step."""
-        return "array()"
-
     def keeper(self, steps: range) -> str:
         """The tile whose copy of a vector counts after some steps."""
         return "tile"
 
-    def _meets(self, step: int, shift: int = 0) -> str:
-        """The block of owners that a vector is paired with in a step, less ``shift``."""
-        turn = step if self.owner == "user" else -step
+    def _meets(self, stratum: int, shift: int = 0) -> str:
+        """The block of owners that a vector is paired with in a stratum, less ``shift``."""
+        turn = stratum if self.owner == "user" else -stratum
         return f"pmod(pmod(id, {self.blocks}) - if(side = '{self.owner}', 0, {turn}) - {shift}, {self.blocks})"
 
 
@@ -81,21 +113,24 @@ class WholeBlocks(Placement):
     """Each tile holds a run of whole user blocks, and the item blocks move on from tile to tile.
 
     A step needs from other tiles only the item block that the next tile has just trained. Where tiles hold
-    many blocks, each keeps spare copies of the next tile's first blocks and repeats that little work itself,
-    which saves the exchanges between several steps.
+    many blocks, each keeps spare copies of up to ``most_spare`` of the next tile's and repeats that little work itself,
+    which saves the exchanges between several steps. The users of those blocks travel even if others are ``settled``.
     """
 
-    def __init__(self, matrix: RatingMatrix, blocks: int, most_per_tile: int):
+    def __init__(self, matrix: RatingMatrix, blocks: int, most_per_tile: int, most_spare: int, settled: bool):
         super().__init__(blocks)
         self.n_tiles = min(blocks, max(matrix.limits.cores, math.ceil(blocks / most_per_tile)))
-        self.reach = 1 + min(2, blocks // self.n_tiles // 6)
+        self.reach = 1 + min(most_spare, blocks // self.n_tiles // 6)
+        if settled:
+            self.resident = f"(side = 'user' AND size({self.visits(range(1))}) = 1)"
+
+    def place(self, ratings: DataFrame) -> DataFrame:
+        blocks = self.blocks
         own, before = (self._tile(f"pmod(pmod(user_id, {blocks}) - {n}, {blocks})") for n in (0, self.reach - 1))
-        copies = matrix.ratings.selectExpr("*", f"posexplode(array_distinct(array({own}, {before}))) AS (copy, tile)")
-        self.ratings = copies.withColumns({"step": stratum_of(blocks), "spare": F.expr("copy > 0")})
+        copies = ratings.selectExpr("*", f"posexplode(array_distinct(array({own}, {before}))) AS (copy, tile)")
+        return copies.withColumns({"step": stratum_of(blocks), "slice": F.lit(0), "spare": F.expr("copy > 0")})
 
-    def visits(self, steps: range | None) -> str:
-        if steps is None:
-            return f"if(side = 'user', {self.visits(range(1))}, sequence(0, {self.n_tiles - 1}))"
+    def visits(self, steps: range) -> str:
         ends = self._meets(steps[0]), self._meets(steps[-1], shift=self.reach - 1)
         return f"array_distinct(array({', '.join(map(self._tile, ends))}))"
 
@@ -113,26 +148,25 @@ class SplitBlocks(Placement):
     all tiles of the block they meet if a tile can hold them all, and else only to the tiles that use them.
     """
 
-    def __init__(self, matrix: RatingMatrix, counts: list[int], owner: str, capacity: int):
+    def __init__(self, matrix: RatingMatrix, counts: list[int], owner: str, capacity: int, settled: bool):
         super().__init__(len(counts))
-        self.owner, self.n_tiles = owner, sum(counts)
+        self.owner, self.roaming, self.n_tiles = owner, [other_side(owner)], sum(counts)
         self._firsts = int_array(accumulate(counts, initial=0))
         self.heavy = _heavy_ids(matrix, owner, min(capacity, matrix.limits.group_rows(matrix.profile.n_ratings)))
         self.shared = f"(side != '{owner}' OR {is_in('id', self.heavy)})"
-        if matrix.profile.n_ids(other_side(owner)) > capacity:
-            self.routed = [other_side(owner)]
-        key = f"{owner}_id"
+        self.resident = f"(NOT {self.shared})" if settled else None
+        self.routed = matrix.profile.n_ids(other_side(owner)) > capacity
+
+    def place(self, ratings: DataFrame) -> DataFrame:
+        key = f"{self.owner}_id"
         tile = self._tile(key, f"if({is_in(key, self.heavy)}, xxhash64(rating_id), xxhash64({key}))")
-        self.ratings = matrix.ratings.withColumns(
-            {"step": stratum_of(self.blocks), "tile": F.expr(tile), "spare": F.lit(False)}
-        )
+        placed = ratings.selectExpr("*", f"{tile} AS tile", "0 AS slice", "false AS spare")
+        return placed.withColumn("step", stratum_of(self.blocks))
 
     def party(self) -> str:
         return f"if({self.shared}, -1, {self._tile('id', 'xxhash64(id)')})"
 
-    def visits(self, steps: range | None) -> str:
-        if steps is None:
-            return f"if(side = '{self.owner}', {self.visits(range(1))}, sequence(0, {self.n_tiles - 1}))"
+    def visits(self, steps: range) -> str:
         first, end = self._tile_range(self._meets(steps[0]))
         return f"if({self.shared}, sequence({first}, {end} - 1), array({self._tile('id', 'xxhash64(id)')}))"
 
@@ -147,69 +181,109 @@ class SplitBlocks(Placement):
 
 
 class SlicedCells(Placement):
-    """Each cell is cut, in ``order``, into slices that fit a task. A slice is a tile, and they run one by one."""
+    """Each cell is a tile, cut in ``order`` into slices of ``slice_rows`` that its task takes one after the other.
+
+    The task holds the cell's vectors and one slice, so a stratum is one step however many ratings it has. Only where
+    even the vectors don't fit are there ``step_rows``: every so many ratings then make a tile and a step of their own.
+    """
 
-    routed = SIDES
+    roaming = SIDES
 
-    def __init__(self, matrix: RatingMatrix, blocks: int, order: Column, capacity: int):
+    def __init__(self, matrix: RatingMatrix, blocks: int, order: Column, slice_rows: int, step_rows: int | None):
         super().__init__(blocks)
-        self.slice_rows = capacity
-        ratings = matrix.ratings.withColumns({"stratum": stratum_of(blocks), "block": block_of("user_id", blocks)})
-        fullest = dict(ratings.groupBy("stratum", "block").count().groupBy("stratum").max("count").collect())
-        self.strata = _ranges([math.ceil(fullest.get(stratum, 0) / capacity) for stratum in range(blocks)])
+        self._order, self.slice_rows, self.step_rows = order, slice_rows, step_rows
+        self._full_slices, self.routed = matrix.profile.n_ratings // slice_rows, step_rows is not None
+        if step_rows:
+            cells = self._in_cells(matrix.ratings).groupBy("stratum", "block").count()
+            fullest = dict(cells.groupBy("stratum").max("count").collect())
+            self.strata = _ranges([math.ceil(fullest.get(stratum, 0) / step_rows) for stratum in range(blocks)])
         self.n_tiles = self.strata[-1].stop * blocks
-        step = f"{int_array(steps.start for steps in self.strata)}[stratum]"
-        if max(fullest.values()) > capacity:
-            ratings = number_rows(ratings, ["stratum", "block"], [order, "rating_id"])
-            step = f"int({step} + (place - 1) div {capacity})"
-        tile = f"{step} * {blocks} + block"
-        self.ratings = ratings.selectExpr("*", f"{step} AS step", f"{tile} AS tile", "false AS spare")
 
+    @property
+    def n_slices(self) -> int:
+        return self.n_tiles + self._full_slices
+
+    def place(self, ratings: DataFrame) -> DataFrame:
+        numbered = number_rows(self._in_cells(ratings), ["stratum", "block"], [self._order, "rating_id"])
+        step = "stratum"
+        if self.step_rows:
+            step = f"int({int_array(steps.start for steps in self.strata)}[stratum] + (place - 1) div {self.step_rows})"
+        tile, number = f"{step} * {self.blocks} + block", f"int((place - 1) div {self.slice_rows})"
+        return numbered.selectExpr("*", f"{step} AS step", f"{tile} AS tile", f"{number} AS slice", "false AS spare")
+
+    def visits(self, steps: range) -> str:
+        return f"array(int({steps[0] * self.blocks} + {self._meets(steps[0])}))"
+
+    def _in_cells(self, ratings: DataFrame) -> DataFrame:
+        return ratings.withColumns({"stratum": stratum_of(self.blocks), "block": block_of("user_id", self.blocks)})
+
+
+def for_sums(matrix: RatingMatrix, blocks: int, width: int, owner: str = "user", carried: bool = True) -> Placement:
+    """Tiles for rules that add up over ratings, so that a block or a heavy id can be split freely.
 
-def for_sums(matrix: RatingMatrix, blocks: int, width: int, owner: str = "user") -> Placement:
-    """Tiles for rules that add up over ratings, so that a block or a heavy id can be split freely."""
+    If the owners' vectors are ``carried`` from step to step, and are more than a few, they settle in their tiles.
+    """
+    settled = carried and matrix.profile.n_ids(owner) > _vector_capacity(matrix, width, _UNSETTLED_WIDTH)
     n_ratings, capacity = max(matrix.profile.n_ratings, 1), tile_capacity(matrix, width)
-    loads, most_owners = _block_sizes(matrix, checked_blocks(blocks), owner, capacity)
+    n_vectors = min(capacity, _vector_capacity(matrix, width, _RETURNED_WIDTH)) if settled else capacity
+    sizes = _block_sizes(matrix, checked_blocks(blocks), owner, n_vectors)
     worth_splitting = blocks == 1 or n_ratings / blocks**2 > _SMALL_CELL_SHARE * capacity
     cores = matrix.limits.cores // blocks * blocks if worth_splitting else 0
-    per_tile = _blocks_per_tile(matrix, loads, most_owners, capacity)
+    per_tile = _blocks_per_tile(matrix, sizes, capacity, n_vectors)
     if owner == "user" and per_tile and cores <= blocks:
-        return WholeBlocks(matrix, blocks, per_tile)
-    counts = [max(1, math.ceil(load / capacity), round(cores * load / n_ratings)) for load in loads]
-    return SplitBlocks(matrix, counts, owner, capacity)
+        return WholeBlocks(matrix, blocks, per_tile, most_spare=2, settled=settled)
+    if sizes.most_ids[other_side(owner)] > n_vectors:
+        capacity = n_vectors
+    fewest = math.ceil(max(sizes.most_ids[owner], 1) / n_vectors)
+    counts = [max(fewest, math.ceil(load / capacity), round(cores * load / n_ratings)) for load in sizes.loads]
+    return SplitBlocks(matrix, counts, owner, capacity, settled)
 
 
 def for_sequence(matrix: RatingMatrix, blocks: int, width: int, order: Column) -> Placement:
     """Tiles for rules that take the ratings of a cell one after the other, in ``order``."""
-    capacity = tile_capacity(matrix, width)
-    loads, most_users = _block_sizes(matrix, checked_blocks(blocks), "user", capacity)
-    if per_tile := _blocks_per_tile(matrix, loads, most_users, capacity):
-        return WholeBlocks(matrix, blocks, per_tile)
-    return SlicedCells(matrix, blocks, order, capacity)
+    capacity, n_vectors = tile_capacity(matrix, width), _vector_capacity(matrix, width, _FULL_TILE_WIDTH)
+    sizes = _block_sizes(matrix, checked_blocks(blocks), "user", capacity)
+    if per_tile := _blocks_per_tile(matrix, sizes, capacity, capacity):
+        return WholeBlocks(matrix, blocks, per_tile, most_spare=0, settled=False)
+    return SlicedCells(matrix, blocks, order, capacity, n_vectors if max(sizes.most_ids.values()) > n_vectors else None)
 
 
 def tile_capacity(matrix: RatingMatrix, width: int) -> int:
-    """How many ratings a tile is planned to work on at once, and vectors of ``width`` numbers to hold."""
-    return max(1, matrix.limits.task_rows * _FULL_TILE_WIDTH // max(width, _FULL_TILE_WIDTH))
+    """How many ratings a tile is planned to work on at once, with vectors of ``width`` numbers."""
+    return min(matrix.limits.task_rows, _vector_capacity(matrix, width, _FULL_TILE_WIDTH))
+
+
+def _vector_capacity(matrix: RatingMatrix, width: int, allowance: int) -> int:
+    """How many vectors of ``width`` numbers a side may have, at an ``allowance`` of numbers for each row of a task."""
+    return max(1, matrix.limits.task_rows * allowance // width)
+
+
+class _BlockSizes(NamedTuple):
+    """The ratings in each block of owners, and the most ids in any block of each side."""
+
+    loads: list[int]
+    most_ids: dict[str, int]
 
 
-def _block_sizes(matrix: RatingMatrix, blocks: int, owner: str, capacity: int) -> tuple[list[int], int]:
-    """The ratings in each block of owners, and the most owners in any block."""
-    if blocks == 1 or matrix.profile.n_ratings <= capacity:
+def _block_sizes(matrix: RatingMatrix, blocks: int, owner: str, capacity: int) -> _BlockSizes:
+    profile = matrix.profile
+    if blocks == 1 or profile.n_ratings <= capacity:
         # No skew could overfill a tile, so there is no need to count.
-        return [matrix.profile.n_ratings // blocks] * blocks, matrix.profile.n_ids(owner) // blocks
-    owners = matrix.degrees.where(f"side = '{owner}'")
-    sizes = owners.groupBy(block_of("id", blocks)).agg(F.sum("n_ratings"), F.count("*")).collect()
-    loads = {block: n_ratings for block, n_ratings, _ in sizes}
-    return [loads.get(block, 0) for block in range(blocks)], max(n_owners for *_, n_owners in sizes)
-
-
-def _blocks_per_tile(matrix: RatingMatrix, loads: list[int], most_users: int, capacity: int) -> int:
-    """How many whole user blocks a tile can hold next to all items; 0 if not even one."""
-    if matrix.profile.n_items > capacity:
-        return 0
-    fullest = list(accumulate(sorted(loads, reverse=True)))
-    return min(bisect_right(fullest, capacity * min(len(loads), _STORED_STEPS)), capacity // max(most_users, 1))
+        even_shares = {side: profile.n_ids(side) // blocks for side in SIDES}
+        return _BlockSizes([profile.n_ratings // blocks] * blocks, even_shares)
+    counted = matrix.degrees.groupBy("side", block_of("id", blocks)).agg(F.sum("n_ratings"), F.count("*"))
+    sizes = _BlockSizes([0] * blocks, dict.fromkeys(SIDES, 0))
+    for side, block, n_ratings, n_ids in counted.collect():
+        sizes.loads[block] += n_ratings * (side == owner)
+        sizes.most_ids[side] = max(sizes.most_ids[side], n_ids)
+    return sizes
+
+
+def _blocks_per_tile(matrix: RatingMatrix, sizes: _BlockSizes, capacity: int, n_vectors: int) -> int:
+    """How many whole user blocks a tile can hold, next to the items that their ratings use; 0 if not even one."""
+    steps = min(len(sizes.loads), _STORED_STEPS) if matrix.profile.n_items <= capacity else 1
+    fullest = list(accumulate(sorted(sizes.loads, reverse=True)))
+    return min(bisect_right(fullest, capacity * steps), n_vectors // max(1, *sizes.most_ids.values()))
 
 
 def _heavy_ids(matrix: RatingMatrix, side: str, threshold: int) -> list[int]:

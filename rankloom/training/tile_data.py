@@ -1,9 +1,9 @@
-"""One tile as a task sees it: NumPy arrays unpacked from Arrow tables, and packed again."""
+"""One tile as a task sees it: NumPy arrays unpacked from Arrow batches, and packed again."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,37 +11,34 @@ import pyarrow.compute as pc
 
 from rankloom.functions.arrow import flatten, to_lists, to_matrix, to_ragged
 from rankloom.operators.ratings import SIDES, TRIPLE
+from rankloom.training.state import BUNDLE
 
-# The ratings of one tile and step in one row. ``<side>_rows`` point into the distinct ``<side>_ids``.
+# One slice of the ratings of a tile and step in one row. ``<side>_rows`` point into the distinct ``<side>_ids``.
 BATCH = (
-    "step int, tile int, ratings array<double>, folds array<int>, "
+    "tile int, step int, slice int, ratings array<double>, folds array<int>, "
     "user_ids array<bigint>, user_rows array<int>, item_ids array<bigint>, item_rows array<int>"
 )
+BATCH_KEY = ("tile", "step", "slice")
 
 # The fold of a rating's spare copy, which trains like any other but doesn't count towards a loss.
 SPARE = -1
 
-# Vectors during training. Those that visit the same tiles travel in bundles, which spares Spark a row for
-# each: ``members`` has their ids, ``id`` is one of those, and ``features`` holds the vectors end to end.
-# ``uses`` has a bit for each 64th of an epoch, which is set if they may have ratings then.
-STATE = "side string, id bigint, members array<bigint>, uses bigint, features array<double>"
-
 
 def pack_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A ``BATCH`` row for each tile and step among a task's ratings, in a fixed order: ``rating_id`` if given."""
+    """A ``BATCH`` row for each slice among a task's ratings, in a fixed order: ``rating_id`` if given."""
     if not (rows := list(rows)):
         return
     ratings = pa.Table.from_batches(rows).flatten()
     order = [name for name in ratings.column_names if name.startswith("rating_id")] or TRIPLE
-    ratings = ratings.combine_chunks().sort_by([(name, "ascending") for name in ("tile", "step", *order)])
-    starts = np.flatnonzero(np.diff(ratings["tile"], prepend=-1) | np.diff(ratings["step"], prepend=-1))
+    ratings = ratings.combine_chunks().sort_by([(name, "ascending") for name in (*BATCH_KEY, *order)])
+    starts = np.flatnonzero(np.any([np.diff(ratings[name], prepend=-1) for name in BATCH_KEY], axis=0))
     for start, stop in pairwise([*starts, len(ratings)]):
         batch = ratings[start:stop]
         arrays = {"ratings": batch["rating"].to_numpy(), "folds": batch["fold"].to_numpy()}
         for side in SIDES:
             ids, places = np.unique(batch[f"{side}_id"].to_numpy(), return_inverse=True)
             arrays |= {f"{side}_ids": ids, f"{side}_rows": places.astype(np.int32)}
-        key = {name: batch[name][:1].to_numpy() for name in ("step", "tile")}
+        key = {name: batch[name][:1].to_numpy() for name in BATCH_KEY}
         yield pa.record_batch(key | {name: to_lists(values) for name, values in arrays.items()})
 
 
@@ -49,7 +46,7 @@ class Vectors:
     """One side's ``ids`` and writable ``values``; ``shared`` marks ids that have ratings in other tiles too."""
 
     def __init__(self, bundles: pa.Table, width: int):
-        self._bundles = bundles
+        self._bundles = bundles.drop_columns("features").combine_chunks()
         self._sizes = pc.list_value_length(bundles["members"]).to_numpy()
         self.ids = flatten(bundles["members"])
         self.values = to_matrix(bundles["features"], width).copy()
@@ -64,8 +61,7 @@ class Vectors:
 
     def to_state(self, partial: np.ndarray | None = None) -> pa.Table:
         """The ``STATE`` rows that this tile keeps, and optionally the shared ids' rows of ``partial``."""
-        features = to_ragged(self.values, self._sizes)
-        bundles = self._bundles.select(["side", "id", "members", "uses"]).append_column("features", features)
+        bundles = self._bundles.select(BUNDLE).append_column("features", to_ragged(self.values, self._sizes))
         if partial is not None:
             sizes = self._sizes * self._bundles["shared"].to_numpy()
             bundles = bundles.append_column("partial", to_ragged(partial[self.shared], sizes))
@@ -73,14 +69,13 @@ class Vectors:
 
 
 class Batch:
-    """The ratings of one tile and step.
+    """One slice of the ratings of a tile and step.
 
     Per side, ``rows`` gives each rating's place among the batch's distinct ``ids``. For the sides whose vectors
     the tile has, ``held`` gives each of those ids' place among them.
     """
 
-    def __init__(self, packed: pa.Table, sides: dict[str, Vectors]):
-        self.step, self.tile = packed["step"][0].as_py(), packed["tile"][0].as_py()
+    def __init__(self, packed: pa.RecordBatch, sides: dict[str, Vectors]):
         self.ratings, self.folds = flatten(packed["ratings"]), flatten(packed["folds"])
         self.ids = {side: flatten(packed[f"{side}_ids"]) for side in SIDES}
         self.rows = {side: flatten(packed[f"{side}_rows"]).astype(np.intp) for side in SIDES}
@@ -88,16 +83,35 @@ class Batch:
 
 
 class Tile:
-    """The vectors of both ``sides``, and the ``batches`` of ratings in the order of their steps."""
+    """The vectors of both ``sides``, and the ``batches`` of ratings, which can be gone through once.
+
+    ``rows`` has the bundles first, and then the batches by step and slice. Those are unpacked only as they are
+    asked for, so a tile may have far more ratings than its task could hold.
+    """
 
-    def __init__(self, batches: pa.Table, bundles: pa.Table, width: int):
+    def __init__(self, rows: Iterable[pa.RecordBatch], width: int):
+        rows, leading, following = iter(rows), [], []
+        while not following and (chunk := next(rows, None)) is not None:
+            n_bundles = chunk["step"].null_count
+            leading.append(chunk[:n_bundles].select([*BUNDLE, "features", "shared", "keep"]))
+            following = [chunk[n_bundles:]] if n_bundles < len(chunk) else []
+        bundles = pa.Table.from_batches(leading)
         self.sides = {side: Vectors(bundles.filter(pc.equal(bundles["side"], side)), width) for side in SIDES}
-        self.batches = [Batch(batches.slice(row, 1), self.sides) for row in np.argsort(batches["step"])]
+        self.batches = _unpacked(chain(following, rows), self.sides)
 
     def vectors_of(self, batch: Batch, side: str) -> np.ndarray:
         """A copy of the vectors of ``batch.ids[side]``."""
         return self.sides[side].values[batch.held[side]]
 
-    def to_state(self, partials: dict[str, np.ndarray] | None = None) -> pa.Table:
-        tables = [vectors.to_state(partials and partials[side]) for side, vectors in self.sides.items()]
-        return pa.concat_tables(tables).combine_chunks()
+    def to_state(self, partials: dict[str, np.ndarray] | None = None) -> Iterator[pa.Table]:
+        return (vectors.to_state(partials and partials[side]) for side, vectors in self.sides.items())
+
+
+def _unpacked(chunks: Iterable[pa.RecordBatch], sides: dict[str, Vectors]) -> Iterator[Batch]:
+    last = (-1, -1)
+    for packed in (chunk.slice(row, 1) for chunk in chunks for row in range(len(chunk))):
+        place = packed["step"][0].as_py(), packed["slice"][0].as_py()
+        if None in place or place <= last:
+            raise RuntimeError("the rows of a tile have arrived out of order")
+        last = place
+        yield Batch(packed, sides)

@@ -1,33 +1,52 @@
-"""Ratings cached tile by tile, and the shuffles that bring vectors to them.
+"""Ratings cached tile by tile, and the passes that bring vectors to them.
 
-The ratings are shuffled only while the tiles are built. After that just vectors move, and a tile receives a
-vector once however many of its ratings use it. A hot id therefore costs one copy per tile, not per rating.
+The ratings are shuffled only while the tiles are built. Users that belong to one tile are *resident*: they lie in that
+tile's partition and stay there through every pass and checkpoint. Only the other vectors travel, and a tile receives
+one once however many of its ratings use it. A hot id therefore costs one copy per tile, not per rating.
+
+Ratings and vectors are all partitioned by the same ``slot`` column, so Spark unites them partition by partition.
 """
 
 from __future__ import annotations
 
-import copy
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rankloom.functions.literals import is_in
-from rankloom.operators.ratings import SIDES, TRIPLE
+from rankloom.functions.grid import stratum_of
+from rankloom.functions.literals import int_array, is_in
+from rankloom.operators.ratings import SIDES, TRIPLE, both_sides
+from rankloom.sources.buckets import Clustered, Clustering, partition_keys
+from rankloom.sources.folders import Folder, NewFolder
 from rankloom.sources.tables import in_session
+from rankloom.sources.versions import Table, write_table
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.placement import Placement, tile_capacity
-from rankloom.training.tile_data import BATCH, SPARE, Tile, pack_batches
+from rankloom.training.state import BUNDLE, STATE, State
+from rankloom.training.tile_data import BATCH, BATCH_KEY, SPARE, Tile, pack_batches
 
-Task = Callable[[Tile], pa.Table]
+Task = Callable[[Tile], Iterable[pa.Table]]
 
 _BUNDLE_VALUES = 4096
+_OUTPUT_ROWS = 8192
+
+# The most buckets that Spark allows a table. Beyond it, a partition holds several tiles.
+_MOST_PARTITIONS = 100_000
+
+# Tracking when vectors are used pays if an epoch has this many strata for each rating of an id.
+_SPARSE_STRATA = 4
 
-# Tracking when vectors are used pays if an epoch has this many steps for each rating of an average id.
-_SPARSE_STEPS = 4
+# Up to this many numbers for each row of a task, a copy of every roaming vector for every tile costs less than a join.
+_UNROUTED_WIDTH = 1
+
+# After so many passes a plan is cut. With resident vectors each reads the one before it twice, so that plans double.
+_PASSES_PER_PLAN, _RESIDENT_PASSES_PER_PLAN = 16, 3
 
 # The most numbers that are gathered for one bundle at a time while the tiles' partial sums are added up.
 _GATHERED_VALUES = 1 << 22
@@ -38,12 +57,27 @@ _SUMMED_PARTIALS = """aggregate(
     array_min(collect_list(partial)),
     (total, part) -> zip_with(total, part, (x, y) -> x + y)) AS partial"""
 
+# Vectors and ratings reach a task as rows of one table, in which each kind leaves the other's columns blank.
+# The lists are empty rather than null, since Spark converts a run of null lists to Arrow in quadratic time.
+_ANY_STRATUM = "cast(array() AS array<int>)"
+_NO_RATINGS = dict.fromkeys(["step", "slice"], "NULL") | dict.fromkeys(
+    ["ratings", "folds", "user_ids", "user_rows", "item_ids", "item_rows"], "array()"
+)
+_NO_VECTORS = dict.fromkeys(["side", "id", "shared", "keep"], "NULL") | dict.fromkeys(
+    ["members", "uses", "features"], "array()"
+)
+
+# Small row groups bound a reader's memory and let it skip. Trained numbers don't repeat, so they get no dictionary.
+_BATCH_FILES = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+_STATE_FILES = {"parquet.block.size": 16 << 20, "parquet.enable.dictionary#features.list.element": False}
+
 
 class Tiles:
     """The placed ratings of a run, for vectors of ``width`` numbers.
 
     ``fold`` labels each rating with a small number, by which a rule can leave ratings out. Given an ``order``,
-    a tile keeps its ratings sorted by it.
+    a tile keeps its ratings sorted by it. ``only`` is SQL that picks the ratings. Tiles that are ``reusable``
+    are kept in the matrix's stored layout, if it has one.
     """
 
     def __init__(
@@ -53,71 +87,113 @@ class Tiles:
         width: int,
         fold: Column | None = None,
         order: Column | None = None,
+        only: str = "true",
+        reusable: bool = True,
     ):
         self.matrix, self.placement, self.width = matrix, placement, width
-        self._fold, self._written = fold, []
-        full_tiles = math.ceil(matrix.profile.n_ratings / tile_capacity(matrix, width))
-        self.partitions = min(placement.n_tiles, 2 * max(matrix.limits.cores, full_tiles))
-        self._is_routed = f"side IN ({', '.join(map(repr, placement.routed))})" if placement.routed else "false"
-        self._n_steps, n_ids = placement.strata[-1].stop, matrix.profile.n_users + matrix.profile.n_items
-        self.sparse = self._n_steps * n_ids > _SPARSE_STEPS * 2 * matrix.profile.n_ratings
-
-        columns = ["step", "tile", *TRIPLE, *([] if order is None else [order.alias("rating_id")])]
-        folds = F.when(F.col("spare"), SPARE).otherwise(0 if fold is None else fold).alias("fold")
-        packed = self._by_tile(placement.ratings.select(*columns, folds)).mapInArrow(pack_batches, BATCH)
-        self._batches = matrix.cache(self._by_tile(packed).sortWithinPartitions("tile", "step"))
-
-    def to_state(self, vectors: DataFrame) -> DataFrame:
-        """Bundle ``(side, id, features)`` rows. A routed vector makes a bundle by itself."""
+        self._fold, self._order, self._only = fold, order, only
+        self._held: list[DataFrame] = []
+        self._cut: State | None = None
+        profile = matrix.profile
+        self._n_tasks = 2 * max(matrix.limits.cores, math.ceil(profile.n_ratings / tile_capacity(matrix, width)))
+        self.partitions = min(placement.n_tiles, self._n_tasks, _MOST_PARTITIONS)
+        self._clustering = Clustering("slot", self.partitions)
+        self._slots = int_array(partition_keys(matrix.session, self.partitions))
+        self.sparse = placement.blocks * (profile.n_users + profile.n_items) > _SPARSE_STRATA * 2 * profile.n_ratings
+
+        if matrix.layout and reusable:
+            recipe = (placement.describe(), fold, order, only, self.partitions)
+            kept = matrix.layout.keep("tiles", recipe, self._packed_table)
+            batches = self._clustering.read(Folder(matrix.session, kept.folder.path) / "tiles", kept.schema("tiles"))
+        else:
+            batches = self._by_slot(self._packed()).sortWithinPartitions("step")
+        self._batches = matrix.cache(batches)
+
+    def bundled(self, vectors: DataFrame) -> DataFrame:
+        """``(side, id, features)`` rows as ``STATE`` rows. A routed vector makes a bundle by itself."""
         placement = self.placement
         users, items = (self._bundles_per_party(side) for side in SIDES)
-        lot = f"if({self._is_routed}, id, pmod(hash(id), if(side = 'user', {users}, {items})))"
-        bundle = F.expr(f"struct(pmod(id, {placement.blocks}), {placement.party()}, {lot})")
+        lot = f"if({placement.is_routed}, id, pmod(hash(id), if(side = 'user', {users}, {items})))"
+        bundle = f"struct(pmod(id, {placement.blocks}), {placement.party()}, {lot}) AS bundle"
+        tile = "hash(side, uses, bundle)"
+        if placement.resident:
+            tile = f"if({placement.resident}, {placement.visits(range(1))}[0], {tile})"
+        rows = self._with_uses(in_session(self.matrix.session, vectors)).selectExpr("*", bundle)
+        rows = self._by_slot(rows.selectExpr("*", f"{self._slot(tile)} AS slot"))
         # Sorting makes a recomputed bundle equal to the copies of it that tiles have already received.
         members = F.expr("sort_array(collect_list(struct(id, features))) AS all")
-        bundles = self._with_uses(in_session(self.matrix.session, vectors)).groupBy("side", "uses", bundle).agg(members)
-        return bundles.selectExpr("side", "all[0].id id", "all.id members", "uses", "flatten(all.features) features")
-
-    def to_vectors(self, state: DataFrame) -> DataFrame:
-        """The reverse of ``to_state``."""
+        bundles = rows.groupBy("slot", "side", "uses", "bundle").agg(members)
+        ids = ("all[0].id AS id", "all.id AS members")
+        return bundles.selectExpr("slot", "side", *ids, "uses", "flatten(all.features) AS features")
+
+    def singly(self, vectors: DataFrame) -> DataFrame:
+        """``(side, id, features)`` rows as ``STATE`` rows of one vector each, which takes no shuffle."""
+        slot = f"{self._slot('spark_partition_id()')} AS slot"
+        return vectors.selectExpr("*", slot, "array(id) AS members", f"{_ANY_STRATUM} AS uses")
+
+    def to_state(self, vectors: DataFrame) -> State:
+        """Bundle ``(side, id, features)`` rows, and settle the resident ones in their partitions."""
+        bundles = self.bundled(vectors)
+        return self._split(self.hold(bundles) if self.placement.resident or self.sparse else bundles)
+
+    def to_vectors(self, bundles: DataFrame) -> DataFrame:
+        """The reverse of ``bundled``."""
         vector = f"named_struct('id', member, 'features', slice(features, i * {self.width} + 1, {self.width}))"
-        return state.selectExpr("side", f"inline(transform(members, (member, i) -> {vector}))")
+        return bundles.selectExpr("side", f"inline(transform(members, (member, i) -> {vector}))")
 
-    def on_active(self, state: DataFrame, steps: Iterable[int], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The state after ``work`` has taken some steps. Vectors without ratings in them stay out, and don't move."""
-        if not self.sparse:
-            return work(state)
-        bits = " | ".join(sorted({self._bit(str(step)) for step in steps}))
-        return work(state.where(f"uses & ({bits}) != 0")).unionByName(state.where(f"uses & ({bits}) = 0"))
-
-    def run(self, state: DataFrame, steps: range | None, task: Task, schema: str) -> DataFrame:
+    def run(self, state: State, steps: range | None, task: Task, schema: str) -> DataFrame:
         """Run ``task`` on each tile, with the given vectors and the ratings of some steps or else of all."""
-        placement, width = self.placement, self.width
-        during = "true" if steps is None else f"step BETWEEN {steps[0]} AND {steps[-1]}"
-        visits = placement.visits(steps)
-        if placement.routed:
-            routes = self._routes.where(during).select("side", "id", "route")
-            routes = routes.distinct() if steps is None else routes
-            state = state.join(routes.hint("shuffle_hash"), ["side", "id"], "left")
-            # A vector that no tile needs just now passes through any of them.
-            visits = f"if({self._is_routed}, array(nvl(route, pmod(hash(id), {self.partitions}))), {visits})"
-        copies = state.selectExpr("side", "id", "members", "uses", "features", f"explode({visits}) AS tile")
-        keeper = placement.keeper(steps or range(1))
-        copies = copies.selectExpr("*", f"{placement.shared or 'false'} AS shared", f"tile = {keeper} AS keep")
-
-        def on_tile(batches: pa.Table, bundles: pa.Table) -> pa.Table:
-            return task(Tile(batches, bundles, width))
-
-        tiles = self._batches.where(during).groupBy("tile").cogroup(self._by_tile(copies).groupBy("tile"))
-        return tiles.applyInArrow(on_tile, schema)
+        width = self.width
+
+        def on_tile(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in task(Tile(rows, width)):
+                yield from table.to_batches(_OUTPUT_ROWS)
+
+        return self._by_tile(state, steps).applyInArrow(on_tile, schema)
+
+    def update(self, state: State, steps: range, task: Task, schema: str = STATE) -> State:
+        """Like ``run``, for a task that returns the new state. Resident vectors stay where they are."""
+        if state.passes >= (_PASSES_PER_PLAN if state.resident is None else _RESIDENT_PASSES_PER_PLAN):
+            outdated, self._cut = self._cut, self.written(state)
+            self.drop(outdated)
+            state = self._cut
+        if state.resident is None:
+            return State(self.run(state, steps, task, schema), passes=state.passes + 1)
+        width = self.width
+
+        # Of all ways to run Python on a group, only an aggregate lets Spark know that its output keeps the partitions.
+        @F.arrow_udf(f"array<struct<{schema}>>")
+        def on_tile(rows: pa.Array) -> pa.Scalar:
+            tables = task(Tile([pa.RecordBatch.from_struct_array(rows)], width))
+            columns = pa.concat_tables(tables)
+            bundles = pa.StructArray.from_arrays([column.combine_chunks() for column in columns], columns.column_names)
+            return pa.ListArray.from_arrays([0, len(bundles)], bundles)[0]
+
+        results = self._by_tile(state, steps).agg(on_tile(F.struct("*")).alias("bundles"))
+        fields = (f"bundle.{name}" for name in StructType.fromDDL(schema).names if name != "slot")
+        rows = results.selectExpr("slot", "explode(bundles) AS bundle").select("slot", *fields)
+        return replace(self._split(self.hold(rows)), passes=state.passes + 1)
+
+    def copies(self, state: State, steps: range | None) -> DataFrame:
+        """The travelling vectors, each with every ``tile`` that it has to visit in some steps or else in any."""
+        placement, rows = self.placement, state.travelling
+        if steps is None:
+            return self._copies_for_epoch(rows)
+        if not placement.routed:
+            return _visiting(rows, placement.visits(steps))
+        routes = self._step_routes.where(_during(steps)).selectExpr("side", "id", "tile AS route")
+        # A vector that no tile needs just now passes through any of them.
+        route = f"array(nvl(route, pmod(hash(id), {self.partitions})))"
+        routed = rows.join(routes.hint("shuffle_hash"), ["side", "id"], "left")
+        return _visiting(routed, f"if({placement.is_routed}, {route}, {placement.visits(steps)})")
 
     def add_partials(self, parts: DataFrame, longest: int = _BUNDLE_VALUES) -> DataFrame:
-        """One row per ``(side, id)``, with the sum of the ``partial`` arrays that the tiles returned for it.
+        """One row per ``(side, id)``, with its ``slot`` and the sum of the ``partial`` arrays that tiles returned.
 
         An id has at most one row per tile. With very many tiles they are added up as a tree.
         """
-        alike = (F.expr(f"first({name}) AS {name}") for name in parts.columns if name not in ("side", "id", "partial"))
-        merged = [*alike, F.expr(_SUMMED_PARTIALS)]
+        alike = (name for name in parts.columns if name not in ("slot", "side", "id", "partial"))
+        merged = [*(F.first(name).alias(name) for name in alike), F.expr(_SUMMED_PARTIALS)]
         fan_in = max(2, _GATHERED_VALUES // longest)
         branches, branch = math.ceil(self.placement.n_tiles / fan_in), "spark_partition_id()"
         while branches > 1:
@@ -125,52 +201,146 @@ class Tiles:
             parts = parts.withColumn("branch", F.expr(f"{branch} % {branches}"))
             parts = parts.repartition(self.partitions, *keys).groupBy(*keys).agg(*merged)
             branches, branch = math.ceil(branches / fan_in), "branch"
-        return parts.repartition(self.partitions, "side", "id").groupBy("side", "id").agg(*merged)
-
-    def write_through(self, rows: DataFrame) -> DataFrame:
-        """The rows as a table that can be read in parts. It lasts until ``drop_written`` or the end of the run."""
-        self._written.append(self.matrix.table(rows))
-        return self._written[-1]
-
-    def drop_written(self) -> None:
-        while self._written:
-            self.matrix.drop(self._written.pop())
+        added = parts.repartition(self.partitions, "side", "id").groupBy("side", "id").agg(*merged)
+        return added.selectExpr("*", f"{self._slot('hash(side, id)')} AS slot")
+
+    def as_table(self, state: State, *sort_by: str) -> Table:
+        """A state in the form in which ``read_state`` finds any resident vectors in their partitions again."""
+        if self.placement.resident:
+            return Clustered(state.rows, self._clustering, sort_by, _STATE_FILES)
+        return state.rows.sortWithinPartitions(*sort_by) if sort_by else state.rows
+
+    def read_state(self, folder: Folder, schema: StructType) -> State:
+        folder = Folder(self.matrix.session, folder.path)
+        return self._split(self._clustering.read(folder, schema) if self.placement.resident else folder.read(schema))
+
+    def written(self, state: State) -> State:
+        """The state as a table in the run's working space, which cuts its lineage and frees its caches."""
+        folder = NewFolder(self.matrix.scratch, "state")
+        schema = write_table(self.as_table(state), folder)
+        self._release_held()
+        return replace(self.read_state(folder, schema), folder=folder)
+
+    def drop(self, state: State | None) -> None:
+        """Free the space of a result of ``written`` before the run ends. Any other state is left alone."""
+        if state and state.folder:
+            state.folder.remove()
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Cache vectors until a state is next written."""
+        self._held.append(self.matrix.cache(rows))
+        return rows
+
+    def forget_states(self) -> None:
+        """Free what the passes so far have left behind, once their result is safe in a checkpoint."""
+        self._release_held()
+        self.drop(self._cut)
+        self._cut = None
 
     @cached_property
     def of_heavy(self) -> Tiles:
         """The same tiles with only the ratings of heavy owners."""
-        narrow = copy.copy(self.placement)
-        narrow.ratings = narrow.ratings.where(is_in(f"{narrow.owner}_id", narrow.heavy))
-        return Tiles(self.matrix, narrow, self.width, self._fold)
+        only = is_in(f"{self.placement.owner}_id", self.placement.heavy)
+        return Tiles(self.matrix, self.placement, self.width, self._fold, only=only)
 
     def release(self) -> None:
         """Free the cached ratings before the run ends. Steps that still need them compute them again."""
-        for cached in (vars(self).get("_routes"), self._batches):
-            if cached is not None:
-                cached.unpersist()
+        for name in ("_tile_routes", "_step_routes", "_batches"):
+            if name in vars(self):
+                self.matrix.uncache(getattr(self, name))
+
+    def _by_tile(self, state: State, steps: range | None) -> GroupedData:
+        """For each tile its vectors, followed by its ratings in order."""
+        placement, taken = self.placement, steps or range(1)
+        marks = {"shared": placement.shared or "false", "keep": f"tile = {placement.keeper(taken)}"}
+        sent = _tile_rows(self.copies(state, steps), _NO_RATINGS | marks | {"slot": self._slot("tile")})
+        rows = _tile_rows(self._batches.where(_during(steps)), _NO_VECTORS).union(self._by_slot(sent))
+        if state.resident is not None:
+            at_home = {"tile": f"{placement.visits(range(1))}[0]", "shared": "false", "keep": "true"}
+            rows = rows.union(_tile_rows(state.resident, _NO_RATINGS | at_home))
+        return rows.sortWithinPartitions("slot", *BATCH_KEY).groupBy("slot", "tile")
+
+    def _copies_for_epoch(self, bundles: DataFrame) -> DataFrame:
+        """Over a whole epoch a tile meets every block, but uses few of its ids."""
+        placement, n_tiles = self.placement, self.placement.n_tiles
+        n_copies = n_tiles * sum(map(self.matrix.profile.n_ids, placement.roaming))
+        if n_copies * self.width <= _UNROUTED_WIDTH * self.matrix.limits.task_rows:
+            everywhere = f"if({placement.is_roaming}, sequence(0, {n_tiles - 1}), {placement.visits(range(1))})"
+            return _visiting(bundles, everywhere)
+        roaming = self.to_vectors(bundles.where(placement.is_roaming))
+        used = self.singly(roaming.join(self._tile_routes.hint("shuffle_hash"), ["side", "id"]))
+        if placement.owner in placement.roaming:
+            return used
+        return used.unionByName(_visiting(bundles.where(f"NOT {placement.is_roaming}"), placement.visits(range(1))))
+
+    def _by_slot(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.partitions, "slot")
+
+    def _slot(self, tile: str) -> str:
+        return f"{self._slots}[pmod({tile}, {self.partitions})]"
+
+    def _split(self, bundles: DataFrame) -> State:
+        if resident := self.placement.resident:
+            return State(bundles.where(f"NOT {resident}"), bundles.where(resident))
+        return State(bundles)
+
+    def _release_held(self) -> None:
+        while self._held:
+            self.matrix.uncache(self._held.pop())
+
+    def _packed(self) -> DataFrame:
+        order = [] if self._order is None else [self._order.alias("rating_id")]
+        fold = F.when(F.col("spare"), SPARE).otherwise(0 if self._fold is None else self._fold).alias("fold")
+        placed = self.placement.place(self.matrix.ratings.where(self._only)).select(*BATCH_KEY, *TRIPLE, *order, fold)
+        task = F.expr("if(slice = 0, tile, hash(tile, slice))")
+        dealt = placed.repartitionById(min(self.placement.n_slices, self._n_tasks), task)
+        return dealt.mapInArrow(pack_batches, BATCH).selectExpr("*", f"{self._slot('tile')} AS slot")
+
+    def _packed_table(self) -> Clustered:
+        return Clustered(self._packed(), self._clustering, ["step"], _BATCH_FILES)
+
+    @cached_property
+    def _step_routes(self) -> DataFrame:
+        """Which tile needs which roaming vector in which step, partitioned like the result of ``add_partials``."""
+        return self.matrix.cache(self._routes().repartition(self.partitions, "side", "id").sortWithinPartitions("step"))
 
     @cached_property
+    def _tile_routes(self) -> DataFrame:
+        """Which tile needs which roaming vector at all. Duplicates are dropped within each tile's own partition."""
+        routes = self._routes().drop("step").distinct().drop("slot")
+        return self.matrix.cache(routes.repartition(self.partitions, "side", "id"))
+
     def _routes(self) -> DataFrame:
-        """Which tile needs which routed vector in which step, partitioned like the result of ``add_partials``."""
-        sides = ", ".join(f"'{side}', {side}_ids" for side in self.placement.routed)
-        lists = self._batches.selectExpr("step", "tile", f"stack({len(self.placement.routed)}, {sides}) AS (side, ids)")
-        routes = lists.selectExpr("step", "side", "explode(ids) AS id", "tile AS route")
-        return self.matrix.cache(routes.repartition(self.partitions, "side", "id").sortWithinPartitions("step"))
+        sides = [f"'{side}', {side}_ids" for side in self.placement.roaming]
+        lists = self._batches.selectExpr("*", f"stack({len(sides)}, {', '.join(sides)}) AS (side, ids)")
+        return lists.selectExpr("slot", "tile", "step", "side", "explode(ids) AS id")
 
     def _with_uses(self, vectors: DataFrame) -> DataFrame:
         if not self.sparse:
-            return vectors.withColumn("uses", F.lit(-1).cast("long"))
-        lists = self._batches.selectExpr("step", "stack(2, 'user', user_ids, 'item', item_ids) AS (side, ids)")
-        used = lists.selectExpr("side", "explode(ids) AS id", f"{self._bit('step')} AS bit")
-        return vectors.join(used.groupBy("side", "id").agg(F.bit_or("bit").alias("uses")), ["side", "id"])
+            return vectors.selectExpr("*", f"{_ANY_STRATUM} AS uses")
+        blocks = self.placement.blocks
+
+        def uses() -> DataFrame:
+            used = both_sides(self.matrix.ratings.withColumn("stratum", stratum_of(blocks)), "stratum")
+            strata = F.sort_array(F.collect_set("stratum"))
+            few = F.when(F.size(strata) * _SPARSE_STRATA <= blocks, strata).otherwise(F.expr(_ANY_STRATUM))
+            return used.groupBy("side", "id").agg(few.alias("uses"))
 
-    def _bit(self, step: str) -> str:
-        return f"shiftleft(1L, int({step} * 64L div {self._n_steps}))"
+        return vectors.join(self.matrix.derived("uses", blocks, uses), ["side", "id"])
 
     def _bundles_per_party(self, side: str) -> int:
-        parties = max(self.placement.blocks, self.placement.n_tiles if side == self.placement.owner else 1)
+        parties = max(self.placement.blocks, 1 if side in self.placement.roaming else self.placement.n_tiles)
         return max(1, math.ceil(self.matrix.profile.n_ids(side) * self.width / _BUNDLE_VALUES / parties))
 
-    def _by_tile(self, rows: DataFrame) -> DataFrame:
-        # Hashing so few keys would put several tiles into one task and leave other tasks empty.
-        return rows.repartitionById(self.partitions, "tile")
+
+def _during(steps: range | None) -> str:
+    return "true" if steps is None else f"step BETWEEN {steps[0]} AND {steps[-1]}"
+
+
+def _visiting(bundles: DataFrame, tiles: str) -> DataFrame:
+    return bundles.selectExpr(*BUNDLE, "features", f"explode({tiles}) AS tile")
+
+
+def _tile_rows(rows: DataFrame, values: dict[str, str]) -> DataFrame:
+    names = ("slot", "tile", *_NO_VECTORS, *_NO_RATINGS)
+    return rows.selectExpr(*(f"{values[name]} AS {name}" if name in values else name for name in names))

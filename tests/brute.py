@@ -62,6 +62,10 @@ def regressions(ratings: list[tuple], model: Model, side: str) -> dict[tuple, tu
     return {key: tuple(map(np.array, zip(*rows, strict=True))) for key, rows in groups.items()}
 
 
+def norm_sum(ratings: list[tuple], model: Model) -> float:
+    return sum(np.linalg.norm(y - x @ model[key]) for key, (x, y) in regressions(ratings, model, "item").items())
+
+
 def half_step(ratings: list[tuple], model: Model, side: str, lr: float, reg: float, mean: bool = True) -> Model:
     """The changed vectors only."""
     moved = {}

@@ -1,7 +1,5 @@
 """Each training rule gives the result of a plain loop, however the matrix is cut into tiles."""
 
-from collections import Counter
-
 import numpy as np
 import pytest
 from pyspark import SparkContext
@@ -12,13 +10,13 @@ from rankloom.plans.inputs_sql import INPUTS
 from rankloom.training import tiles
 from rankloom.training.descent import Alternating, Simultaneous, Stratified
 from rankloom.training.least_squares import LeastSquares
-from rankloom.training.loop import starting_state, train
+from rankloom.training.loop import train
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.placement import SlicedCells, SplitBlocks, WholeBlocks, for_sequence, for_sums
 from rankloom.training.sgd import PerRatingSGD
 from rankloom.training.waves import descend_in_order
 from tests import brute
-from tests.samples import HOT_USER, model_of, ratings_frame
+from tests.samples import HOT_USER, model_of, ratings_frame, skewed_problem
 
 HAND_RATINGS = [(0, 0, 5), (0, 1, 3), (1, 0, 4), (1, 2, 1), (2, 0, 3), (2, 1, 1), (2, 2, 5)]
 HAND_VECTORS = {
@@ -27,16 +25,6 @@ HAND_VECTORS = {
 }
 
 
-def skewed_problem(n_ratings: int, n_users: int, n_items: int) -> tuple[list[tuple], brute.Model]:
-    """Random ratings of which one user and one item each have a third, and vectors of rank 3."""
-    random = np.random.default_rng(n_items)
-    users = np.where(random.random(n_ratings) < 1 / 3, HOT_USER, random.integers(-5, n_users, n_ratings))
-    items = np.where(random.random(n_ratings) < 1 / 3, 2, random.integers(-5, n_items, n_ratings))
-    columns = random.permutation(n_ratings), users, items, random.integers(1, 6, n_ratings) * 1.0
-    ratings = list(zip(*(column.tolist() for column in columns), strict=True))
-    return ratings, {key: random.normal(0.5, 0.5, 3) for key in [*brute.degrees(ratings), ("user", 10**15)]}
-
-
 def fitted(spark, folder, ratings, start, method, epochs=1, **options):
     with RatingMatrix(ratings_frame(spark, ratings)) as matrix:
         fit = train(matrix, model_of(spark, start), method, epochs, str(folder / "model"), **options)
@@ -97,48 +85,6 @@ def test_tiles_that_take_several_strata_at_once_change_nothing(spark, tmp_path):
     assert epoch.loss == pytest.approx(brute.mse(ratings, model))
 
 
-@pytest.mark.parametrize("task_rows", [1_000_000, 150], ids=["whole blocks", "split or sliced"])
-@pytest.mark.parametrize("method", [Stratified(blocks=20), PerRatingSGD(blocks=20)], ids=["batch", "sgd"])
-def test_only_the_vectors_of_a_stratum_move(spark, set_limits, monkeypatch, task_rows, method):
-    set_limits(task_rows)
-    ratings, start = skewed_problem(600, 900, 900)
-    with RatingMatrix(ratings_frame(spark, ratings)) as matrix:
-        schedule, moved = method.schedule(matrix, 3), []
-        run, as_vectors = schedule.tiles.run, schedule.tiles.to_vectors
-
-        def watched_run(state, *rest):
-            moved.append(brute.collect_model(as_vectors(state)))
-            return run(state, *rest)
-
-        monkeypatch.setattr(schedule.tiles, "run", watched_run)
-        before = starting_state(schedule.tiles, model_of(spark, start).vectors)
-        after = brute.collect_model(as_vectors(schedule.advance(before, 0, range(5, 7))))
-        rated = brute.degrees(brute.stratum(ratings, 20, 5) + brute.stratum(ratings, 20, 6))
-        assert moved[0].keys() == rated.keys()
-        schedule.tiles.sparse = False
-        brute.assert_same_model(after, brute.collect_model(as_vectors(schedule.advance(before, 0, range(5, 7)))))
-
-
-def test_ordinary_users_are_shuffled_once_per_sub_step_beside_a_heavy_one(spark, set_limits, monkeypatch):
-    set_limits(task_rows=150)
-    ratings, start = skewed_problem(600, 200, 30)
-    shuffles = Counter()
-
-    def counting(shuffle):
-        def counted(own, rows, *rest):
-            shuffles.update({user for row in rows.where("side = 'user'").collect() for user in row.members})
-            return shuffle(own, rows, *rest)
-
-        return counted
-
-    for name in ("run", "add_partials"):
-        monkeypatch.setattr(tiles.Tiles, name, counting(getattr(tiles.Tiles, name)))
-    with RatingMatrix(ratings_frame(spark, ratings)) as matrix:
-        schedule = Stratified(blocks=2).schedule(matrix, 3)
-        schedule.advance(starting_state(schedule.tiles, model_of(spark, start).vectors), 0, range(2))
-    assert shuffles.pop(HOT_USER) > 2 and set(shuffles.values()) == {2}
-
-
 def test_placement_keeps_every_tile_near_its_capacity(spark, set_limits):
     ratings = ratings_frame(spark, skewed_problem(9000, 3000, 200)[0])
     with RatingMatrix(ratings) as matrix:
@@ -150,7 +96,7 @@ def test_placement_keeps_every_tile_near_its_capacity(spark, set_limits):
         assert isinstance(split, SplitBlocks) and split.heavy == [HOT_USER]
         assert isinstance(sliced, SlicedCells)
         for placement, most in ((split, 650), (sliced, 500)):
-            sizes = [row["count"] for row in placement.ratings.groupBy("tile").count().collect()]
+            sizes = [row["count"] for row in placement.place(matrix.ratings).groupBy("tile", "slice").count().collect()]
             assert sum(sizes) == 9000 and max(sizes) <= most
 
 

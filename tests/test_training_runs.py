@@ -32,10 +32,6 @@ def write_files(folder: Path, files: dict[str, list[str]]) -> str:
     return str(folder)
 
 
-def norm_sum(ratings: list[tuple], model: brute.Model) -> float:
-    return sum(np.linalg.norm(y - x @ model[key]) for key, (x, y) in brute.regressions(ratings, model, "item").items())
-
-
 def test_a_new_process_resumes_from_the_newest_complete_checkpoint(spark, skewed_dir, tmp_path, set_limits, caplog):
     ratings, start = brute.stored(skewed_dir)
     method, folder = Stratified(lr=0.001, blocks=2), tmp_path / "checkpoints"
@@ -148,7 +144,8 @@ def test_command_line_trains_a_dense_model_and_quarantines_what_it_cannot_use(sp
     assert sorted(start) == [("item", 0), ("item", 1), *(("user", key) for key in range(4))]
     brute.assert_same_model(model, brute.stratified(ratings, start, 0.1, 0.01))
     (epoch,) = spark.read.parquet(str(tmp_path / "out" / "history")).collect()
-    assert (epoch.loss, epoch.residual_norm) == pytest.approx((brute.mse(ratings, model), norm_sum(ratings, model)))
+    assert epoch.loss == pytest.approx(brute.mse(ratings, model))
+    assert epoch.residual_norm == pytest.approx(brute.norm_sum(ratings, model))
     assert sorted(spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()) == [
         ("ratings.csv", "0,1,2", "id_out_of_range"),
         ("ratings.csv", "user,item,rating", "bad_id"),
@@ -193,7 +190,7 @@ def test_running_loss_is_gathered_cell_by_cell(spark, skewed_dir, set_limits, ta
             model = brute.stratified(own, model, lr, 0.1, mean=False)
             for block in range(3):
                 cell = [row for row in own if row[1] % 3 == block]
-                cells.append((epoch, number, block, (block + number) % 3, len(cell), norm_sum(cell, model)))
+                cells.append((epoch, number, block, (block + number) % 3, len(cell), brute.norm_sum(cell, model)))
         expected += [(*cell, sum(other[-1] for other in cells) / 3) for cell in cells]
     np.testing.assert_allclose(sorted(training.factorize_running_loss(spark, skewed_dir).collect()), expected)
 
