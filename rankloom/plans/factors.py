@@ -62,6 +62,13 @@ def score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score(data.ratings, data.model, on_missing="null")
 
 
+def score_live_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the stored model with an index for serving, and score the live ratings from just the files they need."""
+    data, path = Inputs(spark, data_dir), (output_folder(spark, out_dir, "serving") / "model").path
+    events = freeze(data.events.select("event_id", *TRIPLE))
+    return scoring.score(events, data.model.save_indexed(path).narrowed_to(events), on_missing="null")
+
+
 def rating_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each rating's regularized gradients for its user and its item, element by element."""
     data = Inputs(spark, data_dir)

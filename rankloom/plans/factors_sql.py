@@ -27,6 +27,11 @@ SELECT usable.*, list_dot_product(w, h) AS prediction, e AS residual
 FROM usable LEFT JOIN scored USING (rating_id)
 """
 
+SCORED_LIVE_RATINGS = f"""{INPUTS}
+SELECT event_id, live.user_id, live.item_id, live.rating, list_dot_product(w, h) AS prediction, e AS residual
+FROM live LEFT JOIN scored_live USING (event_id)
+"""
+
 GRADIENTS_PER_RATING = f"""{INPUTS},
 counts AS (SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items FROM scored)
 SELECT rating_id, dim, 2 * (0.1 * w[dim + 1] / n_users - e * h[dim + 1]) AS user_gradient,

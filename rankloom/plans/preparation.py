@@ -7,14 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.operators import blocks, components, ratings, sketches
+from rankloom.operators import blocks, components, cores, ratings, sketches
 from rankloom.operators.ratings import TRIPLE
 from rankloom.plans.inputs import BLOCKS, Inputs
 from rankloom.sources import text
 from rankloom.sources.folders import output_folder
-from rankloom.sources.quarantine import accept
+from rankloom.sources.quarantine import write_accepted
 from rankloom.sources.versions import Versions
 from rankloom.stores import RatingStore
+from rankloom.training.layout import RatingLayout
 
 
 def rating_files_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,8 +35,7 @@ def ratings_normalize(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the ratings that training can use, quarantine the others, and give the verdict on every row."""
     out = output_folder(spark, out_dir, "normalized")
     checked = ratings.normalize(Inputs(spark, data_dir).table("ratings")).drop("rated_at")
-    accepted = accept(checked, ("rating_id", *TRIPLE), quarantine=(out / "quarantine").path)
-    (out / "ratings").write(accepted.select(*TRIPLE))
+    write_accepted(checked, TRIPLE, ("rating_id", *TRIPLE), out / "ratings", out / "quarantine")
     return checked
 
 
@@ -69,6 +69,14 @@ def ratings_merge_events(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.read().selectExpr(*TRIPLE, "rated_at", "if(is_event, 'event', 'log') AS origin")
 
 
+def ratings_dense_core(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_items: int = 5, min_users: int = 5
+) -> DataFrame:
+    """Write the largest part of the matrix in which every user and item has enough ratings to learn a vector from."""
+    core = cores.dense_core(Inputs(spark, data_dir).ratings, min_items, min_users)
+    return (output_folder(spark, out_dir, "core") / "ratings").write(core)
+
+
 def ratings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ratings, users and items, and find the largest ids."""
     return ratings.profile(Inputs(spark, data_dir).ratings)
@@ -90,9 +98,9 @@ def hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_assign(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the ratings with their blocks, partitioned so that one stratum can be read alone."""
-    placed = blocks.assign_blocks(Inputs(spark, data_dir).ratings, BLOCKS)
-    return (output_folder(spark, out_dir, "blocked") / "ratings").write(placed, partition_by=["stratum"])
+    """Write the ratings with their blocks, as a layout that fits train from and that one stratum can be read from."""
+    path = output_folder(spark, out_dir, "layout").path
+    return RatingLayout.write(Inputs(spark, data_dir).ratings, path, BLOCKS).ratings
 
 
 def blocks_balance(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_blocks: int = 100) -> DataFrame:

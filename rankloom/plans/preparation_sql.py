@@ -129,3 +129,19 @@ SELECT side, id, {mod("other_id", 100)} AS other_block, count(*) AS n_ratings,
        list(struct_pack(other_id, rating) ORDER BY other_id, rating) AS entries
 FROM sides GROUP BY ALL
 """
+
+# Each round keeps the pairs whose user and item both have five, and the last is the one that loses none.
+DENSE_CORE = f"""{INPUTS},
+rounds AS (
+    WITH RECURSIVE peeled AS (
+        SELECT DISTINCT user_id, item_id, false AS settled FROM usable
+        UNION ALL
+        SELECT user_id, item_id, bool_and(stays) OVER () FROM (
+            SELECT *, least(count(*) OVER (PARTITION BY user_id), count(*) OVER (PARTITION BY item_id)) >= 5 AS stays
+            FROM peeled WHERE NOT settled
+        ) QUALIFY stays
+    )
+    FROM peeled
+)
+SELECT * FROM usable SEMI JOIN (FROM rounds WHERE settled) USING (user_id, item_id)
+"""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.model import elements
-from rankloom.operators.ratings import degrees, from_purchases
+from rankloom.operators.ratings import degrees, from_purchases, usable
 from rankloom.operators.scoring import covered
 from rankloom.plans.inputs import BLOCKS, RANK, Inputs
 from rankloom.sources.folders import output_folder
@@ -16,9 +17,11 @@ from rankloom.sources.tables import small_table
 from rankloom.sources.versions import Versions
 from rankloom.stores import ModelStore
 from rankloom.training import holdout, tuning
+from rankloom.training.backtest import backtest
 from rankloom.training.descent import Alternating, Simultaneous, Stratified
 from rankloom.training.estimator import Factorizer, FactorizerModel
 from rankloom.training.factorize import Settings, factorize
+from rankloom.training.layout import RatingLayout
 from rankloom.training.least_squares import LeastSquares
 from rankloom.training.loop import Fit, Method, Stopped, train
 from rankloom.training.matrix import RatingMatrix
@@ -122,6 +125,27 @@ def factorize_resume(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return elements(fit.model.vectors)
 
 
+def factorize_resume_fine_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train one epoch on 100 blocks in two sittings, going on from a full checkpoint and the changes on top of it."""
+    data, out = Inputs(spark, data_dir), output_folder(spark, out_dir, "fit")
+    options = {"checkpoints": Versions(out / "checkpoints"), "checkpoint_interval": 6, "path": (out / "model").path}
+    with RatingMatrix(covered(data.events, data.model)) as matrix:
+        method = Stratified(lr=0.1, reg=0.01, blocks=100, mean=True)
+        with suppress(Stopped):
+            train(matrix, data.model, method, 1, stop_after=40, **options)
+        return elements(train(matrix, data.model, method, 1, **options).model.vectors)
+
+
+def fit_stored_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lay the ratings out once, and train from that on summed and then on mean gradients without moving them again."""
+    data, out, models = Inputs(spark, data_dir), output_folder(spark, out_dir, "fits"), []
+    layout = RatingLayout.write(covered(data.ratings, data.model), (out / "layout").path, BLOCKS)
+    for settings in (Settings(epochs=3, safe_rate=True), Settings("stratified_mean", epochs=2)):
+        run = factorize(layout, (out / settings.method).path, settings, warm_start=data.model)
+        models.append(elements(run.model.vectors).selectExpr(f"'{settings.method}' AS method", "*"))
+    return reduce(DataFrame.union, models)
+
+
 def fit_early_stopping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train until the error on every fifth rating improves by less than 1%, and keep the best epoch."""
     data = Inputs(spark, data_dir)
@@ -189,6 +213,12 @@ def rank_selection(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return holdout.select_rank(training, held_out, (10, 30, 60), _model_path(spark, out_dir))
 
 
+def model_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train at the start of each of the last four quarters, and see how coverage and error change as a model ages."""
+    ratings = usable(Inputs(spark, data_dir).table("ratings"))
+    return backtest(ratings, RANK, output_folder(spark, out_dir, "backtest").path, n_quarters=4)
+
+
 def fit_with_biases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train vectors and offsets on the log, and predict the live ratings even where one side is new."""
     data = Inputs(spark, data_dir)

@@ -58,6 +58,11 @@ STRATIFIED_MEAN_DESCENT = _trained(_ON_MEANS, _strata(3) * 2)
 STRATIFIED_DESCENT = _trained(_ON_SUMS, _strata(3) * 3)
 UNBROKEN_FOUR_BLOCK_DESCENT = _trained(_ON_SUMS, _strata(4) * 2)
 
+SUMMED_AND_MEAN_DESCENT = f"""
+SELECT 'stratified_batch' AS method, * FROM ({STRATIFIED_DESCENT})
+UNION ALL SELECT 'stratified_mean', * FROM ({STRATIFIED_MEAN_DESCENT})
+"""
+
 LOSSES_PER_EPOCH = (_STORED + _steps(_ON_SUMS, _strata(3) * 4)) + " UNION ALL ".join(
     f"""SELECT {epoch} AS epoch, sum(error) / sum(n) AS mse, sum(sqrt(error)) / 3 AS residual_norm FROM (
         SELECT count(*) AS n, sum(e * e) AS error FROM {_residuals(6 * (epoch + 1))}
@@ -65,6 +70,40 @@ LOSSES_PER_EPOCH = (_STORED + _steps(_ON_SUMS, _strata(3) * 4)) + " UNION ALL ".
     for epoch in range(4)
 )
 
+_ITEM_NORMS = " UNION ALL ".join(
+    f"""SELECT {position} AS position, {mod("user_id", 3)} AS user_block, count(*) AS n, sqrt(sum(e * e)) AS norm
+        FROM {_residuals(2 * (position + 1))} WHERE {mod("item_id - user_id", 3)} = {position % 3}
+        GROUP BY item_id, user_block"""
+    for position in range(9)
+)
+
+RUNNING_LOSS = f"""{_STORED} {_steps(_ON_SUMS, _strata(3) * 3)}
+SELECT (position // 3)::INT AS epoch, (position % 3)::INT AS stratum, user_block::INT AS user_block,
+       ((user_block + position) % 3)::INT AS item_block, coalesce(sum(n), 0)::BIGINT AS n_ratings,
+       coalesce(sum(norm), 0) AS norm_sum, sum(coalesce(sum(norm), 0)) OVER (PARTITION BY position // 3) / 3 AS loss
+FROM (FROM range(9) steps(position), range(3) blocks(user_block)) LEFT JOIN ({_ITEM_NORMS}) USING (position, user_block)
+GROUP BY position, user_block
+"""
+
+# All of a backtest that doesn't depend on how its models are trained.
+BACKTEST_COVERAGE = f"""{INPUTS},
+dated AS (
+    SELECT usable.*, date_trunc('quarter', rated_at)::DATE AS quarter
+    FROM usable JOIN ratings USING (rating_id) WHERE rated_at IS NOT NULL
+),
+cutoffs AS (SELECT DISTINCT quarter AS cutoff FROM dated ORDER BY cutoff DESC LIMIT 4),
+training AS (FROM cutoffs JOIN dated ON quarter < cutoff),
+learnt AS (SELECT cutoff, count(*) AS n_train, avg(rating) AS mean FROM training GROUP BY cutoff),
+tested AS (
+    SELECT *, (cutoff, user_id) IN (SELECT (cutoff, user_id) FROM training)
+              AND (cutoff, item_id) IN (SELECT (cutoff, item_id) FROM training) AS is_scored
+    FROM cutoffs JOIN dated ON quarter >= cutoff
+)
+SELECT cutoff, quarter AS test_quarter, coalesce(n_train, 0) AS n_train, count(*) AS n_test,
+       count(*) FILTER (is_scored) AS n_scored, avg(pow(rating - mean, 2)) FILTER (is_scored) AS baseline_mse
+FROM tested LEFT JOIN learnt USING (cutoff) GROUP BY ALL
+"""
+
 PREDICTIONS_AFTER_ONE_EPOCH = f"""{_STORED} {_steps(_ON_MEANS, _strata(1))}
 SELECT request_id, user_id, item_id, list_dot_product(u.features, i.features) AS prediction
 FROM (SELECT DISTINCT * FROM score_requests)

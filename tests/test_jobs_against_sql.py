@@ -37,9 +37,11 @@ SIMPLE = {
 SIZE_DEPENDENT = {
     preparation.ratings_from_purchases: preparation_sql.PURCHASE_RATINGS,
     preparation.ids_compact: preparation_sql.DENSE_IDS,
+    preparation.ratings_dense_core: preparation_sql.DENSE_CORE,
     preparation.ratings_by_user_pieces: preparation_sql.USER_LIST_PIECES,
     preparation.ratings_by_item: preparation_sql.ITEM_LIST_PIECES,
     factors.score_ratings: factors_sql.SCORED_RATINGS,
+    factors.score_live_ratings: factors_sql.SCORED_LIVE_RATINGS,
     factors.rating_gradients: factors_sql.GRADIENTS_PER_RATING,
     factors.factor_gradients: factors_sql.GRADIENTS_PER_ID,
     factors.apply_update: factors_sql.STEPPED_USERS,
@@ -65,6 +67,8 @@ TRAINING = {
     training.fit_stratified_batch: training_sql.STRATIFIED_DESCENT,
     training.factorize_resume: training_sql.UNBROKEN_FOUR_BLOCK_DESCENT,
     training.training_history: training_sql.LOSSES_PER_EPOCH,
+    training.factorize_running_loss: training_sql.RUNNING_LOSS,
+    training.fit_stored_layout: training_sql.SUMMED_AND_MEAN_DESCENT,
     training.model_save_load_score: training_sql.PREDICTIONS_AFTER_ONE_EPOCH,
     training.model_refresh: training_sql.REFRESHED_MODEL,
 }

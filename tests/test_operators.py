@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rankloom.operators import blocks
+from rankloom.operators import blocks, cores
 from rankloom.operators.components import islands
 from rankloom.operators.evaluation import objective
 from rankloom.operators.factors import draw_model, id_range
@@ -20,7 +20,8 @@ from rankloom.plans.inputs_sql import INPUTS
 from rankloom.training.descent import Stratified
 from rankloom.training.loop import starting_state
 from tests import brute
-from tests.samples import model_of, ratings_frame
+from tests.plans import shuffled_columns
+from tests.samples import model_of, ratings_frame, skewed_problem
 
 
 def plan_of(rows) -> str:
@@ -59,9 +60,10 @@ def test_a_training_step_shuffles_vectors_but_no_ratings(spark, small_dir):
     data = Inputs(spark, small_dir)
     with data.covered_matrix() as matrix:
         schedule = Stratified().schedule(matrix, data.model.rank)
-        state = schedule.advance(starting_state(schedule.tiles, data.model.vectors), 0, range(1))
-        above_cache = plan_of(state).split("InMemoryTableScan")[0]
-    assert "CoGroups" in above_cache and "Exchange" not in above_cache and "Sort" not in above_cache
+        start = starting_state(schedule.tiles, data.model.vectors)
+        one, two = (shuffled_columns(schedule.advance(start, 0, range(n_steps)).rows) for n_steps in (1, 2))
+    (added,) = (Counter(map(tuple, two)) - Counter(map(tuple, one))).elements()
+    assert "features" in added and "ratings" not in added
 
 
 def test_a_missing_vector_is_treated_as_the_caller_chooses(spark):
@@ -124,6 +126,28 @@ def test_components_follow_paths_of_any_length(spark, set_limits):
     assert all(component["user", user] == component["item", item] for user, item in pairs)
 
 
+@pytest.mark.parametrize(("min_items", "min_users"), [(1, 1), (2, 4), (3, 3), (9, 9)])
+def test_the_dense_core_is_what_peeling_leaves(spark, set_limits, min_items, min_users):
+    set_limits(task_rows=60)
+    rows = core = skewed_problem(1100, 170, 170)[0]
+    while True:
+        partners = brute.degrees({(0, user, item, 0) for _, user, item, _ in core})
+        kept = [row for row in core if partners["user", row[1]] >= min_items and partners["item", row[2]] >= min_users]
+        if kept == core:
+            break
+        core = kept
+    assert sorted(cores.dense_core(ratings_frame(spark, rows), min_items, min_users).collect()) == sorted(core)
+
+
+def test_a_long_chain_off_the_core_falls_in_few_rounds(spark, monkeypatch):
+    square = [(user, item) for user in (-1, 0) for item in (-1, 0)]
+    chain = [(user, item) for user in range(1, 500) for item in (user - 1, user)]
+    rounds, without = [], cores._without
+    monkeypatch.setattr(cores, "_without", lambda *tables: rounds.append(1) or without(*tables))
+    core = cores.dense_core(ratings_frame(spark, [(0, *pair, 1.0) for pair in square + chain]), 2, 2)
+    assert sorted(row[1:3] for row in core.collect()) == square and len(rounds) == 4
+
+
 def test_sketches_of_the_matrix_are_within_their_bounds(spark, medium_dir):
     ratings = brute.rows_of(f"{INPUTS} FROM usable", medium_dir)
     hot = {key: (n, len(ratings)) for key, n in brute.degrees(ratings).items() if n >= 0.005 * len(ratings)}

@@ -1,5 +1,6 @@
 """Choosing settings, and accuracy on ratings that training hasn't seen."""
 
+from datetime import UTC, date, datetime, timedelta
 from statistics import fmean
 
 import numpy as np
@@ -9,8 +10,12 @@ from rankloom.model import FactorModel
 from rankloom.plans import training
 from rankloom.plans.inputs import Inputs
 from rankloom.plans.inputs_sql import INPUTS
+from rankloom.plans.training_sql import BACKTEST_COVERAGE
+from rankloom.sources.tables import SCHEMAS, small_table
+from rankloom.training.backtest import backtest
 from rankloom.training.tuning import sweep_learning_rates
 from tests import brute
+from tests.compare import assert_matches_sql
 
 
 def saved(spark, folder) -> brute.Model:
@@ -124,3 +129,31 @@ def test_offsets_help_where_one_side_is_new(spark, small_dir):
         assert row.prediction == pytest.approx(row.global_mean + row.user_bias + row.item_bias + row.interaction)
     errors = [fmean((row.rating - row[guess]) ** 2 for row in rows) for guess in ("prediction", "global_mean")]
     assert errors[0] < 0.9 * errors[1]
+
+
+def test_a_backtest_reports_the_errors_of_the_models_it_wrote(spark, medium_dir, tmp_path):
+    report = training.model_backtest(spark, medium_dir, str(tmp_path))
+    assert_matches_sql(report.drop("mse"), BACKTEST_COVERAGE, medium_dir)
+    for row in report.collect():
+        model = brute.collect_model(FactorModel.open(spark, str(tmp_path / str(row.cutoff))).vectors)
+        quarter = f"SELECT rating_id FROM ratings WHERE date_trunc('quarter', rated_at) = '{row.test_quarter}'"
+        ratings = brute.rows_of(f"{INPUTS} FROM usable WHERE rating_id IN ({quarter})", medium_dir)
+        scored = [rating for rating in ratings if {("user", rating[1]), ("item", rating[2])} <= model.keys()]
+        assert row.mse == pytest.approx(brute.mse(scored, model)) and row.mse < row.baseline_mse
+
+
+def test_ratings_from_a_cutoff_onwards_never_reach_its_model(spark, tmp_path):
+    april, models = datetime(2024, 4, 1, tzinfo=UTC), []
+    far_east = spark.newSession()
+    far_east.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    for late in (1.0, 5.0):
+        rows = [(0, 1, 1, 3.0, april - timedelta(microseconds=1)), (1, 1, 1, late, april), (2, 2, 1, late, april)]
+        ratings = small_table(far_east, [*rows, (3, 1, 1, late, None)], SCHEMAS["ratings"])
+        assert [row[:6] for row in backtest(ratings, 3, str(tmp_path / str(late))).collect()] == [
+            (date(2024, 1, 1), date(2024, 1, 1), 0, 1, 0, None),
+            (date(2024, 1, 1), april.date(), 0, 2, 0, None),
+            (april.date(), april.date(), 1, 2, 1, 4.0),
+        ]
+        models.append(brute.collect_model(FactorModel.load(spark, str(tmp_path / str(late) / "2024-04-01")).vectors))
+    brute.assert_same_model(*models, tolerance=0)
+    assert backtest(ratings.limit(0), 3, str(tmp_path / "none")).isEmpty()
