@@ -18,8 +18,12 @@ from rankloom.sources.tables import in_session
 _PUNCTUATION = r"[^a-z \p{IsAlnum}]+ *"
 _STRETCH_LENGTH, _ANCHOR_LENGTH = 32, 10
 _BYTES_PER_ROW_OF_WORK = 4
-# Has Spark free each step's shuffle once its table is stored, rather than at some later garbage collection.
-_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark is to free each step's shuffle as soon as its table is stored, and to split the rows of a hot line or bucket
+# in every join, even where that takes a further shuffle.
+_SESSION = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,7 @@ def dedup_lines(
     of the same names, and an empty table gives an empty one. Forms are told apart by a 64-bit hash.
     """
     rows = wrap(docs, doc=doc_key(id_col, text_col), text=F.col(text_col).cast("string"))
-    removals = _removals(in_session(session_like(docs.sparkSession, _SHUFFLE_CLEANUP), rows.drop("row")), match)
+    removals = _removals(in_session(session_like(docs.sparkSession, _SESSION), rows.drop("row")), match)
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
@@ -123,29 +127,31 @@ def _linked_forms(forms: DataFrame, match: LineMatch) -> Stored:
     check. A cloud of near copies thus costs about one for each of its lines.
     """
     candidates = Candidates.of(forms, match.min_similarity)
-    wanted = store(candidates.forms(), "wanted", candidates.members)
-    spellings = store(attach(forms, wanted, "form", "semi"), "spellings")
-    rounds = [_judged(candidates.closest_per_line(), spellings, match)]
+    rounds = [_judged(candidates.closest_per_line(), forms, match)]
     judged = rounds[0].rows
     components = connected_components(judged.where("similar").select("x", "y"))
     for next_pairs in (candidates.closest_per_components, candidates.unconnected):
-        rounds.append(_judged(next_pairs(components).join(judged, ["x", "y"], "anti"), spellings, match))
+        rounds.append(_judged(next_pairs(components).join(judged, ["x", "y"], "anti"), forms, match))
         judged = judged.union(rounds[-1].rows)
         if not rounds[-1].rows.where("similar").isEmpty():
             discard(components)
             components = connected_components(judged.where("similar").select("x", "y"))
-    discard(candidates.leading, candidates.members, wanted, spellings, *rounds)
+    discard(candidates.leading, candidates.members, *rounds)
     return components
 
 
-def _judged(pairs: DataFrame, spellings: Stored, match: LineMatch) -> Stored:
-    """The pairs ``(x, y)`` with the outcome of their edit check, ``similar``."""
-    spelled = attach(pairs, spellings, "x", x="form", left="spelling")
-    spelled = attach(spelled, spellings, "y", y="form", right="spelling")
+def _judged(pairs: DataFrame, forms: DataFrame, match: LineMatch) -> Stored:
+    """The pairs ``(x, y)`` with the outcome of their edit check, ``similar``. Only their own lines are shuffled."""
+    pairs = store(pairs, "pairs")
+    wanted = store(pairs.rows.selectExpr("explode(array(x, y)) AS form").distinct(), "wanted", pairs)
+    spellings = store(attach(forms, wanted, "form", "semi"), "spellings")
+    left, right = (spellings.rows.toDF(*names).hint("merge") for names in (("x", "left"), ("y", "right")))
     # A comparison costs far more than its bytes suggest, so the pairs are dealt out evenly.
-    n_tasks = Limits.of(spelled.sparkSession).tasks_for(spellings.n_bytes // _BYTES_PER_ROW_OF_WORK)
-    similar = match.similar(F.col("left"), F.col("right")).alias("similar")
-    return store(spelled.repartition(n_tasks, "x", "y").select("x", "y", similar), "judged")
+    n_tasks = Limits.of(forms.sparkSession).tasks_for(spellings.n_bytes // _BYTES_PER_ROW_OF_WORK)
+    spelled = pairs.rows.join(left, "x").join(right, "y").repartition(n_tasks, "x", "y")
+    judged = store(spelled.select("x", "y", match.similar(F.col("left"), F.col("right")).alias("similar")), "judged")
+    discard(pairs, wanted, spellings)
+    return judged
 
 
 def _edits_by_stretches(a: Column, b: Column) -> Column:

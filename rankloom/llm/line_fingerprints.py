@@ -3,6 +3,9 @@
 If every shingle voted on every bit, one changed word would flip bits all over a line's fingerprint, and leave no block
 intact. The projection is therefore sparse: a hash decides in which block a shingle votes, if in any, such that each
 block gets a few votes at any length of line. An edit then changes some blocks and leaves the others as they were.
+
+Near the limit of similarity even that can change every block. So each block also has an *anchor*, the hash of a longer
+stretch from one of its shingles on, and a line is found again if just one such stretch is left untouched.
 """
 
 from __future__ import annotations
@@ -17,15 +20,19 @@ BLOCKS, BLOCK_BITS = 16, 60
 # Up to which length of line, how many bytes make a shingle. Long lines share most short shingles by chance.
 _SHINGLES = ((32, 3), (120, 4), (1000, 6), (math.inf, 12))
 _VOTES_PER_BLOCK = 4
+# An anchor covers this many bytes beyond its shingle, and keeps this many bits of their hash.
+_ANCHOR_BYTES, _ANCHOR_BITS = 12, 56
 # Unrelated lines often agree in a block with fewer votes than this, and the counters hold no more than that.
 _FEWEST_VOTES, _MOST_VOTES = 3, 15
 # One addition counts a quarter of a block's bits, each in a lane of four bits.
 _EACH_NIBBLE, _EACH_BYTE = 0x0111111111111111, 0x0101010101010101
+_SIGN = f"{-(2**63)}L"
 
 
 def fingerprint_lines(forms: DataFrame, longer_than: int, min_similarity: float) -> DataFrame:
-    """``(form, size, length, blocks)`` from distinct ``(form, spelling)``; a block is negative if it is not telling.
+    """``(form, size, length, blocks)`` from distinct ``(form, spelling)``.
 
+    ``blocks`` has the fingerprint's blocks and then their anchors, each negative if it is not telling.
     Only pairs with a line that is ``longer_than`` so many characters need fingerprints. That line sets the ``size`` of
     the shingles, so a line that could match across the boundary between two sizes has a fingerprint for each.
     """
@@ -40,9 +47,12 @@ def fingerprint_lines(forms: DataFrame, longer_than: int, min_similarity: float)
 
     keys = ("form", "size", "length")
     counts = (F.expr(f"try_sum(shiftright(vote, {bit}) & {_EACH_NIBBLE}L) AS ones_{bit}") for bit in range(4))
-    counted = _votes(sized).groupBy(*keys, "no").agg(F.count("*").alias("n_votes"), *counts)
-    blocks = (f"bit_or(if(no = {no}, block, 0L)) ^ {-(2**63)}L" for no in range(BLOCKS))
-    decided = counted.selectExpr(*keys, "no", f"{_majorities()} AS block")
+    stretch = f"size + {_ANCHOR_BYTES}"
+    anchor = f"min(if(at + {stretch} <= length(padded), xxhash64(no, substring(padded, at, {stretch})), NULL)) lowest"
+    counted = _votes(sized).groupBy(*keys, "no").agg(F.count("*").alias("n_votes"), *counts, F.expr(anchor))
+    anchor = f"nvl(lowest & {2**_ANCHOR_BITS - 1}L | {_SIGN}, 0L) AS anchor"
+    decided = counted.selectExpr(*keys, "no", f"{_majorities()} AS block", anchor)
+    blocks = (f"bit_or(if(no = {no}, {part}, 0L)) ^ {_SIGN}" for part in ("block", "anchor") for no in range(BLOCKS))
     return decided.groupBy(*keys).agg(F.expr(f"array({', '.join(blocks)}) AS blocks"))
 
 
@@ -71,5 +81,5 @@ def _majorities() -> str:
     bias = f"(15 - n_votes div 2) * {_EACH_BYTE}L"
     lanes = (f"(shiftright(ones_{bit % 4}, {bit - bit % 4}) & {15 * _EACH_BYTE}L)" for bit in range(8))
     bits = (f"shiftleft(shiftright({lane} + {bias}, 4) & {_EACH_BYTE}L, {bit})" for bit, lane in enumerate(lanes))
-    telling = f"if(n_votes < {_FEWEST_VOTES}, 0L, {-(2**63)}L)"
+    telling = f"if(n_votes < {_FEWEST_VOTES}, 0L, {_SIGN})"
     return f"if(n_votes > {_MOST_VOTES}, 0L, {telling} | {' | '.join(bits)})"

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 
+from rankloom.llm import fuzzy_lines
 from rankloom.llm.fuzzy_lines import LineMatch, dedup_lines
 from tests.llm import corpus
 
@@ -73,6 +76,37 @@ def test_two_clouds_with_a_common_opening_keep_one_line_each(spark):
     assert {row.doc_id for row in found if row.text} == {0, 1}
 
 
+def test_recall_with_typos_strewn_over_a_line(spark):
+    # Made-up lines of 100 characters, corrupted on purpose at random places.
+    draw, rows = random.Random(0), []
+    for no, n_typos in enumerate([5, 10, 15] * 300):
+        line = corpus.prose(("typos", no), 40)[:100]
+        places = draw.sample([at for at, letter in enumerate(line) if letter != " "], n_typos)
+        mistyped = "".join(draw.choice("cqáö") if at in places else letter for at, letter in enumerate(line))
+        rows += [(2 * no, line, 0), (2 * no + 1, mistyped, n_typos)]
+    found = dedup_lines(corpus.table(spark, rows, f"{corpus.DOCS}, n_typos int")).collect()
+    n_found = Counter(row.n_typos for row in found if row.removed_lines)
+    print(n_found)
+    assert n_found[0] == 0 and n_found[5] >= 0.97 * 300 and n_found[10] >= 0.85 * 300 and n_found[15] >= 0.4 * 300
+
+
+def test_a_cloud_of_near_copies_costs_about_one_comparison_per_line(spark, monkeypatch):
+    rounds, judged = [], fuzzy_lines._judged
+    monkeypatch.setattr(fuzzy_lines, "_judged", lambda *inputs: rounds.append(judged(*inputs)) or rounds[-1])
+    words = corpus.words("cloud", 30)
+    for n_lines in (1000, 5000):
+        rounds.clear()
+        rows = [(no, " ".join([*words[: no % 30], f"w{no}", *words[no % 30 + 1 :]])) for no in range(n_lines)]
+        assert dedup_lines(corpus.table(spark, rows)).where("text != ''").select("doc_id").collect() == [(0,)]
+        assert sum(own.n_rows for own in rounds) < 1.1 * n_lines
+
+
+def test_between_equal_ids_the_text_decides_and_within_a_text_the_earlier_line(spark):
+    docs = corpus.table(spark, [(1, f"{word}\nshared line\nShared line!") for word in ("apple", "quince")])
+    found = dedup_lines(docs.selectExpr("*", "xxhash64(text) AS digest")).orderBy("digest").collect()
+    assert [row.removed_lines for row in found] == [[2], [1, 2]]
+
+
 def test_odd_rows(spark):
     long_line = corpus.prose("long", 30_000)
     rows = [
