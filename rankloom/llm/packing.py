@@ -89,7 +89,9 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
     """One row per sequence: its ``ids``, ``n_tokens`` before padding, and its pieces' ``doc_ids`` and ``offsets``.
 
-    A short sequence is padded to the full length, unless its own is a power of two.
+    A short sequence is padded to the full length, unless its own is a power of two. ``pieces`` is a result of
+    ``pack_documents``, in which only ids can be null and no two pieces share a place. Null ids are listed as such, a
+    long text runs on over several sequences, other columns are ignored, and an empty table gives an empty one.
     """
     n_padding = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(sequence_length - F.col("n_tokens"))
     padding = F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), n_padding.cast("int"))

@@ -122,3 +122,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, planted_dir):
 def test_stages_pass_an_empty_table_on(spark, planted_dir):
     empty = spark.read.parquet(f"{planted_dir}/documents.parquet").where("doc_id < 0")
     assert all(stage(spark, empty, planted_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
+
+
+def test_a_very_long_text_passes_every_stage_whole(spark, planted_dir):
+    text = "\n".join(" ".join(f"{zlib.crc32(bytes([no, *divmod(n, 256)])):x}" for n in range(8000)) for no in range(5))
+    docs = corpus.table(spark, [(1, text)])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = store(stage(spark, docs, planted_dir), name).rows
+        assert docs.collect() == [(1, text)], name
+    pieces = corpus_pipeline.packed(spark, docs, planted_dir).collect()
+    assert sum(piece.length for piece in pieces) == pieces[0].doc_tokens > 40_000

@@ -59,3 +59,12 @@ def test_neighbours_share_a_topic_whatever_the_partitioning(spark, tokenizer_fil
 
 def test_empty_table(spark, tokenizer_file):
     assert pack_documents(corpus.table(spark, []), tokenizer_file, 1).collect() == []
+
+
+def test_a_sequence_of_a_power_of_two_is_not_padded(spark):
+    rows = [(None, length, length, 0, np.ones(length, "<u4").tobytes()) for length in (1, 3, 4, 6, 8)]
+    schema = "doc_id bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
+    pieces = corpus.with_clashing_columns(corpus.table(spark, rows, schema))
+    found = {row.n_tokens: (len(row.ids) // 4, row.doc_ids) for row in assemble_sequences(pieces, 0, 8).collect()}
+    assert found == {1: (1, [None]), 3: (8, [None]), 4: (4, [None]), 6: (8, [None]), 8: (8, [None])}
+    assert assemble_sequences(pieces.limit(0), 0).isEmpty()
