@@ -86,7 +86,6 @@ def test_recall_with_typos_strewn_over_a_line(spark):
         rows += [(2 * no, line, 0), (2 * no + 1, mistyped, n_typos)]
     found = dedup_lines(corpus.table(spark, rows, f"{corpus.DOCS}, n_typos int")).collect()
     n_found = Counter(row.n_typos for row in found if row.removed_lines)
-    print(n_found)
     assert n_found[0] == 0 and n_found[5] >= 0.97 * 300 and n_found[10] >= 0.85 * 300 and n_found[15] >= 0.4 * 300
 
 
