@@ -127,7 +127,7 @@ def is_large(spark: SparkSession, rank: int, sizes: dict[str, int]) -> bool:
 
 
 def indexed_by_id(vectors: DataFrame, rank: int, sizes: dict[str, int], partition_by: Sequence[str] = ()) -> Indexed:
-    """Vectors in buckets of about ``Limits.bucket_bytes``. Each side has its own, as items are wanted far more often."""
+    """Vectors in buckets of about ``Limits.bucket_bytes``. Items are wanted far more often, so they get their own."""
     per_bucket = Limits.of(vectors.sparkSession).bucket_bytes / _vector_bytes(rank)
     users, items = (max(1, math.ceil(sizes[side] / per_bucket)) for side in SIDES)
     bucket = f"if(side = 'user', pmod(xxhash64(bigint(id)), {users}), {users} + pmod(xxhash64(bigint(id)), {items}))"

@@ -50,7 +50,7 @@ def write_accepted(
     is_accepted = F.isnull("reject_reason")
     rejected = F.when(~is_accepted, F.struct(*evidence, "reject_reason")).alias("rejected")
     both = rows.select(*columns, rejected, is_accepted.alias("accepted"))
-    with NewFolder(target.parent, "_draft") as draft:
+    with NewFolder(target.parent, "draft") as draft:
         written = draft.write(in_session(session_like(draft.spark, _OPEN_FILES), both), ["accepted", *partition_by])
         written.where("NOT accepted").select("rejected.*").write.parquet(quarantine.path)
         if not (draft / "accepted=true").exists():

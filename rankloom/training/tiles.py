@@ -302,18 +302,19 @@ class Tiles:
     @cached_property
     def _step_routes(self) -> DataFrame:
         """Which tile needs which roaming vector in which step, partitioned like the result of ``add_partials``."""
-        return self.matrix.cache(self._routes().repartition(self.partitions, "side", "id").sortWithinPartitions("step"))
+        return self.matrix.cache(self._routes("step").sortWithinPartitions("step"))
 
     @cached_property
     def _tile_routes(self) -> DataFrame:
-        """Which tile needs which roaming vector at all. Duplicates are dropped within each tile's own partition."""
-        routes = self._routes().drop("step").distinct().drop("slot")
-        return self.matrix.cache(routes.repartition(self.partitions, "side", "id"))
+        """Which tile needs which roaming vector at all."""
+        return self.matrix.cache(self._routes())
 
-    def _routes(self) -> DataFrame:
+    def _routes(self, *by: str) -> DataFrame:
         sides = [f"'{side}', {side}_ids" for side in self.placement.roaming]
         lists = self._batches.selectExpr("*", f"stack({len(sides)}, {', '.join(sides)}) AS (side, ids)")
-        return lists.selectExpr("slot", "tile", "step", "side", "explode(ids) AS id")
+        # An id can be in many slices of a tile. With the slot, those repeats go within the tile's own partition.
+        used = lists.selectExpr("slot", "tile", *by, "side", "explode(ids) AS id").distinct()
+        return used.drop("slot").repartition(self.partitions, "side", "id")
 
     def _with_uses(self, vectors: DataFrame) -> DataFrame:
         if not self.sparse:

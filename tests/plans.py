@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections import Counter
-from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,12 @@ def shuffled_columns(rows: DataFrame) -> list[list[str]]:
 
 def shuffled_vectors(rows: DataFrame, having: str = "members") -> list[Counter]:
     """For each shuffle of bundles that has a certain column, how often every ``(side, id)`` passes through it."""
-    counts = []
+    counts, as_text = [], rows.sparkSession._jvm.org.apache.commons.lang3.ArrayUtils.toString
     for shuffle in _nodes(rows, "ShuffleExchangeExec"):
-        if having in (columns := _columns(shuffle)):
-            side, members = columns.index("side"), columns.index("members")
-            bundles = [(row.getString(side), row.getArray(members)) for row in shuffle.child().executeCollect()]
-            counts.append(Counter((side, key) for side, ids in bundles for key in ids.toLongArray()))
+        if having in _columns(shuffle):
+            # One string is far quicker to fetch than row after row. The first list after the side is the members.
+            bundles = re.findall(r"(user|item),[^(]*\(([^)]*)\)", as_text(shuffle.child().executeCollectPublic()))
+            counts.append(Counter((side, int(key)) for side, members in bundles for key in members.split(",")))
     return counts
 
 
@@ -32,25 +33,27 @@ def files_opened(rows: DataFrame) -> int:
 
 
 def _nodes(rows: DataFrame, kind: str) -> list[Any]:
-    seen: dict[int, Any] = {}
-    pending = [rows._jdf.queryExecution().executedPlan()]
+    pending, seen, found = [rows._jdf.queryExecution().executedPlan()], set(), []
     while pending:
         node = pending.pop()
-        if seen.setdefault(node.id(), node) is node:
-            pending += _inputs(node)
-    return [node for node in seen.values() if node.getClass().getSimpleName() == kind]
+        if (number := node.id()) not in seen:
+            seen.add(number)
+            own_kind = node.productPrefix()
+            pending += _inputs(node, own_kind)
+            found += [node] * (own_kind == kind)
+    return found
 
 
-def _inputs(node: Any) -> Iterator[Any]:
-    kind, children = node.getClass().getSimpleName(), node.children()
+def _inputs(node: Any, kind: str) -> list[Any]:
     if kind == "InMemoryTableScanExec":
-        yield node.relation().cachedPlan()
-    elif kind == "AdaptiveSparkPlanExec":
-        yield node.executedPlan()
-    elif kind.endswith("QueryStageExec"):
-        yield node.plan()
-    yield from (children.apply(index) for index in range(children.size()))
+        return [node.relation().cachedPlan()]
+    if kind == "AdaptiveSparkPlanExec":
+        return [node.executedPlan()]
+    if kind.endswith("QueryStageExec"):
+        return [node.plan()]
+    children = node.children()
+    return [children.apply(index) for index in range(children.size())]
 
 
 def _columns(node: Any) -> list[str]:
-    return list(node.schema().fieldNames())
+    return [field["name"] for field in json.loads(node.schema().json())["fields"]]

@@ -175,8 +175,9 @@ def test_a_cell_is_streamed_slice_by_slice(spark, set_limits):
     assert max(row.n_bytes for row in slices) < 4 * n_ratings
 
 
-def test_cells_whose_vectors_fit_no_task_are_taken_in_several_steps(spark, tmp_path, set_limits):
-    set_limits(task_rows=6)
+def test_cells_whose_vectors_fit_no_task_are_taken_in_several_steps(spark, tmp_path, set_limits, monkeypatch):
+    set_limits(task_rows=50)
+    monkeypatch.setattr("rankloom.training.placement._FULL_TILE_WIDTH", 5)
     ratings, start = skewed_problem(400, 900, 900)
     with RatingMatrix(ratings_frame(spark, ratings)) as matrix:
         assert PerRatingSGD(blocks=2).schedule(matrix, 3).sub_steps_per_epoch > 2
@@ -215,7 +216,8 @@ def test_a_second_fit_neither_copies_nor_shuffles_a_rating(spark, tmp_path, set_
     set_limits(task_rows)
     ratings, start = skewed_problem(600, 200, 30)
     layout = RatingLayout.write(ratings_frame(spark, ratings), str(tmp_path / "layout"), blocks=2)
-    factorize(layout, str(tmp_path / "first"), Settings(method, rank=2, epochs=1, blocks=2))
+    first = Settings(method, rank=2, epochs=1, blocks=2, evaluate=False)
+    factorize(layout, str(tmp_path / "first"), first, checkpoint_dir=str(tmp_path / "kept"))
 
     layout, settings = RatingLayout(spark, str(tmp_path / "layout")), Settings(method, 3, 1, 2, lr=0.005, reg=0.1)
     layout.ratings = layout.ratings.where("if(user_id IS NULL, false, raise_error('the ratings were read again'))")
