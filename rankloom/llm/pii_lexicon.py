@@ -17,10 +17,10 @@ _SECRET_LABEL = _SECRET_WORD + r"""["']?(?: {0,3}= {0,3}["']?|: ?["'])"""
 _BARE_LABEL = f"(?:{_SECRET_WORD}: ?|Bearer )"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abps]-|[sp]k_(?:live|test)_|sk-)"
 _SECRET_VALUE = r"[A-Za-z0-9_+/-](?:[A-Za-z0-9_+/.=@!#$%^&*~-]{4,}[A-Za-z0-9_+/=-])"
-# The issuer prefixes and lengths of Visa, Mastercard, American Express, Diners Club, JCB, Discover and UnionPay.
-_UNGROUPED_CARD = (
-    r"4\d{12}(?:\d{3}){0,2}|(?:5[1-5]|2[2-7])\d{14}|3[47]\d{13}|3[068]\d{12}|(?:35\d\d|6011|6[245]\d\d)\d{12,15}"
-)
+# A long number is no card if it is labelled as something else, or begins with a date, as no issuer's numbers do.
+# A wrong check digit doesn't excuse it, since a mistyped card number gives nearly all of the real one away.
+_NOT_LABELLED = r"(?<!(?i:order|invoice|ticket|tracking)(?: | #| no\. ))"
+_UNGROUPED_CARD = rf"(?=[2-6]\d{{12}}){_NOT_LABELLED}(?!20\d\d[01]\d[0-3]\d)\d{{13,19}}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTETS = r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4})"
 
