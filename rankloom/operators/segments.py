@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,8 @@ from rankloom.operators.sketches import lowest_hashes
 from rankloom.sources.folders import freeze
 from rankloom.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 _SAMPLE_PASSES = 60
 _FULL_PASSES = 30
 # Passes over all users end once no more than this share of them would still change segment.
@@ -46,6 +50,7 @@ def segment_users(
         return sorted(totals.collect())
 
     clusters = members(centres, centres)
+    settled = not clusters
     for _ in range(_FULL_PASSES if clusters else 0):
         # Rounding hides the order of summation, which could otherwise tip a user from one run to the next.
         means = np.array([np.divide(row.sum, row.n) for row in clusters]).astype(np.float32).astype(float)
@@ -54,6 +59,8 @@ def segment_users(
         if settled or len(following) < len(clusters):
             break
         centres, clusters = means, following
+    if not settled:
+        log.warning("the segments haven't settled: the passes ran out, or another would leave a segment empty")
 
     means = [np.divide(row.sum, row.n).tolist() for row in clusters]
     rows = ((*row[:3], mean, item) for row, mean, item in zip(clusters, means, _top_items(model, means), strict=True))
