@@ -3,10 +3,12 @@
 import time
 from pathlib import Path
 
+from rankloom.training.least_squares import LeastSquares
 from rankloom.training.loop import starting_state
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.sgd import PerRatingSGD
-from tests.plans import shuffled_columns
+from tests import brute
+from tests.plans import shuffled_columns, shuffled_vectors
 from tests.samples import model_of, ratings_frame, skewed_problem
 
 
@@ -32,3 +34,24 @@ def test_the_shuffles_of_a_step_are_freed_once_it_is_written(spark):
         while shuffle_files() - before and time.monotonic() < deadline:
             time.sleep(0.1)
         assert not shuffle_files() - before
+
+
+def test_least_squares_epochs_neither_write_nor_shuffle_the_table_of_users(spark, set_limits, monkeypatch):
+    set_limits(task_rows=150)
+    ratings, start = skewed_problem(600, 200, 10)
+    with RatingMatrix(ratings_frame(spark, ratings)) as matrix:
+        sides, write = set(), matrix.table
+
+        def recording(rows):
+            sides.update(side for shuffle in shuffled_vectors(rows) for side, _ in shuffle)
+            written = write(rows)
+            sides.update(row.side for row in written.collect())
+            return written
+
+        monkeypatch.setattr(matrix, "table", recording)
+        schedule, expected = LeastSquares().schedule(matrix, 3), start
+        state = starting_state(schedule.tiles, model_of(spark, start).vectors)
+        for epoch in range(2):
+            state, expected = schedule.advance(state, epoch, range(1)), brute.least_squares(ratings, expected, 0.01)
+        assert sides == {"item"} and not shuffled_columns(state.rows.where("side = 'item'"))
+        brute.assert_same_model(start | brute.collect_model(schedule.tiles.to_vectors(state.rows)), expected)
