@@ -3,10 +3,15 @@
 import time
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+
+from rankloom.functions.arrow import to_lists
 from rankloom.training.least_squares import LeastSquares
 from rankloom.training.loop import starting_state
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.sgd import PerRatingSGD
+from rankloom.training.tile_data import Tile
 from tests import brute
 from tests.plans import shuffled_columns, shuffled_vectors
 from tests.samples import model_of, ratings_frame, skewed_problem
@@ -55,3 +60,15 @@ def test_least_squares_epochs_neither_write_nor_shuffle_the_table_of_users(spark
             state, expected = schedule.advance(state, epoch, range(1)), brute.least_squares(ratings, expected, 0.01)
         assert sides == {"item"} and not shuffled_columns(state.rows.where("side = 'item'"))
         brute.assert_same_model(start | brute.collect_model(schedule.tiles.to_vectors(state.rows)), expected)
+
+
+def test_a_tile_returns_its_vectors_without_copying_them():
+    ids, vectors = np.arange(5000), np.random.default_rng(0).random((5000, 60))
+    alike = {"slot": 0, "side": "user", "uses": [0], "shared": False, "keep": True, "step": None}
+    columns = {name: pa.array([value] * len(ids)) for name, value in alike.items()}
+    columns |= {"id": ids, "members": to_lists(ids[:, None]), "features": to_lists(vectors)}
+    tile = Tile([pa.record_batch(columns)], 60)
+    baseline = pa.total_allocated_bytes()
+    users, items = tile.to_state()
+    assert pa.total_allocated_bytes() - baseline < vectors.nbytes / 10
+    assert users["features"].to_pylist() == vectors.tolist() and not len(items)
