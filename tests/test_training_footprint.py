@@ -1,6 +1,7 @@
 """What training keeps on disk and in a task's memory at one time."""
 
 import time
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,8 @@ from rankloom.training.least_squares import LeastSquares
 from rankloom.training.loop import starting_state
 from rankloom.training.matrix import RatingMatrix
 from rankloom.training.sgd import PerRatingSGD
-from rankloom.training.tile_data import Tile
+from rankloom.training.tile_data import Tile, pack_batches
+from rankloom.training.waves import _waves
 from tests import brute
 from tests.plans import shuffled_columns, shuffled_vectors
 from tests.samples import model_of, ratings_frame, skewed_problem
@@ -72,3 +74,28 @@ def test_a_tile_returns_its_vectors_without_copying_them():
     users, items = tile.to_state()
     assert pa.total_allocated_bytes() - baseline < vectors.nbytes / 10
     assert users["features"].to_pylist() == vectors.tolist() and not len(items)
+
+
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_ratings_are_packed_one_slice_at_a_time():
+    numbers, zeros = np.arange(1000), np.zeros(1000, np.int32)
+    key = {"tile": zeros, "step": (numbers // 100).astype(np.int32), "slice": zeros}
+    ratings = pa.table(key | {"user_id": numbers % 7, "item_id": numbers % 3, "rating": numbers / 2, "fold": zeros})
+    chunks = iter(ratings.append_column("rating_id", [-numbers]).to_batches(40))
+    (first,) = next(pack_batches(chunks)).to_pylist()
+    assert first["ratings"] == [number / 2 for number in range(99, -1, -1)]
+    assert [first["user_ids"][row] for row in first["user_rows"]] == [number % 7 for number in range(99, -1, -1)]
+    assert sum(map(len, chunks)) == 880
+
+
+def test_waves_are_found_without_a_python_object_per_rating():
+    users, items = np.arange(200_000) % 1000, 1000 + np.arange(200_000) % 1000
+    waves, n_bytes = peak_bytes(lambda: _waves(users, items, users < 0, 2000))
+    assert np.array_equal(waves, 1 + np.arange(200_000) // 1000) and n_bytes < 3 * waves.nbytes
