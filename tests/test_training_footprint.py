@@ -99,3 +99,16 @@ def test_waves_are_found_without_a_python_object_per_rating():
     users, items = np.arange(200_000) % 1000, 1000 + np.arange(200_000) % 1000
     waves, n_bytes = peak_bytes(lambda: _waves(users, items, users < 0, 2000))
     assert np.array_equal(waves, 1 + np.arange(200_000) // 1000) and n_bytes < 3 * waves.nbytes
+
+
+def test_rarely_rated_items_are_not_copied_to_every_tile(spark, set_limits):
+    set_limits(task_rows=100)
+    ratings = [(no, no % 300, no if no < 80 else 0, 1.0 + no % 5) for no in range(1200)]
+    start = {key: np.array([0.1 * (key[1] % 7), 0.5, 1.0]) for key in brute.degrees(ratings)}
+    with RatingMatrix(ratings_frame(spark, ratings)) as matrix:
+        schedule = LeastSquares().schedule(matrix, 3)
+        tiles, state = schedule.tiles, starting_state(schedule.tiles, model_of(spark, start).vectors)
+        copies = tiles.copies(state, range(1)).where("side = 'item'").selectExpr("explode(members)").count()
+        model = brute.collect_model(tiles.to_vectors(schedule.advance(state, 0, range(1)).rows))
+    assert copies == 79 + tiles.placement.n_tiles
+    brute.assert_same_model(model, brute.least_squares(ratings, start, 0.01))
