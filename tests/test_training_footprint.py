@@ -3,6 +3,7 @@
 import time
 import tracemalloc
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from rankloom.functions.arrow import to_lists
 from rankloom.training.least_squares import LeastSquares
 from rankloom.training.loop import starting_state
 from rankloom.training.matrix import RatingMatrix
+from rankloom.training.regressions import Regressions
 from rankloom.training.sgd import PerRatingSGD
 from rankloom.training.tile_data import Tile, pack_batches
 from rankloom.training.waves import _waves
@@ -112,3 +114,14 @@ def test_rarely_rated_items_are_not_copied_to_every_tile(spark, set_limits):
         model = brute.collect_model(tiles.to_vectors(schedule.advance(state, 0, range(1)).rows))
     assert copies == 79 + tiles.placement.n_tiles
     brute.assert_same_model(model, brute.least_squares(ratings, start, 0.01))
+
+
+def test_a_user_with_very_many_ratings_is_solved_without_a_vector_per_rating():
+    random, n_ratings, rank = np.random.default_rng(0), 150_000, 40
+    items, rated, ratings = random.normal(size=(50, rank)), random.integers(0, 50, n_ratings), random.random(n_ratings)
+    rows = {"user": np.zeros(n_ratings, int), "item": rated}
+    batch = SimpleNamespace(ids={"user": np.array([7])}, rows=rows, ratings=ratings)
+    (best,), n_bytes = peak_bytes(lambda: Regressions(batch, "user", items, LeastSquares().prior(rank)).solve())
+    x = items[rated]
+    np.testing.assert_allclose(best, np.linalg.solve(x.T @ x + 0.01 * n_ratings * np.eye(rank), x.T @ ratings))
+    assert n_bytes < x.nbytes / 2
