@@ -130,3 +130,13 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert dedup_lines(corpus.table(spark, [])).collect() == []
+
+
+def test_lines_without_a_telling_block_are_compared_all_the_same(spark):
+    # Made-up spam: each phrase over and over, in two lengths.
+    phrases = ["buy now ", "ha", "z", "spam ", "go team ", "0 1 "]
+    rows = list(enumerate(phrase * (length // len(phrase)) for phrase in phrases for length in (400, 470)))
+    expected = removed_by_comparing_all_pairs(rows, LineMatch())
+    found = dedup_lines(corpus.table(spark, rows)).collect()
+    assert len(expected) == len(phrases)
+    assert {(row.doc_id, line_no) for row in found for line_no in row.removed_lines} == expected
