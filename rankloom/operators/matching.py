@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.functions.arrow import to_lists, to_matrix
+from rankloom.functions.arrow import flatten, to_lists, to_matrix
 from rankloom.functions.topk import MATCHES, top_matches
 from rankloom.functions.vectors import direction, vector_mean
 from rankloom.operators.joins import Keyed, lookup
@@ -25,6 +27,10 @@ log = logging.getLogger(__name__)
 _MERGE_FAN_IN = 256
 _SIGNATURE_BITS = 62
 
+_POSITION = np.dtype([("signature", np.int64), ("id", np.int64)])
+# A vector on its way to a run, with its best neighbors so far.
+_SEARCHING = "run int, id bigint, features array<double>, neighbors array<bigint>, cosines array<double>"
+
 
 def best_matches(
     queries: Keyed, candidates: Keyed, banned: DataFrame, rank: int, k: int, decimals: int | None = None
@@ -69,8 +75,9 @@ def near_neighbors(
 
     Each pass sorts the vectors by the sides they take of random hyperplanes, which puts like ones close
     together, and searches exactly within runs of ``window`` vectors. Runs are cut by position in that order, so
-    neither clusters nor copies can overfill one, and the partitioning has no say. More passes miss less; by
-    default they grow with the logarithm of the vectors, which finds over 90% of the true neighbors at rank 10.
+    neither clusters nor copies can overfill one, and the partitioning has no say. A vector takes its best neighbors
+    so far from run to run, in one shuffle for each pass. More passes miss less; by default they grow with the
+    logarithm of the vectors, which finds over 90% of the true neighbors at rank 10.
     """
     limits, window = Limits.of(factors.sparkSession), max(window, 4 * k)
     units = freeze(unit_vectors(factors))
@@ -79,26 +86,22 @@ def near_neighbors(
     center, n_windows = np.round(center, 4), max(n_vectors // window, 1)
     passes = 1 if n_windows == 1 else passes or 3 + round(math.log2(n_windows) / 2)
     log.info("searching %d vectors in %d passes of %d runs", n_vectors, passes, n_windows)
-    planes = [_hyperplanes(np.random.default_rng((seed, number)), rank) for number in range(passes)]
+    orders = [_Order(center, _hyperplanes(np.random.default_rng((seed, number)), rank)) for number in range(passes)]
+    if n_windows > 1:
+        orders = _with_cuts(orders, units, window)
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place_values = 1 << np.arange(_SIGNATURE_BITS)[::-1]
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            centered = to_matrix(batch["features"], rank) - center
-            signatures = np.column_stack([(centered @ normals > 0) @ place_values for normals in planes])
-            yield batch.append_column("signatures", to_lists(signatures))
-
-    def search(members: pa.Table) -> pa.Table:
-        ids, vectors = _by_id(members, rank)
-        return top_matches((ids, vectors), (ids, vectors), (ids, ids), k)
+            ids, nothing = batch["id"].to_numpy(), np.empty((len(batch), 0))
+            yield _bound_for(first, ids, to_matrix(batch["features"], rank), nothing.astype(np.int64), nothing)
 
-    signed = freeze(units.mapInArrow(sign, "id bigint, features array<double>, signatures array<bigint>"))
-    copies = signed.selectExpr("id", "features", "posexplode(signatures) AS (pass, signature)")
-    run = f"int(pass * {n_windows} + least((place - 1) div {window}, {n_windows - 1})) AS run"
-    placed = number_rows(copies, ["pass"], ["signature", "id"]).selectExpr("id", "features", run)
-    runs = placed.repartitionById(limits.tasks_for(n_vectors * passes), "run").groupBy("run")
-    lists = runs.applyInArrow(search, MATCHES)
-    return _merged(lists.withColumn("part", F.lit(0)), passes, k).toDF("id", "place", "neighbor_id", "cosine")
+    first, *later = orders
+    rows, n_tasks = units.mapInArrow(enter, _SEARCHING), limits.tasks_for(n_vectors * k)
+    for following in (*later, None):
+        runs = rows.repartitionById(n_tasks, "run").groupBy("run")
+        rows = runs.applyInArrow(_run_search(rank, k, following), _SEARCHING)
+    places = rows.selectExpr("id", "cosines", "posexplode(neighbors) AS (index, neighbor_id)")
+    return places.selectExpr("id", "index + 1 AS place", "neighbor_id", "cosines[index] AS cosine")
 
 
 def unit_vectors(factors: DataFrame) -> DataFrame:
@@ -107,6 +110,75 @@ def unit_vectors(factors: DataFrame) -> DataFrame:
     return nonzero.withColumn("features", direction("features"))
 
 
+class _Order(NamedTuple):
+    """How one pass sorts the vectors, by signature and id, and the ``cuts`` at which a new run begins."""
+
+    center: np.ndarray
+    normals: np.ndarray
+    cuts: np.ndarray = np.empty(0, _POSITION)
+
+    def signatures(self, vectors: np.ndarray) -> np.ndarray:
+        return ((vectors - self.center) @ self.normals > 0) @ (1 << np.arange(_SIGNATURE_BITS)[::-1])
+
+    def runs(self, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        signatures = self.signatures(vectors)
+        runs, last = (self.cuts["signature"].searchsorted(signatures, side) for side in ("left", "right"))
+        # Comparing whole positions is slow, and needed only where a cut lies among equal signatures.
+        tied = runs < last
+        runs[tied] = self.cuts.searchsorted(_positions(signatures[tied], ids[tied]), "right")
+        return runs.astype(np.int32)
+
+
+def _positions(signatures: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return np.column_stack([signatures, ids]).view(_POSITION).ravel()
+
+
+def _with_cuts(orders: list[_Order], units: DataFrame, window: int) -> list[_Order]:
+    """Cut each order into runs. Only ids and signatures are sorted, and one position for each run is collected."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = to_matrix(batch["features"], len(orders[0].center))
+            signatures = np.column_stack([order.signatures(vectors) for order in orders])
+            yield pa.record_batch({"id": batch["id"], "signatures": to_lists(signatures)})
+
+    signed = freeze(units.mapInArrow(sign, "id bigint, signatures array<bigint>").distinct())
+    copies = signed.selectExpr("id", "posexplode(signatures) AS (pass, signature)")
+    begins_run = f"place % {window} = 1 AND place BETWEEN 2 AND group_size - {window - 1}"
+    cuts = number_rows(copies, ["pass"], ["signature", "id"]).where(begins_run).toArrow()
+    positions, passes = _positions(cuts["signature"].to_numpy(), cuts["id"].to_numpy()), cuts["pass"].to_numpy()
+    return [order._replace(cuts=np.sort(positions[passes == number])) for number, order in enumerate(orders)]
+
+
+def _run_search(rank: int, k: int, following: _Order | None) -> Callable[[pa.Table], pa.Table]:
+    """A function that improves the lists of a run's members, and addresses them to their runs of the next pass."""
+
+    def search(members: pa.Table) -> pa.Table:
+        ids, firsts = np.unique(members["id"].to_numpy(), return_index=True)
+        vectors = to_matrix(members["features"], rank)[firsts]
+        found = pc.list_flatten(top_matches((ids, vectors), (ids, vectors), (ids, ids), k)["matches"])
+
+        def extended(known: str, new: str) -> np.ndarray:
+            earlier = flatten(members[known]).reshape(len(members), -1)[firsts]
+            return np.hstack([earlier, pc.struct_field(found, new).to_numpy().reshape(len(ids), -1)])
+
+        neighbors, cosines = extended("neighbors", "id"), extended("cosines", "score")
+        repeated = np.tril(neighbors[:, :, None] == neighbors[:, None, :], -1).any(axis=2)
+        best = np.lexsort((neighbors, -cosines, repeated))[:, :k]
+        lists = (np.take_along_axis(values, best, axis=1) for values in (neighbors, cosines))
+        return pa.Table.from_batches([_bound_for(following, ids, vectors, *lists)])
+
+    return search
+
+
+def _bound_for(
+    order: _Order | None, ids: np.ndarray, vectors: np.ndarray, neighbors: np.ndarray, cosines: np.ndarray
+) -> pa.RecordBatch:
+    runs = order.runs(ids, vectors) if order else np.zeros(len(ids), np.int32)
+    lists = {"features": to_lists(vectors), "neighbors": to_lists(neighbors), "cosines": to_lists(cosines)}
+    return pa.record_batch({"run": runs, "id": ids} | lists)
+
+
 def _grid(limits: Limits, n_queries: int, n_candidates: int, n_banned: int) -> tuple[int, int]:
     """How many blocks of queries and of candidates. The latter are split only if they must be."""
     down, across = (max(1, math.ceil(8 * n / limits.task_rows)) for n in (n_queries, n_candidates))

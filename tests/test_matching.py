@@ -7,10 +7,11 @@ from hypothesis import strategies as st
 from pyspark import SparkContext
 
 from rankloom.functions.topk import top_matches
-from rankloom.operators import recommend
+from rankloom.operators import matching, recommend
 from rankloom.operators.matching import near_neighbors
 from rankloom.plans import recommendation, recommendation_sql
 from tests import brute
+from tests.plans import shuffled_columns
 from tests.samples import model_of
 
 
@@ -92,3 +93,13 @@ def test_near_neighbors_depend_neither_on_cores_nor_on_task_size(spark, set_limi
         set_limits(task_rows)
         found.append(sorted(near_neighbors(users.repartition(cores), 6, k=3, passes=2, window=50).collect()))
     assert found[0] == found[1] and len(found[0]) == 3 * 700
+
+
+def test_near_neighbors_shuffle_the_vectors_once_for_each_pass(spark, monkeypatch):
+    ranked, number = [], matching.number_rows
+    monkeypatch.setattr(matching, "number_rows", lambda rows, *by: ranked.extend(rows.columns) or number(rows, *by))
+    users = spark.range(4000).selectExpr("id", "array(sin(id), cos(3 * id), sin(7 * id)) AS features")
+    found = near_neighbors(users, 3, k=2, passes=3, window=512)
+    assert sorted(ranked) == ["id", "pass", "signature"]
+    assert len(shuffled_columns(found)) == 3
+    assert found.where("id != neighbor_id").select("id", "neighbor_id").distinct().count() == 2 * 4000
