@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rankloom.concurrency import map_concurrently
 from rankloom.model import VECTORS, FactorModel
 from rankloom.operators.scoring import score
+from rankloom.settings import Limits
 from rankloom.sources.folders import Folder, scratch_folder
-from rankloom.sources.tables import small_table
+from rankloom.sources.tables import in_session, small_table
 from rankloom.training.holdout import train_with_offsets
 from rankloom.training.layout import numbered
 from rankloom.training.matrix import RatingMatrix
@@ -41,14 +42,19 @@ def backtest(ratings: DataFrame, rank: int, out_dir: str, n_quarters: int = 4) -
             n_train = matrix.profile.n_ratings
             empty = FactorModel(small_table(spark, [], VECTORS), rank, {"mean": 0.0})
             model = train_with_offsets(matrix, rank, path) if n_train else empty.save(path)
-        off_mean = F.when(F.isnotnull("residual"), F.col("rating") - model.params["mean"])
-        figures = F.count("*"), F.count("residual"), F.avg(off_mean**2), F.avg(F.col("residual") ** 2)
-        quarters = score(log.where(~is_past), model, on_missing="null").groupBy("quarter").agg(*figures)
-        return [(cutoff, quarter, n_train, *own) for quarter, *own in sorted(quarters.collect())]
+            off_mean = F.when(F.isnotnull("residual"), F.col("rating") - model.params["mean"])
+            figures = F.count("*"), F.count("residual"), F.avg(off_mean**2), F.avg(F.col("residual") ** 2)
+            # The fit's own session frees the shuffles of the scoring too.
+            later, model = in_session(matrix.session, log.where(~is_past)), FactorModel.open(matrix.session, path)
+            quarters = sorted(score(later, model, on_missing="null").groupBy("quarter").agg(*figures).collect())
+        return [(cutoff, quarter, n_train, *own) for quarter, *own in quarters]
 
     with scratch_folder(spark, "backtest") as scratch:
         # The log is written once, by the number of cutoffs that have passed. Each fit reads only its own periods.
         period = sum(((F.col("quarter") >= cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
         log = scratch.write(dated.withColumn("period", period), ["period"])
-        reports = map_concurrently(spark, replay, cutoffs)
+        # Each fit needs working space for nearly the whole log, so fits overlap only while one leaves cores idle.
+        limits = Limits.of(spark)
+        at_once = max(1, limits.cores * limits.task_rows // max(log.count(), 1))
+        reports = map_concurrently(spark, replay, cutoffs, at_once)
     return small_table(spark, [row for report in reports for row in report], _REPORT)
