@@ -9,6 +9,8 @@ import pytest
 
 from rankloom.functions.arrow import to_lists
 from rankloom.training import descent, losses
+from rankloom.training.least_squares import LeastSquares
+from rankloom.training.regressions import Regressions
 from rankloom.training.tile_data import Tile
 from tests.test_training_footprint import peak_bytes
 
@@ -79,3 +81,13 @@ def test_the_loss_needs_no_number_per_rating():
     assert sum(errors["n"].to_pylist()) == N_RATINGS
     assert sum(errors["error"].to_pylist()) == pytest.approx(np.sum(residuals(ratings, rows, vectors) ** 2))
     assert n_bytes < ratings.nbytes / 2
+
+
+@pytest.mark.parametrize(("side", "other"), [("user", "item"), ("item", "user")])
+def test_least_squares_makes_no_sorted_copy_of_the_ratings(side, other):
+    tile, ratings, rows, vectors = full_tile(n_ratings=2 * N_RATINGS)
+    prior = LeastSquares().prior(RANK)
+    best, n_bytes = peak_bytes(lambda: Regressions(next(tile.batches), side, vectors[other], prior).solve())
+    x, y = vectors[other][rows[other][rows[side] == 7]], ratings[rows[side] == 7]
+    np.testing.assert_allclose(best[7], np.linalg.solve(x.T @ x + 0.01 * len(y) * np.eye(RANK), x.T @ y))
+    assert n_bytes < 2 * ratings.nbytes
