@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from rankloom.functions.arrow import to_lists
-from rankloom.training import descent, losses
+from rankloom.training import descent, losses, sgd
 from rankloom.training.least_squares import LeastSquares
 from rankloom.training.regressions import Regressions
 from rankloom.training.tile_data import Tile
@@ -91,3 +91,16 @@ def test_least_squares_makes_no_sorted_copy_of_the_ratings(side, other):
     x, y = vectors[other][rows[other][rows[side] == 7]], ratings[rows[side] == 7]
     np.testing.assert_allclose(best[7], np.linalg.solve(x.T @ x + 0.01 * len(y) * np.eye(RANK), x.T @ y))
     assert n_bytes < 2 * ratings.nbytes
+
+
+def test_per_rating_descent_makes_no_copy_of_all_vectors_of_a_cell():
+    tile, ratings, rows, vectors = full_tile(n_ratings=100_000, n_users=50_000, width=100)
+    task = task_of(lambda tiles: sgd._step(tiles, 0.01, [0.9, 0.99], None, 0), width=100)
+    _, n_bytes = peak_bytes(lambda: list(task(tile)))
+    users, items = vectors.values()
+    for user, item, rating in zip(*rows.values(), ratings, strict=True):
+        pull = 0.01 * (rating - users[user] @ items[item])
+        users[user], items[item] = 0.9 * users[user] + pull * items[item], 0.99 * items[item] + pull * users[user]
+    for side, expected in vectors.items():
+        np.testing.assert_allclose(tile.sides[side].values, expected)
+    assert n_bytes < users.nbytes / 2
