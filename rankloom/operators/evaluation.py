@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.grid import block_of
@@ -15,10 +15,15 @@ from rankloom.operators.matching import best_matches
 from rankloom.operators.ratings import PAIR, SIDES, degrees, mean_ratings, overall_mean, per_side
 from rankloom.operators.scoring import covered, factor_gradients, score
 from rankloom.operators.windows import latest_per_key
+from rankloom.settings import Limits, session_like
 from rankloom.sources.folders import freeze
+from rankloom.sources.tables import in_session
 
 _MSE = "avg(residual * residual) AS mse"
 
+# A rating that is sorted for a join and then summed by pair takes as much memory as this many plain rows.
+_ROWS_PER_PAIR = 4
+
 
 def mse(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """One row: how many ratings could and couldn't be scored, and the former's mean squared error."""
@@ -62,18 +67,27 @@ def objective(ratings: DataFrame, model: FactorModel, reg: float = 0.1) -> DataF
 
 def item_errors(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Per item: its ratings and users, its mean rating and prediction, and its share of all squared error."""
-    per_item = freeze(
-        score(ratings, model, on_missing="drop")
-        .groupBy("item_id")
+    # Counting users takes a group per pair, so nearly one per rating. Means would give each a count of their own.
+    per_pair = (
+        score(in_session(_session_for_pairs(ratings, model), ratings), model, on_missing="drop")
+        .groupBy("item_id", "user_id")
         .agg(
-            F.count("*").alias("n_ratings"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.avg("rating").alias("mean_rating"),
-            F.avg("prediction").alias("mean_prediction"),
-            F.expr(_MSE),
+            F.expr("count(*) AS n_ratings"),
+            F.expr("count(rating) AS n_known"),
+            F.expr("sum(rating) AS rating"),
+            F.expr("sum(prediction) AS prediction"),
             F.expr("sum(residual * residual) AS error"),
         )
     )
+    figures = per_pair.groupBy("item_id").agg(
+        F.expr("sum(n_ratings) AS n_ratings"),
+        F.expr("count(*) AS n_users"),
+        F.expr("try_divide(sum(rating), sum(n_known)) AS mean_rating"),
+        F.expr("sum(prediction) / sum(n_ratings) AS mean_prediction"),
+        F.expr("try_divide(sum(error), sum(n_known)) AS mse"),
+        F.expr("sum(error) AS error"),
+    )
+    per_item = in_session(ratings.sparkSession, freeze(figures))
     total = per_item.agg(F.sum("error")).scalar()
     return per_item.withColumn("error_share", F.try_divide("error", total)).drop("error")
 
@@ -150,3 +164,16 @@ def top_item_hits(
             F.expr(f"nvl(sum(1 / log2(place + 1)), 0) / {best_gain} AS ndcg"),
         )
     )
+
+
+def _session_for_pairs(ratings: DataFrame, model: FactorModel) -> SparkSession:
+    """A copy of the ratings' session that sizes shuffles by what a task holds when it scores and sums by pair.
+
+    Adaptive execution goes by compressed bytes, of which a rating has so few that a task would get millions.
+    """
+    n_rows = max(_ROWS_PER_PAIR * ratings.count(), model.rank * sum(model.sizes.values()))
+    sized = {
+        "spark.sql.shuffle.partitions": str(Limits.of(ratings.sparkSession).tasks_for(n_rows)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return session_like(ratings.sparkSession, sized)
