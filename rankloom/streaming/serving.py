@@ -14,6 +14,7 @@ from rankloom.operators.ratings import mean_ratings, overall_mean, usable
 from rankloom.operators.scoring import score
 from rankloom.operators.sequences import latest_request
 from rankloom.operators.windows import latest_per_key
+from rankloom.settings import Limits
 from rankloom.sources.folders import Folder, freeze
 from rankloom.sources.versions import IncrementalTable, Tables
 from rankloom.streaming.job import StreamJob
@@ -51,17 +52,20 @@ class RequestFeedback(StreamJob):
     """Matches each rating to the latest request for its pair, whichever of the two arrives first.
 
     Its feed is ``timeline(requests, events)``. A stream-to-stream join would need a watermark, which drops
-    late rows, so the timeline is kept as a table. A batch reads back only the rows of its own pairs and
-    periods, and revises a match when a better request turns up.
+    late rows, so the timeline is kept as a table. A batch reads back only the rows that its own may match, by pair
+    and period, and revises a match when a better request turns up.
     """
 
     _TIMELINE = "user_id bigint, item_id bigint, at timestamp, is_event boolean, id bigint, rating double"
     _MATCHES = "event_id bigint, requested_at timestamp, request_id bigint, rating double, residual double"
+    _ORDER = ("is_event", "period")
+    _KEY_BYTES = 80
 
     def __init__(self, spark: SparkSession, path: str, model: FactorModel, within: timedelta = timedelta(hours=24)):
         super().__init__(spark, path)
         self.model, self.within = model.for_lookups(), within
-        self._seen = IncrementalTable(self.versions, "timeline", f"{self._TIMELINE}, period bigint", sort_by=["period"])
+        schema = f"{self._TIMELINE}, period bigint"
+        self._seen = IncrementalTable(self.versions, "timeline", schema, sort_by=self._ORDER)
         self._matches = IncrementalTable(self.versions, "matches", self._MATCHES, self._best)
 
     @staticmethod
@@ -77,20 +81,36 @@ class RequestFeedback(StreamJob):
         return feed.withColumn("period", F.expr(f"unix_micros(at) div {self.within // timedelta(microseconds=1)}L"))
 
     def changes(self, batch: DataFrame, scratch: Folder) -> Tables:
-        nearby = batch.selectExpr("user_id", "item_id", "explode(sequence(period - 1, period + 1)) AS period")
-        periods = [row.period for row in nearby.select("period").distinct().collect()]
-        earlier = self._seen.read(nearby.distinct()).where(is_in("period", periods))
-        traced = latest_request(freeze(batch.unionByName(earlier).distinct()), self.within)
-        matches = score(traced, self.model.narrowed_to(batch), on_missing="null").selectExpr(
+        rows = batch.withColumn("is_new", F.lit(True))
+        if self.versions.latest():
+            rows = rows.unionByName(self._earlier_partners(batch).withColumn("is_new", F.lit(False)))
+        # Copies are dropped once, both for matching and for storing.
+        timeline = freeze(rows.groupBy(batch.columns).agg(F.bool_and("is_new").alias("is_new")))
+        traced = freeze(latest_request(timeline.drop("period", "is_new"), self.within))
+        matches = score(traced, self.model.narrowed_to(traced), on_missing="null").selectExpr(
             "id AS event_id", "requested_at", "request_id", "rating", "residual"
         )
         # Sorted files let later batches skip most periods by their statistics.
-        arrived = batch.distinct().sortWithinPartitions("period")
+        arrived = timeline.where("is_new").drop("is_new").sortWithinPartitions(*self._ORDER)
         return self._seen.changed_by(arrived) | self._matches.changed_by(matches)
 
     def read(self) -> DataFrame:
         return self._matches.read().drop("requested_at")
 
+    def _earlier_partners(self, batch: DataFrame) -> DataFrame:
+        """The stored requests that a batch's events may follow, and the stored events that may follow its requests.
+
+        Stored rows have already been matched with each other, and ``_best`` keeps such a match unless it is beaten.
+        """
+        partner = ("NOT is_event AS is_event", "explode(array(period, period + if(is_event, -1, 1))) AS period")
+        wanted = batch.selectExpr("user_id", "item_id", *partner)
+        counts = wanted.groupBy("is_event", "period").count().collect()
+        requests = is_in("period", [row.period for row in counts if not row.is_event])
+        events = is_in("period", [row.period for row in counts if row.is_event])
+        nearby = self._seen.read().where(f"(is_event AND {events}) OR (NOT is_event AND {requests})")
+        few = sum(row["count"] for row in counts) * self._KEY_BYTES <= Limits.of(self.spark).broadcast_bytes
+        return nearby.join(wanted.distinct().hint("broadcast" if few else "merge"), wanted.columns, "semi")
+
     @staticmethod
     def _best(matches: DataFrame) -> DataFrame:
         return latest_per_key(matches, ["event_id"], ["requested_at", "request_id"])
